@@ -1,0 +1,89 @@
+"""Export one script per database that recreates its access."""
+
+from __future__ import annotations
+
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetframe.functions.text import CRLF, join_text, ordered_texts
+from fleetframe.operators import access
+from fleetframe.operators.access import AccessCatalogue
+from fleetframe.operators.joins import skew_join
+from fleetframe.session import materialize
+from fleetframe.sources.datasets import Dataset
+from fleetframe.sources.tables import DATABASE
+
+# The sections of a script. Each needs only what the sections before it create.
+SECTIONS = ("principal", "membership", "grant", "owner")
+BATCH_END = f"{CRLF}GO{CRLF}"
+STATEMENTS_PER_PART = 20_000
+
+
+def export_access(
+    catalogue: AccessCatalogue, folder: str, statements_per_part: int = STATEMENTS_PER_PART
+) -> Dataset:
+    """Write the scripts of all databases as a dataset with three tables.
+
+    ``scripts`` holds each database's ``script_text``. A script too large for one cell comes in
+    parts of about ``statements_per_part`` statements, to be run by ``part_no``. ``rejected`` holds
+    the grants whose target no longer exists, with the ``reason``. ``summary`` counts each
+    database's statements by section.
+    """
+    entries = materialize(_entries(catalogue))
+    is_rejected = F.col("rejected").isNotNull()
+    has_statement = F.col("statement_text").isNotNull()
+    counts = [
+        F.count_if(has_statement & (F.col("section") == number)).alias(f"{section}_count")
+        for number, section in enumerate(SECTIONS)
+    ]
+    dataset = Dataset(entries.sparkSession, folder)
+    dataset.write(
+        {
+            "scripts": _scripts(entries.where(has_statement), statements_per_part),
+            "rejected": entries.where(is_rejected).select("rejected.*"),
+            "summary": entries.groupBy(*DATABASE).agg(
+                *counts, F.count_if(is_rejected).alias("rejected_count")
+            ),
+        }
+    )
+    return dataset
+
+
+def _entries(catalogue: AccessCatalogue) -> DataFrame:
+    """Every statement with its ``section``, every rejected grant, and a row for each database."""
+    principals, servers = catalogue.principals, catalogue.servers
+    reason = F.when(F.col("class_desc") == "DATABASE_PRINCIPAL", "PRINCIPAL_NOT_FOUND").otherwise(
+        "SECURABLE_NOT_FOUND"
+    )
+    rejected = F.struct(*catalogue.permissions.columns, "principal_name", reason.alias("reason"))
+    grants = access.resolved_grants(catalogue.permissions, principals, catalogue.securables)
+    sections = [
+        access.own_principals(principals, servers),
+        access.memberships(principals),
+        grants.withColumn("rejected", F.when(F.col("statement_text").isNull(), rejected)),
+        access.owners(principals, servers),
+    ]
+    numbered = [rows.withColumn("section", F.lit(number)) for number, rows in enumerate(sections)]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+    return stacked.select(*DATABASE, "section", "statement_text", "rejected")
+
+
+def _scripts(statements: DataFrame, statements_per_part: int) -> DataFrame:
+    """The order within a section is free, so a large script's sections are split by hash."""
+    large = (
+        statements.groupBy(*DATABASE)
+        .agg(F.ceil(F.count("*") / statements_per_part).alias("splits"))
+        .where(F.col("splits") > 1)
+    )
+    spread = F.pmod(F.xxhash64("row_id"), "splits")
+    part_no = F.coalesce(F.col("section") * F.col("splits") + spread, F.lit(0))
+    batches = ordered_texts("section", join_text(F.col("statement_text"), BATCH_END))
+    # The statements are stored, so a retried task gives its rows the same ids again.
+    identified = statements.withColumn("row_id", F.monotonically_increasing_id())
+    return (
+        skew_join(identified, large, DATABASE, "left")
+        .groupBy(*DATABASE, part_no.alias("part_no"))
+        .agg(F.array_join(batches, "").alias("script_text"))
+    )

@@ -1,0 +1,47 @@
+"""Carry each destination's access across the copy that replaces it."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+
+from fleetframe.operators.access import AccessCatalogue
+from fleetframe.operators.access_merge import Access, access_by_name, merge_access
+from fleetframe.operators.copy_requests import DEST_DATABASE, SOURCE_DATABASE, look_up
+from fleetframe.session import materialize
+from fleetframe.sources.datasets import Dataset
+from fleetframe.sources.tables import DATABASE
+
+log = logging.getLogger(__name__)
+
+
+def restore_access(requests: DataFrame, catalogue: AccessCatalogue, folder: str) -> Dataset:
+    """Work out the access after each copy that has ``keep_permissions``, and write it as a dataset.
+
+    The destination's access is saved by name, in the tables ``saved_principals``,
+    ``saved_memberships``, ``saved_grants`` and ``saved_owners``. It is then merged into the access
+    that arrives with the source, giving the same four tables without the prefix. Saved entries
+    that have no place in the restored database are listed in ``skipped``.
+    """
+    sources = catalogue.principals.select(*DATABASE).distinct()
+    jobs = materialize(
+        look_up(requests.where("keep_permissions"), SOURCE_DATABASE, sources, "left_semi").select(
+            "job_id", *SOURCE_DATABASE.values(), *DEST_DATABASE.values()
+        )
+    )
+    dataset = Dataset(requests.sparkSession, folder)
+    before = access_by_name(jobs, DEST_DATABASE, catalogue)
+    saved = dataset.stage_all({f"saved_{name}": rows for name, rows in before._asdict().items()})
+
+    merged, skipped = merge_access(
+        jobs,
+        restored=access_by_name(jobs, SOURCE_DATABASE, catalogue),
+        saved=Access(*map(dataset.read, saved.values())),
+        catalogue=catalogue,
+    )
+    after = dataset.stage_all({**merged._asdict(), "skipped": skipped})
+    dataset.publish({**saved, **after})
+    if count := dataset.read(after["skipped"]).count():
+        log.warning("Skipped %d saved entries that do not resolve; see %s", count, folder)
+    return dataset

@@ -1,0 +1,151 @@
+"""The dry run of copy requests: what each would do, without copying anything."""
+
+from __future__ import annotations
+
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetframe.functions.paths import BACKUP_SUFFIX, as_folder, backup_prefix
+from fleetframe.functions.text import has_text, join_text
+from fleetframe.operators import placement
+from fleetframe.operators.backups import SNAPSHOT, choose_sources
+from fleetframe.operators.copy_requests import DEST_SERVER, SOURCE_DATABASE, SOURCE_SERVER, look_up
+from fleetframe.operators.joins import skew_join
+from fleetframe.operators.packing import pack_files
+from fleetframe.operators.volumes import credit_replaced_files, eligible_volumes
+from fleetframe.session import materialize
+
+_stack = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
+
+
+def suggest_copies(
+    jobs: DataFrame,
+    servers: DataFrame,
+    looks: DataFrame,
+    files: DataFrame,
+    volume_reports: DataFrame,
+) -> DataFrame:
+    """Every request's plan as ``report_key`` and ``report_value`` rows, sorted by request and key.
+
+    The plan names the destination, the backup to restore from and the placement strategy. Then it
+    lists the volumes to choose from, with the space of the replaced files credited, and each
+    file's final path. A request that cannot start has an ``ERROR`` row instead of volumes and files.
+    """
+    plans = materialize(_decide(jobs, servers, looks, files, volume_reports))
+    by_size = _using(plans, placement.BY_SIZE)
+    volumes = materialize(
+        eligible_volumes(by_size, volume_reports).join(
+            credit_replaced_files(by_size, volume_reports, files), ["job_id", "mount_point"]
+        )
+    )
+    paths = _final_paths(plans, volumes, files, volume_reports)
+    report = _stack([_summary_rows(plans), _volume_rows(plans, volumes), _file_rows(paths)])
+    return materialize(report).orderBy("job_id", "report_key")
+
+
+def _decide(
+    jobs: DataFrame,
+    servers: DataFrame,
+    looks: DataFrame,
+    files: DataFrame,
+    volume_reports: DataFrame,
+) -> DataFrame:
+    """The requests with their backup, and with either a ``strategy`` or an ``error_code``."""
+    plans = placement.choose_strategy(jobs, files, volume_reports).join(
+        choose_sources(jobs, servers, looks, files), "job_id"
+    )
+    for side, name in ((SOURCE_SERVER, "source_name"), (DEST_SERVER, "dest_name")):
+        names = servers.select("server_id", F.col("server_name").alias(name))
+        plans = look_up(plans, side, names, "left")
+
+    folder = F.when(has_text("backup_folder"), as_folder("backup_folder")).otherwise("")
+    snapshot = join_text(folder, backup_prefix("source_name", "source_db"), f".{BACKUP_SUFFIX}")
+    outcome = F.col("outcome")
+    error_code = F.coalesce("error_code", F.when(~outcome.isin(*placement.STRATEGIES), outcome))
+    return plans.withColumns(
+        {
+            "backup_path": F.when(F.col("source_kind") == SNAPSHOT, snapshot).otherwise(
+                F.col("backup_path")
+            ),
+            "strategy": F.when(error_code.isNull(), outcome),
+            "error_code": error_code,
+        }
+    )
+
+
+def _using(plans: DataFrame, strategy: str) -> DataFrame:
+    return plans.where(F.col("strategy") == strategy)
+
+
+def _final_paths(
+    plans: DataFrame, volumes: DataFrame, files: DataFrame, volume_reports: DataFrame
+) -> DataFrame:
+    """The source files of the requests that can start, each with a ``path`` or an ``error_code``."""
+    by_size = _using(plans, placement.BY_SIZE)
+    packed = pack_files(by_size, files, volumes.withColumn("free_bytes", F.col("usable_bytes")))
+    folders = placement.folders_on_volumes(by_size, volume_reports)
+    in_folders = skew_join(
+        packed.withColumnRenamed("error_code", "unplaced"),
+        folders,
+        ["job_id", "mount_point"],
+        "left",
+    ).withColumn("error_code", F.coalesce("unplaced", "error_code"))
+    placed = _stack(
+        [
+            in_folders,
+            placement.place_by_mapping(_using(plans, placement.BY_MAPPING), files),
+            placement.place_beside_existing(_using(plans, placement.BESIDE_EXISTING), files),
+            placement.place_in_turn(_using(plans, placement.IN_TURN), files),
+        ]
+    ).withColumnRenamed("dest_path", "mapped_path")
+
+    starting = plans.where(F.col("strategy").isNotNull()).drop("error_code")
+    moved = look_up(starting, SOURCE_DATABASE, files).join(placed, ["job_id", "file_no"], "left")
+    unmoved = F.when(F.col("strategy") == placement.KEEP_PATHS, F.col("physical_name"))
+    return placement.with_destination_path(moved).withColumn(
+        "path", F.coalesce(unmoved, "mapped_path", "dest_path")
+    )
+
+
+def _rows(df: DataFrame, key: Column, value: Column) -> DataFrame:
+    return df.select("job_id", key.alias("report_key"), value.alias("report_value"))
+
+
+def _summary_rows(plans: DataFrame) -> DataFrame:
+    entries = {
+        "BACKUP KIND": "source_kind",
+        "BACKUP PATH": "backup_path",
+        "DESTINATION DATABASE": "dest_db",
+        "DESTINATION INSTANCE": "dest_name",
+        "ERROR": "error_code",
+        "PLACEMENT": "strategy",
+        "SOURCE DATABASE": "source_db",
+        "SOURCE INSTANCE": "source_name",
+    }
+    values = [F.col(column).alias(key) for key, column in entries.items()]
+    return plans.unpivot("job_id", values, "report_key", "report_value").dropna()
+
+
+def _volume_rows(plans: DataFrame, volumes: DataFrame) -> DataFrame:
+    def figure(name: str) -> Column:
+        return F.coalesce(F.col(name).cast("string"), F.lit("unknown"))
+
+    space = join_text(
+        *("USABLE_BYTES: ", figure("usable_bytes"), " FREE_BYTES: ", figure("real_free_bytes")),
+        *(" CREDIT_BYTES: ", figure("credit_bytes"), " FILES_ALLOWED: ", figure("files_allowed")),
+    )
+    folders = _using(plans, placement.IN_TURN).withColumn(
+        "folder", F.explode(placement.forced_folders())
+    )
+    return _rows(volumes, join_text("VOLUME: ", F.col("mount_point")), space).union(
+        _rows(folders, join_text("VOLUME: ", F.col("folder")), F.lit("FORCED FOLDER"))
+    )
+
+
+def _file_rows(paths: DataFrame) -> DataFrame:
+    # Logical names can repeat, so the key ends in the file's number.
+    key = F.format_string("FILE: %s (%d)", "logical_name", "file_no")
+    failure = join_text("ERROR: ", F.coalesce("error_code", F.lit(placement.NO_VOLUME)))
+    return _rows(paths, key, F.coalesce(join_text("TO: ", F.col("path")), failure))
