@@ -27,6 +27,7 @@ ADD_MEMBER = "EXEC sp_addrolemember '{role}','{member}';"
 GRANT = "{state} {permission}{target} TO [{grantee}]{option}"
 GRANT_TARGET = " ON {securable_class}::{securable}{column}"
 CHANGE_OWNER = "ALTER AUTHORIZATION ON DATABASE::[{database}] TO [{login}]"
+RESTORE_DATABASE = "RESTORE DATABASE [{database}] FROM DISK = '{path}' WITH STATS = 10"
 MOVE_FILE = "MOVE '{name}' TO '{path}'"
 SHRINK_LOG = "DBCC SHRINKFILE([{name}],1)"
 SHRINK_ROWS = "DBCC SHRINKFILE([{name}],1,NOTRUNCATE);DBCC SHRINKFILE([{name}],1,TRUNCATEONLY);"

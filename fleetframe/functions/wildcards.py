@@ -84,6 +84,14 @@ def wildcard_regex_column(patterns: ColumnOrName) -> Column:
     return join_text(_FLAGS, F.concat_ws("|", branches, F.lit(_NOTHING)))
 
 
+def literal_parts(pattern: ColumnOrName) -> Column:
+    """The stretches of a pattern between its wildcards; every match holds them all.
+
+    The first is what every match starts with, and is empty if the pattern opens with a wildcard.
+    """
+    return F.split(pattern, r"\[[^\]]+\]|[*?]")
+
+
 def matches_regex(text: ColumnOrName, regex: ColumnOrName) -> Column:
     """Whether the text matches a translated pattern; false if either is null."""
     return is_true(F.regexp_like(text, regex))

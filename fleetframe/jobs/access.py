@@ -1,4 +1,4 @@
-"""Carry each destination's access across the copy that replaces it."""
+"""Export each database's access, and carry it across the copy that replaces the database."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from fleetframe.operators.access import AccessCatalogue
 from fleetframe.operators.access_merge import Access, access_by_name, merge_access
+from fleetframe.operators.access_scripts import AccessScripts
 from fleetframe.operators.copy_requests import DEST_DATABASE, SOURCE_DATABASE, look_up
 from fleetframe.session import materialize
 from fleetframe.sources.datasets import Dataset
@@ -16,6 +17,20 @@ from fleetframe.sources.tables import DATABASE
 log = logging.getLogger(__name__)
 
 
+def export_access(catalogue: AccessCatalogue, folder: str) -> Dataset:
+    """Write the script of every database: principals, memberships, grants and owner, in that order.
+
+    The dataset has the tables ``scripts``, ``rejected`` and ``summary``; see
+    :class:`AccessScripts`. A file per database would mean millions of tiny files.
+    """
+    scripts = AccessScripts(catalogue)
+    dataset = Dataset(catalogue.principals.sparkSession, folder)
+    dataset.write(
+        {"scripts": scripts.texts(), "rejected": scripts.rejected(), "summary": scripts.summary()}
+    )
+    return dataset
+
+
 def restore_access(requests: DataFrame, catalogue: AccessCatalogue, folder: str) -> Dataset:
     """Work out the access after each copy that has ``keep_permissions``, and write it as a dataset.
 

@@ -46,8 +46,7 @@ def route_logs(
     slice of 65,536 positions may reach it from several tasks, each with an ordered stretch.
     A destination that fails is logged and does not affect the others.
     """
-    classified = logs.classify(records, classifier)
-    emitted = logs.join_blocks(logs.assign_blocks(logs.block_input(classified, threshold)))
+    emitted = logs.emissions(logs.classify(records, classifier), threshold)
     lines = materialize(emitted.select(*LOG_RECORD, logs.log_line(verbose).alias("log_line")))
     ordered = lines.repartitionByRange("run_id", number_slice("seq")).sortWithinPartitions(
         *LOG_RECORD

@@ -17,7 +17,7 @@ from fleetframe.functions.paths import (
 )
 from fleetframe.functions.text import elements, first_element, has_text, or_empty, or_zero
 from fleetframe.functions.times import EPOCH, moment
-from fleetframe.functions.wildcards import matches_regex, wildcard_regex_column
+from fleetframe.functions.wildcards import literal_parts, matches_regex, wildcard_regex_column
 from fleetframe.operators.copy_requests import SOURCE_DATABASE, SOURCE_SERVER, look_up
 from fleetframe.operators.joins import prefix_join, skew_join
 from fleetframe.sources.tables import DATABASE
@@ -33,6 +33,11 @@ def _existing(looks: DataFrame) -> DataFrame:
     return looks.where(F.col("modified_at").isNotNull())
 
 
+def _longest(texts: Column) -> Column:
+    by_length = F.transform(texts, lambda text: F.struct(F.length(text), text.alias("text")))
+    return F.array_max(by_length)["text"]
+
+
 def find_recent_backups(jobs: DataFrame, servers: DataFrame, looks: DataFrame) -> DataFrame:
     """Per request with ``use_recent``: the ``file_path`` and ``modified_at`` of its newest backup.
 
@@ -42,7 +47,7 @@ def find_recent_backups(jobs: DataFrame, servers: DataFrame, looks: DataFrame) -
     fleet does not pair every request with every file.
     """
     search = ["folder", "start", "mask"]
-    start = F.when(has_text("recent_mask"), F.regexp_extract("recent_mask", r"^[^*?\[]*", 0))
+    start = F.when(has_text("recent_mask"), first_element(literal_parts("recent_mask")))
     requests = look_up(
         jobs.where("use_recent"), SOURCE_SERVER, servers.select("server_id", "server_name"), "left"
     ).select(
@@ -57,6 +62,7 @@ def find_recent_backups(jobs: DataFrame, servers: DataFrame, looks: DataFrame) -
         .dropna()
         .distinct()
         .withColumn("regex", F.when(has_text("mask"), wildcard_regex_column(F.array("mask"))))
+        .withColumn("must_hold", _longest(literal_parts(F.lower("mask"))))
     )
     candidates = (
         _existing(looks)
@@ -66,9 +72,9 @@ def find_recent_backups(jobs: DataFrame, servers: DataFrame, looks: DataFrame) -
         .withColumn("name", F.lower(file_name("file_path")))
     )
     after_start = F.substr("name", F.length("start") + 1)
-    fits = F.when(has_text("mask"), matches_regex("name", "regex")).otherwise(
-        after_start.endswith(BACKUP_SUFFIX.lower())
-    )
+    # Looking for a literal first spares most files the far dearer regular expression.
+    fits_mask = F.contains("name", "must_hold") & matches_regex("name", "regex")
+    fits = F.when(has_text("mask"), fits_mask).otherwise(after_start.endswith(BACKUP_SUFFIX.lower()))
     newest_first = moment(EPOCH) - F.col("modified_at")
     newest = (
         prefix_join(candidates, searches, ["folder"], "name", "start")

@@ -1,8 +1,9 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Combining tables, with joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,11 @@ from pyspark.sql import functions as F
 _KEY_HASH = "_key_hash"
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts. Columns match by name, and are null in a part that lacks them."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can always split over several tasks.
 

@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from fleetframe.functions.text import ColumnOrName, strip
 
 
-def apply_table_function(df: DataFrame, function: Column | DataFrame, outer: bool) -> DataFrame:
-    """Extend each row with the rows that ``function`` gives for it.
+def apply_table_function(df: DataFrame, function: Column, outer: bool) -> DataFrame:
+    """Extend each row with the rows that ``function`` gives for it, without a shuffle.
 
-    The function is a column that holds a list of structs, or a DataFrame that refers to the row
-    through ``Column.outer()``, such as a call of a Python UDTF. A row for which it gives nothing
-    is kept with nulls in the outer form, and dropped in the cross form.
+    The function is any expression or UDF that returns a list of structs. A row for which it gives
+    nothing is kept with nulls in the outer form, and dropped in the cross form.
     """
-    if isinstance(function, DataFrame):
-        return df.lateralJoin(function, how="left" if outer else "inner")
     return df.select("*", F.inline_outer(function) if outer else F.inline(function))
 
 

@@ -49,6 +49,11 @@ def log_line(verbose: bool = False) -> Column:
     return join_text(clock_text("logged_at"), *level, " ", or_empty("message"))
 
 
+def emissions(classified: DataFrame, threshold: str) -> DataFrame:
+    """What a log kept at ``threshold`` prints: the passing records, with held blocks joined."""
+    return join_blocks(assign_blocks(block_input(classified, threshold)))
+
+
 def block_input(classified: DataFrame, threshold: str) -> DataFrame:
     """The records that matter at a threshold, ready for :func:`assign_blocks`.
 

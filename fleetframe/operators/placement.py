@@ -39,7 +39,10 @@ def forced_folders() -> Column:
 
 
 def choose_strategy(jobs: DataFrame, files: DataFrame, volume_reports: DataFrame) -> DataFrame:
-    """Add each request's ``files``, ``total_bytes`` and ``outcome``: a strategy or an error code."""
+    """Add each request's ``outcome``: a strategy, or the error that rules all of them out.
+
+    Also adds its source's ``files`` and ``total_bytes``, and whether its ``dest_exists``.
+    """
     databases = files.select(*DATABASE, F.lit(True).alias("dest_exists")).distinct()
     with_volumes = (
         eligible_volumes(jobs, volume_reports)
@@ -59,8 +62,8 @@ def choose_strategy(jobs: DataFrame, files: DataFrame, volume_reports: DataFrame
     return (
         look_up(with_source_size(jobs, files), DEST_DATABASE, databases, "left")
         .join(with_volumes, "job_id", "left")
-        .withColumn("outcome", outcome)
-        .drop("dest_exists", "has_volumes")
+        .withColumns({"outcome": outcome, "dest_exists": is_true("dest_exists")})
+        .drop("has_volumes")
     )
 
 
@@ -180,7 +183,7 @@ def with_destination_path(placed: DataFrame) -> DataFrame:
     """Add the ``dest_path`` and ``move_clause`` of files that have a ``dest_folder``."""
     logical_name = F.col("logical_name")
     name = restored_file_name(F.col("dest_db"), logical_name, F.col("type_desc"), F.col("file_no"))
-    folder = F.when(is_true(F.col("dest_folder") == ""), "").otherwise(as_folder("dest_folder"))
+    folder = F.when(F.col("dest_folder") == "", "").otherwise(as_folder("dest_folder"))
     return placed.withColumn("dest_path", F.concat(folder, name)).withColumn(
         "move_clause", fill(MOVE_FILE, name=logical_name, path=F.col("dest_path"))
     )

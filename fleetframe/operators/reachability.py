@@ -2,25 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.operators.joins import skew_join
+from fleetframe.operators.sequential import map_ordered_groups
 from fleetframe.session import materialize
 
+EDGES_PER_TASK = 10_000
 
-def reachable(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+
+def reachable(
+    edges: DataFrame, scope: Sequence[str], edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """One row per ``source`` and other node (``target``) that it reaches, with the least ``hops``.
 
     ``edges`` has the columns ``source`` and ``target``; ``scope`` names the columns that tell the
-    graphs apart. Rings are fine. Each pass extends the longest known paths by every known path,
-    which doubles the distance covered, so a chain of n steps needs about log2(n) passes.
+    graphs apart. Rings are fine. The graphs are measured first. Those with at most
+    ``edges_per_task`` edges, usually all, are searched in one pass. Larger ones are spread over
+    the cluster and closed by repeated joins.
     """
+    steps = edges.where(F.col("source") != F.col("target")).select(*scope, "source", "target")
+    large = steps.groupBy(*scope).count().where(F.col("count") > edges_per_task).drop("count")
+    if large.isEmpty():
+        return _search_each(steps, scope)
+    small = _search_each(skew_join(steps, large, scope, "left_anti"), scope)
+    return small.unionByName(_close_by_joins(skew_join(steps, large, scope, "left_semi"), scope))
+
+
+def _search_each(steps: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """A breadth-first search from every node of each graph."""
+
+    def search(edges: Iterator[tuple]) -> Iterator[tuple]:
+        successors = defaultdict(set)
+        for *graph, source, target in edges:
+            successors[source].add(target)
+        for source, reached in successors.items():
+            seen, hops = {source}, 1
+            while reached := reached - seen:
+                yield from ((*graph, source, target, hops) for target in reached)
+                seen |= reached
+                reached = {target for node in reached for target in successors.get(node, ())}
+                hops += 1
+
+    schema = steps.withColumn("hops", F.lit(1)).schema.simpleString()
+    return map_ordered_groups(steps, scope, [], search, schema)
+
+
+def _close_by_joins(steps: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each pass extends the longest known paths by every known path, doubling the distance."""
     pair = [*scope, "source", "target"]
-    steps = edges.where(F.col("source") != F.col("target")).select(*pair).distinct()
-    known = newest = materialize(steps.withColumn("hops", F.lit(1)))
+    known = newest = materialize(steps.distinct().withColumn("hops", F.lit(1)))
     covered = 1
     while not (longest := newest.where(F.col("hops") == covered)).isEmpty():
         heads = longest.select(*scope, "source", F.col("target").alias("via"))

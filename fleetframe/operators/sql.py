@@ -112,8 +112,8 @@ def _bind(
         for number, name in enumerate(tables)
     ]
     with_clause = f"WITH {', '.join(definitions)} " if definitions else ""
-    # spark.sql evicts the frames it is given from the cache; a projection shields the caller's own.
-    frames = {f"table_{number}": df.select("*") for number, df in enumerate(tables.values())}
+    # spark.sql evicts the frames it is given from the cache; a filter shields the caller's own.
+    frames = {f"table_{number}": df.where("true") for number, df in enumerate(tables.values())}
     escaped = query.replace("{", "{{").replace("}", "}}")
     return f"{with_clause}({escaped}\n)", frames
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetframe.jobs.export_access import export_access
-from fleetframe.jobs.restore_access import restore_access
+from fleetframe.jobs.access import export_access, restore_access
 from fleetframe.operators import access, roles
 from fleetframe.operators.access_drift import object_grant_drift
+from fleetframe.operators.access_scripts import AccessScripts
 from fleetframe.session import scratch_folder
 from fleetframe.sources.tables import DATABASE, read_table, read_tables
 
@@ -69,6 +69,11 @@ def permission_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return object_grant_drift(read_table(spark, data_dir, "copy_jobs"), _catalogue(spark, data_dir))
 
 
+def grant_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of the script that recreates each database's access."""
+    return AccessScripts(_catalogue(spark, data_dir)).texts()
+
+
 def permission_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every database's access as a script, and count what each script holds."""
     exported = export_access(_catalogue(spark, data_dir), scratch_folder(spark, "access-scripts"))

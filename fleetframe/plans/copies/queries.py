@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetframe.functions.text import join_text, or_empty
 from fleetframe.operators import backups, placement, volumes
-from fleetframe.operators.copy_report import suggest_copies
+from fleetframe.operators.copy_plan import CopyPlan, dry_run_report, plan_copies, restore_statements
 from fleetframe.operators.copy_requests import DEST_SERVER, SOURCE_DATABASE, look_up
 from fleetframe.operators.packing import BIGGEST_FIRST, TIGHTEST_FIT, pack_files
 from fleetframe.sources.tables import read_tables
@@ -21,6 +21,11 @@ def _jobs_and(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame
     return list(read_tables(spark, data_dir, "copy_jobs", *names).values())
 
 
+def _plan(spark: SparkSession, data_dir: str) -> CopyPlan:
+    tables = _jobs_and(spark, data_dir, "servers", "share_files", "db_files", "disk_volumes")
+    return plan_copies(*tables)
+
+
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest backup that fits each request's name rule and age limit."""
     return backups.find_recent_backups(*_jobs_and(spark, data_dir, "servers", "share_files"))
@@ -106,5 +111,9 @@ def destination_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copy_suggest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's dry run: its backup, its volumes and each file's final path."""
-    tables = _jobs_and(spark, data_dir, "servers", "share_files", "db_files", "disk_volumes")
-    return suggest_copies(*tables)
+    return dry_run_report(_plan(spark, data_dir))
+
+
+def restore_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statement that carries out each request, or the error that stops it."""
+    return restore_statements(_plan(spark, data_dir))

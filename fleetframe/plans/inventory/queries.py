@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions.versions import version_number, version_parts
 from fleetframe.jobs.fleet_query import search_instances
 from fleetframe.operators.hierarchy import capacity_by_subtree, full_paths, paths_by_level
-from fleetframe.operators.inventory import all_instances, list_properties, pivot_properties
+from fleetframe.operators.inventory import (
+    all_instances,
+    gate_by_version,
+    list_properties,
+    pivot_properties,
+)
+from fleetframe.operators.joins import union_all
 from fleetframe.operators.policies import Policy, check_policies
 from fleetframe.sources.tables import read_table, read_tables
 
@@ -32,6 +36,19 @@ def version_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "servers").select("server_id", *parts, number)
 
 
+def instances_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every instance that can be connected to: the registered servers and the central one."""
+    instances = all_instances(read_table(spark, data_dir, "servers"), CENTRAL_NAME)
+    return instances.select("server_id", "connection_name", "display_name", "description")
+
+
+def version_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which instances may run work that needs a version from 11 to 15, and why the others not."""
+    instances = all_instances(read_table(spark, data_dir, "servers"), CENTRAL_NAME)
+    gated = gate_by_version(instances, min_version="11", max_version="15.0.9999")
+    return gated.select("server_id", "connection_name", "product_version", "status")
+
+
 def property_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every instance with every catalogued property, so that unset ones show."""
     instances = all_instances(read_table(spark, data_dir, "servers"), CENTRAL_NAME)
@@ -61,7 +78,7 @@ def instance_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name, where in searches.items()
     ]
-    return reduce(DataFrame.union, found)
+    return union_all(found)
 
 
 def policy_check_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,19 @@ def _level_by_indent(records: pd.DataFrame) -> pd.Series:
     return tabs.clip(upper=3).map(answers).astype("string")
 
 
+def log_level_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that a log kept at DETAILED shows, with their levels."""
+    classified = logs.classify(read_table(spark, data_dir, "run_logs"))
+    shown = classified.where(logs.passes("DETAILED"))
+    return shown.select(*LOG_RECORD, "logged_at", "level_name", "message").distinct()
+
+
+def log_retain_flush(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of a log kept at DEBUG, with every held block joined into one."""
+    classified = logs.classify(read_table(spark, data_dir, "run_logs"))
+    return logs.emissions(classified, "DEBUG")
+
+
 def log_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of a log kept at DETAILED, delivered to text files and to a counting callback."""
     received = spark.sparkContext.accumulator(0)

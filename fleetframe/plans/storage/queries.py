@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetframe.functions.times import periods
 from fleetframe.jobs.file_cache import FileCache
 from fleetframe.jobs.follow_up import ErrorPolicy, apply_scripts
+from fleetframe.operators.joins import union_all
 from fleetframe.operators.polls import merge_latest_samples
 from fleetframe.session import run_concurrently, scratch_folder
 from fleetframe.sources.datasets import Dataset
@@ -41,7 +42,7 @@ def snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
         for found, snapshot in backups.complete().items()
         for table, rows in snapshot.tables().items()
     ]
-    return reduce(DataFrame.union, sizes)
+    return union_all(sizes)
 
 
 def post_load_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def post_load_sql(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(policy.value).alias("error_policy"), "c_custkey", "c_name", "c_acctbal"
         )
 
-    return reduce(DataFrame.union, run_concurrently(spark, masked_copy, ErrorPolicy))
+    return union_all(run_concurrently(spark, masked_copy, ErrorPolicy))
 
 
 def state_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,10 +32,10 @@ class Files:
         location = self._path_class(path)
         return location.getFileSystem(self._settings), location
 
-    def uri(self, path: str) -> str:
-        """The absolute, percent-encoded form in which Spark reports the path."""
+    def depth(self, path: str) -> int:
+        """The number of names in the absolute form of the path."""
         system, location = self._locate(path)
-        return self._path_class(system.makeQualified(location).toString()).toUri().toString()
+        return system.makeQualified(location).depth()
 
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,8 @@ from pyspark.sql import functions as F
 from fleetframe.functions.wildcards import matches_any
 from fleetframe.sources.filesystem import Files, literal_path
 
+_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?/"
+
 
 def list_files(spark: SparkSession, roots: Sequence[str], pattern: str = "*") -> DataFrame:
     """The data files below ``roots`` whose name matches a wildcard pattern.
@@ -35,10 +36,8 @@ def dataset_sizes(files: DataFrame) -> DataFrame:
 
 
 def _list_root(spark: SparkSession, root: str) -> DataFrame:
-    root_depth = unquote(urlsplit(Files(spark).uri(root)).path).rstrip("/").count("/")
-    # Spark reports percent-encoded URIs, in which a plus sign is not a space.
-    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    names = F.split(F.regexp_replace(path, "^[^/]*(//[^/]*)?/", ""), "/")
+    root_depth = Files(spark).depth(root)
+    names = F.split(F.regexp_replace("path", _SCHEME_AND_HOST, ""), "/")
     name = F.element_at(names, -1)
     listing = spark.read.load(literal_path(root), format="binaryFile", recursiveFileLookup=True)
     return listing.select(
@@ -46,7 +45,7 @@ def _list_root(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.size(names) > root_depth + 1, names[root_depth]).otherwise("").alias("dataset"),
         name.alias("file_name"),
         F.regexp_extract(name, r"\.([^.]+)$", 1).alias("file_type"),
-        path.alias("path"),
+        "path",
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )

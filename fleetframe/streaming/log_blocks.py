@@ -27,7 +27,7 @@ def stream_blocks(
     threshold: str = DEFAULT_THRESHOLD,
     interval: timedelta | None = None,
 ) -> StreamingQuery:
-    """Emit what :func:`fleetframe.operators.logs.join_blocks` would, as the records arrive.
+    """Emit what :func:`fleetframe.operators.logs.emissions` would, as the records arrive.
 
     Batches must follow each run's ``seq`` order; within a batch the order is free. The records of
     open blocks and each run's position are stored as tables with every batch, so a block can stay

@@ -1,4 +1,4 @@
-"""Comparing a query's result with that of a DuckDB statement over the same tables."""
+"""Looking at results: as plain rows, as plans, and against DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -10,6 +10,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def rows(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples of the given columns or of all, sorted with nulls first."""
+    found = map(tuple, (df.select(*columns) if columns else df).collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan as it stands; after ``collect`` that is the one adaptive execution ended with."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def run_in_duckdb(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):
