@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from fleetframe.errors import WORK_ERRORS, FleetError, describe
 from fleetframe.functions.text import exact_column
 from fleetframe.operators.sql import query_text, run_sql
+from fleetframe.session import evaluate
 from fleetframe.sources.datasets import Dataset
 from fleetframe.sources.filesystem import Files
 
@@ -97,7 +98,7 @@ def _apply(dataset: Dataset, statement: str) -> None:
     tables = dataset.tables()
     insert = _INSERT.fullmatch(statement)
     if not insert:
-        run_sql(dataset.spark, statement, tables=tables).write.format("noop").mode("append").save()
+        evaluate(run_sql(dataset.spark, statement, tables=tables))
         return
 
     mode, target, query = insert.groups()

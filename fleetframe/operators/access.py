@@ -37,6 +37,10 @@ def has_system_name() -> Column:
     return F.lower("principal_name").isin(*SYSTEM_NAMES)
 
 
+def is_owner() -> Column:
+    return F.lower("principal_name") == OWNER_NAME
+
+
 def is_own_principal() -> Column:
     """True for the principals that people made, which have to be recreated after a restore."""
     generated = F.col("principal_name").startswith(GENERATED_PREFIX)
@@ -66,7 +70,7 @@ def own_principals(principals: DataFrame, servers: DataFrame) -> DataFrame:
 
 def owners(principals: DataFrame, servers: DataFrame) -> DataFrame:
     """Per database: the ``owner_login`` behind its dbo, if any, and the ``statement_text``."""
-    owner_sid = F.when(F.lower("principal_name") == OWNER_NAME, F.col("sid"))
+    owner_sid = F.when(is_owner(), F.col("sid"))
     sids = principals.select(*DATABASE, owner_sid.alias("sid")).distinct()
     statement = fill(statements.CHANGE_OWNER, database=F.col("db_name"), login=F.col("owner_login"))
     return (

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.operators.access import OBJECT_CLASS, AccessCatalogue, principals_as
-from fleetframe.operators.copy_requests import DEST_DATABASE, SOURCE_DATABASE, look_up
+from fleetframe.operators.copy_requests import (
+    DEST_DATABASE,
+    SOURCE_DATABASE,
+    look_up,
+    with_both_databases,
+)
 from fleetframe.operators.joins import skew_join
 from fleetframe.sources.tables import DATABASE
 
 _ENTRY = ("principal_name", "schema_name", "securable_name", "permission_name", "state_desc")
-_SIDES = {"source": SOURCE_DATABASE, "destination": DEST_DATABASE}
 
 
 def object_grant_drift(jobs: DataFrame, catalogue: AccessCatalogue) -> DataFrame:
@@ -23,22 +27,14 @@ def object_grant_drift(jobs: DataFrame, catalogue: AccessCatalogue) -> DataFrame
     databases = catalogue.principals.select(*DATABASE).distinct()
     ends = [*SOURCE_DATABASE.values(), *DEST_DATABASE.values()]
     pairs = jobs.select(*ends).distinct()
-    for side in _SIDES.values():
+    for side in (SOURCE_DATABASE, DEST_DATABASE):
         pairs = look_up(pairs, side, databases, "left_semi")
 
-    both_sides = [
-        F.struct(F.lit(name).alias("side"), *(F.col(side[key]).alias(key) for key in DATABASE))
-        for name, side in _SIDES.items()
-    ]
+    only_in = F.when(F.every("is_source"), "source").when(~F.some("is_source"), "destination")
     differences = (
-        skew_join(pairs.select(*ends, F.inline(F.array(*both_sides))), _entries(catalogue), DATABASE)
-        .withColumn("in_source", F.col("side") == "source")
+        skew_join(with_both_databases(pairs), _entries(catalogue), DATABASE)
         .groupBy(*ends, *_ENTRY)
-        .agg(
-            F.when(F.every("in_source"), "source")
-            .when(~F.some("in_source"), "destination")
-            .alias("only_in")
-        )
+        .agg(only_in.alias("only_in"))
         .dropna(subset="only_in")
     )
     return skew_join(jobs, differences, ends).select("job_id", *_ENTRY, "only_in")
@@ -46,7 +42,7 @@ def object_grant_drift(jobs: DataFrame, catalogue: AccessCatalogue) -> DataFrame
 
 def _entries(catalogue: AccessCatalogue) -> DataFrame:
     is_object = F.col("class_desc") == OBJECT_CLASS
-    grants = catalogue.permissions.where(is_object & (F.col("minor_no") == 0))
+    grants = catalogue.permissions.where(is_object & (F.col("minor_no") == 0)).distinct()
     objects = catalogue.securables.where(is_object & F.col("schema_name").isNotNull())
     grantees = principals_as(catalogue.principals, "grantee")
     granted = skew_join(grants, grantees, [*DATABASE, "grantee_no"])

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.functions.statements import quote_name
-from fleetframe.functions.text import is_true, or_empty
+from fleetframe.functions.text import is_true
 from fleetframe.operators import access
 from fleetframe.operators.access import AccessCatalogue
-from fleetframe.operators.copy_requests import DEST_SERVER, SOURCE_DATABASE, look_up
+from fleetframe.operators.copy_requests import DEST_SERVER, SOURCE_DATABASE, look_up, named_by
 from fleetframe.operators.joins import skew_join
+from fleetframe.session import materialize, run_concurrently
 from fleetframe.sources.tables import DATABASE
 
 _TARGET = ("securable_class", "securable_name", "column_name")
@@ -37,38 +38,34 @@ def _lowered(*names: str) -> dict[str, Column]:
 
 def access_by_name(jobs: DataFrame, side: dict[str, str], catalogue: AccessCatalogue) -> Access:
     """The access to each request's source or destination, as it reads on the destination server."""
+    named = named_by(jobs, side, catalogue.principals)
     logins = access.logins_by_sid(catalogue.servers)
 
     def with_login(rows: DataFrame, how: str) -> DataFrame:
         return look_up(look_up(jobs, side, rows), {**DEST_SERVER, "sid": "sid"}, logins, how)
 
-    principals = (
-        catalogue.principals.where(access.is_own_principal())
+    principals = with_login(
+        named.where(access.is_own_principal())
         .groupBy(*DATABASE, F.lower("principal_name").alias("principal_name"))
-        .agg(*(F.min_by(name, "principal_no").alias(name) for name in ("type_desc", "sid")))
+        .agg(*(F.min_by(name, "principal_no").alias(name) for name in ("type_desc", "sid"))),
+        "left",
     )
-    owners = catalogue.principals.where(F.lower("principal_name") == access.OWNER_NAME)
-    grants = access.resolved_grants(
-        catalogue.permissions, catalogue.principals, catalogue.securables
+    memberships = look_up(jobs, side, access.memberships(named)).withColumns(
+        _lowered("role_name", "member_name")
     )
     renamed = F.when(F.col("securable_class") == "DATABASE", quote_name(F.col("dest_db")))
-    return Access(
-        principals=with_login(principals, "left").select(
-            "job_id", "principal_name", "type_desc", "login_name"
-        ),
-        memberships=look_up(jobs, side, access.memberships(catalogue.principals))
-        .withColumns(_lowered("role_name", "member_name"))
-        .select("job_id", "role_name", "member_name")
-        .distinct(),
-        grants=look_up(jobs, side, grants)
-        .withColumn("securable_name", renamed.otherwise(F.col("securable_name")))
-        .withColumn("column_name", or_empty("column_name"))
+    grants = (
+        look_up(jobs, side, access.resolved_grants(catalogue.permissions, named, catalogue.securables))
+        .withColumn("securable_name", F.coalesce(renamed, "securable_name"))
+        .fillna({"column_name": ""})
         .withColumns(_lowered("principal_name", "securable_name", "column_name"))
-        .select("job_id", *_GRANT, "state_desc")
-        .distinct(),
-        owners=with_login(owners, "inner")
-        .groupBy("job_id")
-        .agg(F.min("login_name").alias("owner_login")),
+    )
+    owners = with_login(named.where(access.is_owner()), "inner")
+    return Access(
+        principals.select("job_id", "principal_name", "type_desc", "login_name"),
+        memberships.select("job_id", "role_name", "member_name").distinct(),
+        grants.select("job_id", *_GRANT, "state_desc").distinct(),
+        owners.groupBy("job_id").agg(F.min("login_name").alias("owner_login")),
     )
 
 
@@ -109,8 +106,11 @@ def merge_access(
     present = principals.select("job_id", "principal_name", "type_desc").union(
         built_in.select("job_id", F.lower("principal_name"), "type_desc")
     )
-    memberships = _check_memberships(saved.memberships, present)
-    grants = _check_grants(saved.grants, present, jobs, catalogue.securables)
+    checks = (
+        _check_memberships(saved.memberships, present),
+        _check_grants(saved.grants, present, jobs, catalogue.securables),
+    )
+    memberships, grants = run_concurrently(jobs.sparkSession, materialize, checks)
 
     applied = grants.where("resolves").drop("resolves")
     inherited = restored.grants.dropna(subset="securable_name")
@@ -127,40 +127,42 @@ def merge_access(
 
 
 def _check_memberships(memberships: DataFrame, present: DataFrame) -> DataFrame:
-    checked = memberships
-    for part in ("role", "member"):
-        names = present.select(
-            "job_id", F.col("principal_name").alias(f"{part}_name"), F.lit(True).alias(part)
-        )
-        checked = skew_join(checked, names.distinct(), ["job_id", f"{part}_name"], "left")
-    resolves = is_true(F.col("role") & F.col("member"))
-    return checked.select(*memberships.columns, resolves.alias("resolves"))
+    """A membership ``resolves`` if both of its principals are present."""
+    names = memberships.withColumn("principal_name", F.explode(F.array("role_name", "member_name")))
+    return (
+        skew_join(names, present, ["job_id", "principal_name"], "left")
+        .groupBy(memberships.columns)
+        .agg(F.every(F.col("type_desc").isNotNull()).alias("resolves"))
+    )
 
 
 def _check_grants(
     grants: DataFrame, present: DataFrame, jobs: DataFrame, securables: DataFrame
 ) -> DataFrame:
-    """Securables are looked up in the source database, so they are not repeated per request."""
-    whole_or_column = F.concat(F.array(F.lit("")), F.coalesce("column_names", F.array()))
-    things = (
-        access.named_securables(securables)
-        .withColumn("column_name", F.explode(whole_or_column))
-        .withColumns(_lowered("securable_name", "column_name"))
-        .select(*DATABASE, *_TARGET, F.lit(True).alias("is_thing"))
-        .distinct()
-    )
+    """A grant ``resolves`` if its target is the database, a present principal or in the source."""
+    target = {name: name for name in ("securable_class", "securable_name")}
+    things = access.named_securables(securables).withColumns(_lowered("securable_name"))
     principals = present.select(
         "job_id",
+        "type_desc",
         access.principal_class().alias("securable_class"),
         quote_name(F.col("principal_name")).alias("securable_name"),
-        F.lit(True).alias("is_principal"),
-    ).distinct()
-
-    checked = skew_join(grants, jobs.select("job_id", *SOURCE_DATABASE.values()), ["job_id"])
-    checked = look_up(checked, {**SOURCE_DATABASE, **dict(zip(_TARGET, _TARGET))}, things, "left")
-    checked = skew_join(checked, principals, ["job_id", "securable_class", "securable_name"], "left")
-    resolves = (F.col("securable_class") == "DATABASE") | F.col("is_thing") | F.col("is_principal")
-    return checked.select(*grants.columns, is_true(resolves).alias("resolves"))
+    )
+    in_source = skew_join(grants, jobs.select("job_id", *SOURCE_DATABASE.values()), ["job_id"])
+    matched = look_up(in_source, {**SOURCE_DATABASE, **target}, things, "left")
+
+    column = F.col("column_name")
+    has_column = (column == "") | F.exists("column_names", lambda name: F.lower(name) == column)
+    resolves = (
+        (F.col("securable_class") == "DATABASE")
+        | F.col("type_desc").isNotNull()
+        | (F.col("major_no").isNotNull() & has_column)
+    )
+    return (
+        skew_join(matched, principals, ["job_id", *target], "left")
+        .groupBy(grants.columns)
+        .agg(F.some(is_true(resolves)).alias("resolves"))
+    )
 
 
 def _left_out(checked: DataFrame, kind: str, reason: str) -> DataFrame:

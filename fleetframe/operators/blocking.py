@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetframe.operators.ordered import number_slice, sum_so_far, with_running
+from fleetframe.operators.ordered import row_number, with_running
 from fleetframe.operators.reachability import reachable
+from fleetframe.session import materialize
 from fleetframe.sources.tables import POLL
 
 
@@ -31,12 +32,6 @@ def rank_blockers(requests: DataFrame) -> DataFrame:
         )
         .where(F.col("all_waiters") > 0)
     )
-    most_first = -F.col("all_waiters")
-    ranked = with_running(
-        blockers,
-        POLL,
-        order=[most_first, "session_no"],
-        slice_by=F.struct(most_first, number_slice("session_no")),
-        leader_rank=sum_so_far(F.lit(1)),
-    )
+    order = [-F.col("all_waiters"), "session_no"]
+    ranked = with_running(materialize(blockers), POLL, order, leader_rank=row_number())
     return ranked.withColumn("leader_rank", F.col("leader_rank").cast("int"))

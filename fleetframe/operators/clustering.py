@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetframe.operators.ordered import with_row_number
+from fleetframe.operators.ordered import row_number, with_running
 from fleetframe.operators.workload import is_blocked, is_user_request
 from fleetframe.session import materialize
 from fleetframe.sources.tables import REQUEST
 
 WORKLOAD_FEATURES = ("log_elapsed", "log_reads", "blocked_share")
 
+_SLICES_PER_DEVIATION = 1000
+
 Centres = dict[int, list[float]]
 
 
@@ -57,7 +59,8 @@ def cluster_servers(
 
     scaled = [_standardised(name, *moment) for name, moment in zip(features, moments)]
     points = servers.withColumn("point", F.array(*scaled))
-    ranked = with_row_number(points, [], [features[0], "server_id"], "rank")
+    slices = F.floor(scaled[0] * _SLICES_PER_DEVIATION)
+    ranked = with_running(points, [], [features[0], "server_id"], slices, rank=row_number())
     centres, explained = _fit(ranked, _band(F.col("rank"), count, clusters), len(features))
     while True:
         before = explained

@@ -26,6 +26,15 @@ def named_by(jobs: DataFrame, side: dict[str, str], rows: DataFrame) -> DataFram
     return skew_join(rows, named, list(side), "left_semi")
 
 
+def with_both_databases(jobs: DataFrame) -> DataFrame:
+    """Each request twice, with the key of either database and whether that ``is_source``."""
+    sides = [
+        F.struct(F.lit(is_source).alias("is_source"), *(F.col(side[key]).alias(key) for key in side))
+        for is_source, side in ((True, SOURCE_DATABASE), (False, DEST_DATABASE))
+    ]
+    return jobs.select("*", F.inline(F.array(*sides)))
+
+
 def file_bytes() -> Column:
     return F.col("size_pages") * PAGE_BYTES
 

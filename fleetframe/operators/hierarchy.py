@@ -11,35 +11,48 @@ from fleetframe.operators.shrink import reclaimable_pages
 from fleetframe.session import materialize
 from fleetframe.sources.tables import DATABASE
 
+# Each pass makes the open chains this many times longer, plus one.
+_JOINS_PER_PASS = 3
+
 
 def group_chains(groups: DataFrame) -> DataFrame:
     """Per group: the ``chain`` of itself and its ancestors, nearest first, and how it ``ends_at``.
 
-    A chain ends at a ``root``, at a ``lost`` parent or in a ``ring``. Each pass appends to every
-    open chain the chain of the group it has reached, so depth n takes about log2(n) passes.
+    A chain ends at a ``root``, at a ``lost`` parent or in a ``ring``. An open chain grows by the
+    whole chain of the group it has reached, so the number of passes is logarithmic in the depth.
     """
-    reached = F.element_at("chain", -1)["parent_id"]
-    ending = F.when(reached.isNull(), "root").when(
-        F.array_contains(F.col("chain.server_group_id"), reached), "ring"
-    )
     link = F.struct("server_group_id", "parent_id", "group_name")
     chains = groups.select("server_group_id", F.array(link).alias("chain"))
-    chains = growing = chains.withColumn("ends_at", ending)
+    chains = growing = chains.withColumn("ends_at", _ending())
 
-    while not (still_open := growing.where(F.col("ends_at").isNull())).isEmpty():
-        onward = chains.select(
-            F.col("server_group_id").alias("reached"), F.col("chain").alias("onward")
-        )
-        growing = materialize(
-            skew_join(still_open.withColumn("reached", reached), onward, ["reached"], "left")
-            .withColumn("chain", F.coalesce(F.array_union("chain", "onward"), "chain"))
-            .withColumn("ends_at", ending.when(F.col("onward").isNull(), "lost"))
-            .select(*chains.columns)
-        )
-        chains = chains.where(F.col("ends_at").isNotNull()).unionByName(growing)
+    while not (growing := growing.where(F.col("ends_at").isNull())).isEmpty():
+        for _ in range(_JOINS_PER_PASS):
+            growing = _extend(growing, chains)
+        growing = materialize(growing)
+        chains = chains.dropna(subset="ends_at").unionByName(growing)
     return chains
 
 
+def _reached() -> Column:
+    return F.element_at("chain", -1)["parent_id"]
+
+
+def _ending() -> Column:
+    is_ring = F.array_contains("chain.server_group_id", _reached())
+    return F.when(_reached().isNull(), "root").when(is_ring, "ring")
+
+
+def _extend(growing: DataFrame, chains: DataFrame) -> DataFrame:
+    """Append to each chain that of the group it has reached. A finished chain stays as it is."""
+    onward = chains.select(F.col("server_group_id").alias("reached"), F.col("chain").alias("onward"))
+    return (
+        skew_join(growing.withColumn("reached", _reached()), onward, ["reached"], "left")
+        .withColumn("chain", F.coalesce(F.array_union("chain", "onward"), "chain"))
+        .withColumn("ends_at", _ending().when(F.col("onward").isNull(), "lost"))
+        .select(*chains.columns)
+    )
+
+
 def _servers_with_folders(servers: DataFrame, groups: DataFrame) -> DataFrame:
     """The servers of known groups with the ``folders`` above them, of which a root is none."""
     folders = F.filter("chain", lambda group: group["parent_id"].isNotNull())

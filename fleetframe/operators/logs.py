@@ -51,31 +51,28 @@ def log_line(verbose: bool = False) -> Column:
 
 def emissions(classified: DataFrame, threshold: str) -> DataFrame:
     """What a log kept at ``threshold`` prints: the passing records, with held blocks joined."""
-    return join_blocks(assign_blocks(block_input(classified, threshold)))
+    return join_blocks(assign_blocks(block_input(classified, threshold).distinct()))
 
 
 def block_input(classified: DataFrame, threshold: str) -> DataFrame:
-    """The records that matter at a threshold, ready for :func:`assign_blocks`.
+    """The records as :func:`assign_blocks` needs them.
 
-    A record above the threshold stays only if it has a flag, and then has a null message.
+    A record above the threshold keeps its flags, which still act, but has a null message.
     """
-    return (
-        classified.withColumns({flag: is_true(flag) for flag in ("is_retain", "is_flush")})
-        .where(passes(threshold) | F.col("is_retain") | F.col("is_flush"))
-        .withColumn("message", F.when(passes(threshold), or_empty("message")))
-        .select(*BLOCK_INPUT)
-    )
+    flags = {flag: is_true(flag) for flag in ("is_retain", "is_flush")}
+    message = F.when(passes(threshold), or_empty("message"))
+    return classified.withColumns({**flags, "message": message}).select(*BLOCK_INPUT)
 
 
 def assign_blocks(records: DataFrame) -> DataFrame:
-    """Drop repeats and add ``emitted_by``, the ``seq`` of the record with which each one goes out.
+    """Add to distinct records ``emitted_by``, the ``seq`` of the record that each goes out with.
 
     Records from a retain flag on are held until the next flush, which beats a retain on the same
     record. Other records go out by themselves. ``emitted_by`` is null while no flush has come.
     """
     seq, is_flush = F.col("seq"), F.col("is_flush")
     flags = with_running(
-        records.distinct(),
+        records,
         ["run_id"],
         order=["seq"],
         slice_by=number_slice("seq"),

@@ -8,7 +8,7 @@ supplies what the other slices contribute.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -46,6 +46,11 @@ def sum_so_far(value: ColumnOrName) -> Running:
     return Running(as_column(value), F.sum, lambda a, b: F.coalesce(a + b, a, b))
 
 
+def row_number() -> Running:
+    """Each row's position in its group, from 1."""
+    return sum_so_far(F.lit(1))
+
+
 def greatest_before(value: ColumnOrName, with_own_row: bool = False) -> Running:
     """The greatest non-null value before each row."""
     return Running(as_column(value), F.max, F.greatest, with_own_row)
@@ -65,63 +70,63 @@ def with_running(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    slice_by: Column,
+    slice_by: Column | None = None,
+    slice_rows: int = SLICE_ROWS,
     **columns: Running,
 ) -> DataFrame:
-    """Add running aggregates per group of ``keys``.
+    """Add running aggregates per group of ``keys``, which may not be null.
 
-    ``slice_by`` must never decrease along ``order``. Neither it nor the keys may be null.
+    ``slice_by`` is never null and never decreases along ``order``. For an order without such
+    natural slices, leave it out. The groups are then counted first, and if one exceeds
+    ``slice_rows``, Spark's range partitioning provides the slices.
     """
-    sliced = df.withColumn(_SLICE, slice_by)
+    if slice_by is not None:
+        return _run_in_slices(df.withColumn(_SLICE, slice_by), keys, order, columns)
+    if large_groups(df, keys, slice_rows).isEmpty():
+        return _run_in_groups(df, keys, order, columns)
+    # The boundaries of ranges are sampled anew for each reader; storing the rows fixes them.
+    ranges = df.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    return _run_in_slices(materialize(ranges), keys, order, columns)
+
+
+def large_groups(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """The keys of the groups with more than ``rows`` rows."""
+    return df.groupBy(*keys).count().where(F.col("count") > rows).drop("count")
+
+
+def _run_in_groups(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], columns: dict[str, Running]
+) -> DataFrame:
+    return df.withColumns(
+        {
+            name: run.aggregate(run.value).over(run.window(keys, order, run.with_own_row))
+            for name, run in columns.items()
+        }
+    )
+
+
+def _run_in_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], columns: dict[str, Running]
+) -> DataFrame:
     slice_keys = [*keys, _SLICE]
     carried = {name: f"_carried_{name}" for name in columns}
-
     totals = sliced.groupBy(*slice_keys).agg(
-        *(running.aggregate(running.value).alias(name) for name, running in columns.items())
+        *(run.aggregate(run.value).alias(name) for name, run in columns.items())
     )
-    from_other_slices = [
-        running.aggregate(name).over(running.window(keys, [_SLICE], False)).alias(carried[name])
-        for name, running in columns.items()
-    ]
+    over_other_slices = {
+        carried[name]: replace(run, value=F.col(name), with_own_row=False)
+        for name, run in columns.items()
+    }
     # Most groups have a single slice and nothing to carry, which keeps this side of the join small.
-    carries = totals.select(*slice_keys, *from_other_slices).dropna(
-        "all", subset=list(carried.values())
+    carries = (
+        _run_in_groups(totals, keys, [_SLICE], over_other_slices)
+        .drop(*columns)
+        .dropna("all", subset=list(carried.values()))
     )
-
-    within_slice = {
-        name: running.aggregate(running.value).over(
-            running.window(slice_keys, order, running.with_own_row)
-        )
-        for name, running in columns.items()
-    }
-    combined = {
-        name: running.combine(F.col(name), F.col(carried[name]))
-        for name, running in columns.items()
-    }
+    combined = {name: run.combine(F.col(name), F.col(carried[name])) for name, run in columns.items()}
     return (
-        sliced.withColumns(within_slice)
+        _run_in_groups(sliced, slice_keys, order, columns)
         .join(carries, slice_keys, "left")
         .withColumns(combined)
         .drop(_SLICE, *carried.values())
     )
-
-
-def with_row_number(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    name: str,
-    slice_rows: int = SLICE_ROWS,
-) -> DataFrame:
-    """Number each group's rows from 1, along an order that offers no natural slices.
-
-    The groups are counted first. If one exceeds ``slice_rows``, Spark's range partitioning
-    provides the slices. Its boundaries are sampled, so the rows are stored to fix them.
-    """
-    if df.groupBy(*keys).count().where(F.col("count") > slice_rows).isEmpty():
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(window).cast("long"))
-
-    ranges = df.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    row_number = {name: sum_so_far(F.lit(1))}
-    return with_running(materialize(ranges), keys, order, F.col(_SLICE), **row_number)

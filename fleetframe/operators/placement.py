@@ -17,7 +17,7 @@ from fleetframe.operators.copy_requests import (
     named_by,
     with_source_size,
 )
-from fleetframe.operators.ordered import number_slice, sum_so_far, with_row_number, with_running
+from fleetframe.operators.ordered import number_slice, row_number, with_running
 from fleetframe.operators.volumes import eligible_volumes, restore_targets
 from fleetframe.sources.tables import DATABASE
 
@@ -112,7 +112,7 @@ def place_beside_existing(jobs: DataFrame, files: DataFrame) -> DataFrame:
     by_name = existing.groupBy(*DATABASE, F.lower("logical_name").alias("name")).agg(
         F.min_by("folder", F.struct(*order)).alias("namesake_folder")
     )
-    by_position = with_row_number(existing, DATABASE, order, "position").drop(*order)
+    by_position = with_running(existing, DATABASE, order, position=row_number()).drop(*order)
 
     wanted = look_up(look_up(jobs, DEST_DATABASE, counts), SOURCE_DATABASE, files).select(
         "job_id",
@@ -137,7 +137,7 @@ def place_in_turn(jobs: DataFrame, files: DataFrame) -> DataFrame:
         DATABASE,
         order=["file_no"],
         slice_by=number_slice("file_no"),
-        position=sum_so_far(F.lit(1)),
+        position=row_number(),
     )
     turn = F.try_mod(F.col("position") - 1, F.size("folders")).cast("int")
     return look_up(jobs.withColumn("folders", forced_folders()), SOURCE_DATABASE, numbered).select(

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetframe.functions.times import days_between, moment, seconds_between
@@ -16,9 +17,14 @@ SAMPLE_COLUMNS = ("db_state", "used_pages", "txn_count")
 FLAT_SLOPE = 1e-6
 
 
-def _lower_median(name: str) -> Column:
-    """Aggregate: the exact lower median. Spark keeps one count per distinct value, not the rows."""
-    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {name})")
+def _lower_median(keys: Sequence[str], value: Column) -> Column:
+    """Each group's exact lower median, from a histogram whose rows have a ``count``.
+
+    The window sees one row per distinct value, however many samples the group has.
+    """
+    group = Window.partitionBy(*keys)
+    reaches_middle = 2 * F.sum("count").over(group.orderBy(value)) >= F.sum("count").over(group)
+    return F.min(F.when(reaches_middle, value)).over(group)
 
 
 def poll_sequence(samples: DataFrame) -> DataFrame:
@@ -27,7 +33,6 @@ def poll_sequence(samples: DataFrame) -> DataFrame:
         samples.select(*POLL).distinct(),
         ["server_id"],
         order=["polled_at"],
-        slice_by=F.col("polled_at").cast("date"),
         previous_polled_at=greatest_before("polled_at"),
         next_polled_at=least_after("polled_at"),
     )
@@ -52,7 +57,7 @@ def database_changes(samples: DataFrame) -> DataFrame:
     )
     change = F.when(F.every("is_found"), "found").when(~F.some("is_found"), "lost")
     return (
-        skew_join(samples, poll_sequence(samples), POLL)
+        skew_join(samples.select(*POLL, "db_name").distinct(), poll_sequence(samples), POLL)
         .select(*DATABASE, F.inline(claims))
         .dropna()
         .groupBy(*POLL, "db_name", "previous_polled_at")
@@ -74,8 +79,11 @@ def find_gaps(samples: DataFrame, tolerance: float = 2) -> DataFrame:
         )
         .dropna()
     )
-    usual = steps.groupBy("server_id").agg(
-        _lower_median("gap_seconds").cast("long").alias("usual_seconds")
+    usual = (
+        steps.groupBy("server_id", "gap_seconds")
+        .count()
+        .select("server_id", _lower_median(["server_id"], F.col("gap_seconds")).alias("usual_seconds"))
+        .distinct()
     )
     return skew_join(steps, usual, ["server_id"]).where(
         F.col("gap_seconds") > tolerance * F.col("usual_seconds")
@@ -114,22 +122,18 @@ def log_usage_anomalies(
     """
     usage, is_history = F.col("log_used_pct"), F.col("polled_at") < moment(learn_until)
     readings = samples.where(usage.isNotNull()).select(*DATABASE, "polled_at", usage)
-    history = readings.where(is_history).distinct()
-    usual = (
-        history.groupBy(*DATABASE)
-        .agg(
-            _lower_median("log_used_pct").cast("decimal(5,2)").alias("usual_pct"),
-            F.count("*").alias("samples"),
-        )
-        .where(F.col("samples") >= min_samples)
-    )
     excess = usage - F.col("usual_pct")
-    spread = F.greatest(_lower_median("distance"), F.lit(1.0)).cast("decimal(6,2)")
+    spread = F.greatest(_lower_median(DATABASE, F.abs(excess)), F.lit(1)).cast("decimal(6,2)")
     baselines = (
-        skew_join(history, usual, DATABASE)
-        .withColumn("distance", F.abs(excess))
-        .groupBy(*DATABASE, "usual_pct")
-        .agg(spread.alias("spread_pct"))
+        readings.where(is_history)
+        .distinct()
+        .groupBy(*DATABASE, usage)
+        .count()
+        .withColumn("samples", F.sum("count").over(Window.partitionBy(*DATABASE)))
+        .where(F.col("samples") >= min_samples)
+        .withColumn("usual_pct", _lower_median(DATABASE, usage))
+        .select(*DATABASE, "usual_pct", spread.alias("spread_pct"))
+        .distinct()
     )
     return (
         skew_join(readings.where(~is_history), baselines, DATABASE)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.operators.joins import skew_join
+from fleetframe.operators.ordered import large_groups
 from fleetframe.operators.sequential import map_ordered_groups
 from fleetframe.session import materialize
 
@@ -25,8 +26,9 @@ def reachable(
     ``edges_per_task`` edges, usually all, are searched in one pass. Larger ones are spread over
     the cluster and closed by repeated joins.
     """
-    steps = edges.where(F.col("source") != F.col("target")).select(*scope, "source", "target")
-    large = steps.groupBy(*scope).count().where(F.col("count") > edges_per_task).drop("count")
+    loopless = edges.where(F.col("source") != F.col("target"))
+    steps = materialize(loopless.select(*scope, "source", "target").distinct())
+    large = large_groups(steps, scope, edges_per_task)
     if large.isEmpty():
         return _search_each(steps, scope)
     small = _search_each(skew_join(steps, large, scope, "left_anti"), scope)
@@ -55,7 +57,7 @@ def _search_each(steps: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _close_by_joins(steps: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Each pass extends the longest known paths by every known path, doubling the distance."""
     pair = [*scope, "source", "target"]
-    known = newest = materialize(steps.distinct().withColumn("hops", F.lit(1)))
+    known = newest = materialize(steps.withColumn("hops", F.lit(1)))
     covered = 1
     while not (longest := newest.where(F.col("hops") == covered)).isEmpty():
         heads = longest.select(*scope, "source", F.col("target").alias("via"))

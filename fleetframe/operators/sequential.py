@@ -33,14 +33,23 @@ def map_ordered_groups(
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        record = namedtuple("Record", columns)
-        rows = (
-            row
-            for batch in batches
-            for row in map(record, *(column.to_pylist() for column in batch.columns))
-        )
+        rows = map(namedtuple("Record", columns)._make, python_rows(batches))
         results = (row for _, group in groupby(rows, attrgetter(*keys)) for row in step(group))
         for chunk in batched(results, OUTPUT_BATCH_ROWS):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
     return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(process, schema)
+
+
+def python_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of Arrow batches as tuples of plain Python values."""
+    for batch in batches:
+        yield from zip(*map(_python_values, batch.columns))
+
+
+def _python_values(column: pa.Array) -> list:
+    """Going through NumPy is many times faster, where that loses neither nulls nor time zones."""
+    is_whole = column.null_count == 0 and pa.types.is_integer(column.type)
+    if is_whole or column.type in (pa.string(), pa.bool_(), pa.timestamp("us")):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()

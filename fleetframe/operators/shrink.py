@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetframe.functions.paths import PAGE_BYTES
 from fleetframe.functions.statements import shrink_statement
 from fleetframe.functions.text import or_zero
-from fleetframe.operators.ordered import with_row_number
+from fleetframe.operators.ordered import row_number, with_running
 from fleetframe.operators.volumes import VOLUME, locate_files, mounted_volumes
 
 PAGES_PER_MB = 1024 * 1024 // PAGE_BYTES
@@ -31,7 +31,7 @@ def plan_shrink(files: DataFrame, where: str | None = None) -> DataFrame:
     condition ``where`` applies after ranking, so it does not change a file's rank.
     """
     order = [F.col("type_desc") != "LOG", free_pages(), "db_name", "file_no"]
-    plan = with_row_number(files, ["server_id"], order, "shrink_rank").withColumns(
+    plan = with_running(files, ["server_id"], order, shrink_rank=row_number()).withColumns(
         {
             "free_mb": free_pages() / PAGES_PER_MB,
             "shrink_command": shrink_statement(F.col("logical_name"), F.col("type_desc")),

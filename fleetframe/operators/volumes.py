@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.functions.text import elements, has_text, is_true, or_zero
-from fleetframe.functions.times import EPOCH, moment, seconds_between
 from fleetframe.functions.wildcards import matches_regex, wildcard_regex_column
 from fleetframe.operators.copy_requests import (
     DEST_DATABASE,
@@ -26,8 +25,6 @@ LOCAL_DISK = 3
 # The values of files_allowed: data files, log files, both, or any kind of file.
 DATA, LOG, ANY = "D", "L", "ANY"
 
-_QUEUE_SLICE_SECONDS = 60
-
 
 def mounted_volumes(reports: DataFrame, *columns: str) -> DataFrame:
     """One row per server and mount point, with the given further columns."""
@@ -131,11 +128,7 @@ def check_queued_copies(jobs: DataFrame, files: DataFrame, reports: DataFrame) -
         "job_id", "dest_server_id", "requested_at", F.col("total_bytes").alias("needed_bytes")
     )
     queue = with_running(
-        needs,
-        ["dest_server_id"],
-        order=["requested_at", "job_id"],
-        slice_by=F.floor(seconds_between(moment(EPOCH), "requested_at") / _QUEUE_SLICE_SECONDS),
-        queued_bytes=sum_so_far("needed_bytes"),
+        needs, ["dest_server_id"], ["requested_at", "job_id"], queued_bytes=sum_so_far("needed_bytes")
     )
     free = (
         restore_targets(reports, "free_bytes")

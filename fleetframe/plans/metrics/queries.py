@@ -15,8 +15,8 @@ from fleetframe.operators.metrics import (
     discovery_documents,
     keep_columns,
     repeated_keys,
+    unpivot_columns,
     unpivot_metrics,
-    unpivot_templates,
 )
 from fleetframe.operators.scripts import Script, ScriptContext
 from fleetframe.operators.sql import query_each_server
@@ -64,8 +64,8 @@ def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def aggregate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poll's number of requests, and the average times of its user requests."""
     figures = poll_figures(read_table(spark, data_dir, "request_polls"))
-    templates = {"req[?]": ["count"], "req.stats[?]": ["avg_elapsed", "avg_cpu"]}
-    return unpivot_templates(figures, templates, carry=POLL)
+    templates = {"count": "req[?]", "avg_elapsed": "req.stats[?]", "avg_cpu": "req.stats[?]"}
+    return unpivot_columns(figures, templates, carry=POLL)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,7 +113,8 @@ class Dataset:
     def stage_split(self, df: DataFrame, column: str) -> dict[str, StoredTable]:
         """Stage one table per value of ``column`` in a single pass, named ``column=value``."""
         folder = f"data/{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.root}/{folder}", partitionBy=column, compression=COMPRESSION)
+        writer = df.hint("rebalance", column).write.partitionBy(column)
+        writer.parquet(f"{self.root}/{folder}", compression=COMPRESSION)
         schema = df.drop(column).schema.jsonValue()
         return {
             name: StoredTable(f"{folder}/{name}", schema)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetframe.operators.joins import union_all
 from fleetframe.operators.ordered import greatest_before, with_running
 from fleetframe.sources.datasets import Dataset, StoredTable
 from fleetframe.sources.tables import DATABASE
@@ -32,10 +33,10 @@ def stream_differences(
     def step(
         batch: DataFrame, dataset: Dataset, stored: Mapping[str, StoredTable]
     ) -> dict[str, StoredTable]:
-        samples = batch.select(*DATABASE, "polled_at", counter, "received_at").dropna().distinct()
+        samples = batch
         if stored:
             # Stored samples have no received_at, which puts them ahead of the batch.
-            samples = samples.unionByName(dataset.read(stored[_LAST_SAMPLES]), True)
+            samples = union_all([batch, dataset.read(stored[_LAST_SAMPLES])])
         last = samples.groupBy(*DATABASE).agg(F.max(sample).alias("last"))
         tables = {
             DIFFERENCES: _differences(samples, counter),
@@ -43,7 +44,7 @@ def stream_differences(
         }
         return dataset.stage_all(tables, appended=[DIFFERENCES])
 
-    needed = polls.select(*DATABASE, "polled_at", counter, "received_at")
+    needed = polls.select(*DATABASE, "polled_at", counter, "received_at").dropna()
     return start_batches(needed, folder, step, interval)
 
 
@@ -54,10 +55,9 @@ def emitted_differences(spark: SparkSession, folder: str) -> DataFrame:
 def _differences(samples: DataFrame, counter: str) -> DataFrame:
     """The newest of the earlier arrivals is always the sample that was accepted last."""
     paired = with_running(
-        samples,
+        samples.distinct(),
         DATABASE,
         order=["received_at", "polled_at"],
-        slice_by=F.struct(F.col("received_at").cast("date")),
         previous=greatest_before(F.struct("polled_at", F.col(counter).alias("count"))),
     )
     previous = F.col("previous")

@@ -13,6 +13,7 @@ from fleetframe.functions.log_levels import DEFAULT_THRESHOLD
 from fleetframe.functions.text import is_true
 from fleetframe.operators import logs
 from fleetframe.operators.joins import skew_join
+from fleetframe.session import cached
 from fleetframe.sources.datasets import Dataset, StoredTable
 from fleetframe.streaming.batches import start_batches
 
@@ -44,24 +45,21 @@ def emitted_blocks(spark: SparkSession, folder: str) -> DataFrame:
 def _step(
     batch: DataFrame, dataset: Dataset, stored: Mapping[str, StoredTable]
 ) -> dict[str, StoredTable]:
-    pending = batch
+    pending = batch.distinct()
     seen = batch.select("run_id", F.col("seq").alias("last_seq"))
     if stored:
         positions = dataset.read(stored[_POSITIONS])
         seen = seen.union(positions)
         pending = (
-            skew_join(batch, positions, ["run_id"], "left")
+            skew_join(pending, positions, ["run_id"], "left")
             .where(~is_true(F.col("seq") <= F.col("last_seq")))
             .drop("last_seq")
             .unionByName(dataset.read(stored[_HELD]))
         )
-    assigned = logs.assign_blocks(pending).persist()
-    try:
+    with cached(logs.assign_blocks(pending)) as assigned:
         tables = {
             EMISSIONS: logs.join_blocks(assigned),
             _HELD: assigned.where(F.col("emitted_by").isNull()).drop("emitted_by"),
             _POSITIONS: seen.groupBy("run_id").agg(F.max("last_seq").alias("last_seq")),
         }
         return dataset.stage_all(tables, appended=[EMISSIONS])
-    finally:
-        assigned.unpersist()

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetframe.functions.times import hour_start
+from fleetframe.operators.joins import union_all
 from fleetframe.operators.workload import is_blocked, is_user_request
-from fleetframe.session import small_table
+from fleetframe.session import cached, small_table
 from fleetframe.sources.datasets import Dataset, StoredTable
 from fleetframe.sources.tables import REQUEST
 from fleetframe.streaming.batches import DEFAULT_ARRIVAL_DISORDER, drop_repeats, start_batches
@@ -33,7 +34,9 @@ def stream_request_hours(
     The table is stored by day. Each batch is merged into the days it touches, so no hour is ever
     closed to late rows and the other days are not rewritten.
     """
-    figures = drop_repeats(requests.where(is_user_request()), REQUEST, arrival_disorder).select(
+    measures = ("blocked_by", "cpu_time", "total_elapsed_time")
+    of_users = requests.where(is_user_request()).select(*REQUEST, "received_at", *measures)
+    figures = drop_repeats(of_users, arrival_disorder).select(
         "server_id",
         hour_start("polled_at").alias("hour_start"),
         F.lit(1).cast("long").alias("requests"),
@@ -55,14 +58,15 @@ def _upsert(
     batch: DataFrame, dataset: Dataset, stored: Mapping[str, StoredTable]
 ) -> dict[str, StoredTable]:
     day = F.col("hour_start").cast("date").cast("string")
-    touched = (f"day={text}" for text in batch.agg(F.collect_set(day)).first()[0])
-    earlier = [stored[name] for name in touched if name in stored]
-    merged = (
-        (batch.unionByName(dataset.read(*earlier)) if earlier else batch)
-        .groupBy("server_id", "hour_start")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("requests", "blocked", "cpu_ms")),
-            F.max("max_elapsed_ms").alias("max_elapsed_ms"),
-        )
+    with cached(_by_hour(batch)) as changes:
+        touched = (f"day={text}" for text in changes.agg(F.collect_set(day)).first()[0])
+        earlier = [dataset.read(stored[name]) for name in touched if name in stored]
+        merged = _by_hour(union_all([changes, *earlier]))
+        return {**stored, **dataset.stage_split(merged.withColumn("day", day), "day")}
+
+
+def _by_hour(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("server_id", "hour_start").agg(
+        *(F.sum(name).alias(name) for name in ("requests", "blocked", "cpu_ms")),
+        F.max("max_elapsed_ms").alias("max_elapsed_ms"),
     )
-    return {**stored, **dataset.stage_split(merged.withColumn("day", day), "day")}

@@ -44,7 +44,9 @@ def test_sliced_aggregates_equal_plain_windows(readings):
 @pytest.mark.parametrize("slice_rows", [5, 1000])
 def test_row_numbers_are_the_same_either_way(readings, keys, slice_rows):
     order = ["value", "position"]
-    numbered = ordered.with_row_number(readings, keys, order, "number", slice_rows)
+    numbered = ordered.with_running(
+        readings, keys, order, slice_rows=slice_rows, number=ordered.row_number()
+    )
     plain = readings.select("position", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     assert rows(numbered, "position", "number") == rows(plain)
 
