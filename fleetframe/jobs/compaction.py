@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fleetframe.errors import WORK_ERRORS, describe
+from fleetframe.errors import WORK_ERRORS, FleetError, describe
 from fleetframe.session import materialize, run_concurrently, small_table
 from fleetframe.sources.datasets import COMPRESSION
 from fleetframe.sources.filesystem import Files, literal_path, pending_path
@@ -49,24 +49,29 @@ def compact_table(
     Returns the plan, narrowed by the SQL condition ``where``. Unless ``show_only``, it also has
     each folder's ``files_after``, ``bytes_after`` and ``error_text``.
     """
-    plan = plan_compaction(spark, table, target_bytes).where(where or "true")
+    whole_plan = plan_compaction(spark, table, target_bytes)
     if show_only:
-        return plan
-    plan = materialize(plan)
+        return whole_plan.where(where or "true")
+    whole_plan = materialize(whole_plan)
+    if whole_plan.select(F.col("folder") == "").distinct().count() > 1:
+        raise FleetError("UNEXPECTED_LAYOUT", f"{table} holds both files and folders")
+    plan = whole_plan.where(where or "true")
     files = Files(spark)
 
     def rewrite(step: Row) -> tuple[str, str] | None:
         source, target = (f"{root}/{step.folder}".rstrip("/") for root in (table, compacted))
         try:
             if not files.exists(target):
-                _rewrite_folder(spark, files, source, target, step.files_planned)
+                pending = pending_path(target)
+                _in_few_parts(spark, source, step).write.parquet(pending, compression=COMPRESSION)
+                files.rename(pending, target)
         except WORK_ERRORS as error:
             log.warning("Could not compact %s: %s", source, describe(error))
             return step.folder, describe(error)
         return None
 
-    most_fragmented_first = plan.orderBy(F.col("files_planned") - F.col("files_before"))
-    failures = filter(None, run_concurrently(spark, rewrite, most_fragmented_first.toLocalIterator()))
+    worst_first = plan.orderBy(F.col("files_planned") - F.col("files_before")).toLocalIterator()
+    failures = filter(None, run_concurrently(spark, rewrite, worst_first))
     errors = small_table(spark, failures, "folder string, error_text string")
 
     files.make_folder(compacted)
@@ -78,15 +83,16 @@ def compact_table(
     return plan.join(after, "folder", "left").join(errors, "folder", "left")
 
 
-def _rewrite_folder(spark: SparkSession, files: Files, source: str, target: str, count: int) -> None:
-    rows = spark.read.parquet(literal_path(source), mergeSchema=True)
-    if count == 1:
-        parts = rows.coalesce(1)
-    else:
-        # Equal ranges of the stored order give files of even size that compress as well as before.
-        position = F.struct("_metadata.file_path", "_metadata.row_index")
-        ordered = rows.withColumn("_position", position).repartitionByRange(count, "_position")
-        parts = ordered.sortWithinPartitions("_position").drop("_position")
-    pending = pending_path(target)
-    parts.write.parquet(pending, compression=COMPRESSION)
-    files.rename(pending, target)
+def _in_few_parts(spark: SparkSession, folder: str, step: Row) -> DataFrame:
+    rows = spark.read.parquet(literal_path(folder), mergeSchema=True)
+    if len(rows.inputFiles()) < step.files_before:
+        raise FleetError("UNEXPECTED_LAYOUT", f"{folder} has subfolders that are not partitions")
+    if step.files_planned == 1:
+        return rows.coalesce(1)
+    # Equal ranges of the stored order give files of even size that compress as well as before.
+    return (
+        rows.withColumn("_position", F.struct("_metadata.file_path", "_metadata.row_index"))
+        .repartitionByRange(step.files_planned, "_position")
+        .sortWithinPartitions("_position")
+        .drop("_position")
+    )

@@ -101,7 +101,8 @@ def copy_dataset(
     kind, snapshot = _choose_snapshot(spark, source, backups, options, now)
     saved = None
     if exists and options.save_destination:
-        saved = backups.locate(snapshot_name(destination.server, destination.name, now, SAVED_SUFFIX))
+        saved_name = snapshot_name(destination.server, destination.name, now, SAVED_SUFFIX)
+        saved = backups.locate(saved_name)
     if options.suggest_only:
         return CopyReport(kind, snapshot, saved, target)
 

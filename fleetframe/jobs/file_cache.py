@@ -27,7 +27,7 @@ class FileCache:
         self._recheck = recheck
 
     def serve(self, requests: DataFrame) -> None:
-        """Serve one run's requests, which are ``share_files`` rows not older than the last run's."""
+        """Serve one run's requests: ``share_files`` rows that follow those of the last run."""
         stored = self._stored()
         present = self._copies(stored).select("look_id", F.lit(True).alias("has_copy"))
         entries = self._manifest(stored).join(present, "look_id", "left")
@@ -39,7 +39,7 @@ class FileCache:
         self._dataset.publish({**stored, _MANIFEST: manifest, copies.folder: copies})
 
     def contents(self) -> DataFrame:
-        """Per cached path: its downloads, the times of its last download and check, and its copy."""
+        """Per cached path: its downloads, the times of the last download and check, its copy."""
         stored = self._stored()
         return self._manifest(stored).join(self._copies(stored), "look_id", "left").drop("look_id")
 

@@ -82,7 +82,8 @@ def query_fleet(
         outcome = run_on_servers(runnable, query, tables, max_failures)
     except QUERY_ERRORS as error:
         log.warning("The query failed on every target: %s", describe(error))
-        outcome = Outcome(runnable.limit(0), runnable.withColumn("error_text", F.lit(describe(error))))
+        errors = runnable.withColumn("error_text", F.lit(describe(error)))
+        outcome = Outcome(runnable.limit(0), errors)
 
     remark = (
         F.when(status == "unknown_version", "cannot be read")

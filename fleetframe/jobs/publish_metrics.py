@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,7 @@ from fleetframe.errors import QUERY_ERRORS, describe
 from fleetframe.functions.metric_text import host_name
 from fleetframe.functions.text import has_text
 from fleetframe.operators.isolation import run_on_servers
-from fleetframe.operators.joins import skew_join
+from fleetframe.operators.joins import skew_join, union_all
 from fleetframe.operators.metrics import keep_columns, no_metrics, to_metrics
 from fleetframe.operators.scripts import Script, run_scripts
 from fleetframe.operators.sql import query_each_server
@@ -62,18 +61,16 @@ def publish_metrics(
     servers, stops nothing else. Servers are published under their name unless ``host`` says
     otherwise, and are skipped if that is empty.
 
-    The new ``output_folder`` gets the sender's lines in ``lines`` and every failure in ``problems``.
+    The new ``output_folder`` gets the sender's input in ``lines`` and the failures in ``problems``.
     """
     spark = servers.sparkSession
     sources = load_definitions(spark, definitions, script_folder)
     servers = servers.withColumn("host", host_name("server_name") if host is None else host)
     run = _Evaluation(servers.where(has_text("host")), tables or {})
-    run.problems.append(
-        servers.where(~has_text("host")).select("server_id", F.lit(None), F.lit(NO_HOSTNAME))
-    )
+    run.note(None, servers.where(~has_text("host")).withColumn("error_text", F.lit(NO_HOSTNAME)))
     metrics = run.evaluate(sources, custom)
     delivery = deliver_metrics(metrics, f"{output_folder}/lines", sender)
-    problems = _record(reduce(DataFrame.union, run.problems), f"{output_folder}/problems")
+    problems = _record(union_all(run.problems), f"{output_folder}/problems")
     return Publication(metrics, problems, delivery)
 
 
@@ -83,7 +80,11 @@ class _Evaluation:
     def __init__(self, servers: DataFrame, tables: Mapping[str, DataFrame]) -> None:
         self._servers = servers
         self._tables = tables
-        self.problems = [small_table(servers.sparkSession, [], _PROBLEM)]
+        self.problems: list[DataFrame] = []
+
+    def note(self, key: str | None, failures: DataFrame) -> None:
+        definition = F.lit(key).cast("string").alias("definition")
+        self.problems.append(failures.select("server_id", definition, "error_text"))
 
     def evaluate(
         self, sources: Mapping[str, SqlSource | Script], custom: Mapping[str, Any] | None
@@ -104,7 +105,7 @@ class _Evaluation:
     ) -> list[DataFrame]:
         results = run_scripts(self._servers, list(scripts.values()), _SERVER, custom)
         for key, result in zip(scripts, results):
-            self._note(key, result.failures)
+            self.note(key, result.failures)
         return [to_metrics(result.rows, key, _SERVER) for key, result in zip(scripts, results)]
 
     def _from_queries(
@@ -125,14 +126,11 @@ class _Evaluation:
 
     def _isolate(self, key: str, query: str) -> DataFrame:
         outcome = run_on_servers(self._servers, query, self._tables, MAX_FAILING_SERVERS)
-        self._note(key, outcome.errors)
+        self.note(key, outcome.errors)
         return outcome.rows
 
-    def _note(self, key: str, failures: DataFrame) -> None:
-        self.problems.append(failures.select("server_id", F.lit(key), "error_text"))
-
     def _stored(self, parts: list[DataFrame]) -> DataFrame:
-        metrics = reduce(DataFrame.union, parts, no_metrics(self._servers.select("server_id")))
+        metrics = union_all([no_metrics(self._servers.select("server_id")), *parts])
         hosts = self._servers.select("server_id", "host")
         return materialize(
             skew_join(metrics, hosts, _SERVER).select(*hosts.columns, "metric_key", "metric_value")
@@ -143,6 +141,6 @@ def _record(problems: DataFrame, folder: str) -> DataFrame:
     """Write all problems, and repeat the first few in the application's log."""
     problems.write.parquet(folder)
     stored = problems.sparkSession.read.schema(_PROBLEM).parquet(literal_path(folder))
-    for server_id, key, error_text in stored.orderBy("server_id").take(LOGGED_PROBLEMS):
-        log.warning("%s on server %s: %s (see %s)", key or "*", server_id or "*", error_text, folder)
+    for server_id, key, text in stored.orderBy("server_id").take(LOGGED_PROBLEMS):
+        log.warning("%s on server %s: %s (see %s)", key or "*", server_id or "*", text, folder)
     return stored

@@ -14,7 +14,7 @@ from fleetframe.functions.statements import quote_name
 from fleetframe.functions.text import is_true
 from fleetframe.operators import access
 from fleetframe.operators.access import AccessCatalogue
-from fleetframe.operators.copy_requests import DEST_SERVER, SOURCE_DATABASE, look_up, named_by
+from fleetframe.operators.copy_requests import DEST_SERVER, SOURCE_DATABASE, Side, look_up, named_by
 from fleetframe.operators.joins import skew_join
 from fleetframe.session import materialize, run_concurrently
 from fleetframe.sources.tables import DATABASE
@@ -36,7 +36,7 @@ def _lowered(*names: str) -> dict[str, Column]:
     return {name: F.lower(name) for name in names}
 
 
-def access_by_name(jobs: DataFrame, side: dict[str, str], catalogue: AccessCatalogue) -> Access:
+def access_by_name(jobs: DataFrame, side: Side, catalogue: AccessCatalogue) -> Access:
     """The access to each request's source or destination, as it reads on the destination server."""
     named = named_by(jobs, side, catalogue.principals)
     logins = access.logins_by_sid(catalogue.servers)
@@ -54,8 +54,9 @@ def access_by_name(jobs: DataFrame, side: dict[str, str], catalogue: AccessCatal
         _lowered("role_name", "member_name")
     )
     renamed = F.when(F.col("securable_class") == "DATABASE", quote_name(F.col("dest_db")))
+    resolved = access.resolved_grants(catalogue.permissions, named, catalogue.securables)
     grants = (
-        look_up(jobs, side, access.resolved_grants(catalogue.permissions, named, catalogue.securables))
+        look_up(jobs, side, resolved)
         .withColumn("securable_name", F.coalesce(renamed, "securable_name"))
         .fillna({"column_name": ""})
         .withColumns(_lowered("principal_name", "securable_name", "column_name"))
@@ -102,7 +103,8 @@ def merge_access(
     to the result changes nothing.
     """
     principals = merge_principals(restored.principals, saved.principals)
-    built_in = look_up(jobs, SOURCE_DATABASE, catalogue.principals.where(~access.is_own_principal()))
+    not_own = catalogue.principals.where(~access.is_own_principal())
+    built_in = look_up(jobs, SOURCE_DATABASE, not_own)
     present = principals.select("job_id", "principal_name", "type_desc").union(
         built_in.select("job_id", F.lower("principal_name"), "type_desc")
     )

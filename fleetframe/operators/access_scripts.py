@@ -67,8 +67,9 @@ class AccessScripts:
 
     def summary(self) -> DataFrame:
         """Per database: the number of statements in each section, and of rejected grants."""
+        is_statement = F.col("statement_text").isNotNull()
         counts = [
-            F.count(F.when(F.col("section") == number, F.col("statement_text"))).alias(f"{name}_count")
+            F.count_if(is_statement & (F.col("section") == number)).alias(f"{name}_count")
             for number, name in enumerate(SECTIONS)
         ]
         rejected = F.count("rejected").alias("rejected_count")

@@ -71,10 +71,10 @@ def find_recent_backups(jobs: DataFrame, servers: DataFrame, looks: DataFrame) -
         .withColumn("folder", F.lower(parent_folder("file_path")))
         .withColumn("name", F.lower(file_name("file_path")))
     )
-    after_start = F.substr("name", F.length("start") + 1)
+    fits_default = F.substr("name", F.length("start") + 1).endswith(BACKUP_SUFFIX.lower())
     # Looking for a literal first spares most files the far dearer regular expression.
     fits_mask = F.contains("name", "must_hold") & matches_regex("name", "regex")
-    fits = F.when(has_text("mask"), fits_mask).otherwise(after_start.endswith(BACKUP_SUFFIX.lower()))
+    fits = F.when(has_text("mask"), fits_mask).otherwise(fits_default)
     newest_first = moment(EPOCH) - F.col("modified_at")
     newest = (
         prefix_join(candidates, searches, ["folder"], "name", "start")
@@ -93,7 +93,7 @@ def find_recent_backups(jobs: DataFrame, servers: DataFrame, looks: DataFrame) -
 def choose_sources(
     jobs: DataFrame, servers: DataFrame, looks: DataFrame, files: DataFrame
 ) -> DataFrame:
-    """Per request: the ``source_kind`` it restores from and its ``backup_path``, or an ``error_code``.
+    """Per request: the ``source_kind`` and ``backup_path`` to restore from, or an ``error_code``.
 
     The kinds in ``source_order`` are tried from left to right. With ``must_use``, an explicit or
     recent backup that was asked for and is missing ends the request instead of falling through.
@@ -159,7 +159,8 @@ def backup_status(
         .groupBy("prefix")
         .agg(F.count("*").alias("backup_count"), F.max("modified_at").alias("newest_at"))
     )
-    databases = skew_join(files.select(*DATABASE).distinct(), servers, ["server_id"], "left").select(
+    named = skew_join(files.select(*DATABASE).distinct(), servers, ["server_id"], "left")
+    databases = named.select(
         *DATABASE, F.lower(backup_prefix("server_name", "db_name")).alias("prefix")
     )
     status = (
@@ -168,5 +169,8 @@ def backup_status(
         .otherwise("stale")
     )
     return skew_join(databases, backups, ["prefix"], "left").select(
-        *DATABASE, or_zero("backup_count").alias("backup_count"), "newest_at", status.alias("status")
+        *DATABASE,
+        or_zero("backup_count").alias("backup_count"),
+        "newest_at",
+        status.alias("status"),
     )

@@ -72,12 +72,12 @@ def _download_missing(entries: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy("path_key")
         .agg(F.min(F.struct("seen_at", "look_id")).alias("first"))
     )
-    is_new = F.col("first").isNotNull() & ~is_true("has_copy")
+    download = F.when(~is_true("has_copy"), F.col("first"))
     return entries.join(first_reached, "path_key", "full").select(
         "path_key",
-        (or_zero("downloads") + is_new.cast("long")).alias("downloads"),
-        F.when(is_new, F.col("first.seen_at")).otherwise(F.col("last_download")).alias("last_download"),
-        F.when(~is_new, F.col("last_check")).alias("last_check"),
-        F.when(is_new, F.col("first.look_id")).otherwise(F.col("look_id")).alias("look_id"),
-        (is_new | is_true("has_copy")).alias("has_copy"),
+        (or_zero("downloads") + download.isNotNull().cast("long")).alias("downloads"),
+        F.coalesce(download["seen_at"], "last_download").alias("last_download"),
+        F.when(download.isNull(), F.col("last_check")).alias("last_check"),
+        F.coalesce(download["look_id"], "look_id").alias("look_id"),
+        (download.isNotNull() | is_true("has_copy")).alias("has_copy"),
     )

@@ -84,7 +84,8 @@ def _opens_release(line: Column) -> Column:
 
 def _sections(is_heading: Callable[[Column], Column]) -> Column:
     """``lines`` cut before every heading, as ``(offset, lines)``. The first part has no heading."""
-    cuts = F.array_compact(F.transform("lines", lambda line, index: F.when(is_heading(line), index)))
+    positions = F.transform("lines", lambda line, index: F.when(is_heading(line), index))
+    cuts = F.array_compact(positions)
     return F.zip_with(
         F.concat(F.array(F.lit(0)), cuts),
         F.concat(cuts, F.array(F.size("lines"))),

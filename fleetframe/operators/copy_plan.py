@@ -93,7 +93,7 @@ def dry_run_report(plan: CopyPlan) -> DataFrame:
 
 
 def restore_statements(plan: CopyPlan) -> DataFrame:
-    """Per request: the ``restore_command`` that carries it out, or the ``error_code`` that stops it.
+    """Per request: the ``restore_command`` that carries it out, or else an ``error_code``.
 
     One file without a place stops its whole request.
     """
@@ -129,11 +129,12 @@ def _decide(
     folder = F.when(has_text("backup_folder"), as_folder("backup_folder")).otherwise("")
     source = F.coalesce("source_name", F.col("source_server_id").cast("string"))
     snapshot = join_text(folder, backup_prefix(source, "source_db"), f".{BACKUP_SUFFIX}")
+    fresh = F.when(F.col("source_kind") == SNAPSHOT, snapshot)
     outcome = F.col("outcome")
     error_code = F.coalesce("error_code", F.when(~outcome.isin(*placement.STRATEGIES), outcome))
     return requests.withColumns(
         {
-            "backup_path": F.coalesce("backup_path", F.when(F.col("source_kind") == SNAPSHOT, snapshot)),
+            "backup_path": F.coalesce("backup_path", fresh),
             "strategy": F.when(error_code.isNull(), outcome),
             "error_code": error_code,
         }

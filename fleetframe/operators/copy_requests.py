@@ -9,27 +9,32 @@ from fleetframe.functions.paths import PAGE_BYTES
 from fleetframe.operators.joins import skew_join
 
 # What a copy request calls the keys of each thing it names.
+Side = dict[str, str]
 SOURCE_SERVER = {"server_id": "source_server_id"}
 SOURCE_DATABASE = {**SOURCE_SERVER, "db_name": "source_db"}
 DEST_SERVER = {"server_id": "dest_server_id"}
 DEST_DATABASE = {**DEST_SERVER, "db_name": "dest_db"}
 
 
-def look_up(jobs: DataFrame, side: dict[str, str], rows: DataFrame, how: str = "inner") -> DataFrame:
+def _keys_of(side: Side) -> list[Column]:
+    return [F.col(in_request).alias(key) for key, in_request in side.items()]
+
+
+def look_up(jobs: DataFrame, side: Side, rows: DataFrame, how: str = "inner") -> DataFrame:
     """Join each request to the ``rows`` of its source or destination."""
     return skew_join(jobs, rows.withColumnsRenamed(side), list(side.values()), how)
 
 
-def named_by(jobs: DataFrame, side: dict[str, str], rows: DataFrame) -> DataFrame:
+def named_by(jobs: DataFrame, side: Side, rows: DataFrame) -> DataFrame:
     """The ``rows`` of the sources or destinations that any request names, each once."""
-    named = jobs.select([F.col(theirs).alias(ours) for ours, theirs in side.items()]).distinct()
+    named = jobs.select(_keys_of(side)).distinct()
     return skew_join(rows, named, list(side), "left_semi")
 
 
 def with_both_databases(jobs: DataFrame) -> DataFrame:
     """Each request twice, with the key of either database and whether that ``is_source``."""
     sides = [
-        F.struct(F.lit(is_source).alias("is_source"), *(F.col(side[key]).alias(key) for key in side))
+        F.struct(F.lit(is_source).alias("is_source"), *_keys_of(side))
         for is_source, side in ((True, SOURCE_DATABASE), (False, DEST_DATABASE))
     ]
     return jobs.select("*", F.inline(F.array(*sides)))

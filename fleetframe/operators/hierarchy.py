@@ -11,7 +11,7 @@ from fleetframe.operators.shrink import reclaimable_pages
 from fleetframe.session import materialize
 from fleetframe.sources.tables import DATABASE
 
-# Each pass makes the open chains this many times longer, plus one.
+# Three joins make the open chains four times as long before they are stored again.
 _JOINS_PER_PASS = 3
 
 
@@ -44,7 +44,7 @@ def _ending() -> Column:
 
 def _extend(growing: DataFrame, chains: DataFrame) -> DataFrame:
     """Append to each chain that of the group it has reached. A finished chain stays as it is."""
-    onward = chains.select(F.col("server_group_id").alias("reached"), F.col("chain").alias("onward"))
+    onward = chains.select("server_group_id", "chain").toDF("reached", "onward")
     return (
         skew_join(growing.withColumn("reached", _reached()), onward, ["reached"], "left")
         .withColumn("chain", F.coalesce(F.array_union("chain", "onward"), "chain"))

@@ -16,7 +16,9 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join whose hot keys adaptive execution can always split over several tasks.
 
     Spark splits a skewed join only if both inputs come straight from a shuffle and nothing

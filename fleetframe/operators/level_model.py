@@ -53,5 +53,7 @@ def _with_features(records: DataFrame) -> DataFrame:
         join_text("indent:", F.regexp_extract(message, r"^\s*", 0)),
         join_text("opening:", F.regexp_extract(message, r"^\s*\p{L}*", 0)),
     )
-    hashing = HashingTF(numFeatures=TERM_BUCKETS, binary=True, inputCol="terms", outputCol="features")
+    hashing = HashingTF(
+        numFeatures=TERM_BUCKETS, binary=True, inputCol="terms", outputCol="features"
+    )
     return hashing.transform(records.withColumn("terms", F.concat(layout, words)))

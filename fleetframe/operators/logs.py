@@ -80,7 +80,8 @@ def assign_blocks(records: DataFrame) -> DataFrame:
         last_flush=greatest_before(F.when(is_flush, seq)),
         next_flush=least_after(F.when(is_flush, seq), with_own_row=True),
     )
-    is_held = F.col("last_retain").isNotNull() & ~is_true(F.col("last_flush") >= F.col("last_retain"))
+    last_retain = F.col("last_retain")
+    is_held = last_retain.isNotNull() & ~is_true(F.col("last_flush") >= last_retain)
     return flags.select(
         *BLOCK_INPUT, F.when(is_held, F.col("next_flush")).otherwise(seq).alias("emitted_by")
     )

@@ -106,7 +106,10 @@ def _run_in_groups(
 
 
 def _run_in_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], columns: dict[str, Running]
+    sliced: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    columns: dict[str, Running],
 ) -> DataFrame:
     slice_keys = [*keys, _SLICE]
     carried = {name: f"_carried_{name}" for name in columns}
@@ -123,7 +126,9 @@ def _run_in_slices(
         .drop(*columns)
         .dropna("all", subset=list(carried.values()))
     )
-    combined = {name: run.combine(F.col(name), F.col(carried[name])) for name, run in columns.items()}
+    combined = {
+        name: run.combine(F.col(name), F.col(carried[name])) for name, run in columns.items()
+    }
     return (
         _run_in_groups(sliced, slice_keys, order, columns)
         .join(carries, slice_keys, "left")

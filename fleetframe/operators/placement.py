@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetframe.functions.paths import as_folder, parent_folder, restored_file_name, with_backslashes
+from fleetframe.functions.paths import (
+    as_folder,
+    parent_folder,
+    restored_file_name,
+    with_backslashes,
+)
 from fleetframe.functions.statements import MOVE_FILE, fill
 from fleetframe.functions.text import elements, first_element, has_text, is_true, or_empty
 from fleetframe.functions.wildcards import matches_regex, wildcard_regex_column
@@ -18,7 +23,7 @@ from fleetframe.operators.copy_requests import (
     with_source_size,
 )
 from fleetframe.operators.ordered import number_slice, row_number, with_running
-from fleetframe.operators.volumes import eligible_volumes, restore_targets
+from fleetframe.operators.volumes import restore_targets, with_volume_check
 from fleetframe.sources.tables import DATABASE
 
 # The placement strategies, in the order in which a request's options select them.
@@ -44,11 +49,7 @@ def choose_strategy(jobs: DataFrame, files: DataFrame, volume_reports: DataFrame
     Also adds its source's ``files`` and ``total_bytes``, and whether its ``dest_exists``.
     """
     databases = files.select(*DATABASE, F.lit(True).alias("dest_exists")).distinct()
-    with_volumes = (
-        eligible_volumes(jobs, volume_reports)
-        .select("job_id", F.lit(True).alias("has_volumes"))
-        .distinct()
-    )
+    checked = with_source_size(with_volume_check(jobs, volume_reports), files)
     outcome = (
         F.when(F.col("files") == 0, "NO_FILES_INFO")
         .when(F.col("no_relocate"), KEEP_PATHS)
@@ -60,8 +61,7 @@ def choose_strategy(jobs: DataFrame, files: DataFrame, volume_reports: DataFrame
         .otherwise("NO_VOLUMES_AVAILABLE")
     )
     return (
-        look_up(with_source_size(jobs, files), DEST_DATABASE, databases, "left")
-        .join(with_volumes, "job_id", "left")
+        look_up(checked, DEST_DATABASE, databases, "left")
         .withColumns({"outcome": outcome, "dest_exists": is_true("dest_exists")})
         .drop("has_volumes")
     )
@@ -96,7 +96,7 @@ def place_by_mapping(jobs: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def place_beside_existing(jobs: DataFrame, files: DataFrame) -> DataFrame:
-    """Per source file of the requests whose destination exists: the ``dest_folder`` of a file there.
+    """Per source file of a request whose destination exists: the ``dest_folder`` of a file there.
 
     That file is the one with the same logical name if ``name_matched``. Otherwise the source
     file's number picks one, which spreads new files over the folders in a repeatable way.

@@ -79,12 +79,9 @@ def find_gaps(samples: DataFrame, tolerance: float = 2) -> DataFrame:
         )
         .dropna()
     )
-    usual = (
-        steps.groupBy("server_id", "gap_seconds")
-        .count()
-        .select("server_id", _lower_median(["server_id"], F.col("gap_seconds")).alias("usual_seconds"))
-        .distinct()
-    )
+    median = _lower_median(["server_id"], F.col("gap_seconds"))
+    histogram = steps.groupBy("server_id", "gap_seconds").count()
+    usual = histogram.select("server_id", median.alias("usual_seconds")).distinct()
     return skew_join(steps, usual, ["server_id"]).where(
         F.col("gap_seconds") > tolerance * F.col("usual_seconds")
     )

@@ -15,15 +15,17 @@ EVERYONE = "public"
 RIGHT = ("class_desc", "major_no", "minor_no", "permission_name")
 STATES_IN_FORCE = ("GRANT", "GRANT_WITH_GRANT_OPTION", "DENY")
 
+_ENDS = {"source": "member_no", "target": "role_no"}
+
 
 def _role_chains(principals: DataFrame) -> DataFrame:
-    ends = {"member_no": "source", "role_no": "target"}
-    return reachable(direct_roles(principals, principals).withColumnsRenamed(ends), DATABASE)
+    ends = {end: F.col(number) for end, number in _ENDS.items()}
+    return reachable(direct_roles(principals, principals).withColumns(ends), DATABASE)
 
 
 def nested_memberships(principals: DataFrame) -> DataFrame:
     """Every role that each principal belongs to, with the ``hops`` of the shortest chain."""
-    pairs = _role_chains(principals).withColumnsRenamed({"source": "member_no", "target": "role_no"})
+    pairs = _role_chains(principals).withColumnsRenamed(_ENDS)
     for part in ("member", "role"):
         pairs = skew_join(pairs, principals_as(principals, part), [*DATABASE, f"{part}_no"])
     return pairs.select(*DATABASE, "member_no", "role_no", "member_name", "role_name", "hops")

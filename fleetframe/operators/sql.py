@@ -126,8 +126,8 @@ def _column_names(fields: Iterable[StructField]) -> list[str]:
 
 
 def _refuse_lost_order(result: DataFrame) -> None:
-    """Spark drops the order of a lateral LIMIT whose sort keys are not selected; do not run that."""
+    """Spark drops the order of a lateral LIMIT whose sort keys are not selected."""
     plan = result._jdf.queryExecution().optimizedPlan().toString()
-    numbered_without_order = r"row_number\(\) windowspecdefinition\((\w+#\w+, )+specifiedwindowframe"
-    if "Sort [" in plan and re.search(numbered_without_order, plan):
+    unordered = r"row_number\(\) windowspecdefinition\((\w+#\w+, )+specifiedwindowframe"
+    if "Sort [" in plan and re.search(unordered, plan):
         raise FleetError("ORDER_NOT_SELECTED", "with LIMIT, select every ORDER BY expression")

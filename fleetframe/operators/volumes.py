@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.functions.text import elements, has_text, is_true, or_zero
@@ -75,14 +75,34 @@ def eligible_volumes(jobs: DataFrame, reports: DataFrame) -> DataFrame:
     A request without patterns may put any file on any volume. Otherwise a volume takes data files
     if it matches ``volumes_allowed`` or ``volumes_for_data``, and log files likewise.
     """
-    for_data = F.concat(elements("volumes_allowed"), elements("volumes_for_data"))
-    for_log = F.concat(elements("volumes_allowed"), elements("volumes_for_log"))
-    rules = jobs.select(
-        "job_id",
-        "dest_server_id",
-        (F.size(for_data) + F.size(for_log) == 0).alias("unrestricted"),
-        wildcard_regex_column(for_data).alias("data_regex"),
-        wildcard_regex_column(for_log).alias("log_regex"),
+    volumes = _matching_volumes(jobs.withColumns(_patterns()), reports)
+    return volumes.select("job_id", "mount_point", "files_allowed", "free_bytes")
+
+
+def with_volume_check(jobs: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add whether each request ``has_volumes`` that are eligible. Equal rules are checked once."""
+    rule = ["dest_server_id", "for_data", "for_log"]
+    ruled = jobs.withColumns(_patterns())
+    met = _matching_volumes(ruled.select(*rule).distinct(), reports).groupBy(*rule).count()
+    return skew_join(ruled, met, rule, "left").select(
+        *jobs.columns, F.col("count").isNotNull().alias("has_volumes")
+    )
+
+
+def _patterns() -> dict[str, Column]:
+    return {
+        name: F.concat(elements("volumes_allowed"), elements(f"volumes_{name}"))
+        for name in ("for_data", "for_log")
+    }
+
+
+def _matching_volumes(rules: DataFrame, reports: DataFrame) -> DataFrame:
+    translated = rules.withColumns(
+        {
+            "unrestricted": F.size("for_data") + F.size("for_log") == 0,
+            "data_regex": wildcard_regex_column("for_data"),
+            "log_regex": wildcard_regex_column("for_log"),
+        }
     )
     allowed = F.when(F.col("unrestricted"), ANY).otherwise(
         F.concat_ws(
@@ -93,9 +113,8 @@ def eligible_volumes(jobs: DataFrame, reports: DataFrame) -> DataFrame:
     )
     # A filter on the result would be pushed into the join and match every pattern a second time.
     unless_empty = F.explode(F.array_remove(F.array(allowed), ""))
-    return look_up(rules, DEST_SERVER, restore_targets(reports, "free_bytes")).select(
-        "job_id", "mount_point", unless_empty.alias("files_allowed"), "free_bytes"
-    )
+    candidates = look_up(translated, DEST_SERVER, restore_targets(reports, "free_bytes"))
+    return candidates.withColumn("files_allowed", unless_empty)
 
 
 def credit_replaced_files(jobs: DataFrame, reports: DataFrame, files: DataFrame) -> DataFrame:
@@ -123,13 +142,12 @@ def credit_replaced_files(jobs: DataFrame, reports: DataFrame, files: DataFrame)
 
 
 def check_queued_copies(jobs: DataFrame, files: DataFrame, reports: DataFrame) -> DataFrame:
-    """Per request: whether it still ``fits`` its destination after the requests queued before it."""
+    """Per request: whether it still ``fits`` its destination after those queued before it."""
     needs = with_source_size(jobs, files).select(
         "job_id", "dest_server_id", "requested_at", F.col("total_bytes").alias("needed_bytes")
     )
-    queue = with_running(
-        needs, ["dest_server_id"], ["requested_at", "job_id"], queued_bytes=sum_so_far("needed_bytes")
-    )
+    order = ["requested_at", "job_id"]
+    queue = with_running(needs, ["dest_server_id"], order, queued_bytes=sum_so_far("needed_bytes"))
     free = (
         restore_targets(reports, "free_bytes")
         .groupBy("server_id")

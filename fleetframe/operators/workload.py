@@ -28,7 +28,7 @@ def is_blocked() -> Column:
 
 
 def poll_figures(requests: DataFrame) -> DataFrame:
-    """Per poll: the ``count`` of requests, and ``avg_elapsed`` and ``avg_cpu`` of the users' ones."""
+    """Per poll: the ``count`` of requests, and ``avg_elapsed`` and ``avg_cpu`` of users' ones."""
     averages = {"avg_elapsed": "total_elapsed_time", "avg_cpu": "cpu_time"}
     return (
         requests.select(*REQUEST, *averages.values())

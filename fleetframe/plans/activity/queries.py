@@ -17,7 +17,7 @@ FREQUENT_SHARE = 0.005
 
 
 def block_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions of each poll ranked by how many others they block, directly or through chains."""
+    """Each poll's sessions ranked by how many others they block, directly or through chains."""
     return rank_blockers(read_table(spark, data_dir, "request_polls"))
 
 

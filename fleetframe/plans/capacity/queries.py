@@ -12,7 +12,8 @@ from fleetframe.sources.tables import DATABASE, read_table, read_tables
 
 def distinct_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's mounted volumes, once each, with their label and free space."""
-    return mounted_volumes(read_table(spark, data_dir, "disk_volumes"), "volume_label", "free_bytes")
+    reports = read_table(spark, data_dir, "disk_volumes")
+    return mounted_volumes(reports, "volume_label", "free_bytes")
 
 
 def longest_prefix_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ def message_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_chain_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged failure as its root cause's server errors, and as its numbered chain of causes."""
+    """Each logged failure as its root cause's server errors, and as its chain of causes."""
     return failures.failure_reports(read_table(spark, data_dir, "run_logs"))
 
 

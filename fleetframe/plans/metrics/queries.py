@@ -58,7 +58,8 @@ def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, "request_polls")
     polled = tables["request_polls"].select("server_id").distinct()
     rows = query_each_server(polled, source.query, tables)
-    return unpivot_metrics(keep_columns(rows, source.columns, ["server_id"]), "req[?]", ["server_id"])
+    listed = keep_columns(rows, source.columns, carry=["server_id"])
+    return unpivot_metrics(listed, "req[?]", carry=["server_id"])
 
 
 def aggregate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

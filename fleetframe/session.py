@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.errors import FleetError
+from fleetframe.sources.filesystem import Files
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 256
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -49,11 +50,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+    current, configured = context.getCheckpointDir(), spark.conf.get(CHECKPOINT_SETTING, None)
+    if configured:
+        if not (current and Files(spark).lies_in(current, configured)):
+            context.setCheckpointDir(configured)
+    elif not current:
+        if not context.master.startswith("local"):
             raise FleetError("NO_SHARED_FOLDER", f"set {CHECKPOINT_SETTING} to a shared folder")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="fleetframe-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetframe-"))
     return context.getCheckpointDir()
 
 
@@ -85,16 +89,19 @@ def evaluate(df: DataFrame) -> None:
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows that a job already has at hand, such as its failures, as a table of literals."""
     literals = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(literals.cast(f"array<struct<{schema}>>")))
+    typed = literals.cast(f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Apply a Spark action to each item, a few at a time, and return the results in order.
+    """Apply a Spark action to each item, and return the results in order.
 
-    The jobs inherit the caller's job group and scheduler pool, so they are cancelled with it.
+    As many run at once as the cluster has cores, since an action may have a single task. They
+    inherit the caller's job group and scheduler pool, so they are cancelled with it.
     """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    at_once = min(spark.sparkContext.defaultParallelism, MAX_CONCURRENT_JOBS)
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

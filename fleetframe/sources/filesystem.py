@@ -6,6 +6,7 @@ import posixpath
 import re
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from fleetframe.errors import FleetError
@@ -28,14 +29,21 @@ class Files:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
-    def _locate(self, path: str):
+    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path_class(path)
         return location.getFileSystem(self._settings), location
 
+    def _absolute(self, path: str) -> JavaObject:
+        system, location = self._locate(path)
+        return system.makeQualified(location)
+
     def depth(self, path: str) -> int:
         """The number of names in the absolute form of the path."""
-        system, location = self._locate(path)
-        return system.makeQualified(location).depth()
+        return self._absolute(path).depth()
+
+    def lies_in(self, path: str, folder: str) -> bool:
+        """Whether the path names something directly in the folder."""
+        return self._absolute(folder).equals(self._absolute(path).getParent())
 
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)

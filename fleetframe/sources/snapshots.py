@@ -39,7 +39,7 @@ class BackupFolder:
     def write(
         self, name: str, tables: Mapping[str, DataFrame], taken_at: datetime | None = None
     ) -> Dataset:
-        """Write a snapshot. One of the same name is wholly replaced, once the new one is complete."""
+        """Write a snapshot. Once complete, it wholly replaces one of the same name."""
         snapshot = self.locate(name)
         snapshot.write(tables, taken_at)
         return snapshot
@@ -53,8 +53,10 @@ class BackupFolder:
     def newest(
         self, source: str, dataset: str, mask: str | None = None, since: datetime | None = None
     ) -> Dataset | None:
-        """The newest snapshot of a dataset, or with a name like ``mask``, not older than ``since``."""
-        own = f"(?si){re.escape(snapshot_prefix(source, dataset))}\\.(.*\\.)?{re.escape(BACKUP_SUFFIX)}"
+        """The dataset's newest snapshot, or that named like ``mask``, unless before ``since``."""
+        prefix, suffix = map(re.escape, (snapshot_prefix(source, dataset), BACKUP_SUFFIX))
+        # The dot after the prefix keeps "shop" from being restored from a snapshot of "shop_test".
+        own = rf"(?si){prefix}\.(.*\.)?{suffix}"
         candidates = self.complete(re.compile(wildcard_regex([mask]) if mask else own).fullmatch)
         taken_at = {name: found.require_latest().written_at for name, found in candidates.items()}
         recent = [name for name, time in taken_at.items() if since is None or time >= since]

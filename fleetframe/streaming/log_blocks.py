@@ -35,7 +35,8 @@ def stream_blocks(
     open for any time and grow beyond the memory of a task. Read the result with
     :func:`emitted_blocks`.
     """
-    return start_batches(logs.block_input(logs.classify(records), threshold), folder, _step, interval)
+    prepared = logs.block_input(logs.classify(records), threshold)
+    return start_batches(prepared, folder, _step, interval)
 
 
 def emitted_blocks(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,7 +48,7 @@ def stream_request_hours(
 
 
 def hourly_figures(spark: SparkSession, folder: str) -> DataFrame:
-    """Per server and ``hour_start``: ``requests``, ``blocked``, ``cpu_ms`` and ``max_elapsed_ms``."""
+    """Per server and hour: its ``requests``, ``blocked``, ``cpu_ms`` and ``max_elapsed_ms``."""
     dataset = Dataset(spark, folder)
     days = dataset.require_latest().tables.values()
     return (dataset.read(*days) if days else small_table(spark, [], _FIGURES)).fillna(0)

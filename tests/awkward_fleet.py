@@ -19,8 +19,12 @@ DATABASES = ["shop", "Shop", "shop.2025-03-01-000000", 'a "b"', "x]y'z", "w?db_n
 MOUNTS = ["E:\\", "e:\\", "E:\\mnt\\v1\\", "E:\\mnt\\v10\\", "F:/", "G:", "C:\\", "", None]
 PATTERNS = ["*", "e:*", "[E-G]:*", "?:\\", "*\\MNT\\v?\\", "[cf]:*", "E_*", "", None]
 FOLDERS = ["\\\\vault\\b\\", "//VAULT/b", "\\\\vault\\b\\sub", "D:\\b", "", None]
-PRINCIPALS = ["dbo", "DBO", "Public", "public", "guest", "##cert", "ann", "ANN", "o'b]x", "team", ""]
+PRINCIPALS = [
+    *("dbo", "DBO", "Public", "public", "guest", "##cert"),
+    *("ann", "ANN", "o'b]x", "team", ""),
+]
 CLASSES = ["OBJECT_OR_COLUMN"] * 3 + ["SCHEMA", "XML_SCHEMA", "DATABASE", "DATABASE_PRINCIPAL"]
+SWITCH = [True, False]
 FLAGS = [True, False, False, None]
 VERSIONS = [
     *("10.50.2500", "10.50.2499.99", "14.0.9999", "14.0.9999.1", "12..5", "13.0.7-x", "v13.0"),
@@ -36,12 +40,14 @@ ANSWERS = [
     'answer\n[{"response":"failed"}]',
     *('answer [{"response":"success"}] trailing', 'answer [{"response":"success"}],1'),
     *("answer [{'response':'success'}]", 'answer {"response":"success"}', 'answer ["{}"]'),
-    *("answer []", "answer [{}]", "answer [null]", 'answer[{"response":"success"}]', "answer", None),
+    *("answer []", "answer [{}]", "answer [null]", 'answer[{"response":"success"}]'),
+    *("answer", None),
 ]
 CHANGELOG_LINES = [
     *("## [1.2.3] - 2024-02-29", "## 0.1.0 - 2023-02-29", "see ## [01.0.0 - 0000-01-01 too"),
     *("[1.0.0]: ## 1.0.0 - 2020-01-01", "## [1.2] - 2024-01-01", "### fixed things", "### Added"),
-    *("### Added ## 3.0.0 - 2022-13-01", "###Added", "- (core) text", "- () text", " ", "", "é\x85"),
+    *("### Added ## 3.0.0 - 2022-13-01", "###Added", "- (core) text", "- () text"),
+    *(" ", "", "é\x85"),
 ]
 
 
@@ -56,7 +62,9 @@ class _Draw(random.Random):
         seconds = self.choice([0, 0, 0.5, 599, 600, 601, 3599.999999, 9000])
         return datetime(2025, 3, self.randint(3, 9)) + timedelta(seconds=seconds)
 
-    def rows(self, count: int, key: list[str], repeats: bool = False, **columns: object) -> list[dict]:
+    def rows(
+        self, count: int, key: list[str], repeats: bool = False, **columns: object
+    ) -> list[dict]:
         """Rows with distinct keys; a column is a pool, or a function of the row's number."""
         drawn = [
             {
@@ -80,12 +88,13 @@ def _registry(draw: _Draw) -> dict[str, list[dict]]:
         for sid in ("0xA", "0xa", "0xB", None)
         for name in ("zed", "Amy", "", None)
     ]
+    root_lost_and_rings = {1: None, 20: 77, 25: 25, 28: 33}
     return {
         "server_groups": draw.rows(
             40,
             ["server_group_id"],
             server_group_id=int,
-            parent_id=lambda n: {1: None, 20: 77, 25: 25, 28: 33}.get(n, n - draw.choice([1, 1, 2])),
+            parent_id=lambda n: root_lost_and_rings.get(n, n - draw.choice([1, 1, 2])),
             group_name=["a", "b/c", " ", ""],
         ),
         "servers": draw.rows(
@@ -107,7 +116,10 @@ def _storage(draw: _Draw) -> dict[str, list[dict]]:
     names = ["data", "DATA", "log", "a\\b", "0", ""]
     file_map = [{"logical_name": n, "physical_name": p} for n in names for p in ("X:\\1", "x:/2")]
     file_map += [{"logical_name": "log", "physical_name": None}]
-    folder_map = [{"volume_pattern": p, "folder": f} for p in PATTERNS for f in ("a\\", "A", "", None)]
+    folders = ("a\\", "A", "", None)
+    folder_map = [{"volume_pattern": p, "folder": f} for p in PATTERNS for f in folders]
+    paths = ["E:\\a_11.ndf", "e:\\MNT\\v1\\b", "E:\\mnt\\v10\\c", "F:/d", "c:\n.ldf", "e"]
+    masks = [None, None, "", "*.TRN", "hub_?.*.bak", "*[0-2].forcopy*", "HUB_A.SHOP.TRN"]
     backups = [
         f"{folder}{server}.{database}{middle}.{suffix}"
         for folder in ("\\\\vault\\b\\", "\\\\VAULT\\B\\", "\\\\vault\\b\\sub\\", "D:\\b\\", "")
@@ -125,7 +137,7 @@ def _storage(draw: _Draw) -> dict[str, list[dict]]:
             db_name=DATABASES,
             file_no=[1, 2, 3, 4, 5, -7, 70_000, 140_000],
             logical_name=names,
-            physical_name=["E:\\a_11.ndf", "e:\\MNT\\v1\\b", "E:\\mnt\\v10\\c", "F:/d", "c:\n.ldf", "e"],
+            physical_name=paths,
             type_desc=["ROWS", "ROWS", "LOG", "log", "FILESTREAM", "OTHER"],
             size_pages=[0, 1, 16_384, 20_000, 20_000, 2**31 - 1],
             used_pages=[0, 1, 20_000, 30_000, None],
@@ -156,7 +168,7 @@ def _storage(draw: _Draw) -> dict[str, list[dict]]:
             backup_folder=FOLDERS,
             explicit_path=[*backups[:3], "nowhere", "", None],
             recent_since=lambda n: draw.choice([None, draw.time()]),
-            recent_mask=[None, None, "", "*.TRN", "hub_?.*.bak", "*[0-2].forcopy*", "HUB_A.SHOP.TRN"],
+            recent_mask=masks,
             source_order=lambda n: draw.some(["E", "r", "R", "S", "X", ""], 4),
             no_relocate=[True] + [False] * 9,
             file_map=lambda n: draw.some(file_map, 4) if n % 3 == 0 else None,
@@ -166,8 +178,8 @@ def _storage(draw: _Draw) -> dict[str, list[dict]]:
                 ("volumes_allowed", "volumes_for_data", "volumes_for_log"),
                 lambda n: draw.some(PATTERNS, 2),
             ),
-            **dict.fromkeys(("use_recent", "must_use", "keep_permissions"), [True, False]),
-            **dict.fromkeys(("use_current_folders", "must_replace", "force_folders"), [True, False]),
+            **dict.fromkeys(("use_recent", "must_use", "keep_permissions"), SWITCH),
+            **dict.fromkeys(("use_current_folders", "must_replace", "force_folders"), SWITCH),
         ),
         "share_files": draw.rows(
             400,
@@ -226,6 +238,7 @@ def _access(draw: _Draw) -> dict[str, list[dict]]:
 
 def _activity(draw: _Draw) -> dict[str, list[dict]]:
     numbers = [0, 1, -7, 10, 2**52, None]
+    percents = ["0", "0.50", "0.50", "1.10", "2", "-0.07", "999.99"]
     causes = [
         {"line_no": line, "column_no": column, "invocation": "i", "command": None, "code": code}
         | {"message": draw.choice(["m", None]), "sql_errors": draw.some(["e", ""])}
@@ -262,7 +275,7 @@ def _activity(draw: _Draw) -> dict[str, list[dict]]:
             db_state=[0, 6, -1, None],
             is_read_only=FLAGS,
             log_reuse_wait=["NOTHING", "a b", 'q"\\', "\\", "x\r\ny", "\x0b", "", None],
-            log_used_pct=[*map(Decimal, ["0", "0.50", "0.50", "1.10", "2", "-0.07", "999.99"]), None],
+            log_used_pct=[*map(Decimal, percents), None],
             used_pages=[0, 5, 2**31 - 1, None],
             txn_count=numbers,
             received_at=lambda n: draw.time(),
@@ -298,7 +311,7 @@ def _shop(draw: _Draw) -> dict[str, list[dict]]:
 def write_awkward_fleet(folder: Path, like: Path, seed: int = 7) -> None:
     """Write the fleet's tables into ``folder``, with the schemas of the tables in ``like``."""
     draw = _Draw(seed)
-    tables = {**_registry(draw), **_storage(draw), **_access(draw), **_activity(draw), **_shop(draw)}
+    tables = _registry(draw) | _storage(draw) | _access(draw) | _activity(draw) | _shop(draw)
     for name, rows in tables.items():
         draw.shuffle(rows)
         schema = pq.read_schema(like / f"{name}.parquet")

@@ -15,7 +15,7 @@ class Recorder:
 
     def callback(self) -> Callable[[object, list[str]], object]:
         folder = self._folder
-        return lambda owner, lines: (folder / uuid.uuid4().hex).write_text(json.dumps([owner, lines]))
+        return lambda *call: (folder / uuid.uuid4().hex).write_text(json.dumps(call))
 
     def calls(self) -> list[tuple]:
         return sorted(tuple(json.loads(call.read_text())) for call in self._folder.iterdir())

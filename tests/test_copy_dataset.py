@@ -32,7 +32,8 @@ def copy(spark, source, tmp_path):
     destination = Destination("hub", "test", f"{tmp_path}/test")
 
     def run(source=source, **options):
-        return copy_dataset(spark, source, destination, f"{tmp_path}/b", CopyOptions(**options), NOW)
+        backups = f"{tmp_path}/b"
+        return copy_dataset(spark, source, destination, backups, CopyOptions(**options), NOW)
 
     return run
 

@@ -121,7 +121,8 @@ def test_each_strategy_and_error_shows_in_the_report(report, job_id, values):
 
 
 def test_restore_statements(plan):
-    found = {job_id: command or error for job_id, command, error in restore_statements(plan).collect()}
+    statements = restore_statements(plan).collect()
+    found = {job_id: command or error for job_id, command, error in statements}
     assert found[1] == (
         r"RESTORE DATABASE [old] FROM DISK = '\\vault\b\hub_a.shop.FORCOPY.bak' WITH STATS = 10,"
         r" REPLACE, MOVE 'a\b' TO 'K:\r\old.a_b.mdf', MOVE 'log' TO 'K:\m\x\old.log.ldf',"

@@ -52,7 +52,7 @@ def test_wildcard_regex_agrees_with_trial_matching(pattern, text):
 
 
 def test_patterns_in_a_column_agree_with_trial_matching(table):
-    pieces = ["", "a", "É", "*", "?", "[", "]", "\\", ".", "[a-c]", "[c-a]", "[^a]", "[a&&\\-]", "[]"]
+    pieces = ["", *"aÉ*?[]\\.", "[a-c]", "[c-a]", "[^a]", "[a&&\\-]", "[]"]
     patterns = {"".join(parts) for parts in itertools.product(pieces, repeat=2)}
     texts = {"".join(parts) for parts in itertools.product(["", *"ABé^\\[]-\n😀"], repeat=2)}
     pairs = table("pattern string, text string", *itertools.product(patterns, texts))
@@ -73,11 +73,17 @@ def test_a_callers_patterns(table, patterns, kept):
 
 
 def test_many_stars_do_not_backtrack_for_ever(table):
-    assert table("text string", ("a" * 2000,)).where(matches_any("text", ["*a" * 30 + "b"])).isEmpty()
+    texts = table("text string", ("a" * 2000,))
+    assert texts.where(matches_any("text", ["*a" * 30 + "b"])).isEmpty()
 
 
 def test_version_numbers(table):
-    expected = {"10.20.1111": "10.201111", "12..5": "12", "13.0.7-x": "13.000007", "9.0.12345": "9.012345"}
+    expected = {
+        "10.20.1111": "10.201111",
+        "12..5": "12",
+        "13.0.7-x": "13.000007",
+        "9.0.12345": "9.012345",
+    }
     versions = table("version string", *zip(expected), ("v13",), (None,))
     numbers = dict(versions.select("version", version_number("version")).collect())
     assert numbers == {"v13": None, None: None} | {v: Decimal(n) for v, n in expected.items()}

@@ -47,7 +47,8 @@ def test_row_numbers_are_the_same_either_way(readings, keys, slice_rows):
     numbered = ordered.with_running(
         readings, keys, order, slice_rows=slice_rows, number=ordered.row_number()
     )
-    plain = readings.select("position", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    window = Window.partitionBy(*keys).orderBy(*order)
+    plain = readings.select("position", F.row_number().over(window))
     assert rows(numbered, "position", "number") == rows(plain)
 
 

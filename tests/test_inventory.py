@@ -68,7 +68,14 @@ def test_paths_have_no_depth_limit(table):
 
 @pytest.mark.parametrize(
     "selection, count",
-    [(None, 3), ([], 3), (["SIZE_*"], 2), ("oth?r", 1), (["size"], 0), (lambda p: "5" in p.condition, 1)],
+    [
+        (None, 3),
+        ([], 3),
+        (["SIZE_*"], 2),
+        ("oth?r", 1),
+        (["size"], 0),
+        (lambda policy: "5" in policy.condition, 1),
+    ],
 )
 def test_policy_selection(selection, count):
     assert len(select_policies(POLICIES, selection)) == count

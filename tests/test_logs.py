@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetframe.jobs.route_logs import route_logs
 from fleetframe.operators import changelogs, logs
@@ -42,7 +41,12 @@ def test_emissions_equal_a_record_by_record_replay(spark, awkward_dir, threshold
 
 
 def test_a_classifier_is_asked_only_where_no_level_was_given(table):
-    records = table("seq int, log_level string, tool string", (1, "debug", "verbose"), (2, "", "verbose"), (3, None, "x"))
+    records = table(
+        "seq int, log_level string, tool string",
+        (1, "debug", "verbose"),
+        (2, "", "verbose"),
+        (3, None, "x"),
+    )
     classified = logs.classify(records, lambda record: record["tool"])
     assert rows(classified, "seq", "level_name", "is_valid") == [
         (1, "DEBUG", True),
@@ -63,7 +67,8 @@ def test_every_working_destination_gets_the_same_ordered_lines(table, tmp_path):
         logged_at=NOON,
     )
     recorder = Recorder(tmp_path / "calls")
-    destinations = [lambda run_id, lines: 1 / 0, f"{tmp_path}/text", str(tmp_path), recorder.callback()]
+    broken, taken = (lambda run_id, lines: 1 / 0), str(tmp_path)
+    destinations = [broken, f"{tmp_path}/text", taken, recorder.callback()]
 
     routing = route_logs(records, destinations, verbose=True)
 
@@ -74,21 +79,23 @@ def test_every_working_destination_gets_the_same_ordered_lines(table, tmp_path):
     ]
     assert recorder.calls() == expected
     written = b"".join(part.read_bytes() for part in sorted(tmp_path.glob("text/part-*")))
-    assert written.decode() == "".join(f"{run}\t{line}\n" for run, lines in expected for line in lines)
+    in_files = [f"{run_id}\t{line}\n" for run_id, lines in expected for line in lines]
+    assert written.decode() == "".join(in_files)
 
 
 def test_the_changes_of_one_release(table):
     text = "intro\n## [2.0.0] - 2025-01-02\n### Fixed\n- (db) new\n\n## 1.0.0 - 2025-01-01\n- old"
     changes = changelogs.list_changes(table("text string", (text,)), key=[])
-    assert rows(changelogs.changes_of_release(changes)) == [(4, "2.0.0", "Fixed", "db", "- (db) new", True)]
-    assert rows(changelogs.changes_of_release(changes, "1.0.0")) == [(7, "1.0.0", "", "", "- old", False)]
+    newest, older = (changelogs.changes_of_release(changes, version) for version in (None, "1.0.0"))
+    assert rows(newest) == [(4, "2.0.0", "Fixed", "db", "- (db) new", True)]
+    assert rows(older) == [(7, "1.0.0", "", "", "- old", False)]
     assert "Exchange" not in physical_plan(changes)
 
 
 def test_learned_levels_rival_a_lookup_on_held_out_runs(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    records = read_table(spark, data_dir, "run_logs").select(
-        "run_id", "seq", F.upper("log_level").alias("label"), F.ifnull("message", F.lit("")).alias("text")
+    records = read_table(spark, data_dir, "run_logs").selectExpr(
+        "run_id", "seq", "upper(log_level) AS label", "coalesce(message, '') AS text"
     )
     records = {(record.run_id, record.seq): record for record in records.collect()}
     training = {key for key, record in records.items() if record.label in LEVELS and key[0] % 5}

@@ -88,7 +88,12 @@ def test_a_key_may_not_repeat_across_sets(spark):
 
 def test_lines_reach_the_files_and_the_sender(spark, table, tmp_path, caplog):
     metrics = table(
-        METRICS, ("a\tb+%\n", "k", "1"), ("é", "k", "x y"), ("é", "k", "x y"), (None, "k", "1"), ("", "k", "1")
+        METRICS,
+        ("a\tb+%\n", "k", "1"),
+        ("é", "k", "x y"),
+        ("é", "k", "x y"),
+        (None, "k", "1"),
+        ("", "k", "1"),
     )
     sender = Recorder(tmp_path / "sent")
 

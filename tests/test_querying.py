@@ -37,7 +37,11 @@ def test_the_file_wins_over_the_text(spark, tmp_path, tables):
 
 @pytest.mark.parametrize(
     "arguments, code",
-    [(["SELECT 1", "/no/such.sql"], "FILE_NOT_FOUND"), ([" ;\n"], "EMPTY_QUERY"), ([], "EMPTY_QUERY")],
+    [
+        (["SELECT 1", "/no/such.sql"], "FILE_NOT_FOUND"),
+        ([" ;\n"], "EMPTY_QUERY"),
+        ([], "EMPTY_QUERY"),
+    ],
 )
 def test_missing_and_empty_queries_are_refused(spark, arguments, code):
     with pytest.raises(FleetError, match=code):
@@ -58,7 +62,8 @@ def test_each_server_sees_its_own_rows_and_shared_tables(table, servers, tables)
     tables["limits"] = table("most int", (5,))
     query = "SELECT count(*) FROM sizes JOIN limits ON size <= most"
     result = query_each_server(servers.where("server_id IN (1, 60)"), query, tables)
-    assert (result.columns, rows(result)) == (["server_id", "(No Column Name 0)"], [(1, 1), (60, 0)])
+    assert result.columns == ["server_id", "(No Column Name 0)"]
+    assert rows(result) == [(1, 1), (60, 0)]
 
 
 def test_a_limit_applies_per_server_or_is_refused(servers, tables):
@@ -133,7 +138,8 @@ def test_failing_targets_get_one_row_each(spark, awkward_dir):
     for name in ("db_polls", "request_polls", "run_logs"):
         counts = run_in_duckdb(f"SELECT server_id, count(*) FROM {name} GROUP BY 1", awkward_dir)
         found = result.where(f"target_name = '{name}' AND status = 'ok' AND error_text IS NULL")
-        assert dict(rows(found, "server_id", "row_count")) == dict(zip(*counts.to_pydict().values()))
+        expected = dict(zip(*counts.to_pydict().values()))
+        assert dict(rows(found, "server_id", "row_count")) == expected
 
 
 @pytest.mark.parametrize("outer", [True, False])

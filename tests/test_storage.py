@@ -91,7 +91,8 @@ def test_state_survives_a_failed_write_and_areas_stay_apart(spark, tmp_path):
 def test_listing(spark, tmp_path):
     root, other = tmp_path / "a root+[1]", tmp_path / "other"
     sizes = {"top.txt": 1, "é %41/deep/x+y.TXT": 2, "é %41/_SUCCESS": 3, "é %41/z.csv": 4}
-    for path, size in {**{root / name: n for name, n in sizes.items()}, other / "d/o.txt": 5}.items():
+    for name, size in {**sizes, "../other/d/o.txt": 5}.items():
+        path = root / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(b"x" * size)
 
@@ -107,7 +108,9 @@ def test_listing(spark, tmp_path):
 @pytest.fixture
 def fragmented(spark, tmp_path):
     numbers = spark.range(0, 6000, numPartitions=12)
-    table = numbers.selectExpr("id div 2 AS n", "nullif(md5(string(id)), md5('1')) AS text", "sign(id % 9) AS day")
+    table = numbers.selectExpr(
+        "id div 2 AS n", "nullif(md5(string(id)), md5('1')) AS text", "least(id % 9, 1) AS day"
+    )
     table.write.parquet(f"{tmp_path}/table", partitionBy="day")
     return f"{tmp_path}/table"
 
@@ -136,17 +139,25 @@ def test_compaction_can_be_shown_narrowed_and_resumed(spark, fragmented, tmp_pat
     assert rows(plan, "files_before", "files_planned") == [(12, 1), (12, 1)]
     assert not compacted.exists()
 
-    compact_table(spark, fragmented, str(compacted), where="folder = 'day=0.0'")
+    compact_table(spark, fragmented, str(compacted), where="folder = 'day=0'")
     [done_first] = compacted.glob("*/part-*")
     compact_table(spark, fragmented, str(compacted))
     assert done_first.exists() and len(list(compacted.glob("*/part-*"))) == 2
 
 
 def test_a_table_without_folders_is_compacted_whole(spark, fragmented, tmp_path):
-    report = compact_table(spark, f"{fragmented}/day=0.0", f"{tmp_path}/new")
+    report = compact_table(spark, f"{fragmented}/day=0", f"{tmp_path}/new")
     assert rows(report, "folder", "files_before", "files_after") == [("", 12, 1)]
 
 
+def test_compaction_refuses_layouts_in_which_it_would_miss_files(spark, fragmented, tmp_path):
+    spark.range(1).write.parquet(f"{fragmented}/day=0/extra")
+    report = compact_table(spark, fragmented, f"{tmp_path}/new", where="folder = 'day=0'")
+    assert "UNEXPECTED_LAYOUT" in report.first().error_text
+    with pytest.raises(FleetError, match="UNEXPECTED_LAYOUT"):
+        compact_table(spark, f"{fragmented}/day=0", f"{tmp_path}/other")
+
+
 @pytest.fixture
 def looks(table):
     """Requests for one remote file, as (second seen, second modified, text)."""
@@ -155,7 +166,8 @@ def looks(table):
         def at(second):
             return None if second is None else MONDAY + timedelta(seconds=second)
 
-        listed = [(seen, "\\\\s\\F", at(seen), at(changed), 1, text) for seen, changed, text in requests]
+        path = r"\\share\File"
+        listed = [(seen, path, at(seen), at(changed), 1, text) for seen, changed, text in requests]
         return table("share_files", *listed)
 
     return build
@@ -164,11 +176,13 @@ def looks(table):
 def test_the_cache_checks_rarely_and_keeps_what_it_cannot_reach(spark, looks, tmp_path):
     cache = FileCache(spark, str(tmp_path))
     assert cache.contents().isEmpty()
-    cache.serve(looks((1, None, None), (2, 0, "v1"), (3, 0, "v1"), (602, 9, "v2"), (603, None, None)))
+    cache.serve(looks((1, None, None), (2, 0, "v1"), (3, 0, "v1")))
+    cache.serve(looks((602, 9, "v2"), (603, None, None)))
     assert rows(cache.contents(), "downloads", "file_text") == [(1, "v1")]
 
+    unreadable = F.raise_error("stopped for the test").cast("string")
     with pytest.raises(PySparkException):
-        cache.serve(looks((1203, 9, "v2")).withColumn("file_text", F.raise_error("stop").cast("string")))
+        cache.serve(looks((1203, 9, "v2")).withColumn("file_text", unreadable))
     assert rows(cache.contents(), "downloads", "file_text") == [(1, "v1")]
 
     for _ in range(2):
@@ -192,7 +206,9 @@ def test_a_lost_copy_is_downloaded_again(spark, looks, tmp_path):
 def test_a_cluster_uses_its_shared_folder_or_none(configured):
     chosen = []
     context = SimpleNamespace(
-        master="yarn", setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None)
+        master="yarn",
+        setCheckpointDir=chosen.append,
+        getCheckpointDir=lambda: next(iter(chosen), None),
     )
     cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": configured})
     if configured:
@@ -200,3 +216,8 @@ def test_a_cluster_uses_its_shared_folder_or_none(configured):
     else:
         with pytest.raises(FleetError, match="NO_SHARED_FOLDER"):
             shared_folder(cluster)
+
+
+def test_scratch_space_follows_the_setting(spark):
+    assert shared_folder(spark).startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/")
+    assert shared_folder(spark) == shared_folder(spark)

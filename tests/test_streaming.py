@@ -13,6 +13,7 @@ from fleetframe.streaming.log_blocks import emitted_blocks, stream_blocks
 from fleetframe.streaming.metrics import ReloadingDefinitions, delivered_metrics, stream_metrics
 from fleetframe.streaming.request_hours import hourly_figures, stream_request_hours
 from tests.comparison import rows
+from tests.recording import Recorder
 
 
 def day(number, hour=0, minute=0):
@@ -45,15 +46,19 @@ def sample(polled, received, count):
 
 
 @pytest.mark.parametrize("arrival_disorder", [timedelta(days=1), None])
-def test_metrics_are_delivered_once_however_late(spark, run_batches, output, caplog, arrival_disorder):
+def test_metrics_are_delivered_once_however_late(
+    spark, run_batches, output, tmp_path, caplog, arrival_disorder
+):
     definitions = {
         "txn[?db_name]": "db_name,txn_count::SELECT * FROM db_polls",
         "broken": "SELECT nothing FROM db_polls",
         "failing": "SELECT server_id, polled_at, 1 div (txn_count * 0) AS x FROM db_polls",
     }
+    sender = Recorder(tmp_path / "sent")
+    options = {"sender": sender.callback(), "arrival_disorder": arrival_disorder}
     run_batches(
         "db_polls",
-        partial(stream_metrics, definitions=[definitions], arrival_disorder=arrival_disorder),
+        partial(stream_metrics, definitions=[definitions], **options),
         [sample(3, 3, 1), sample(3, 3, 1), sample(8, 8, None)],
         [sample(3, 3, 1), sample(8, 8, None), sample(1, 9, 2)],
         [sample(1, 9, 2)],
@@ -65,6 +70,9 @@ def test_metrics_are_delivered_once_however_late(spark, run_batches, output, cap
         (day(3), "txn[a]", "1"),
         (day(8), "txn[a]", "0"),
     ]
+    assert sorted(line for _, lines in sender.calls() for line in lines) == [
+        f"- txn[a] {value}" for value in range(3)
+    ]
     assert all(text in caplog.text for text in ("NO_DATA_FOR_SEND", "broken", "DIVIDE_BY_ZERO"))
 
 
@@ -107,11 +115,12 @@ def test_a_block_stays_open_across_batches(spark, run_batches, output):
     def record(seq, **more):
         return {"seq": seq, "message": f"m{seq}", **more}
 
+    first = [record(2, is_retain=True), record(1)]
     run_batches(
         "run_logs",
         stream_blocks,
-        [record(2, is_retain=True), record(1)],
-        [record(1), record(2, is_retain=True), record(3, message=None), record(4, log_level="DEBUG")],
+        first,
+        [*first, record(3, message=None), record(4, log_level="DEBUG")],
         [record(7, is_retain=True), record(5, is_flush=True, is_retain=True), record(6), record(6)],
         run_id=1,
         logged_at=day(3),
@@ -125,7 +134,7 @@ def test_a_block_stays_open_across_batches(spark, run_batches, output):
 
 def test_late_rows_correct_past_hours(spark, run_batches, output):
     def request(polled_at, session_no, received, **more):
-        return {"polled_at": polled_at, "session_no": session_no, "received_at": day(received), **more}
+        return dict(polled_at=polled_at, session_no=session_no, received_at=day(received), **more)
 
     first = request(day(3, 5, 10), 51, 3, cpu_time=2, blocked_by=52)
     run_batches(

@@ -60,7 +60,7 @@ def test_sketches_hold_up_under_a_flood(flood):
     [(_, _, estimate)] = rows(workload.count_distinct_statements(flood))
     assert estimate == pytest.approx(198_000, rel=0.03)
     repeated = flood.union(flood.where("total_elapsed_time < 9999")).coalesce(1)
-    assert rows(workload.count_distinct_statements(repeated), "distinct_statements") == [(estimate,)]
+    assert workload.count_distinct_statements(repeated).first().distinct_statements == estimate
 
     assert rows(workload.heavy_statements(flood, 0.005)) == [("often", 1000, 200_000)]
 
