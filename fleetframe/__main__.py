@@ -1,40 +1,6 @@
-"""Command line: run one ready-made query over a folder of the fleet's tables."""
-
-from __future__ import annotations
-
-import argparse
-import logging
-from collections.abc import Sequence
-
-from fleetframe.plans import all_queries
-from fleetframe.session import build_session
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    queries = all_queries()
-    parser = argparse.ArgumentParser(prog="fleetframe", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="describe the queries")
-    run = commands.add_parser("run", help="run a query")
-    run.add_argument("query", choices=sorted(queries), metavar="QUERY")
-    run.add_argument("data_dir", help="the folder that holds <table>.parquet")
-    run.add_argument("--output", help="write the result to this new folder instead of showing it")
-    run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    options = parser.parse_args(arguments)
-
-    if options.command == "list":
-        for name, query in sorted(queries.items()):
-            print(f"{name:30}{query.__doc__.splitlines()[0]}")
-        return
-
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("fleetframe").setLevel(logging.INFO)
-    result = queries[options.query](build_session(options.master), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=80)
+"""Runs the command line, for ``python -m fleetframe`` and for spark-submit."""
 
+from fleetframe.cli import main
 
 if __name__ == "__main__":
     main()

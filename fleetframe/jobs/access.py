@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetframe.operators.access import AccessCatalogue
 from fleetframe.operators.access_merge import Access, access_by_name, merge_access
@@ -12,11 +14,16 @@ from fleetframe.operators.access_scripts import AccessScripts
 from fleetframe.operators.copy_requests import DEST_DATABASE, SOURCE_DATABASE, look_up
 from fleetframe.session import materialize
 from fleetframe.sources.datasets import Dataset
-from fleetframe.sources.tables import DATABASE
+from fleetframe.sources.tables import DATABASE, read_tables
 
 log = logging.getLogger(__name__)
 
 
+def read_catalogue(spark: SparkSession, data_dir: str) -> AccessCatalogue:
+    names = ("db_principals", "db_permissions", "db_securables", "servers")
+    return AccessCatalogue(*read_tables(spark, data_dir, *names).values())
+
+
 def export_access(catalogue: AccessCatalogue, folder: str) -> Dataset:
     """Write the script of every database: principals, memberships, grants and owner, in that order.
 
@@ -31,6 +38,13 @@ def export_access(catalogue: AccessCatalogue, folder: str) -> Dataset:
     return dataset
 
 
+def exported_script(exported: Dataset, server_id: int, db_name: str) -> Iterator[str]:
+    """The text of one database's script, part by part, to save or to run."""
+    is_wanted = (F.col("server_id") == server_id) & (F.col("db_name") == db_name)
+    parts = exported.tables()["scripts"].where(is_wanted).orderBy("part_no")
+    return (part.script_text for part in parts.toLocalIterator())
+
+
 def restore_access(requests: DataFrame, catalogue: AccessCatalogue, folder: str) -> Dataset:
     """Work out the access after each copy that has ``keep_permissions``, and write it as a dataset.
 

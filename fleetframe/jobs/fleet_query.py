@@ -19,6 +19,9 @@ from fleetframe.session import small_table
 
 log = logging.getLogger(__name__)
 
+# Singling out a failing server takes several Spark jobs, so a broken query must not go on for ever.
+DEFAULT_MAX_FAILURES = 100
+
 
 def search_instances(
     servers: DataFrame,
@@ -66,13 +69,13 @@ def query_fleet(
     where: PropertyFilter = None,
     min_version: str | None = None,
     max_version: str | None = None,
-    max_failures: int | None = None,
+    max_failures: int | None = DEFAULT_MAX_FAILURES,
 ) -> FleetResult:
     """Run a query written for one server on every server that meets the filter and the bounds.
 
     A target outside the version bounds gets a ``notification``. One on which the query fails has
     the status ``error`` and an ``error_text``. Neither affects the others, unless the query fails
-    on more than ``max_failures``, which counts as failing on all.
+    on more than ``max_failures``, which counts as failing on all. None sets no such limit.
     """
     selected = search_instances(servers, catalogue, where)
     targets = inventory.gate_by_version(selected, min_version, max_version)

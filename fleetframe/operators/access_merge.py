@@ -42,7 +42,7 @@ def access_by_name(jobs: DataFrame, side: Side, catalogue: AccessCatalogue) -> A
     logins = access.logins_by_sid(catalogue.servers)
 
     def with_login(rows: DataFrame, how: str) -> DataFrame:
-        return look_up(look_up(jobs, side, rows), {**DEST_SERVER, "sid": "sid"}, logins, how)
+        return look_up(look_up(jobs, side, rows), DEST_SERVER, logins, how, also_on=["sid"])
 
     principals = with_login(
         named.where(access.is_own_principal())
@@ -142,7 +142,7 @@ def _check_grants(
     grants: DataFrame, present: DataFrame, jobs: DataFrame, securables: DataFrame
 ) -> DataFrame:
     """A grant ``resolves`` if its target is the database, a present principal or in the source."""
-    target = {name: name for name in ("securable_class", "securable_name")}
+    target = ["securable_class", "securable_name"]
     things = access.named_securables(securables).withColumns(_lowered("securable_name"))
     principals = present.select(
         "job_id",
@@ -151,7 +151,7 @@ def _check_grants(
         quote_name(F.col("principal_name")).alias("securable_name"),
     )
     in_source = skew_join(grants, jobs.select("job_id", *SOURCE_DATABASE.values()), ["job_id"])
-    matched = look_up(in_source, {**SOURCE_DATABASE, **target}, things, "left")
+    matched = look_up(in_source, SOURCE_DATABASE, things, "left", also_on=target)
 
     column = F.col("column_name")
     has_column = (column == "") | F.exists("column_names", lambda name: F.lower(name) == column)

@@ -12,16 +12,20 @@ from fleetframe.functions.statements import MOVE_FILE, RESTORE_DATABASE, fill
 from fleetframe.functions.text import has_text, join_text, ordered_texts
 from fleetframe.operators import placement
 from fleetframe.operators.backups import SNAPSHOT, choose_sources
-from fleetframe.operators.copy_requests import DEST_SERVER, SOURCE_DATABASE, SOURCE_SERVER, look_up
+from fleetframe.operators.copy_requests import (
+    DEST_DATABASE,
+    DEST_SERVER,
+    SOURCE_SERVER,
+    file_moves,
+    look_up,
+    named_by,
+)
 from fleetframe.operators.joins import skew_join, union_all
 from fleetframe.operators.packing import pack_files
-from fleetframe.operators.volumes import credit_replaced_files, eligible_volumes
+from fleetframe.operators.volumes import eligible_volumes, with_credit
 from fleetframe.session import materialize
 
-_VOLUME_SPACE = (
-    "USABLE_BYTES: {usable_bytes} FREE_BYTES: {real_free_bytes} CREDIT_BYTES: {credit_bytes}"
-    " FILES_ALLOWED: {files_allowed}"
-)
+_VOLUME_FIGURES = ("usable_bytes", "free_bytes", "credit_bytes", "files_allowed")
 _SUMMARY_KEYS = {
     "BACKUP KIND": "source_kind",
     "BACKUP PATH": "backup_path",
@@ -40,7 +44,7 @@ class CopyPlan:
 
     ``requests`` have their backup, and either a ``strategy`` or an ``error_code``. ``volumes`` are
     those that files are placed on by size, with the space of the replaced files credited.
-    ``files`` are those of the requests that can start, each with a ``path`` or an ``error_code``.
+    ``files`` are those of the requests that can start, each with a ``dest_path`` or ``error_code``.
     """
 
     requests: DataFrame
@@ -55,11 +59,9 @@ def plan_copies(
     reports = reports.where(has_text("mount_point"))
     requests = materialize(_decide(jobs, servers, looks, files, reports))
     by_size = _using(requests, placement.BY_SIZE)
-    volumes = materialize(
-        eligible_volumes(by_size, reports).join(
-            credit_replaced_files(by_size, reports, files), ["job_id", "mount_point"]
-        )
-    )
+    replaced = named_by(by_size, DEST_DATABASE, files)
+    credited = with_credit(eligible_volumes(by_size, reports), replaced, reports)
+    volumes = materialize(credited.select("job_id", "mount_point", *_VOLUME_FIGURES))
     return CopyPlan(requests, volumes, _final_paths(requests, volumes, files, reports))
 
 
@@ -69,21 +71,23 @@ def dry_run_report(plan: CopyPlan) -> DataFrame:
     A request that cannot start has an ``ERROR`` row instead of volumes and files.
     """
     summary = [F.col(column).alias(key) for key, column in _SUMMARY_KEYS.items()]
-    figures = {
-        name: F.coalesce(F.col(name).cast("string"), F.lit("unknown"))
-        for name in ("usable_bytes", "real_free_bytes", "credit_bytes", "files_allowed")
-    }
+    figures = [
+        join_text(f"{name.upper()}: ", F.coalesce(F.col(name).cast("string"), F.lit("unknown")))
+        for name in _VOLUME_FIGURES
+    ]
     forced = _using(plan.requests, placement.IN_TURN).withColumn(
         "mount_point", F.explode(placement.forced_folders())
     )
     volume = join_text("VOLUME: ", F.col("mount_point"))
     # Logical names can repeat, so a file's key ends in its number.
     file = F.format_string("FILE: %s (%d)", "logical_name", "file_no")
-    fate = F.coalesce(join_text("TO: ", F.col("path")), join_text("ERROR: ", F.col("error_code")))
+    fate = F.coalesce(
+        join_text("TO: ", F.col("dest_path")), join_text("ERROR: ", F.col("error_code"))
+    )
     report = union_all(
         [
             plan.requests.unpivot("job_id", summary, "report_key", "report_value").dropna(),
-            _entries(plan.volumes, volume, fill(_VOLUME_SPACE, **figures)),
+            _entries(plan.volumes, volume, F.concat_ws(" ", *figures)),
             _entries(forced, volume, F.lit("FORCED FOLDER")),
             _entries(plan.files, file, fate),
         ]
@@ -97,7 +101,7 @@ def restore_statements(plan: CopyPlan) -> DataFrame:
 
     One file without a place stops its whole request.
     """
-    move = fill(MOVE_FILE, name=F.col("logical_name"), path=F.col("path"))
+    move = fill(MOVE_FILE, name=F.col("logical_name"), path=F.col("dest_path"))
     moves = plan.files.groupBy("job_id").agg(
         ordered_texts("file_no", move).alias("moves"),
         F.min("error_code").alias("file_error"),
@@ -148,30 +152,25 @@ def _using(requests: DataFrame, strategy: str) -> DataFrame:
 def _final_paths(
     requests: DataFrame, volumes: DataFrame, files: DataFrame, reports: DataFrame
 ) -> DataFrame:
-    by_size = _using(requests, placement.BY_SIZE)
-    packed = pack_files(by_size, files, volumes.withColumn("free_bytes", F.col("usable_bytes")))
-    in_folders = skew_join(
-        packed.withColumnRenamed("error_code", "unplaced"),
-        placement.folders_on_volumes(by_size, reports),
-        ["job_id", "mount_point"],
-        "left",
-    )
-    placed = union_all(
-        [
-            in_folders.withColumn("error_code", F.coalesce("unplaced", "error_code")),
-            placement.place_by_mapping(_using(requests, placement.BY_MAPPING), files),
-            placement.place_beside_existing(_using(requests, placement.BESIDE_EXISTING), files),
-            placement.place_in_turn(_using(requests, placement.IN_TURN), files),
-        ]
-    ).withColumnRenamed("dest_path", "mapped_path")
-
-    starting = requests.where(F.col("strategy").isNotNull()).drop("error_code")
-    moved = look_up(starting, SOURCE_DATABASE, files).join(placed, ["job_id", "file_no"], "left")
-    unmoved = F.when(F.col("strategy") == placement.KEEP_PATHS, F.col("physical_name"))
-    path = F.coalesce(unmoved, "mapped_path", "dest_path")
-    return placement.with_destination_path(moved).select(
-        "job_id", "file_no", "logical_name", path.alias("path"), "error_code"
-    )
+    def moves(strategy: str) -> DataFrame:
+        return file_moves(_using(requests, strategy).drop("error_code"), files)
+
+    usable = volumes.withColumn("free_bytes", F.col("usable_bytes"))
+    packed = pack_files(moves(placement.BY_SIZE), usable).withColumnRenamed("error_code", "no_room")
+    folders = placement.folders_on_volumes(_using(requests, placement.BY_SIZE), reports)
+    existing = named_by(_using(requests, placement.BESIDE_EXISTING), DEST_DATABASE, files)
+    in_folders = [
+        skew_join(packed, folders, ["job_id", "mount_point"], "left"),
+        placement.place_beside_existing(moves(placement.BESIDE_EXISTING), existing),
+        placement.place_in_turn(moves(placement.IN_TURN)),
+    ]
+    with_paths = [
+        placement.with_destination_path(union_all(in_folders)),
+        placement.place_by_mapping(moves(placement.BY_MAPPING)),
+        moves(placement.KEEP_PATHS).withColumn("dest_path", F.col("physical_name")),
+    ]
+    error = F.coalesce("no_room", "error_code").alias("error_code")
+    return union_all(with_paths).select("job_id", "file_no", "logical_name", "dest_path", error)
 
 
 def _entries(rows: DataFrame, key: Column, value: Column) -> DataFrame:

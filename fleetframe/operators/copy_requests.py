@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,16 @@ def _keys_of(side: Side) -> list[Column]:
     return [F.col(in_request).alias(key) for key, in_request in side.items()]
 
 
-def look_up(jobs: DataFrame, side: Side, rows: DataFrame, how: str = "inner") -> DataFrame:
+def look_up(
+    jobs: DataFrame, side: Side, rows: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+) -> DataFrame:
     """Join each request to the ``rows`` of its source or destination."""
-    return skew_join(jobs, rows.withColumnsRenamed(side), list(side.values()), how)
+    return skew_join(jobs, rows.withColumnsRenamed(side), [*side.values(), *also_on], how)
+
+
+def file_moves(jobs: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per request and file of its source database, with the columns of both."""
+    return look_up(jobs, SOURCE_DATABASE, files)
 
 
 def named_by(jobs: DataFrame, side: Side, rows: DataFrame) -> DataFrame:

@@ -15,13 +15,15 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetframe.operators.copy_requests import SOURCE_DATABASE, file_bytes, look_up
+from fleetframe.operators.copy_requests import file_bytes
 from fleetframe.operators.placement import NO_VOLUME
 from fleetframe.operators.sequential import map_ordered_groups
 from fleetframe.operators.volumes import ANY, DATA, LOG
-from fleetframe.sources.tables import DATABASE
 
-_PLACED = "job_id bigint, file_no int, mount_point string, bytes_left bigint, error_code string"
+_PLACED = """
+    job_id bigint, file_no int, logical_name string, type_desc string,
+    mount_point string, bytes_left bigint, error_code string
+"""
 _ACCEPTED_BY = {"ROWS": (ANY, DATA, DATA + LOG), "LOG": (ANY, LOG, DATA + LOG)}
 
 
@@ -76,18 +78,15 @@ TIGHTEST_FIT = Algorithm(_tightest)
 
 
 def pack_files(
-    jobs: DataFrame, files: DataFrame, volumes: DataFrame, algorithm: Algorithm = BIGGEST_FIRST
+    moves: DataFrame, volumes: DataFrame, algorithm: Algorithm = BIGGEST_FIRST
 ) -> DataFrame:
-    """Per request and source file: its ``mount_point`` and the ``bytes_left`` there afterwards.
+    """Per request and moved file: its ``mount_point`` and the ``bytes_left`` there afterwards.
 
     ``volumes`` lists each request's choices as ``job_id``, ``mount_point``, ``files_allowed`` and
     ``free_bytes``; those with unknown free space are not used. A file that fits nowhere gets an
     ``error_code`` and the others go on.
     """
-    sized = files.select(
-        *DATABASE, "file_no", "logical_name", "type_desc", file_bytes().alias("size_bytes")
-    )
-    file_rows = look_up(jobs, SOURCE_DATABASE, sized).select(
+    file_rows = moves.withColumn("size_bytes", file_bytes()).select(
         "job_id", F.lit(True).alias("is_file"), "file_no", "logical_name", "type_desc", "size_bytes"
     )
     volume_rows = volumes.where(F.col("free_bytes").isNotNull()).select(
@@ -101,11 +100,12 @@ def pack_files(
                 choices = [Volume(v.mount_point, v.free_bytes, v.files_allowed) for v in group]
                 continue
             for file, volume in algorithm.choose(group, choices):
+                move = (job_id, file.file_no, file.logical_name, file.type_desc)
                 if volume is None:
-                    yield job_id, file.file_no, None, None, NO_VOLUME
+                    yield *move, None, None, NO_VOLUME
                 else:
                     volume.bytes_left -= file.size_bytes
-                    yield job_id, file.file_no, volume.mount_point, volume.bytes_left, None
+                    yield *move, volume.mount_point, volume.bytes_left, None
 
     rows = volume_rows.unionByName(file_rows, allowMissingColumns=True)
     order = ["is_file", "mount_point", *map(F.expr, algorithm.file_order)]

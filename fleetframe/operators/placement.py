@@ -1,4 +1,8 @@
-"""Where the files of a copied database go, by the rules that do not look at free space."""
+"""Where the files of a copied database go, by the rules that do not look at free space.
+
+The ``place_*`` functions take ``moves``, one row per request and file of its source database (see
+:func:`fleetframe.operators.copy_requests.file_moves`), and add their decision to each row.
+"""
 
 from __future__ import annotations
 
@@ -14,14 +18,7 @@ from fleetframe.functions.paths import (
 from fleetframe.functions.statements import MOVE_FILE, fill
 from fleetframe.functions.text import elements, first_element, has_text, is_true, or_empty
 from fleetframe.functions.wildcards import matches_regex, wildcard_regex_column
-from fleetframe.operators.copy_requests import (
-    DEST_DATABASE,
-    DEST_SERVER,
-    SOURCE_DATABASE,
-    look_up,
-    named_by,
-    with_source_size,
-)
+from fleetframe.operators.copy_requests import DEST_DATABASE, DEST_SERVER, look_up, with_source_size
 from fleetframe.operators.ordered import number_slice, row_number, with_running
 from fleetframe.operators.volumes import restore_targets, with_volume_check
 from fleetframe.sources.tables import DATABASE
@@ -43,6 +40,10 @@ def forced_folders() -> Column:
     return F.sort_array(F.array_distinct(folders))
 
 
+def has_file_map() -> Column:
+    return F.size(elements("file_map")) > 0
+
+
 def choose_strategy(jobs: DataFrame, files: DataFrame, volume_reports: DataFrame) -> DataFrame:
     """Add each request's ``outcome``: a strategy, or the error that rules all of them out.
 
@@ -53,7 +54,7 @@ def choose_strategy(jobs: DataFrame, files: DataFrame, volume_reports: DataFrame
     outcome = (
         F.when(F.col("files") == 0, "NO_FILES_INFO")
         .when(F.col("no_relocate"), KEEP_PATHS)
-        .when(F.size(elements("file_map")) > 0, BY_MAPPING)
+        .when(has_file_map(), BY_MAPPING)
         .when(F.col("use_current_folders") & F.col("dest_exists"), BESIDE_EXISTING)
         .when(F.col("use_current_folders") & F.col("must_replace"), "NO_DESTINATION_FILES")
         .when(F.col("force_folders") & (F.size(forced_folders()) > 0), IN_TURN)
@@ -67,82 +68,67 @@ def choose_strategy(jobs: DataFrame, files: DataFrame, volume_reports: DataFrame
     )
 
 
-def place_by_mapping(jobs: DataFrame, files: DataFrame) -> DataFrame:
-    """Per source file of the requests with a ``file_map``: its ``dest_path`` or an ``error_code``.
+def place_by_mapping(moves: DataFrame) -> DataFrame:
+    """Add the ``dest_path`` that the request's ``file_map`` names, or an ``error_code``.
 
     An incomplete entry fails all files of its request; an unmapped file fails alone.
     """
 
-    def defect(entry: Column) -> Column:
-        return F.when(~has_text(entry["logical_name"]), "EMPTY_LOGICAL_NAME").when(
-            ~has_text(entry["physical_name"]), "EMPTY_PHYSICAL_NAME"
-        )
+    def defect_of(entry: Column) -> Column:
+        nameless = F.when(~has_text(entry["logical_name"]), "EMPTY_LOGICAL_NAME")
+        return nameless.when(~has_text(entry["physical_name"]), "EMPTY_PHYSICAL_NAME")
 
-    entries = elements("file_map")
-    mapped = jobs.where(F.size(entries) > 0).select(
-        "job_id",
-        *SOURCE_DATABASE.values(),
-        first_element(F.array_compact(F.transform(entries, defect))).alias("defect"),
-        F.transform(entries["logical_name"], lambda name: F.lower(name)).alias("names"),
-        entries["physical_name"].alias("paths"),
-    )
-    path = F.get("paths", (F.array_position("names", F.lower("logical_name")) - 1).cast("int"))
-    return look_up(mapped, SOURCE_DATABASE, files).select(
-        "job_id",
-        "file_no",
-        F.when(F.col("defect").isNull(), path).alias("dest_path"),
-        F.coalesce("defect", F.when(path.isNull(), NO_VOLUME)).alias("error_code"),
+    def names_the_file(entry: Column) -> Column:
+        return F.lower(entry["logical_name"]) == F.lower("logical_name")
+
+    defect = first_element(F.array_compact(F.transform(elements("file_map"), defect_of)))
+    path = first_element(F.filter("file_map", names_the_file))["physical_name"]
+    return moves.withColumns(
+        {
+            "dest_path": F.when(defect.isNull(), path),
+            "error_code": F.coalesce(defect, F.when(path.isNull(), NO_VOLUME)),
+        }
     )
 
 
-def place_beside_existing(jobs: DataFrame, files: DataFrame) -> DataFrame:
-    """Per source file of a request whose destination exists: the ``dest_folder`` of a file there.
+def place_beside_existing(moves: DataFrame, existing: DataFrame) -> DataFrame:
+    """Add the ``dest_folder`` of one of the destination's ``existing`` files, if it has any.
 
-    That file is the one with the same logical name if ``name_matched``. Otherwise the source
-    file's number picks one, which spreads new files over the folders in a repeatable way.
+    That file is the one with the same logical name if ``name_matched``. Otherwise the moved file's
+    number picks one, which spreads new files over the folders in a repeatable way.
     """
-    existing = named_by(jobs, DEST_DATABASE, files).select(
-        *DATABASE,
-        "logical_name",
-        "file_no",
-        parent_folder(with_backslashes("physical_name")).alias("folder"),
-    )
     order = ["logical_name", "file_no"]
+    folder = parent_folder(with_backslashes("physical_name"))
+    existing = existing.select(*DATABASE, *order, folder.alias("folder"))
     counts = existing.groupBy(*DATABASE).agg(F.count("*").alias("existing_files"))
     by_name = existing.groupBy(*DATABASE, F.lower("logical_name").alias("name")).agg(
         F.min_by("folder", F.struct(*order)).alias("namesake_folder")
     )
     by_position = with_running(existing, DATABASE, order, position=row_number()).drop(*order)
 
-    wanted = look_up(look_up(jobs, DEST_DATABASE, counts), SOURCE_DATABASE, files).select(
-        "job_id",
-        *DEST_DATABASE.values(),
-        "file_no",
-        F.lower("logical_name").alias("name"),
-        (F.pmod("file_no", "existing_files") + 1).alias("position"),
+    wanted = look_up(moves, DEST_DATABASE, counts).withColumns(
+        {"name": F.lower("logical_name"), "position": F.pmod("file_no", "existing_files") + 1}
     )
-    matched = look_up(wanted, {**DEST_DATABASE, "name": "name"}, by_name, "left")
-    return look_up(matched, {**DEST_DATABASE, "position": "position"}, by_position).select(
-        "job_id",
-        "file_no",
+    matched = look_up(wanted, DEST_DATABASE, by_name, "left", also_on=["name"])
+    return look_up(matched, DEST_DATABASE, by_position, also_on=["position"]).select(
+        *moves.columns,
         F.col("namesake_folder").isNotNull().alias("name_matched"),
         F.coalesce("namesake_folder", "folder").alias("dest_folder"),
     )
 
 
-def place_in_turn(jobs: DataFrame, files: DataFrame) -> DataFrame:
-    """Deal each request's source files out over its forced folders, whatever their size."""
+def place_in_turn(moves: DataFrame) -> DataFrame:
+    """Add a ``dest_folder`` by dealing each request's files out over its forced folders."""
     numbered = with_running(
-        named_by(jobs, SOURCE_DATABASE, files).select(*DATABASE, "file_no"),
-        DATABASE,
+        moves.withColumn("folders", forced_folders()),
+        ["job_id"],
         order=["file_no"],
         slice_by=number_slice("file_no"),
         position=row_number(),
     )
     turn = F.try_mod(F.col("position") - 1, F.size("folders")).cast("int")
-    return look_up(jobs.withColumn("folders", forced_folders()), SOURCE_DATABASE, numbered).select(
-        "job_id",
-        "file_no",
+    return numbered.select(
+        *moves.columns,
         F.get("folders", turn).alias("dest_folder"),
         F.when(F.size("folders") == 0, NO_VOLUME).alias("error_code"),
     )
@@ -171,6 +157,7 @@ def folders_on_volumes(jobs: DataFrame, volume_reports: DataFrame) -> DataFrame:
         .withColumn("mapped", matching["folder"])
         .select(
             "job_id",
+            "dest_db",
             "mount_point",
             matches.alias("match_count"),
             F.concat("base", subfolder).alias("dest_folder"),

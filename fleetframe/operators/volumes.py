@@ -12,7 +12,6 @@ from fleetframe.operators.copy_requests import (
     DEST_SERVER,
     file_bytes,
     look_up,
-    named_by,
     with_source_size,
 )
 from fleetframe.operators.joins import prefix_join, skew_join
@@ -69,14 +68,18 @@ def locate_files(files: DataFrame, volumes: DataFrame, *columns: str) -> DataFra
     )
 
 
+def destination_volumes(jobs: DataFrame, reports: DataFrame) -> DataFrame:
+    """One row per request and volume of its destination that can hold restored files."""
+    return look_up(jobs, DEST_SERVER, restore_targets(reports, "free_bytes"))
+
+
 def eligible_volumes(jobs: DataFrame, reports: DataFrame) -> DataFrame:
-    """Per request: the destination volumes it may use, their ``files_allowed`` and ``free_bytes``.
+    """The :func:`destination_volumes` that each request may use, with their ``files_allowed``.
 
     A request without patterns may put any file on any volume. Otherwise a volume takes data files
     if it matches ``volumes_allowed`` or ``volumes_for_data``, and log files likewise.
     """
-    volumes = _matching_volumes(jobs.withColumns(_patterns()), reports)
-    return volumes.select("job_id", "mount_point", "files_allowed", "free_bytes")
+    return _matching_volumes(jobs.withColumns(_patterns()), reports).drop("for_data", "for_log")
 
 
 def with_volume_check(jobs: DataFrame, reports: DataFrame) -> DataFrame:
@@ -113,31 +116,27 @@ def _matching_volumes(rules: DataFrame, reports: DataFrame) -> DataFrame:
     )
     # A filter on the result would be pushed into the join and match every pattern a second time.
     unless_empty = F.explode(F.array_remove(F.array(allowed), ""))
-    candidates = look_up(translated, DEST_SERVER, restore_targets(reports, "free_bytes"))
-    return candidates.withColumn("files_allowed", unless_empty)
+    return destination_volumes(translated, reports).select(
+        *rules.columns, "mount_point", "free_bytes", unless_empty.alias("files_allowed")
+    )
 
 
-def credit_replaced_files(jobs: DataFrame, reports: DataFrame, files: DataFrame) -> DataFrame:
-    """Per request and destination volume: the space that is free once the old database is gone.
+def with_credit(volumes: DataFrame, replaced: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add to the requests' ``volumes`` the space that is free once the old database is gone.
 
-    ``usable_bytes`` is ``real_free_bytes`` plus ``credit_bytes``, the size of the destination
-    database's files on the volume. Credits are worked out per database, not per request.
+    ``credit_bytes`` is the size of the destination's ``replaced`` files on the volume, and
+    ``usable_bytes`` that plus ``free_bytes``. Credits are worked out per database, not per request.
     """
-    volumes = restore_targets(reports, "free_bytes")
-    replaced = named_by(jobs, DEST_DATABASE, files).withColumn("size_bytes", file_bytes())
+    sized = replaced.withColumn("size_bytes", file_bytes())
     credits = (
-        locate_files(replaced, volumes, "size_bytes")
+        locate_files(sized, restore_targets(reports), "size_bytes")
         .groupBy(*DATABASE, "mount_point")
         .agg(F.sum("size_bytes").alias("credit_bytes"))
-        .withColumnsRenamed(DEST_DATABASE)
     )
-    candidates = look_up(jobs, DEST_SERVER, volumes)
-    return skew_join(candidates, credits, [*DEST_DATABASE.values(), "mount_point"], "left").select(
-        "job_id",
-        "mount_point",
-        F.col("free_bytes").alias("real_free_bytes"),
-        or_zero("credit_bytes").alias("credit_bytes"),
-        (F.col("free_bytes") + or_zero("credit_bytes")).alias("usable_bytes"),
+    return (
+        look_up(volumes, DEST_DATABASE, credits, "left", also_on=["mount_point"])
+        .fillna({"credit_bytes": 0})
+        .withColumn("usable_bytes", F.col("free_bytes") + F.col("credit_bytes"))
     )
 
 

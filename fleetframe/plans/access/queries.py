@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetframe.jobs.access import export_access, restore_access
+from fleetframe.jobs.access import export_access, read_catalogue, restore_access
 from fleetframe.operators import access, roles
 from fleetframe.operators.access_drift import object_grant_drift
 from fleetframe.operators.access_scripts import AccessScripts
@@ -13,11 +13,6 @@ from fleetframe.session import scratch_folder
 from fleetframe.sources.tables import DATABASE, read_table, read_tables
 
 
-def _catalogue(spark: SparkSession, data_dir: str) -> access.AccessCatalogue:
-    names = ("db_principals", "db_permissions", "db_securables", "servers")
-    return access.AccessCatalogue(*read_tables(spark, data_dir, *names).values())
-
-
 def _grants(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, "db_permissions", "db_principals", "db_securables")
     return access.resolved_grants(*tables.values())
@@ -42,8 +37,12 @@ def permission_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every grant with the names of its principal, securable and column in place of numbers."""
     return _grants(spark, data_dir).select(
         *DATABASE,
-        *("principal_name", "permission_name", "state_desc"),
-        *("securable_class", "securable_name", "column_name"),
+        "principal_name",
+        "permission_name",
+        "state_desc",
+        "securable_class",
+        "securable_name",
+        "column_name",
     )
 
 
@@ -66,17 +65,19 @@ def effective_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permission_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The object grants that only one side of a copy request has."""
-    return object_grant_drift(read_table(spark, data_dir, "copy_jobs"), _catalogue(spark, data_dir))
+    requests = read_table(spark, data_dir, "copy_jobs")
+    return object_grant_drift(requests, read_catalogue(spark, data_dir))
 
 
 def grant_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of the script that recreates each database's access."""
-    return AccessScripts(_catalogue(spark, data_dir)).texts()
+    return AccessScripts(read_catalogue(spark, data_dir)).texts()
 
 
 def permission_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every database's access as a script, and count what each script holds."""
-    exported = export_access(_catalogue(spark, data_dir), scratch_folder(spark, "access-scripts"))
+    folder = scratch_folder(spark, "access-scripts")
+    exported = export_access(read_catalogue(spark, data_dir), folder)
     sections = ("principal", "membership", "grant", "rejected", "owner")
     return exported.tables()["summary"].select(*DATABASE, *(f"{name}_count" for name in sections))
 
@@ -85,4 +86,4 @@ def permission_restore_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each destination's access into its copy, and tell what became of every principal."""
     requests = read_table(spark, data_dir, "copy_jobs")
     folder = scratch_folder(spark, "restored-access")
-    return restore_access(requests, _catalogue(spark, data_dir), folder).tables()["principals"]
+    return restore_access(requests, read_catalogue(spark, data_dir), folder).tables()["principals"]

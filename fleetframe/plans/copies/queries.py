@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from fleetframe.functions.text import join_text, or_empty
 from fleetframe.operators import backups, placement, volumes
 from fleetframe.operators.copy_plan import CopyPlan, dry_run_report, plan_copies, restore_statements
-from fleetframe.operators.copy_requests import DEST_SERVER, SOURCE_DATABASE, look_up
+from fleetframe.operators.copy_requests import DEST_DATABASE, file_moves, named_by
 from fleetframe.operators.packing import BIGGEST_FIRST, TIGHTEST_FIT, pack_files
 from fleetframe.sources.tables import read_tables
 
 FRESH_SINCE = datetime(2025, 3, 3)
 
+_MOVE = ("job_id", "file_no")
+_PACKED = (*_MOVE, "mount_point", "bytes_left", "error_code")
+
 
 def _jobs_and(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return list(read_tables(spark, data_dir, "copy_jobs", *names).values())
@@ -45,12 +48,17 @@ def backup_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The destination volumes that each request may use for data files, log files or both."""
-    return volumes.eligible_volumes(*_jobs_and(spark, data_dir, "disk_volumes"))
+    eligible = volumes.eligible_volumes(*_jobs_and(spark, data_dir, "disk_volumes"))
+    return eligible.select("job_id", "mount_point", "files_allowed", "free_bytes")
 
 
 def free_space_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each destination volume's free space, plus that of the files which the copy replaces."""
-    return volumes.credit_replaced_files(*_jobs_and(spark, data_dir, "disk_volumes", "db_files"))
+    jobs, files, reports = _jobs_and(spark, data_dir, "db_files", "disk_volumes")
+    replaced = named_by(jobs, DEST_DATABASE, files)
+    credited = volumes.with_credit(volumes.destination_volumes(jobs, reports), replaced, reports)
+    real = F.col("free_bytes").alias("real_free_bytes")
+    return credited.select("job_id", "mount_point", real, "credit_bytes", "usable_bytes")
 
 
 def copy_capacity_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,47 +74,54 @@ def placement_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manual_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file at the path that its request's own mapping names."""
-    return placement.place_by_mapping(*_jobs_and(spark, data_dir, "db_files"))
+    jobs, files = _jobs_and(spark, data_dir, "db_files")
+    placed = placement.place_by_mapping(file_moves(jobs.where(placement.has_file_map()), files))
+    return placed.select(*_MOVE, "dest_path", "error_code")
 
 
 def replace_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file in the folder of the destination's file with the same logical name."""
     jobs, files = _jobs_and(spark, data_dir, "db_files")
-    return placement.place_beside_existing(jobs.where("use_current_folders"), files)
+    jobs = jobs.where("use_current_folders")
+    existing = named_by(jobs, DEST_DATABASE, files)
+    placed = placement.place_beside_existing(file_moves(jobs, files), existing)
+    return placed.select(*_MOVE, "name_matched", "dest_folder")
 
 
 def round_robin_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of each request that forces its folders, spread evenly over them."""
     jobs, files = _jobs_and(spark, data_dir, "db_files")
-    return placement.place_in_turn(jobs.where("force_folders"), files)
+    placed = placement.place_in_turn(file_moves(jobs.where("force_folders"), files))
+    return placed.select(*_MOVE, "dest_folder", "error_code")
 
 
 def biggest_first_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's files, biggest first, on the allowed volume with the most free space."""
     jobs, files, reports = _jobs_and(spark, data_dir, "db_files", "disk_volumes")
-    return pack_files(jobs, files, volumes.eligible_volumes(jobs, reports), BIGGEST_FIRST)
+    eligible = volumes.eligible_volumes(jobs, reports)
+    return pack_files(file_moves(jobs, files), eligible, BIGGEST_FIRST).select(*_PACKED)
 
 
 def custom_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's files placed by a plug-in, here tightest fit on all destination volumes."""
     jobs, files, reports = _jobs_and(spark, data_dir, "db_files", "disk_volumes")
-    targets = look_up(jobs, DEST_SERVER, volumes.restore_targets(reports, "free_bytes"))
+    targets = volumes.destination_volumes(jobs, reports)
     unrestricted = targets.withColumn("files_allowed", F.lit(volumes.ANY))
-    return pack_files(jobs, files, unrestricted, TIGHTEST_FIT)
+    return pack_files(file_moves(jobs, files), unrestricted, TIGHTEST_FIT).select(*_PACKED)
 
 
 def folder_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restore folder on each destination volume, by the request's volume-to-folder map."""
     jobs, reports = _jobs_and(spark, data_dir, "disk_volumes")
-    return placement.folders_on_volumes(jobs.where("NOT force_folders"), reports)
+    return placement.folders_on_volumes(jobs.where("NOT force_folders"), reports).drop("dest_db")
 
 
 def destination_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The path and move clause of every file, were each request restored to the volume ``E:``."""
     jobs, files = _jobs_and(spark, data_dir, "db_files")
     on_e = jobs.withColumn("dest_folder", join_text("E:/", or_empty("restore_folder")))
-    paths = placement.with_destination_path(look_up(on_e, SOURCE_DATABASE, files))
-    return paths.select("job_id", "file_no", "dest_path", "move_clause")
+    paths = placement.with_destination_path(file_moves(on_e, files))
+    return paths.select(*_MOVE, "dest_path", "move_clause")
 
 
 def copy_suggest_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,10 @@ def instance_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     found = [
         search_instances(servers, catalogue, where, central_name=CENTRAL_NAME).select(
             F.lit(name).alias("search_name"),
-            *("server_id", "display_name", "connection_name", *catalogue),
+            "server_id",
+            "display_name",
+            "connection_name",
+            *catalogue,
         )
         for name, where in searches.items()
     ]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetframe.sources.filesystem import Files
+
 DATABASE = ("server_id", "db_name")
 POLL = ("server_id", "polled_at")
 REQUEST = (*POLL, "session_no", "request_no")
@@ -85,6 +87,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
+def present_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Those of the fleet's tables that the folder holds."""
+    found = Files(spark).names_in(data_dir)
+    return read_tables(spark, data_dir, *(name for name in SCHEMAS if f"{name}.parquet" in found))
+
+
 def stream_table(spark: SparkSession, inbox: str, name: str, **options: str) -> DataFrame:
     """The Parquet files that arrive anywhere below ``inbox``, as a stream of one table's rows."""
     reader = spark.readStream.schema(SCHEMAS[name]).options(**options)

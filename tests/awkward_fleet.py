@@ -20,34 +20,83 @@ MOUNTS = ["E:\\", "e:\\", "E:\\mnt\\v1\\", "E:\\mnt\\v10\\", "F:/", "G:", "C:\\"
 PATTERNS = ["*", "e:*", "[E-G]:*", "?:\\", "*\\MNT\\v?\\", "[cf]:*", "E_*", "", None]
 FOLDERS = ["\\\\vault\\b\\", "//VAULT/b", "\\\\vault\\b\\sub", "D:\\b", "", None]
 PRINCIPALS = [
-    *("dbo", "DBO", "Public", "public", "guest", "##cert"),
-    *("ann", "ANN", "o'b]x", "team", ""),
+    "dbo",
+    "DBO",
+    "Public",
+    "public",
+    "guest",
+    "##cert",
+    "ann",
+    "ANN",
+    "o'b]x",
+    "team",
+    "",
 ]
 CLASSES = ["OBJECT_OR_COLUMN"] * 3 + ["SCHEMA", "XML_SCHEMA", "DATABASE", "DATABASE_PRINCIPAL"]
 SWITCH = [True, False]
 FLAGS = [True, False, False, None]
 VERSIONS = [
-    *("10.50.2500", "10.50.2499.99", "14.0.9999", "14.0.9999.1", "12..5", "13.0.7-x", "v13.0"),
-    *("11.2147483648.3", "2147483647.2147483647.1.2.3", "99999999999.1", "012.0", " 12", "", None),
+    "10.50.2500",
+    "10.50.2499.99",
+    "14.0.9999",
+    "14.0.9999.1",
+    "12..5",
+    "13.0.7-x",
+    "v13.0",
+    "11.2147483648.3",
+    "2147483647.2147483647.1.2.3",
+    "99999999999.1",
+    "012.0",
+    " 12",
+    "",
+    None,
 ]
 MESSAGES = [
-    *("plain", "", None, "\tone", "\t\ttwo", "\t\t\tthree", "Command: x", "Backup COMMAND: x"),
-    *("a\nb command: x", "\rcommand: x", "command: command:", " \tspace", "two\r\nlines"),
+    "plain",
+    "",
+    None,
+    "\tone",
+    "\t\ttwo",
+    "\t\t\tthree",
+    "Command: x",
+    "Backup COMMAND: x",
+    "a\nb command: x",
+    "\rcommand: x",
+    "command: command:",
+    " \tspace",
+    "two\r\nlines",
 ]
 ANSWERS = [
     'answer [{"response":"success","info":"processed: 3; failed: 0; total: 3"}]',
     'x ANSWER:[ {"info":"failed: 007; total: 1234567890","response":"SUCCESS"}, 1 ]\r\nmore',
     'answer\n[{"response":"failed"}]',
-    *('answer [{"response":"success"}] trailing', 'answer [{"response":"success"}],1'),
-    *("answer [{'response':'success'}]", 'answer {"response":"success"}', 'answer ["{}"]'),
-    *("answer []", "answer [{}]", "answer [null]", 'answer[{"response":"success"}]'),
-    *("answer", None),
+    'answer [{"response":"success"}] trailing',
+    'answer [{"response":"success"}],1',
+    "answer [{'response':'success'}]",
+    'answer {"response":"success"}',
+    'answer ["{}"]',
+    "answer []",
+    "answer [{}]",
+    "answer [null]",
+    'answer[{"response":"success"}]',
+    "answer",
+    None,
 ]
 CHANGELOG_LINES = [
-    *("## [1.2.3] - 2024-02-29", "## 0.1.0 - 2023-02-29", "see ## [01.0.0 - 0000-01-01 too"),
-    *("[1.0.0]: ## 1.0.0 - 2020-01-01", "## [1.2] - 2024-01-01", "### fixed things", "### Added"),
-    *("### Added ## 3.0.0 - 2022-13-01", "###Added", "- (core) text", "- () text"),
-    *(" ", "", "é\x85"),
+    "## [1.2.3] - 2024-02-29",
+    "## 0.1.0 - 2023-02-29",
+    "see ## [01.0.0 - 0000-01-01 too",
+    "[1.0.0]: ## 1.0.0 - 2020-01-01",
+    "## [1.2] - 2024-01-01",
+    "### fixed things",
+    "### Added",
+    "### Added ## 3.0.0 - 2022-13-01",
+    "###Added",
+    "- (core) text",
+    "- () text",
+    " ",
+    "",
+    "é\x85",
 ]
 
 

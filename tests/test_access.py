@@ -2,11 +2,10 @@
 
 import pytest
 
-from fleetframe.jobs.access import export_access, restore_access
+from fleetframe.jobs.access import export_access, exported_script, read_catalogue, restore_access
 from fleetframe.operators.access import AccessCatalogue
 from fleetframe.operators.access_merge import Access, merge_access
 from fleetframe.operators.access_scripts import AccessScripts
-from fleetframe.sources.tables import read_tables
 from tests.comparison import rows
 
 OBJECT = "OBJECT_OR_COLUMN"
@@ -64,8 +63,8 @@ def restored(requests, catalogue, tmp_path_factory):
 
 
 def test_a_script_runs_from_principals_to_the_owner(catalogue, tmp_path):
-    exported = export_access(catalogue, str(tmp_path)).tables()
-    [(script,)] = rows(exported["scripts"].where("db_name = 'src'"), "script_text")
+    exported = export_access(catalogue, str(tmp_path))
+    script = "".join(exported_script(exported, 1, "src"))
     assert script.split(GO) == [
         "IF USER_ID('Ann') IS NULL EXEC('CREATE USER [Ann] WITHOUT LOGIN')"
         " ELSE EXEC('/*MAPPED LOGIN IS EMPTY*/')",
@@ -75,13 +74,12 @@ def test_a_script_runs_from_principals_to_the_owner(catalogue, tmp_path):
         "ALTER AUTHORIZATION ON DATABASE::[src] TO [boss]",
         "",
     ]
-    rejected = rows(exported["rejected"], "db_name", "permission_name", "reason")
+    rejected = rows(exported.tables()["rejected"], "db_name", "permission_name", "reason")
     assert rejected == [("src", "ALTER", "SECURABLE_NOT_FOUND")]
 
 
 def test_a_script_in_parts_keeps_its_statements_and_their_sections(spark, awkward_dir):
-    names = ("db_principals", "db_permissions", "db_securables", "servers")
-    scripts = AccessScripts(AccessCatalogue(*read_tables(spark, awkward_dir, *names).values()))
+    scripts = AccessScripts(read_catalogue(spark, awkward_dir))
     parts = rows(scripts.texts(statements_per_part=4))
     whole = rows(scripts.texts())
     assert len(parts) > 3 * len(whole)

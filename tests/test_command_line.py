@@ -1,7 +1,23 @@
 """The command line."""
 
-from fleetframe.__main__ import main
+import json
+import shutil
+
+import pytest
+
+from fleetframe.cli import main
 from fleetframe.plans import all_queries
+from fleetframe.sources.datasets import Dataset
+from fleetframe.sources.metric_sink import read_metric_lines
+from fleetframe.streaming.metrics import delivered_metrics
+from tests.comparison import rows
+
+
+@pytest.fixture
+def output(configure, tmp_path):
+    """A new folder. The commands switch the shared session to UTC, which is undone afterwards."""
+    configure({"spark.sql.session.timeZone": "UTC"})
+    return f"{tmp_path}/output"
 
 
 def test_every_query_is_listed_with_a_description(capsys):
@@ -10,7 +26,45 @@ def test_every_query_is_listed_with_a_description(capsys):
     assert [name for name, _ in listed] == sorted(all_queries())
 
 
-def test_a_result_can_be_written(spark, configure, awkward_dir, tmp_path):
-    configure({"spark.sql.session.timeZone": "UTC"})
-    main(["run", "instances_union", awkward_dir, "--output", f"{tmp_path}/instances"])
-    assert spark.read.parquet(f"{tmp_path}/instances").count() == 61
+def test_a_result_is_written_and_compacted(spark, awkward_dir, output):
+    main(["run", "instances_union", awkward_dir, "--output", output])
+    main(["compact", output, f"{output}-compacted"])
+    compacted = spark.read.parquet(f"{output}-compacted")
+    assert (compacted.count(), len(compacted.inputFiles())) == (61, 1)
+
+
+def test_a_query_runs_on_the_chosen_servers(spark, awkward_dir, output):
+    choice = ["--where", "environment", "PROD", "--min-version", "12", "--max-version", "12"]
+    main(["query", awkward_dir, "SELECT count(*) AS n FROM servers", *choice, "--output", output])
+    answers = spark.read.parquet(output).where("n IS NOT NULL")
+    assert set(rows(answers, "status", "n")) == {("ok", 1)}
+
+
+def test_metrics_are_published(spark, awkward_dir, output, tmp_path):
+    (tmp_path / "keys.json").write_text(json.dumps({"up": "SELECT 1"}))
+    main(["publish", awkward_dir, output, f"{tmp_path}/keys.json"])
+    assert set(rows(read_metric_lines(spark, f"{output}/lines"), "metric_line")) == {("- up 1",)}
+
+
+def test_polls_are_turned_into_metrics_once(spark, awkward_dir, output, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{awkward_dir}/db_polls.parquet", tmp_path / "inbox")
+    (tmp_path / "keys.json").write_text(json.dumps({"LLD:dbs": "db_name::SELECT * FROM db_polls"}))
+    main(["poll", f"{tmp_path}/inbox", output, f"{tmp_path}/keys.json"])
+    polls = spark.read.parquet(f"{tmp_path}/inbox").select("server_id", "polled_at").distinct()
+    assert rows(delivered_metrics(spark, output), *polls.columns) == rows(polls)
+
+
+def test_a_refused_copy_ends_with_its_error(spark, awkward_dir, output, tmp_path):
+    copy = ["copy", awkward_dir, output, f"{tmp_path}/backups", "customer"]
+    main(copy)
+    assert Dataset(spark, output).tables()["customer"].count() == 20
+    with pytest.raises(SystemExit, match="DESTINATION_EXISTS"):
+        main(copy)
+
+
+def test_logs_and_access_are_written(spark, awkward_dir, output):
+    main(["export-access", awkward_dir, output])
+    assert not Dataset(spark, output).tables()["scripts"].isEmpty()
+    with pytest.raises(SystemExit, match="LOGS_NOT_WRITTEN"):
+        main(["route-logs", awkward_dir, output, "--level", "debug"])

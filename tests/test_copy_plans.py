@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from fleetframe.operators.copy_plan import dry_run_report, plan_copies, restore_statements
+from fleetframe.operators.copy_requests import file_moves
 from fleetframe.operators.packing import BIGGEST_FIRST, Algorithm, pack_files
 from fleetframe.plans.copies import queries
 from tests.comparison import rows
@@ -68,9 +69,9 @@ def pack(table, files):
         (1, "B", "ANY", 80 * PAGE),
         (1, "C", "ANY", None),
     )
-    jobs = table("copy_jobs", {"job_id": 1}, **REQUEST)
+    moves = file_moves(table("copy_jobs", {"job_id": 1}, **REQUEST), files)
     return lambda algorithm: rows(
-        pack_files(jobs, files, volumes, algorithm), "file_no", "mount_point", "bytes_left"
+        pack_files(moves, volumes, algorithm), "file_no", "mount_point", "bytes_left"
     )
 
 
