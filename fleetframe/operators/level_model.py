@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetframe.functions.log_levels import FALLBACK_LEVEL
 from fleetframe.functions.text import join_text, or_empty
+from fleetframe.session import cached
 
 # Terms are hashed into this many buckets, which fixes the model's size whatever the vocabulary.
 TERM_BUCKETS = 1 << 16
@@ -35,14 +36,13 @@ class LevelModel:
 
 def train_level_model(labelled: DataFrame) -> LevelModel:
     """Fit a model to records with a ``message`` and a valid level as ``label``."""
-    levels = labelled.agg(F.sort_array(F.collect_set("label"))).first()[0]
-    if len(levels) < 2:
-        return LevelModel(levels or [FALLBACK_LEVEL], None)
-    examples = _with_features(labelled).select(
-        "features", (F.array_position(F.lit(levels), F.col("label")) - 1).alias("label")
-    )
-    trainer = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="")
-    return LevelModel(levels, trainer.fit(examples))
+    with cached(labelled.select("message", "label")) as examples:
+        levels = examples.agg(F.sort_array(F.collect_set("label"))).first()[0]
+        if len(levels) < 2:
+            return LevelModel(levels or [FALLBACK_LEVEL], None)
+        numbered = examples.withColumn("label", F.array_position(F.lit(levels), F.col("label")) - 1)
+        trainer = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="")
+        return LevelModel(levels, trainer.fit(_with_features(numbered)))
 
 
 def _with_features(records: DataFrame) -> DataFrame:

@@ -6,20 +6,27 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NullType, StringType, StructField
 
 from fleetframe.errors import FleetError
 from fleetframe.functions.text import WHITE_SPACE, exact_column, quote_identifier
+from fleetframe.operators.joins import skew_join
 from fleetframe.sources.filesystem import Files
 
 NAMELESS_COLUMN = "(No Column Name {position})"
+NOT_PER_SERVER = "CANNOT_RUN_PER_SERVER"
 
 # Spark marks a column with this when it had to make the name up from the expression.
 _MADE_UP_NAME = "__autoGeneratedAlias"
 _OWN_ROWS = "SELECT * EXCEPT (server_id) FROM {} _rows WHERE _rows.server_id = _target._target_id"
 
+# How a failed rewrite of a lateral subquery shows in the optimised plan.
+_UNBOUND_COLUMN = r"outer\(_target_id#|[+:]- !\w"
+_UNORDERED_NUMBERING = r"row_number\(\) windowspecdefinition\((\w+#\w+, )+specifiedwindowframe"
+
 
 def query_text(spark: SparkSession, query: str | None = None, input_file: str | None = None) -> str:
     """The one statement to run. A file wins over inline text; a missing or empty one is refused."""
@@ -58,8 +65,17 @@ def query_each_server(servers: DataFrame, query: str, tables: Mapping[str, DataF
     ``server_id``. A table without that column is seen whole. The query becomes a lateral subquery,
     which Spark rewrites into grouping and joining by server, so all servers share one pass and
     ``SELECT count(*)`` still gives 0 for a server without rows.
+
+    Spark cannot rewrite outer joins, grouping sets and subqueries within expressions, and such a
+    query is refused. Write it for the whole fleet instead: a query that names and returns
+    ``server_id`` sees the whole tables, and its rows for ``servers`` are kept.
     """
     spark = servers.sparkSession
+    if re.search(r"\bserver_id\b", query):
+        whole = run_sql(spark, query, tables=tables)
+        if "server_id" in whole.columns:
+            return skew_join(whole, servers, ["server_id"], "left_semi")
+
     views = {
         name: _OWN_ROWS if "server_id" in df.columns else "SELECT * FROM {}"
         for name, df in tables.items()
@@ -70,8 +86,7 @@ def query_each_server(servers: DataFrame, query: str, tables: Mapping[str, DataF
         targets=servers.select(F.col("server_id").alias("_target_id")),
         **frames,
     )
-    if re.search(r"\b(limit|offset)\b", query, re.IGNORECASE):
-        _refuse_lost_order(result)
+    _check_rewrite(result)
     return result.toDF("server_id", *_column_names(result.schema.fields[1:]))
 
 
@@ -125,9 +140,14 @@ def _column_names(fields: Iterable[StructField]) -> list[str]:
     ]
 
 
-def _refuse_lost_order(result: DataFrame) -> None:
-    """Spark drops the order of a lateral LIMIT whose sort keys are not selected."""
-    plan = result._jdf.queryExecution().optimizedPlan().toString()
-    unordered = r"row_number\(\) windowspecdefinition\((\w+#\w+, )+specifiedwindowframe"
-    if "Sort [" in plan and re.search(unordered, plan):
-        raise FleetError("ORDER_NOT_SELECTED", "with LIMIT, select every ORDER BY expression")
+def _check_rewrite(result: DataFrame) -> None:
+    """Refuse the two kinds of lateral subquery that Spark accepts and then gets wrong."""
+    try:
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+    except PySparkException:
+        # Optimising already computes on in-memory tables. Such errors return when the query runs.
+        return
+    if re.search(_UNBOUND_COLUMN, plan):
+        raise FleetError(NOT_PER_SERVER, "with a subquery in an expression, select server_id too")
+    if "Sort [" in plan and re.search(_UNORDERED_NUMBERING, plan):
+        raise FleetError(NOT_PER_SERVER, "with LIMIT, select every ORDER BY expression")

@@ -66,13 +66,45 @@ def test_each_server_sees_its_own_rows_and_shared_tables(table, servers, tables)
     assert rows(result) == [(1, 1), (60, 0)]
 
 
-def test_a_limit_applies_per_server_or_is_refused(servers, tables):
-    largest = "SELECT {} FROM sizes ORDER BY size DESC LIMIT 1"
-    first_two = servers.where("server_id < 3")
-    result = query_each_server(first_two, largest.format("name, size"), tables)
-    assert rows(result) == [(1, "b", 7), (2, "c", 0)]
-    with pytest.raises(FleetError, match="ORDER_NOT_SELECTED"):
-        query_each_server(first_two, largest.format("name"), tables)
+@pytest.mark.parametrize(
+    "query",
+    [
+        "SELECT name, size FROM sizes ORDER BY size DESC LIMIT 1",
+        "SELECT name, rank() OVER (ORDER BY size DESC) FROM sizes",
+        "SELECT count(*) FROM sizes a JOIN sizes b USING (name) HAVING count(*) < 2",
+        "SELECT min(size) FROM sizes UNION ALL SELECT count(DISTINCT name) FROM sizes",
+    ],
+)
+def test_one_pass_equals_asking_each_server(spark, servers, tables, query):
+    def ask(server_id):
+        own = tables["sizes"].where(F.col("server_id") == server_id)
+        return [(server_id, *row) for row in rows(run_sql(spark, query, tables={"sizes": own}))]
+
+    together = query_each_server(servers.where("server_id IN (1, 2, 60)"), query, tables)
+    assert rows(together) == ask(1) + ask(2) + ask(60)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "SELECT name FROM sizes ORDER BY size DESC LIMIT 1",
+        "SELECT name FROM sizes WHERE size = (SELECT max(size) FROM sizes)",
+        "SELECT name FROM sizes WHERE size + 2 IN (SELECT size FROM sizes)",
+        "SELECT name FROM sizes a WHERE NOT EXISTS (SELECT 1 FROM sizes WHERE size = a.size + 2)",
+    ],
+)
+def test_what_cannot_run_per_server_is_refused(servers, tables, query):
+    with pytest.raises(FleetError, match="CANNOT_RUN_PER_SERVER"):
+        query_each_server(servers, query, tables)
+
+
+def test_a_query_for_the_whole_fleet_may_have_any_shape(servers, tables):
+    largest = """
+        SELECT name, server_id FROM sizes a
+        WHERE size = (SELECT max(size) FROM sizes b WHERE b.server_id = a.server_id)
+    """
+    result = query_each_server(servers.where("server_id < 3"), largest, tables)
+    assert rows(result) == [(1, "b"), (2, "c")]
 
 
 def test_targets_are_gated_and_fail_alone(servers, tables):
@@ -95,7 +127,7 @@ def test_targets_are_gated_and_fail_alone(servers, tables):
 
 def test_an_invalid_query_is_every_targets_error(servers, tables):
     result = query_fleet(servers, tables, "SELECT nothing FROM sizes")
-    assert rows(result.targets.groupBy("status").count()) == [("error", 6), ("no_instance", 1)]
+    assert rows(result.combined().groupBy("status").count()) == [("error", 6), ("no_instance", 1)]
 
 
 def test_a_query_that_fails_too_often_is_given_up(servers, tables):
