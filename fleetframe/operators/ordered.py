@@ -32,11 +32,9 @@ class Running:
     with_own_row: bool = True
     backward: bool = False
 
-    def window(
-        self, keys: Sequence[str], order: Sequence[ColumnOrName], with_own_row: bool
-    ) -> WindowSpec:
+    def window(self, keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
         order = [F.desc(column) for column in order] if self.backward else order
-        frame_end = Window.currentRow if with_own_row else -1
+        frame_end = Window.currentRow if self.with_own_row else -1
         window = Window.partitionBy(*keys).orderBy(*order)
         return window.rowsBetween(Window.unboundedPreceding, frame_end)
 
@@ -99,7 +97,7 @@ def _run_in_groups(
 ) -> DataFrame:
     return df.withColumns(
         {
-            name: run.aggregate(run.value).over(run.window(keys, order, run.with_own_row))
+            name: run.aggregate(run.value).over(run.window(keys, order))
             for name, run in columns.items()
         }
     )
