@@ -6,16 +6,17 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.errors import QUERY_ERRORS, describe
 from fleetframe.functions.text import join_text, or_empty
 from fleetframe.operators import inventory
 from fleetframe.operators.inventory import PropertyFilter
-from fleetframe.operators.isolation import Outcome, run_on_servers
+from fleetframe.operators.isolation import Outcome, Target, run_on_servers, run_on_targets
 from fleetframe.operators.joins import skew_join
 from fleetframe.session import small_table
+from fleetframe.sources.jdbc import Connection, read_query
 
 log = logging.getLogger(__name__)
 
@@ -102,3 +103,15 @@ def query_fleet(
         F.coalesce("error_text", unreachable).alias("error_text"),
     )
     return FleetResult(outcome.rows, report)
+
+
+def query_databases(
+    spark: SparkSession, connections: Mapping[str, Connection], query: str
+) -> Outcome:
+    """Send one query, in the databases' own dialect, to each of several live databases."""
+
+    def target(connection: Connection) -> Target:
+        return lambda: {"answer": read_query(spark, connection, query)}
+
+    targets = {name: target(connection) for name, connection in connections.items()}
+    return run_on_targets(spark, targets, "SELECT * FROM answer")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.operators.ordered import row_number, with_running
-from fleetframe.operators.reachability import reachable
+from fleetframe.operators.reachability import count_sources
 from fleetframe.session import materialize
 from fleetframe.sources.tables import POLL
 
@@ -20,17 +20,8 @@ def rank_blockers(requests: DataFrame) -> DataFrame:
     waits = requests.where(F.col("blocked_by") > 0).select(
         *POLL, F.col("session_no").alias("source"), F.col("blocked_by").alias("target")
     )
-    is_waited_for = F.col("session_no") == F.col("target")
-    blockers = (
-        reachable(waits, POLL)
-        .withColumn("session_no", F.explode(F.array("source", "target")))
-        .groupBy(*POLL, "session_no")
-        .agg(
-            F.count_if(is_waited_for & (F.col("hops") == 1)).alias("direct_waiters"),
-            F.count_if(is_waited_for).alias("all_waiters"),
-            F.every(is_waited_for).alias("is_head"),
-        )
-        .where(F.col("all_waiters") > 0)
+    blockers = count_sources(waits, POLL).toDF(
+        *POLL, "session_no", "direct_waiters", "all_waiters", "is_head"
     )
     order = [-F.col("all_waiters"), "session_no"]
     ranked = with_running(materialize(blockers), POLL, order, leader_rank=row_number())

@@ -45,9 +45,12 @@ def _ending() -> Column:
 def _extend(growing: DataFrame, chains: DataFrame) -> DataFrame:
     """Append to each chain that of the group it has reached. A finished chain stays as it is."""
     onward = chains.select("server_group_id", "chain").toDF("reached", "onward")
+    # Once a group repeats, all further ones do, so the distinct ids give the length to keep.
+    distinct = F.size(F.array_union("chain.server_group_id", "onward.server_group_id"))
+    longer = F.when(F.col("onward").isNotNull(), F.slice(F.concat("chain", "onward"), 1, distinct))
     return (
         skew_join(growing.withColumn("reached", _reached()), onward, ["reached"], "left")
-        .withColumn("chain", F.coalesce(F.array_union("chain", "onward"), "chain"))
+        .withColumn("chain", F.coalesce(longer, "chain"))
         .withColumn("ends_at", _ending().when(F.col("onward").isNull(), "lost"))
         .select(*chains.columns)
     )

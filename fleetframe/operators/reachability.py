@@ -1,8 +1,14 @@
-"""What leads to what through chains of any length, in many separate graphs at once."""
+"""What leads to what through chains of any length, in many separate graphs at once.
+
+``edges`` have the columns ``source`` and ``target``, and ``scope`` names the columns that tell the
+graphs apart. Rings, loops and repeated edges are fine. The graphs are measured first. Those with
+at most ``edges_per_task`` edges, usually all, are each handled by one task in a single pass.
+Larger ones are spread over the cluster and closed by repeated joins.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
@@ -13,62 +19,103 @@ from fleetframe.operators.ordered import large_groups
 from fleetframe.operators.sequential import map_ordered_groups
 from fleetframe.session import materialize
 
-EDGES_PER_TASK = 10_000
+EDGES_PER_TASK = 20_000
 
 
 def reachable(
     edges: DataFrame, scope: Sequence[str], edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
-    """One row per ``source`` and other node (``target``) that it reaches, with the least ``hops``.
+    """One row per ``source`` and other node (``target``) it reaches, with the least ``hops``."""
+    small, large = _by_size(edges, scope, edges_per_task)
+    schema = small.withColumn("hops", F.lit(1)).schema.simpleString()
+    pairs = map_ordered_groups(small, scope, [], _search_from_every_node, schema)
+    return pairs if large is None else pairs.unionByName(_close_by_joins(large, scope))
+
+
+def count_sources(
+    edges: DataFrame, scope: Sequence[str], edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
+    """Per ``target``: its ``direct`` and ``overall`` number of sources, and if it ``is_end``.
 
-    ``edges`` has the columns ``source`` and ``target``; ``scope`` names the columns that tell the
-    graphs apart. Rings are fine. The graphs are measured first. Those with at most
-    ``edges_per_task`` edges, usually all, are searched in one pass. Larger ones are spread over
-    the cluster and closed by repeated joins.
+    A node is never its own source, and an end leads nowhere. Small graphs are counted without
+    listing their pairs.
     """
+    small, large = _by_size(edges, scope, edges_per_task)
+    figures = {"direct": F.lit(0).cast("long"), "overall": F.lit(0).cast("long")}
+    shape = small.drop("source").withColumns({**figures, "is_end": F.lit(True)})
+    counts = map_ordered_groups(small, scope, [], _count_in_graph, shape.schema.simpleString())
+    if large is None:
+        return counts
+
+    is_reached = F.col("node") == F.col("target")
+    return counts.union(
+        _close_by_joins(large, scope)
+        .withColumn("node", F.explode(F.array("source", "target")))
+        .groupBy(*scope, "node")
+        .agg(
+            F.count_if(is_reached & (F.col("hops") == 1)).alias("direct"),
+            F.count_if(is_reached).alias("overall"),
+            F.every(is_reached).alias("is_end"),
+        )
+        .where(F.col("direct") > 0)
+    )
+
+
+def _by_size(
+    edges: DataFrame, scope: Sequence[str], edges_per_task: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The distinct edges of the small graphs, and those of the large ones if there are any."""
     loopless = edges.where(F.col("source") != F.col("target"))
     steps = materialize(loopless.select(*scope, "source", "target").distinct())
     large = large_groups(steps, scope, edges_per_task)
     if large.isEmpty():
-        return _search_each(steps, scope)
-    small = _search_each(skew_join(steps, large, scope, "left_anti"), scope)
-    return small.unionByName(_close_by_joins(skew_join(steps, large, scope, "left_semi"), scope))
-
-
-def _search_each(steps: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """A breadth-first search from every node of each graph."""
-
-    def search(edges: Iterator[tuple]) -> Iterator[tuple]:
-        successors = defaultdict(set)
-        for *graph, source, target in edges:
-            successors[source].add(target)
-        for source, reached in successors.items():
-            seen, hops = {source}, 1
-            while reached := reached - seen:
-                yield from ((*graph, source, target, hops) for target in reached)
-                seen |= reached
-                reached = {target for node in reached for target in successors.get(node, ())}
-                hops += 1
-
-    schema = steps.withColumn("hops", F.lit(1)).schema.simpleString()
-    return map_ordered_groups(steps, scope, [], search, schema)
-
-
-def _close_by_joins(steps: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Each pass extends the longest known paths by every known path, doubling the distance."""
-    pair = [*scope, "source", "target"]
-    known = newest = materialize(steps.withColumn("hops", F.lit(1)))
-    covered = 1
-    while not (longest := newest.where(F.col("hops") == covered)).isEmpty():
-        heads = longest.select(*scope, "source", F.col("target").alias("via"))
-        tails = known.withColumnRenamed("source", "via")
-        extended = (
-            skew_join(heads, tails, [*scope, "via"])
-            .where(F.col("source") != F.col("target"))
-            .groupBy(*pair)
-            .agg((F.min("hops") + covered).alias("hops"))
-        )
-        newest = materialize(extended.join(known, pair, "left_anti"))
-        known = known.unionByName(newest)
-        covered *= 2
-    return known
+        return steps, None
+    return skew_join(steps, large, scope, "left_anti"), skew_join(steps, large, scope, "left_semi")
+
+
+def _read_graph(edges: Iterator[tuple]) -> tuple[list, dict[int, set[int]]]:
+    """One graph's scope, and each node's targets."""
+    targets = defaultdict(set)
+    for *scope, source, target in edges:
+        targets[source].add(target)
+        targets.setdefault(target, set())
+    return scope, targets
+
+
+def _search_from_every_node(edges: Iterator[tuple]) -> Iterator[tuple]:
+    scope, targets = _read_graph(edges)
+    for source, reached in targets.items():
+        seen, hops = {source}, 1
+        while reached := reached - seen:
+            yield from ((*scope, source, target, hops) for target in reached)
+            seen |= reached
+            reached = {target for node in reached for target in targets[node]}
+            hops += 1
+
+
+def _count_in_graph(edges: Iterator[tuple]) -> Iterator[tuple]:
+    """Each node holds a bit per node that reaches it, and passes them on until nothing changes."""
+    scope, targets = _read_graph(edges)
+    direct = Counter(target for found in targets.values() for target in found)
+    bits = {node: 1 << index for index, node in enumerate(targets)}
+    order, before = _sources_first(targets), None
+    while bits != before:
+        before = dict(bits)
+        for node in order:
+            for target in targets[node]:
+                bits[target] |= bits[node]
+    for node, count in direct.items():
+        yield *scope, node, count, bits[node].bit_count() - 1, not targets[node]
+
+
+def _sources_first(targets: dict[int, set[int]]) -> list[int]:
+    """The nodes in reverse depth-first postorder, in which only edges of rings point backwards."""
+    finished, seen, stack = [], set(), [(node, False) for node in targets]
+    while stack:
+        node, is_finished = stack.pop()
+        if is_finished:
+            finished.append(node)
+        elif node not in seen:
+            seen.add(node)
+            stack += [(node, True), *((target, False) for target in targets[node])]
+    return finished[::-1]

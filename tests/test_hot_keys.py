@@ -1,6 +1,7 @@
 """The building blocks that keep one large group from landing in one task."""
 
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetframe.operators import ordered
 from fleetframe.operators.joins import prefix_join, skew_join
-from fleetframe.operators.reachability import reachable
+from fleetframe.operators.reachability import count_sources, reachable
 from fleetframe.operators.sequential import map_ordered_groups
 from tests.comparison import physical_plan, rows
 
@@ -111,6 +112,19 @@ def test_reachability_is_the_same_in_a_task_and_by_joins(table, edges_per_task):
     found = reachable(edges, ["graph"], edges_per_task)
     assert rows(found, "graph", "source", "target", "hops") == sorted(expected)
 
+    distances = defaultdict(list)
+    for name, _, target, hops in expected:
+        distances[name, target].append(hops)
+    sources = {path[:2] for path in expected}
+    counts = [(*node, h.count(1), len(h), node not in sources) for node, h in distances.items()]
+    assert rows(count_sources(edges, ["graph"], edges_per_task)) == sorted(counts)
+
+
+def test_a_long_chain_is_counted_without_listing_its_pairs(spark):
+    chain = spark.range(15_000).selectExpr("1 AS graph", "id AS source", "id + 1 AS target")
+    counts = count_sources(chain, ["graph"])
+    assert counts.where("overall = target AND direct = 1").count() == 15_000
+
 
 def test_ordered_groups_stay_whole_across_arrow_batches(readings, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
