@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+_EXTRA_KEY = "_extra_key"
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -23,15 +23,17 @@ def skew_join(
 
     Spark splits a skewed join only if both inputs come straight from a shuffle and nothing
     downstream relies on the join's partitioning. Joining a table to an aggregate over the same
-    key, the usual case here, fails that test. A redundant hash of the key gives the join a
-    partitioning of its own, and costs nothing when Spark finds one side small enough to broadcast.
+    key, the usual case here, fails that test. So the join gets one more key, which is always 0
+    though the optimiser cannot tell, and with it a partitioning of its own. That costs nothing when
+    Spark finds one side small enough to broadcast.
+
     For outer and semi joins, pass the side with the hot keys as ``left``.
     """
-    key_hash = F.hash(*on)
+    zero = F.hash(on[0]) * 0
     return (
-        left.withColumn(_KEY_HASH, key_hash)
-        .join(right.withColumn(_KEY_HASH, key_hash), [*on, _KEY_HASH], how)
-        .drop(_KEY_HASH)
+        left.withColumn(_EXTRA_KEY, zero)
+        .join(right.withColumn(_EXTRA_KEY, zero), [*on, _EXTRA_KEY], how)
+        .drop(_EXTRA_KEY)
     )
 
 

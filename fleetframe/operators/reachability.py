@@ -119,3 +119,23 @@ def _sources_first(targets: dict[int, set[int]]) -> list[int]:
             seen.add(node)
             stack += [(node, True), *((target, False) for target in targets[node])]
     return finished[::-1]
+
+
+def _close_by_joins(steps: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each pass extends the longest known paths by every known path, doubling the distance."""
+    pair = [*scope, "source", "target"]
+    known = newest = materialize(steps.withColumn("hops", F.lit(1)))
+    covered = 1
+    while not (longest := newest.where(F.col("hops") == covered)).isEmpty():
+        heads = longest.select(*scope, "source", F.col("target").alias("via"))
+        tails = known.withColumnRenamed("source", "via")
+        extended = (
+            skew_join(heads, tails, [*scope, "via"])
+            .where(F.col("source") != F.col("target"))
+            .groupBy(*pair)
+            .agg((F.min("hops") + covered).alias("hops"))
+        )
+        newest = materialize(extended.join(known, pair, "left_anti"))
+        known = known.unionByName(newest)
+        covered *= 2
+    return known

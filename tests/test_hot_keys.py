@@ -75,6 +75,10 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, configure):
     assert not is_split(facts.join(sizes, "key", "left"))
 
 
+def test_keys_of_different_widths_still_meet(table):
+    assert rows(skew_join(table("key int", (7,)), table("key bigint", (7,)), ["key"])) == [(7,)]
+
+
 def test_prefix_join_equals_testing_every_pair(table):
     words = ["", "a", "ab", "abc", "b", "é", "éa"]
     texts = table("scope int, text string", *((scope, word) for scope in (1, 2) for word in words))
