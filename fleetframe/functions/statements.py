@@ -1,7 +1,7 @@
 """The administration statements that plans and exports hand to a database server.
 
 Names are inserted as they are, except where :func:`quote_name` is applied. The library only
-renders these statements; review them before running them against names you do not trust.
+renders these statements; check them before running them against names you do not trust.
 """
 
 from __future__ import annotations

@@ -29,7 +29,7 @@ def skew_join(
 
     For outer and semi joins, pass the side with the hot keys as ``left``.
     """
-    zero = F.hash(on[0]) * 0
+    zero = F.hash(on[0]) % 1
     return (
         left.withColumn(_EXTRA_KEY, zero)
         .join(right.withColumn(_EXTRA_KEY, zero), [*on, _EXTRA_KEY], how)
