@@ -3,16 +3,17 @@
 Plain Parquet has no transactions, so a writer puts its tables into new subfolders and then adds a
 numbered manifest that names them. Readers go by the highest manifest. A writer that stops halfway
 therefore leaves the earlier version readable, and a table can be rewritten from its own rows.
-Nothing is ever removed here; :meth:`Dataset.superseded_folders` tells a retention policy what
-may go. A dataset has one writer at a time.
+What earlier runs wrote is never removed here; :meth:`Dataset.superseded_folders` tells a retention
+policy what may go. A dataset has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 import re
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
@@ -97,7 +98,7 @@ class Dataset:
 
     def stage(self, df: DataFrame, appended: bool = False) -> StoredTable:
         """Write a table that no reader sees until a version names it."""
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = f"appended/{uuid.uuid4().hex}" if appended else self._replaceable_folder()
         df.write.parquet(f"{self.root}/{folder}", compression=COMPRESSION)
         return StoredTable(folder, df.schema.jsonValue(), appended)
 
@@ -112,7 +113,7 @@ class Dataset:
 
     def stage_split(self, df: DataFrame, column: str) -> dict[str, StoredTable]:
         """Stage one table per value of ``column`` in a single pass, named ``column=value``."""
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = self._replaceable_folder()
         writer = df.hint("rebalance", column).write.partitionBy(column)
         writer.parquet(f"{self.root}/{folder}", compression=COMPRESSION)
         schema = df.drop(column).schema.jsonValue()
@@ -140,13 +141,22 @@ class Dataset:
         return self.publish(self.stage_all(tables), written_at=written_at)
 
     def superseded_folders(self) -> list[str]:
-        """The folders of tables that only earlier versions name."""
+        """The folders, as far as they still exist, of tables that only earlier versions name."""
         *earlier, current = self.versions() or [self.require_latest()]
         tables = [table for version in earlier for table in version.tables.values()]
-        folders = {table.folder for table in tables if not table.appended}
+        folders = {table.folder for table in tables if not table.appended and self.holds(table)}
         folders -= {table.folder for table in current.tables.values()}
         return sorted(f"{self.root}/{folder}" for folder in folders)
 
+    def discard_own_tables(self, keep: Iterable[Version]) -> None:
+        """Remove the tables that this object staged, unless appended or named in ``keep``."""
+        named = [f"{self.root}/{t.folder}" for version in keep for t in version.tables.values()]
+        # The tables of stage_split lie one level below the folder that they share.
+        self._files.remove_own_folders(keep={*named, *map(posixpath.dirname, named)})
+
+    def _replaceable_folder(self) -> str:
+        return "data/" + self._files.claim_folder(f"{self.root}/data")
+
     def _numbers(self) -> list[int]:
         matches = map(_MANIFEST_NAME.fullmatch, self._files.names_in(f"{self.root}/manifests"))
         return sorted(int(match[1]) for match in matches if match)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from collections.abc import Collection
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -28,6 +29,7 @@ class Files:
     def __init__(self, spark: SparkSession) -> None:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._own_folders: set[str] = set()
 
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path_class(path)
@@ -102,3 +104,16 @@ class Files:
             raise FleetError("PATH_EXISTS", target)
         if not system.rename(self._path_class(source), location):
             raise FleetError("RENAME_FAILED", f"{source} to {target}")
+
+    def claim_folder(self, parent: str) -> str:
+        """The name for a new folder in ``parent``, which belongs to this object."""
+        name = uuid.uuid4().hex
+        self._own_folders.add(f"{parent}/{name}")
+        return name
+
+    def remove_own_folders(self, keep: Collection[str]) -> None:
+        """Remove the folders that this very object claimed, except those in ``keep``."""
+        for folder in self._own_folders.difference(keep):
+            system, location = self._locate(folder)
+            system.delete(location, True)
+            self._own_folders.remove(folder)

@@ -12,21 +12,26 @@ REQUEST = (*POLL, "session_no", "request_no")
 LOG_RECORD = ("run_id", "seq")
 
 SCHEMAS = {
+    # A folder of the server registry; a root has no parent.
     "server_groups": "server_group_id bigint, parent_id bigint, group_name string",
+    # A registered server, with its free-form properties and its logins.
     "servers": """
         server_id bigint, server_group_id bigint, display_name string, server_name string,
         description string, product_version string,
         props array<struct<prop_name string, prop_value string>>,
         logins array<struct<sid string, login_name string>>
     """,
+    # A file of a database. Sizes are in pages, and a max_pages of -1 means no limit.
     "db_files": """
         server_id bigint, db_name string, file_no int, logical_name string, physical_name string,
         type_desc string, size_pages bigint, used_pages bigint, max_pages bigint
     """,
+    # A report of a server's volume. The same report may come many times.
     "disk_volumes": """
         server_id bigint, mount_point string, volume_label string, drive_type int,
         is_system boolean, is_boot boolean, capacity_bytes bigint, free_bytes bigint
     """,
+    # A request to copy a database, with its options for the backup and for placing files.
     "copy_jobs": """
         job_id bigint, requested_at timestamp_ntz, source_server_id bigint, source_db string,
         dest_server_id bigint, dest_db string, backup_folder string, explicit_path string,
@@ -38,33 +43,40 @@ SCHEMAS = {
         volumes_allowed array<string>, volumes_for_data array<string>,
         volumes_for_log array<string>, keep_permissions boolean
     """,
+    # A look at a file on a share; modified_at is null if the file could not be reached.
     "share_files": """
         look_id bigint, file_path string, seen_at timestamp_ntz, modified_at timestamp_ntz,
         size_bytes bigint, file_text string
     """,
+    # A user or role of a database, with the numbers of the roles it belongs to.
     "db_principals": """
         server_id bigint, db_name string, principal_no int, principal_name string,
         type_desc string, sid string, is_fixed_role boolean, member_of array<int>
     """,
+    # A thing in a database that rights are granted on.
     "db_securables": """
         server_id bigint, db_name string, class_desc string, major_no int, schema_name string,
         securable_name string, column_names array<string>
     """,
+    # A right that is granted or denied; minor_no is a column's number, or 0.
     "db_permissions": """
         server_id bigint, db_name string, grantee_no int, permission_name string,
         state_desc string, class_desc string, major_no int, minor_no int
     """,
+    # A database as one poll of its server saw it. Rows may repeat and arrive late.
     "db_polls": """
         server_id bigint, polled_at timestamp_ntz, db_name string, db_state int,
         is_read_only boolean, log_reuse_wait string, log_used_pct decimal(5,2),
         used_pages bigint, txn_count bigint, received_at timestamp_ntz
     """,
+    # A running request as one poll saw it. Rows may repeat and arrive late.
     "request_polls": """
         server_id bigint, polled_at timestamp_ntz, session_no int, request_no int,
         blocked_by int, db_name string, login_name string, wait_type string,
         total_elapsed_time bigint, cpu_time bigint, logical_reads bigint, sql_text string,
         received_at timestamp_ntz
     """,
+    # A log record of a run of an administration tool, ordered by seq. Rows may repeat.
     "run_logs": """
         run_id bigint, seq bigint, logged_at timestamp_ntz, server_id bigint, tool string,
         log_level string, message string, is_retain boolean, is_flush boolean, severity int,

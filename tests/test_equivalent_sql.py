@@ -1,5 +1,7 @@
 """Every query that has an equivalent DuckDB statement returns exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetframe.plans import all_queries, equivalent_sql
@@ -8,16 +10,30 @@ from tests.comparison import assert_same_result, physical_plan, run_in_duckdb
 STATED = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
 
 
-@pytest.fixture(params=["ordinary", "awkward"])
-def data_dir(request, data_root, awkward_dir):
-    return awkward_dir if request.param == "awkward" else str(data_root / "sf0.001")
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, name):
-    result = STATED[name](spark, data_dir)
-    assert_same_result(result, run_in_duckdb(equivalent_sql(STATED[name]), data_dir))
+def compare(spark, query, data_dir):
+    result = query(spark, data_dir)
+    assert_same_result(result, run_in_duckdb(equivalent_sql(query), data_dir))
 
     plan = physical_plan(result)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_dir):
+    """Runs the selected comparisons side by side, as each keeps only one core busy."""
+    folders = {"ordinary": str(data_root / "sf0.001"), "awkward": awkward_dir}
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["fleet"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, fleet): pool.submit(compare, spark, STATED[name], folders[fleet])
+        for name, fleet in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("fleet", ["ordinary", "awkward"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(comparisons, name, fleet):
+    comparisons[name, fleet].result()

@@ -6,8 +6,10 @@ from functools import partial
 
 import pytest
 
+from fleetframe.sources.datasets import Dataset
 from fleetframe.sources.definitions import SqlSource
 from fleetframe.sources.tables import stream_table
+from fleetframe.streaming.batches import start_batches
 from fleetframe.streaming.counters import emitted_differences, stream_differences
 from fleetframe.streaming.log_blocks import emitted_blocks, stream_blocks
 from fleetframe.streaming.metrics import ReloadingDefinitions, delivered_metrics, stream_metrics
@@ -93,6 +95,23 @@ def test_definitions_reload_when_due_and_survive_a_bad_file(spark, tmp_path, cap
     assert query_at(1201, json.dumps({"k": "SELECT 3"})) == SqlSource("SELECT 3")
 
 
+def test_a_stream_discards_only_the_old_states_of_its_own_run(spark, table, tmp_path, output):
+    def step(batch, dataset, stored):
+        tables = dataset.stage_all({"state": batch, "output": batch}, appended=["output"])
+        return {**stored, **tables, **dataset.stage_split(batch, "server_group_id")}
+
+    for run in ([1], [2, 3, 4]):
+        for number in run:
+            table("server_groups", (number,)).coalesce(1).write.parquet(f"{tmp_path}/in/{number}")
+        stream = stream_table(spark, f"{tmp_path}/in", "server_groups", maxFilesPerTrigger="1")
+        start_batches(stream, output, step, interval=None, kept_states=1).awaitTermination()
+
+    dataset = Dataset(spark, output)
+    still_there = [dataset.holds(version.tables["state"]) for version in dataset.versions()]
+    assert still_there == [True, False, False, True]
+    assert sorted(df.count() for df in dataset.tables().values()) == [1, 1, 1, 1, 1, 4]
+
+
 def test_differences_skip_repeats_and_overtaken_samples(spark, run_batches, output):
     run_batches(
         "db_polls",
