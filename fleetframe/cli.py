@@ -22,6 +22,7 @@ from fleetframe.jobs.route_logs import route_logs
 from fleetframe.plans import all_queries
 from fleetframe.session import build_session
 from fleetframe.sources.tables import present_tables, read_table, read_tables, stream_table
+from fleetframe.streaming.batches import DEFAULT_ARRIVAL_DISORDER
 from fleetframe.streaming.metrics import DEFAULT_RELOAD, stream_metrics
 
 _DATA_DIR = "the folder that holds <table>.parquet"
@@ -76,6 +77,7 @@ def _parser() -> ArgumentParser:
     poll.add_argument("inbox", help="the folder in which files of db_polls arrive")
     poll.add_argument("--interval", type=_seconds, help="seconds between batches; none runs once")
     poll.add_argument("--reload", type=_seconds, default=DEFAULT_RELOAD, metavar="SECONDS")
+    poll.add_argument("--any-order", action="store_true", help="files may arrive out of order")
     for metrics in (publish, poll):
         metrics.add_argument("output", help="the folder to deliver into")
         metrics.add_argument("definitions", nargs="+", help=_DEFINITIONS)
@@ -150,6 +152,7 @@ def _poll(spark: SparkSession, options: Namespace) -> None:
         interval=options.interval,
         reload=options.reload,
         script_folder=options.script_folder,
+        arrival_disorder=None if options.any_order else DEFAULT_ARRIVAL_DISORDER,
     ).awaitTermination()
 
 
