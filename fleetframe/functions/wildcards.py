@@ -94,7 +94,8 @@ def literal_parts(pattern: ColumnOrName) -> Column:
 
 def matches_regex(text: ColumnOrName, regex: ColumnOrName) -> Column:
     """Whether the text matches a translated pattern; false if either is null."""
-    return is_true(F.regexp_like(text, regex))
+    # Unlike regexp_like, this compiles a pattern only when it differs from the previous row's.
+    return is_true(F.regexp_instr(text, regex) > 0)
 
 
 def matches_any(text: ColumnOrName, patterns: Iterable[str | None]) -> Column:

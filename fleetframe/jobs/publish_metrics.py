@@ -132,9 +132,8 @@ class _Evaluation:
     def _stored(self, parts: list[DataFrame]) -> DataFrame:
         metrics = union_all([no_metrics(self._servers.select("server_id")), *parts])
         hosts = self._servers.select("server_id", "host")
-        return materialize(
-            skew_join(metrics, hosts, _SERVER).select(*hosts.columns, "metric_key", "metric_value")
-        )
+        hosted = skew_join(metrics, hosts, _SERVER, "left")
+        return materialize(hosted.select(*hosts.columns, "metric_key", "metric_value"))
 
 
 def _record(problems: DataFrame, folder: str) -> DataFrame:

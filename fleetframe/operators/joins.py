@@ -27,7 +27,8 @@ def skew_join(
     though the optimiser cannot tell, and with it a partitioning of its own. That costs nothing when
     Spark finds one side small enough to broadcast.
 
-    For outer and semi joins, pass the side with the hot keys as ``left``.
+    Pass the side with the hot keys as ``left``. Prefer a left join where it gives the same result:
+    in an inner join Spark may broadcast that side, and a hot key's rows then meet in one task.
     """
     zero = F.hash(on[0]) % 1
     return (
@@ -52,9 +53,10 @@ def prefix_join(
     ``how="left"`` every text survives, with one row of nulls for each cut that found nothing.
     """
     lengths = prefixes.groupBy(*within).agg(F.collect_set(F.length(prefix)).alias("_lengths"))
+    explode = F.explode_outer if how == "left" else F.explode
     cuts = (
-        skew_join(texts, lengths, within, how)
-        .withColumn("_length", F.explode_outer(F.filter("_lengths", lambda n: n <= F.length(text))))
+        skew_join(texts, lengths, within, "left")
+        .withColumn("_length", explode(F.filter("_lengths", lambda n: n <= F.length(text))))
         .withColumn(prefix, F.left(text, "_length"))
         .drop("_lengths", "_length")
     )

@@ -110,7 +110,7 @@ def place_beside_existing(moves: DataFrame, existing: DataFrame) -> DataFrame:
         {"name": F.lower("logical_name"), "position": F.pmod("file_no", "existing_files") + 1}
     )
     matched = look_up(wanted, DEST_DATABASE, by_name, "left", also_on=["name"])
-    return look_up(matched, DEST_DATABASE, by_position, also_on=["position"]).select(
+    return look_up(matched, DEST_DATABASE, by_position, "left", also_on=["position"]).select(
         *moves.columns,
         F.col("namesake_folder").isNotNull().alias("name_matched"),
         F.coalesce("namesake_folder", "folder").alias("dest_folder"),

@@ -56,8 +56,9 @@ def database_changes(samples: DataFrame) -> DataFrame:
         claim("previous_polled_at", "polled_at", True), claim("polled_at", "next_polled_at", False)
     )
     change = F.when(F.every("is_found"), "found").when(~F.some("is_found"), "lost")
+    present = samples.select(*POLL, "db_name").distinct()
     return (
-        skew_join(samples.select(*POLL, "db_name").distinct(), poll_sequence(samples), POLL)
+        skew_join(present, poll_sequence(samples), POLL, "left")
         .select(*DATABASE, F.inline(claims))
         .dropna()
         .groupBy(*POLL, "db_name", "previous_polled_at")

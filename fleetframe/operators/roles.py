@@ -27,7 +27,8 @@ def nested_memberships(principals: DataFrame) -> DataFrame:
     """Every role that each principal belongs to, with the ``hops`` of the shortest chain."""
     pairs = _role_chains(principals).withColumnsRenamed(_ENDS)
     for part in ("member", "role"):
-        pairs = skew_join(pairs, principals_as(principals, part), [*DATABASE, f"{part}_no"])
+        names = principals_as(principals, part)
+        pairs = skew_join(pairs, names, [*DATABASE, f"{part}_no"], "left")
     return pairs.select(*DATABASE, "member_no", "role_no", "member_name", "role_name", "hops")
 
 
