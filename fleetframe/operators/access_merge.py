@@ -54,7 +54,7 @@ def access_by_name(jobs: DataFrame, side: Side, catalogue: AccessCatalogue) -> A
         _lowered("role_name", "member_name")
     )
     renamed = F.when(F.col("securable_class") == "DATABASE", quote_name(F.col("dest_db")))
-    resolved = access.resolved_grants(catalogue.permissions, named, catalogue.securables)
+    resolved = access.resolved_grants(catalogue.permissions.distinct(), named, catalogue.securables)
     grants = (
         look_up(jobs, side, resolved)
         .withColumn("securable_name", F.coalesce(renamed, "securable_name"))

@@ -4,7 +4,9 @@ WITH sides AS (
            unnest([source_db, dest_db]) AS db_name
     FROM copy_jobs
     WHERE keep_permissions
-      AND EXISTS (FROM db_principals p WHERE p.server_id = source_server_id AND p.db_name = source_db)
+      AND EXISTS (
+          FROM db_principals p WHERE p.server_id = source_server_id AND p.db_name = source_db
+      )
 ), named AS (
     SELECT job_id, is_saved, lower(principal_name) AS name, type_desc,
            list_min([l.login_name FOR l IN logins IF l.sid = p.sid AND l.login_name <> '']) AS login

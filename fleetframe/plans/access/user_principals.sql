@@ -1,5 +1,6 @@
 SELECT server_id, db_name, principal_no, principal_name, type_desc,
-       list_min([l.login_name FOR l IN logins IF l.sid = p.sid AND l.login_name <> '']) AS login_name,
+       list_min([l.login_name FOR l IN logins IF l.sid = p.sid AND l.login_name <> ''])
+           AS login_name,
        'IF USER_ID(''' || principal_name || ''') IS NULL EXEC(''CREATE ' || CASE
            WHEN type_desc = 'DATABASE_ROLE' THEN 'ROLE [' || principal_name || ']'')'
            WHEN login_name IS NULL THEN 'USER [' || principal_name

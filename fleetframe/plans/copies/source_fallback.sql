@@ -27,7 +27,9 @@ WITH files AS (
             FROM db_files WHERE server_id = source_server_id AND db_name = source_db
         ) THEN 'S'
     END AS result
-    FROM (SELECT *, unnest(letters) AS letter, generate_subscripts(letters, 1) AS step FROM requests)
+    FROM (
+        SELECT *, unnest(letters) AS letter, generate_subscripts(letters, 1) AS step FROM requests
+    )
 ), decided AS (
     SELECT job_id, coalesce(arg_min(result, step), 'NO_SOURCE_BACKUP') AS result
     FROM attempts GROUP BY job_id

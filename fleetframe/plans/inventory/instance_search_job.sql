@@ -7,7 +7,8 @@ WITH instances(server_id, display_name, connection_name, environment, tier, back
     UNION ALL
     SELECT -1, 'central', 'central', NULL, NULL, NULL
 )
-SELECT 'prod_tier1' AS search_name, * FROM instances WHERE lower(environment) = 'prod' AND tier = '1'
+SELECT 'prod_tier1' AS search_name, * FROM instances
+WHERE lower(environment) = 'prod' AND tier = '1'
 UNION ALL
 SELECT 'unprotected', * FROM instances
 WHERE (backup_policy IS NULL OR backup_policy = 'none') AND (tier IS NULL OR tier <> '3')

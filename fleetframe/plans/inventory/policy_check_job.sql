@@ -8,8 +8,9 @@ WITH checks(policy_name, server_id, holds) AS (
     SELECT 'disk_tenth_free', server_id, coalesce(free_bytes::HUGEINT * 10 >= capacity_bytes, false)
     FROM (SELECT DISTINCT * FROM disk_volumes) WHERE drive_type = 3
 ), wanted AS (
-    SELECT server_id, unnest(['files_off_c', 'files_log_capped', 'files_have_room', 'disk_tenth_free'])
-           AS policy_name
+    SELECT server_id,
+           unnest(['files_off_c', 'files_log_capped', 'files_have_room', 'disk_tenth_free'])
+               AS policy_name
     FROM servers
 )
 SELECT policy_name, server_id, count(*) FILTER (NOT holds) = 0 AS passed, count(holds) AS checked,

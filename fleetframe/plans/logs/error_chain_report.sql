@@ -5,7 +5,8 @@ WITH failures AS (
         PARTITION BY run_id, seq ORDER BY n
     ) AS place, ['MSSQL_ERROR: ' || e FOR e IN cause.sql_errors IF e IS NOT NULL] AS server_errors
     FROM (
-        SELECT run_id, seq, unnest(causes) AS cause, generate_subscripts(causes, 1) AS n FROM failures
+        SELECT run_id, seq, unnest(causes) AS cause, generate_subscripts(causes, 1) AS n
+        FROM failures
     )
 )
 SELECT run_id, seq, count(*)::INTEGER AS depth,
@@ -15,7 +16,8 @@ SELECT run_id, seq, count(*)::INTEGER AS depth,
        ) AS root_report,
        string_agg(concat(
            'ERROR EXCEPTON_CHAIN .', n, ': [', place.line_no, ',', place.column_no, '][',
-           place.invocation, '|', place.command, '] ', trim(place.code, E' \t\r\n'), ': ', cause.message
+           place.invocation, '|', place.command, '] ', trim(place.code, E' \t\r\n'),
+           ': ', cause.message
        ), E'\r\n' ORDER BY n) AS chain_report
 FROM placed
 GROUP BY run_id, seq

@@ -10,7 +10,8 @@ WITH RECURSIVE requests AS (
            if(is_due, seen_at, last_check), if(fetches, requested, look_id)
     FROM (
         SELECT s.* REPLACE (r.step AS step), seen_at, r.look_id AS requested,
-               downloads > 0 AND coalesce(seen_at >= last_check + INTERVAL 600 SECOND, true) AS is_due,
+               downloads > 0 AND coalesce(seen_at >= last_check + INTERVAL 600 SECOND, true)
+                   AS is_due,
                downloads = 0 AND modified_at IS NOT NULL OR is_due AND modified_at >= last_download
                    AS fetches
         FROM states s JOIN requests r ON r.path_key = s.path_key AND r.step = s.step + 1

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from fleetframe.sources.datasets import Dataset
 from fleetframe.sources.definitions import SqlSource
@@ -112,6 +113,12 @@ def test_a_stream_discards_only_the_old_states_of_its_own_run(spark, table, tmp_
     assert sorted(df.count() for df in dataset.tables().values()) == [1, 1, 1, 1, 1, 4]
 
 
+def test_a_stream_that_lost_its_progress_stops(spark, run_batches, output):
+    Dataset(spark, output).publish({}, number=5)
+    with pytest.raises(StreamingQueryException, match="PROGRESS_LOST"):
+        run_batches("db_polls", stream_differences, [sample(3, 3, 1)], server_id=1, db_name="a")
+
+
 def test_differences_skip_repeats_and_overtaken_samples(spark, run_batches, output):
     run_batches(
         "db_polls",
