@@ -39,6 +39,10 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location)
 
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._absolute(path).toString()
+
     def depth(self, path: str) -> int:
         """The number of names in the absolute form of the path."""
         return self._absolute(path).depth()
