@@ -26,7 +26,7 @@ _ELEMENTS = {
 }
 
 
-def labelled_pages(spark: SparkSession, pages: int = 240, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, pages: int = 400, seed: int = 0) -> DataFrame:
     """``layout, html, text``, where ``text`` has one block of the article on each line."""
     random = Random(seed)
     rows = [_Page(layout, random).row() for layout in islice(cycle(LAYOUTS), pages)]
@@ -44,23 +44,28 @@ class _Page:
             self._part("header", f"<div>{self._words(1, 5)}</div>"),
             self._part("menu", self._links(3, 8)),
         ]
-        beside = [self._part("sidebar", self._links(2, 6))]
+        boxes = (f"{self._links(2, 4)}<p>{self._words(1, 8)}</p>" for _ in range(3))
+        beside = [self._part("sidebar", "".join(boxes))]
         if self._layout != FLAT:
             before += self._some(self._prose("cookie", 1), self._prose("advert", 1))
             beside += self._some(self._prose("comments", 3), self._prose("newsletter", 1))
             beside += self._some(f"<div><p>{self._words(3, 30)}</p></div>")
             self._random.shuffle(beside)
         footer = self._part("footer", f"{self._links(1, 4)}<p>{self._words(3, 9)}</p>")
-        body = "".join([*before, self._part("content", self._article()), *beside, footer])
+        is_bare = self._random.random() < 0.3
+        content = self._part("content", self._article(is_bare))
+        body = content if is_bare else "".join([*before, content, *beside, footer])
         html = f"<html><body>{body}</body></html>"
         return {"layout": self._layout, "html": html, "text": "\n".join(self._main_text)}
 
-    def _article(self) -> str:
+    def _article(self, is_bare: bool) -> str:
         is_marked = self._layout in (SEMANTIC, NAMED)
         # Markup can vouch for an article of a few words, which nothing else could.
         is_brief = is_marked and self._random.random() < 0.4
-        parts = [f"<h1>{self._main(1, 12)}</h1>", self._paragraph(is_brief)]
-        for _ in range(self._random.randint(0 if is_marked else 2, 5)):
+        parts = [f"<h1>{self._main(1, 12)}</h1>"] if self._random.random() < 0.6 else []
+        parts += self._some(self._links(1, 3)) if is_marked else []
+        parts.append(self._paragraph(is_brief))
+        for _ in range(self._random.randint(0 if is_marked or is_bare else 2, 5)):
             parts += [self._insert(is_marked), self._paragraph(is_brief)]
         return "".join([*parts, *self._some(self._links(1, 4))])
 
@@ -70,13 +75,15 @@ class _Page:
         return f'<p><a href="/">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}</p>'
 
     def _insert(self, is_marked: bool) -> str:
-        kind = self._random.choice(("heading", "list", "remark", "advert", "none", "none"))
+        kind = self._random.choice(("heading", "list", "remark", "advert", "links", "none"))
         if kind == "heading":
             return f"<h2>{self._main(1, 7)}</h2>"
         if kind == "list":
             return f"<ul>{''.join(f'<li>{self._main(1, 12)}</li>' for _ in range(3))}</ul>"
         if kind == "remark":
             return f"<p>{self._main(1, 12)}</p>"
+        if kind == "links" and is_marked:
+            return self._links(1, 3)
         return self._prose("advert", 1) if kind == "advert" and is_marked else ""
 
     def _part(self, name: str, inner: str) -> str:

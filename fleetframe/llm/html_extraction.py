@@ -79,7 +79,9 @@ def _with_blocks(pages: DataFrame) -> DataFrame:
 
 def _features(block: Column, at: Column) -> dict[str, Column]:
     previous, following = F.get("blocks", at - 1), F.get("blocks", at + 1)
-    best_mark = F.col("best_mark")
+    # The main region is the part marked most plainly, or without any marks the densest one.
+    is_marked = F.col("best_mark") > UNMARKED
+    in_region = F.when(is_marked, block["marked"] == F.col("best_mark"))
     features = {
         "words": block["words"],
         "link_density": block["link_density"],
@@ -88,8 +90,7 @@ def _features(block: Column, at: Column) -> dict[str, Column]:
         "next_words": following["words"],
         "next_link_density": following["link_density"],
         "heading": block["heading"],
-        "set_aside": block["aside"] | (block["marked"] < best_mark),
-        "marked_as_main": block["marked"] > UNMARKED,
-        "near_densest": block["near_densest"],
+        "in_main_region": in_region.otherwise(block["near_densest"]) & ~block["aside"],
+        "in_marked_region": in_region & ~block["aside"],
     }
     return {name: or_zero(value.cast("double")) for name, value in features.items()}
