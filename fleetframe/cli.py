@@ -22,7 +22,6 @@ from fleetframe.jobs.route_logs import route_logs
 from fleetframe.plans import all_queries
 from fleetframe.session import build_session
 from fleetframe.sources.tables import present_tables, read_table, read_tables, stream_table
-from fleetframe.streaming.batches import DEFAULT_ARRIVAL_DISORDER
 from fleetframe.streaming.metrics import DEFAULT_RELOAD, stream_metrics
 
 _DATA_DIR = "the folder that holds <table>.parquet"
@@ -69,6 +68,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("--where", nargs=2, action="append", default=[], metavar=("PROP", "VALUE"))
     query.add_argument("--min-version")
     query.add_argument("--max-version")
+    query.add_argument("--fleet-wide", action="store_true", help="the SQL spans all servers")
     query.add_argument("--output", help=_RESULT)
 
     publish = command("publish", _publish)
@@ -77,7 +77,7 @@ def _parser() -> ArgumentParser:
     poll.add_argument("inbox", help="the folder in which files of db_polls arrive")
     poll.add_argument("--interval", type=_seconds, help="seconds between batches; none runs once")
     poll.add_argument("--reload", type=_seconds, default=DEFAULT_RELOAD, metavar="SECONDS")
-    poll.add_argument("--any-order", action="store_true", help="files may arrive out of order")
+    poll.add_argument("--data-dir", help="the folder with servers and other static tables")
     for metrics in (publish, poll):
         metrics.add_argument("output", help="the folder to deliver into")
         metrics.add_argument("definitions", nargs="+", help=_DEFINITIONS)
@@ -127,6 +127,7 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         where=where,
         min_version=options.min_version,
         max_version=options.max_version,
+        fleet_wide=options.fleet_wide,
     )
     _emit(result.combined(), options.output)
 
@@ -145,14 +146,16 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
 
 def _poll(spark: SparkSession, options: Namespace) -> None:
     """Turn arriving database polls into metrics, resuming where the last run stopped."""
+    tables = present_tables(spark, options.data_dir) if options.data_dir else {}
     stream_metrics(
         stream_table(spark, options.inbox, "db_polls"),
         options.definitions,
         options.output,
+        servers=tables.get("servers"),
+        tables=tables,
         interval=options.interval,
         reload=options.reload,
         script_folder=options.script_folder,
-        arrival_disorder=None if options.any_order else DEFAULT_ARRIVAL_DISORDER,
     ).awaitTermination()
 
 

@@ -1,4 +1,4 @@
-"""Find instances by their properties, and run one query on each of them."""
+"""Find instances by their properties, and run queries on each of them."""
 
 from __future__ import annotations
 
@@ -13,16 +13,15 @@ from fleetframe.errors import QUERY_ERRORS, describe
 from fleetframe.functions.text import join_text, or_empty
 from fleetframe.operators import inventory
 from fleetframe.operators.inventory import PropertyFilter
-from fleetframe.operators.isolation import Outcome, Target, run_on_servers, run_on_targets
+from fleetframe.operators.isolation import Outcome, Target, run_on_targets
 from fleetframe.operators.joins import skew_join
-from fleetframe.session import small_table
+from fleetframe.operators.per_server import ServerQuery
+from fleetframe.operators.sql import free_names, stack_results
+from fleetframe.session import run_concurrently, small_table
 from fleetframe.sources.jdbc import Connection, read_query
 
 log = logging.getLogger(__name__)
 
-# Singling out a failing server takes several Spark jobs, so a broken query must not go on for ever.
-DEFAULT_MAX_FAILURES = 100
-
 
 def search_instances(
     servers: DataFrame,
@@ -53,11 +52,15 @@ class FleetResult:
     rows: DataFrame
     targets: DataFrame
 
-    def combined(self) -> DataFrame:
-        """Each target with its rows, or with nulls if it has none."""
-        return skew_join(self.targets, self.rows, ["server_id"]).unionByName(
-            self.targets.join(self.rows.select("server_id").distinct(), "server_id", "left_anti"),
-            allowMissingColumns=True,
+    def combined(self, status_if_empty: str = "ok") -> DataFrame:
+        """Each target with its rows, or with nulls if it has none.
+
+        A column of the query that has the name of a target's is numbered, as in ``status_2``.
+        """
+        rows = self.rows.toDF("server_id", *free_names(self.rows.columns[1:], self.targets.columns))
+        without_rows = self.targets.join(rows.select("server_id").distinct(), "server_id", "anti")
+        return skew_join(self.targets, rows, ["server_id"]).unionByName(
+            without_rows.replace("ok", status_if_empty, "status"), allowMissingColumns=True
         )
 
 
@@ -70,20 +73,20 @@ def query_fleet(
     where: PropertyFilter = None,
     min_version: str | None = None,
     max_version: str | None = None,
-    max_failures: int | None = DEFAULT_MAX_FAILURES,
+    fleet_wide: bool = False,
 ) -> FleetResult:
     """Run a query written for one server on every server that meets the filter and the bounds.
 
     A target outside the version bounds gets a ``notification``. One on which the query fails has
-    the status ``error`` and an ``error_text``. Neither affects the others, unless the query fails
-    on more than ``max_failures``, which counts as failing on all. None sets no such limit.
+    the status ``error`` and an ``error_text``. Neither affects the others, however many there are.
+    See :class:`ServerQuery` for what the query sees, and for ``fleet_wide``.
     """
     selected = search_instances(servers, catalogue, where)
     targets = inventory.gate_by_version(selected, min_version, max_version)
     status = F.col("status")
     runnable = targets.where(status == "ok").select("server_id")
     try:
-        outcome = run_on_servers(runnable, query, tables, max_failures)
+        outcome = ServerQuery(query, tables, fleet_wide=fleet_wide).run(runnable)
     except QUERY_ERRORS as error:
         log.warning("The query failed on every target: %s", describe(error))
         errors = runnable.withColumn("error_text", F.lit(describe(error)))
@@ -105,6 +108,25 @@ def query_fleet(
     return FleetResult(outcome.rows, report)
 
 
+def ask_each_server(
+    servers: DataFrame, tables: Mapping[str, DataFrame], queries: Mapping[str, str]
+) -> dict[str, FleetResult]:
+    """Run several named queries on the given servers, each as :func:`query_fleet` does."""
+    results = run_concurrently(
+        servers.sparkSession, lambda query: query_fleet(servers, tables, query), queries.values()
+    )
+    return dict(zip(queries, results))
+
+
+def stack_answers(results: Mapping[str, FleetResult]) -> DataFrame:
+    """Named results in one table, by ``query_name``. A server without rows is ``empty``."""
+    labelled = (
+        FleetResult(result.rows, result.targets.withColumn("query_name", F.lit(name)))
+        for name, result in results.items()
+    )
+    return stack_results([result.combined(status_if_empty="empty") for result in labelled])
+
+
 def query_databases(
     spark: SparkSession, connections: Mapping[str, Connection], query: str
 ) -> Outcome:

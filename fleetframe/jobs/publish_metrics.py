@@ -2,36 +2,21 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from fleetframe.errors import QUERY_ERRORS, describe
 from fleetframe.functions.metric_text import host_name
-from fleetframe.functions.text import has_text
-from fleetframe.operators.isolation import run_on_servers
-from fleetframe.operators.joins import skew_join, union_all
-from fleetframe.operators.metrics import keep_columns, no_metrics, to_metrics
-from fleetframe.operators.scripts import Script, run_scripts
-from fleetframe.operators.sql import query_each_server
-from fleetframe.session import materialize, small_table
+from fleetframe.operators.evaluation import Evaluation, log_problems
+from fleetframe.operators.joins import skew_join
+from fleetframe.session import materialize
 from fleetframe.sources.callbacks import BulkReceiver
-from fleetframe.sources.definitions import DefinitionSet, SqlSource, load_definitions
+from fleetframe.sources.definitions import DefinitionSet, load_definitions
 from fleetframe.sources.filesystem import literal_path
-from fleetframe.sources.metric_sink import NO_HOSTNAME, Delivery, deliver_metrics
-
-log = logging.getLogger(__name__)
-
-# A query that fails on more servers than this is taken to be broken, and is skipped everywhere.
-MAX_FAILING_SERVERS = 10
-LOGGED_PROBLEMS = 20
-
-_SERVER = ["server_id"]
-_PROBLEM = "server_id bigint, definition string, error_text string"
+from fleetframe.sources.metric_sink import Delivery, deliver_metrics
+from fleetframe.sources.tables import SERVER
 
 
 @dataclass(frozen=True)
@@ -57,7 +42,7 @@ def publish_metrics(
     """Evaluate every definition once per server, and deliver the metrics.
 
     A SQL definition is written for one server and sees that server's rows of ``tables``. A script
-    gets the server's row and the ``custom`` values. A definition that fails, everywhere or on some
+    gets the server's row and the ``custom`` values. A definition that fails, on however many
     servers, stops nothing else. Servers are published under their name unless ``host`` says
     otherwise, and are skipped if that is empty.
 
@@ -66,80 +51,17 @@ def publish_metrics(
     spark = servers.sparkSession
     sources = load_definitions(spark, definitions, script_folder)
     servers = servers.withColumn("host", host_name("server_name") if host is None else host)
-    run = _Evaluation(servers.where(has_text("host")), tables or {})
-    run.note(None, servers.where(~has_text("host")).withColumn("error_text", F.lit(NO_HOSTNAME)))
-    metrics = run.evaluate(sources, custom)
-    delivery = deliver_metrics(metrics, f"{output_folder}/lines", sender)
-    problems = _record(union_all(run.problems), f"{output_folder}/problems")
-    return Publication(metrics, problems, delivery)
-
-
-class _Evaluation:
-    """One evaluation of the definitions on some servers, with the problems met on the way."""
-
-    def __init__(self, servers: DataFrame, tables: Mapping[str, DataFrame]) -> None:
-        self._servers = servers
-        self._tables = tables
-        self.problems: list[DataFrame] = []
 
-    def note(self, key: str | None, failures: DataFrame) -> None:
-        definition = F.lit(key).cast("string").alias("definition")
-        self.problems.append(failures.select("server_id", definition, "error_text"))
-
-    def evaluate(
-        self, sources: Mapping[str, SqlSource | Script], custom: Mapping[str, Any] | None
-    ) -> DataFrame:
-        """All queries share one pass. Only if that fails is each one run on its own."""
-        scripts = {key: source for key, source in sources.items() if isinstance(source, Script)}
-        queries = {key: source for key, source in sources.items() if key not in scripts}
-        from_scripts = self._from_scripts(scripts, custom) if scripts else []
-        together = self._from_queries(queries, self._plan)
-        try:
-            return self._stored([*from_scripts, *together.values()])
-        except QUERY_ERRORS:
-            apart = self._from_queries({key: queries[key] for key in together}, self._isolate)
-            return self._stored([*from_scripts, *apart.values()])
-
-    def _from_scripts(
-        self, scripts: Mapping[str, Script], custom: Mapping[str, Any] | None
-    ) -> list[DataFrame]:
-        results = run_scripts(self._servers, list(scripts.values()), _SERVER, custom)
-        for key, result in zip(scripts, results):
-            self.note(key, result.failures)
-        return [to_metrics(result.rows, key, _SERVER) for key, result in zip(scripts, results)]
-
-    def _from_queries(
-        self, queries: Mapping[str, SqlSource], run: Callable[[str, str], DataFrame]
-    ) -> dict[str, DataFrame]:
-        metrics = {}
-        for key, source in queries.items():
-            try:
-                rows = keep_columns(run(key, source.query), source.columns, _SERVER)
-                metrics[key] = to_metrics(rows, key, _SERVER)
-            except QUERY_ERRORS as error:
-                problem = (None, key, describe(error))
-                self.problems.append(small_table(self._servers.sparkSession, [problem], _PROBLEM))
-        return metrics
-
-    def _plan(self, key: str, query: str) -> DataFrame:
-        return query_each_server(self._servers, query, self._tables)
-
-    def _isolate(self, key: str, query: str) -> DataFrame:
-        outcome = run_on_servers(self._servers, query, self._tables, MAX_FAILING_SERVERS)
-        self.note(key, outcome.errors)
-        return outcome.rows
-
-    def _stored(self, parts: list[DataFrame]) -> DataFrame:
-        metrics = union_all([no_metrics(self._servers.select("server_id")), *parts])
-        hosts = self._servers.select("server_id", "host")
-        hosted = skew_join(metrics, hosts, _SERVER, "left")
-        return materialize(hosted.select(*hosts.columns, "metric_key", "metric_value"))
+    def keep(metrics: DataFrame) -> DataFrame:
+        hosted = skew_join(metrics, servers.select("server_id", "host"), SERVER, "left")
+        return materialize(hosted.select("server_id", "host", "metric_key", "metric_value"))
 
+    run = Evaluation(servers, SERVER, tables or {})
+    metrics = run.evaluate(sources, custom, keep)
+    delivery = deliver_metrics(metrics, f"{output_folder}/lines", sender)
 
-def _record(problems: DataFrame, folder: str) -> DataFrame:
-    """Write all problems, and repeat the first few in the application's log."""
+    problems, folder = run.problems(), f"{output_folder}/problems"
     problems.write.parquet(folder)
-    stored = problems.sparkSession.read.schema(_PROBLEM).parquet(literal_path(folder))
-    for server_id, key, text in stored.orderBy("server_id").take(LOGGED_PROBLEMS):
-        log.warning("%s on server %s: %s (see %s)", key or "*", server_id or "*", text, folder)
-    return stored
+    stored = spark.read.schema(problems.schema).parquet(literal_path(folder))
+    log_problems(stored, folder)
+    return Publication(metrics, stored, delivery)

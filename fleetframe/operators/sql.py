@@ -2,30 +2,24 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import reduce
+from itertools import count
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NullType, StringType, StructField
 
 from fleetframe.errors import FleetError
 from fleetframe.functions.text import WHITE_SPACE, exact_column, quote_identifier
-from fleetframe.operators.joins import skew_join
 from fleetframe.sources.filesystem import Files
 
 NAMELESS_COLUMN = "(No Column Name {position})"
-NOT_PER_SERVER = "CANNOT_RUN_PER_SERVER"
 
 # Spark marks a column with this when it had to make the name up from the expression.
 _MADE_UP_NAME = "__autoGeneratedAlias"
-_OWN_ROWS = "SELECT * EXCEPT (server_id) FROM {} _rows WHERE _rows.server_id = _target._target_id"
-
-# How a failed rewrite of a lateral subquery shows in the optimised plan.
-_UNBOUND_COLUMN = r"outer\(_target_id#|[+:]- !\w"
-_UNORDERED_NUMBERING = r"row_number\(\) windowspecdefinition\((\w+#\w+, )+specifiedwindowframe"
 
 
 def query_text(spark: SparkSession, query: str | None = None, input_file: str | None = None) -> str:
@@ -51,43 +45,10 @@ def run_sql(
     without an alias are named ``(No Column Name i)``, by their position from 0.
     """
     text = query_text(spark, query, input_file)
-    frames = {}
-    if tables:
-        text, frames = _bind(text, tables, dict.fromkeys(tables, "SELECT * FROM {}"))
-    result = spark.sql(text, parameters, **frames)
-    return result.toDF(*_column_names(result.schema))
-
-
-def query_each_server(servers: DataFrame, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Run a query written for one server on all of them; the result starts with ``server_id``.
-
-    For each row of ``servers`` the query sees only that server's rows of ``tables``, without their
-    ``server_id``. A table without that column is seen whole. The query becomes a lateral subquery,
-    which Spark rewrites into grouping and joining by server, so all servers share one pass and
-    ``SELECT count(*)`` still gives 0 for a server without rows.
-
-    Spark cannot rewrite outer joins, grouping sets and subqueries within expressions, and such a
-    query is refused. Write it for the whole fleet instead: a query that names and returns
-    ``server_id`` sees the whole tables, and its rows for ``servers`` are kept.
-    """
-    spark = servers.sparkSession
-    if re.search(r"\bserver_id\b", query):
-        whole = run_sql(spark, query, tables=tables)
-        if "server_id" in whole.columns:
-            return skew_join(whole, servers, ["server_id"], "left_semi")
-
-    views = {
-        name: _OWN_ROWS if "server_id" in df.columns else "SELECT * FROM {}"
-        for name, df in tables.items()
-    }
-    text, frames = _bind(query_text(spark, query), tables, views)
-    result = spark.sql(
-        f"SELECT * FROM {{targets}} _target, LATERAL ({text})",
-        targets=servers.select(F.col("server_id").alias("_target_id")),
-        **frames,
-    )
-    _check_rewrite(result)
-    return result.toDF("server_id", *_column_names(result.schema.fields[1:]))
+    with temporary_views(tables or {}) as views:
+        whole = {name: f"SELECT * FROM {view}" for name, view in views.items()}
+        result = spark.sql(with_tables(text, whole) if tables else text, parameters)
+    return result.toDF(*column_names(result.schema))
 
 
 def stack_results(results: Sequence[DataFrame]) -> DataFrame:
@@ -118,36 +79,43 @@ def stack_results(results: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, map(aligned, results))
 
 
-def _bind(
-    query: str, tables: Mapping[str, DataFrame], views: Mapping[str, str]
-) -> tuple[str, dict[str, DataFrame]]:
-    """The query behind a WITH clause that defines ``views``, and the frames for ``spark.sql``."""
-    definitions = [
-        f"{quote_identifier(name)} AS ({views[name].format(f'{{table_{number}}}')})"
-        for number, name in enumerate(tables)
-    ]
-    with_clause = f"WITH {', '.join(definitions)} " if definitions else ""
-    # spark.sql evicts the frames it is given from the cache; a filter shields the caller's own.
-    frames = {f"table_{number}": df.where("true") for number, df in enumerate(tables.values())}
-    escaped = query.replace("{", "{{").replace("}", "}}")
-    return f"{with_clause}({escaped}\n)", frames
+@contextmanager
+def temporary_views(tables: Mapping[str, DataFrame]) -> Iterator[dict[str, str]]:
+    """For each table, a unique name by which SQL in any session can read it within the block."""
+    with ExitStack() as cleanup:
+        views = {}
+        for name, df in tables.items():
+            spark, view = df.sparkSession, f"table_{uuid.uuid4().hex}"
+            # Dropping a view evicts its plan from the cache; a filter shields the caller's own.
+            df.where("true").createGlobalTempView(view)
+            cleanup.callback(spark.catalog.dropGlobalTempView, view)
+            views[name] = f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"
+        yield views
+
+
+def with_tables(query: str, tables: Mapping[str, str]) -> str:
+    """The query behind a WITH clause that defines each table by a query of its own."""
+    definitions = ", ".join(f"{quote_identifier(name)} AS ({sql})" for name, sql in tables.items())
+    return f"{f'WITH {definitions} ' if tables else ''}({query}\n)"
 
 
-def _column_names(fields: Iterable[StructField]) -> list[str]:
+def column_names(fields: Iterable[StructField]) -> list[str]:
+    """The names of a result's columns, with NAMELESS_COLUMN where the query gave none."""
     return [
         NAMELESS_COLUMN.format(position=position) if _MADE_UP_NAME in field.metadata else field.name
         for position, field in enumerate(fields)
     ]
 
 
-def _check_rewrite(result: DataFrame) -> None:
-    """Refuse the two kinds of lateral subquery that Spark accepts and then gets wrong."""
-    try:
-        plan = result._jdf.queryExecution().optimizedPlan().toString()
-    except PySparkException:
-        # Optimising already computes on in-memory tables. Such errors return when the query runs.
-        return
-    if re.search(_UNBOUND_COLUMN, plan):
-        raise FleetError(NOT_PER_SERVER, "with a subquery in an expression, select server_id too")
-    if "Sort [" in plan and re.search(_UNORDERED_NUMBERING, plan):
-        raise FleetError(NOT_PER_SERVER, "with LIMIT, select every ORDER BY expression")
+def free_names(names: Sequence[str], taken: Iterable[str]) -> list[str]:
+    """The names, with ``_2``, ``_3`` and so on after those that repeat or are taken, in any case."""
+    used = {name.lower() for name in taken}
+    wanted = {name.lower() for name in names}
+    chosen = []
+    for name in names:
+        if name.lower() in used:
+            numbered = (f"{name}_{number}" for number in count(2))
+            name = next(other for other in numbered if other.lower() not in used | wanted)
+        used.add(name.lower())
+        chosen.append(name)
+    return chosen

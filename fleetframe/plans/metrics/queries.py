@@ -18,8 +18,8 @@ from fleetframe.operators.metrics import (
     unpivot_columns,
     unpivot_metrics,
 )
+from fleetframe.operators.per_server import ServerQuery
 from fleetframe.operators.scripts import Script, ScriptContext
-from fleetframe.operators.sql import query_each_server
 from fleetframe.operators.volumes import with_local_volumes
 from fleetframe.operators.workload import poll_figures
 from fleetframe.session import scratch_folder
@@ -57,7 +57,7 @@ def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     tables = read_tables(spark, data_dir, "request_polls")
     polled = tables["request_polls"].select("server_id").distinct()
-    rows = query_each_server(polled, source.query, tables)
+    rows = ServerQuery(source.query, tables).shared_pass(polled)
     listed = keep_columns(rows, source.columns, carry=["server_id"])
     return unpivot_metrics(listed, "req[?]", carry=["server_id"])
 

@@ -7,7 +7,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetframe.jobs.fleet_query import query_fleet
+from fleetframe.functions.text import has_text
+from fleetframe.jobs.fleet_query import ask_each_server, query_fleet, stack_answers
 from fleetframe.operators.isolation import Target, run_on_targets, run_statements
 from fleetframe.operators.lateral import apply_table_function, split_statements
 from fleetframe.operators.sql import run_sql
@@ -78,6 +79,34 @@ def fleet_query_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.combined().drop("notification", "error_text")
 
 
+def per_server_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four ordinary queries about databases, answered as if every server had been asked alone."""
+    queries = {
+        "largest": """
+            SELECT db_name, size_pages AS amount FROM db_files ORDER BY amount DESC, db_name LIMIT 1
+        """,
+        "above_average": """
+            SELECT db_name, count(*) AS amount FROM db_files
+            WHERE size_pages > (SELECT avg(size_pages) FROM db_files) GROUP BY db_name
+        """,
+        "polls": """
+            SELECT db_name, count(DISTINCT polled_at) AS amount
+            FROM db_files LEFT JOIN db_polls USING (db_name) GROUP BY db_name
+        """,
+        # Outside ANSI mode the division gives null, which is made to fail just the same.
+        "slack": """
+            SELECT db_name, coalesce(
+                sum(size_pages) div sum(coalesce(used_pages, 0)), raise_error('Division by zero')
+            ) AS amount
+            FROM db_files GROUP BY db_name
+        """,
+    }
+    servers = read_table(spark, data_dir, "servers").where(has_text("server_name"))
+    tables = read_tables(spark, data_dir, "db_files", "db_polls")
+    answers = stack_answers(ask_each_server(servers, tables, queries))
+    return answers.select("server_id", "query_name", "db_name", "amount", "status", "error_text")
+
+
 def lateral_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's SQL text split into statements; a request without any keeps one row."""
     requests = read_table(spark, data_dir, "request_polls").select(*REQUEST, "sql_text").distinct()

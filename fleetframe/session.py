@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.errors import FleetError
-from fleetframe.sources.filesystem import Files
+from fleetframe.sources.filesystem import Files, literal_path
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -22,11 +22,8 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 256
 
-# No batches that only move a watermark on, and no needlessly many files from cached batches.
-STREAM_SETTINGS = {
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-}
+# No needlessly many files from cached batches.
+STREAM_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -77,6 +74,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """:func:`materialize` as Parquet, for readers that each want only a small part of the rows."""
+    folder = scratch_folder(df.sparkSession, "stored")
+    df.write.parquet(folder, partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(literal_path(folder))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for several readers within the block. Lost parts are computed again."""

@@ -13,9 +13,10 @@ import json
 import posixpath
 import re
 import uuid
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,6 +40,7 @@ class StoredTable:
     """Where a table lies, relative to its dataset, and its schema in Spark's JSON form.
 
     An ``appended`` table adds its rows to those of earlier versions instead of replacing them.
+    Once it exists, every version has to add to it, if only no rows.
     """
 
     folder: str
@@ -62,6 +64,7 @@ class Dataset:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark)
+        self._last_published: int | None = None
 
     def versions(self) -> list[Version]:
         """Every complete version, oldest first."""
@@ -78,14 +81,21 @@ class Dataset:
             raise FleetError("DATASET_NOT_FOUND", self.root)
         return version
 
+    def next_number(self) -> int:
+        """The number after that of the newest version, for the dataset's writer."""
+        known = self._numbers() if self._last_published is None else [self._last_published]
+        return max(known, default=-1) + 1
+
     def tables(self) -> dict[str, DataFrame]:
         """The tables of the newest version."""
-        tables = {}
-        for name, table in self.require_latest().tables.items():
-            versions = self.versions() if table.appended else []
-            parts = [version.tables[name] for version in versions if name in version.tables]
-            tables[name] = self.read(*parts or [table])
-        return tables
+        latest = self.require_latest()
+        return {name: self.table(name, latest) for name in latest.tables}
+
+    def table(self, name: str, version: Version | None = None) -> DataFrame:
+        """One table of a version, by default the newest."""
+        version = version or self.require_latest()
+        table = version.tables[name]
+        return self.read(*(self._additions(name, version) if table.appended else [table]))
 
     def read(self, *parts: StoredTable) -> DataFrame:
         """The rows of one stored table, or of several with the same columns."""
@@ -96,20 +106,24 @@ class Dataset:
         """Whether the table's folder is still there."""
         return self._files.exists(f"{self.root}/{table.folder}")
 
-    def stage(self, df: DataFrame, appended: bool = False) -> StoredTable:
-        """Write a table that no reader sees until a version names it."""
-        folder = f"appended/{uuid.uuid4().hex}" if appended else self._replaceable_folder()
+    def stage(self, df: DataFrame, append_to: str | None = None) -> StoredTable:
+        """Write a table, or rows to append to one, that no reader sees until a version names it."""
+        if append_to is None:
+            folder = self._replaceable_folder()
+        else:
+            folder = f"appended/{append_to}/{self.next_number():010d}-{uuid.uuid4().hex}"
         df.write.parquet(f"{self.root}/{folder}", compression=COMPRESSION)
-        return StoredTable(folder, df.schema.jsonValue(), appended)
+        return StoredTable(folder, df.schema.jsonValue(), append_to is not None)
 
     def stage_all(
         self, tables: Mapping[str, DataFrame], appended: Collection[str] = ()
     ) -> dict[str, StoredTable]:
         """:meth:`stage` several tables side by side."""
-        staged = run_concurrently(
-            self.spark, lambda name: self.stage(tables[name], name in appended), tables
-        )
-        return dict(zip(tables, staged))
+
+        def stage(name: str) -> StoredTable:
+            return self.stage(tables[name], name if name in appended else None)
+
+        return dict(zip(tables, run_concurrently(self.spark, stage, tables)))
 
     def stage_split(self, df: DataFrame, column: str) -> dict[str, StoredTable]:
         """Stage one table per value of ``column`` in a single pass, named ``column=value``."""
@@ -134,6 +148,7 @@ class Dataset:
             number = max(self._numbers(), default=-1) + 1
         version = Version(number, written_at or utc_now(), dict(tables))
         self._files.create_text(self._manifest(number), json.dumps(asdict(version), default=str))
+        self._last_published = number
         return version
 
     def write(self, tables: Mapping[str, DataFrame], written_at: datetime | None = None) -> Version:
@@ -154,6 +169,24 @@ class Dataset:
         # The tables of stage_split lie one level below the folder that they share.
         self._files.remove_own_folders(keep={*named, *map(posixpath.dirname, named)})
 
+    def _additions(self, name: str, latest: Version) -> Iterator[StoredTable]:
+        """What each version appended to a table.
+
+        A folder's name starts with the number that the next version was going to get. A manifest
+        has to be opened only where a writer that failed has left a second folder of that number.
+        """
+        table = latest.tables[name]
+        parent = posixpath.dirname(table.folder)
+        folders = self._files.names_in(f"{self.root}/{parent}")
+        for number, group in groupby(folders, lambda folder: int(folder.partition("-")[0])):
+            first, *others = group
+            if number > latest.number:
+                return
+            if others:
+                yield self._load(next(n for n in self._numbers() if n >= number)).tables[name]
+            else:
+                yield replace(table, folder=f"{parent}/{first}")
+
     def _replaceable_folder(self) -> str:
         return "data/" + self._files.claim_folder(f"{self.root}/data")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetframe.sources.filesystem import Files
 
+SERVER = ("server_id",)
 DATABASE = ("server_id", "db_name")
 POLL = ("server_id", "polled_at")
 REQUEST = (*POLL, "session_no", "request_no")
@@ -43,6 +44,8 @@ SCHEMAS = {
         volumes_allowed array<string>, volumes_for_data array<string>,
         volumes_for_log array<string>, keep_permissions boolean
     """,
+    # The switches of a request's restore statement. Null, like a missing row, means off.
+    "restore_options": "job_id bigint, with_replace boolean, no_recovery boolean",
     # A look at a file on a share; modified_at is null if the file could not be reached.
     "share_files": """
         look_id bigint, file_path string, seen_at timestamp_ntz, modified_at timestamp_ntz,

@@ -14,6 +14,7 @@ from fleetframe.operators.ordered import greatest_before, with_running
 from fleetframe.sources.datasets import Dataset, StoredTable
 from fleetframe.sources.tables import DATABASE
 from fleetframe.streaming.batches import start_batches
+from fleetframe.streaming.state import BatchState, by_hash
 
 DIFFERENCES = "differences"
 _LAST_SAMPLES = "last_samples"
@@ -25,31 +26,32 @@ def stream_differences(
     """Pair each sample of ``counter`` with the one accepted before it, and their ``difference``.
 
     Samples count in order of arrival, and one is accepted if it is newer than all before it.
-    Repeats and overtaken samples are dropped. The last sample per database is stored with each
-    batch and never expires. Read the result with :func:`emitted_differences`.
+    Repeats and overtaken samples are dropped. The last sample of each database in a batch is
+    stored, and never expires. Read the result with :func:`emitted_differences`.
     """
-    sample = F.struct("polled_at", counter)
+
+    def last_of(samples: DataFrame) -> DataFrame:
+        last = samples.groupBy(*DATABASE).agg(F.max(F.struct("polled_at", counter)).alias("last"))
+        return last.select(*DATABASE, "last.*")
 
     def step(
         batch: DataFrame, dataset: Dataset, stored: Mapping[str, StoredTable]
     ) -> dict[str, StoredTable]:
-        samples = batch
-        if stored:
-            # Stored samples have no received_at, which puts them ahead of the batch.
-            samples = union_all([batch, dataset.read(stored[_LAST_SAMPLES])])
-        last = samples.groupBy(*DATABASE).agg(F.max(sample).alias("last"))
-        tables = {
-            DIFFERENCES: _differences(samples, counter),
-            _LAST_SAMPLES: last.select(*DATABASE, "last.*"),
-        }
-        return dataset.stage_all(tables, appended=[DIFFERENCES])
+        state = BatchState(dataset, stored, batch, by_hash(*DATABASE))
+        newest = last_of(batch)
+        known = state.read(_LAST_SAMPLES, newest, condense=last_of)
+        # Stored samples have no received_at, which puts them ahead of the batch.
+        samples = union_all([batch, known.join(newest, list(DATABASE), "left_semi")])
+        state.append(_LAST_SAMPLES, newest)
+        differences = dataset.stage(_differences(samples, counter), append_to=DIFFERENCES)
+        return {**state.tables, DIFFERENCES: differences}
 
     needed = polls.select(*DATABASE, "polled_at", counter, "received_at").dropna()
     return start_batches(needed, folder, step, interval)
 
 
 def emitted_differences(spark: SparkSession, folder: str) -> DataFrame:
-    return Dataset(spark, folder).tables()[DIFFERENCES]
+    return Dataset(spark, folder).table(DIFFERENCES)
 
 
 def _differences(samples: DataFrame, counter: str) -> DataFrame:

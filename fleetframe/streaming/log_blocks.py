@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from fleetframe.functions.log_levels import DEFAULT_THRESHOLD
 from fleetframe.functions.text import is_true
 from fleetframe.operators import logs
 from fleetframe.operators.joins import skew_join
-from fleetframe.session import cached
+from fleetframe.session import materialize
 from fleetframe.sources.datasets import Dataset, StoredTable
 from fleetframe.streaming.batches import start_batches
+from fleetframe.streaming.state import BatchState, by_hash
 
 EMISSIONS = "emissions"
 _HELD = "held"
@@ -30,9 +32,9 @@ def stream_blocks(
 ) -> StreamingQuery:
     """Emit what :func:`fleetframe.operators.logs.emissions` would, as the records arrive.
 
-    Batches must follow each run's ``seq`` order; within a batch the order is free. The records of
-    open blocks and each run's position are stored as tables with every batch, so a block can stay
-    open for any time and grow beyond the memory of a task. Read the result with
+    Batches must follow each run's ``seq`` order; within a batch the order is free. Each batch
+    stores the records that it adds to open blocks and the positions of its own runs, so a block
+    can stay open for any time and grow beyond the memory of a task. Read the result with
     :func:`emitted_blocks`.
     """
     prepared = logs.block_input(logs.classify(records), threshold)
@@ -40,27 +42,38 @@ def stream_blocks(
 
 
 def emitted_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    return Dataset(spark, folder).tables()[EMISSIONS]
+    return Dataset(spark, folder).table(EMISSIONS)
 
 
 def _step(
     batch: DataFrame, dataset: Dataset, stored: Mapping[str, StoredTable]
 ) -> dict[str, StoredTable]:
-    pending = batch.distinct()
-    seen = batch.select("run_id", F.col("seq").alias("last_seq"))
-    if stored:
-        positions = dataset.read(stored[_POSITIONS])
-        seen = seen.union(positions)
-        pending = (
-            skew_join(pending, positions, ["run_id"], "left")
-            .where(~is_true(F.col("seq") <= F.col("last_seq")))
-            .drop("last_seq")
-            .unionByName(dataset.read(stored[_HELD]))
-        )
-    with cached(logs.assign_blocks(pending)) as assigned:
-        tables = {
-            EMISSIONS: logs.join_blocks(assigned),
-            _HELD: assigned.where(F.col("emitted_by").isNull()).drop("emitted_by"),
-            _POSITIONS: seen.groupBy("run_id").agg(F.max("last_seq").alias("last_seq")),
-        }
-        return dataset.stage_all(tables, appended=[EMISSIONS])
+    state = BatchState(dataset, stored, batch, by_hash("run_id"))
+    seq = F.col("seq")
+    no_positions = batch.select("run_id", seq.alias("last_seq"), seq.alias("done_seq"))
+    positions = _furthest(state.read(_POSITIONS, no_positions, condense=_furthest))
+
+    def after(position: str, records: DataFrame) -> DataFrame:
+        placed = skew_join(records, positions, ["run_id"], "left")
+        return placed.where(~is_true(seq <= F.col(position))).select(batch.columns)
+
+    held = state.read(_HELD, batch, condense=partial(after, "done_seq"))
+    held = skew_join(held, batch.select("run_id").distinct(), ["run_id"], "left_semi")
+    pending = after("last_seq", batch.distinct()).union(after("done_seq", held))
+    assigned = materialize(logs.assign_blocks(pending))
+
+    is_held = F.col("emitted_by").isNull()
+    reached = assigned.select(
+        "run_id", seq.alias("last_seq"), F.when(~is_held, seq).alias("done_seq")
+    )
+    state.append(_POSITIONS, _furthest(reached))
+    state.append(_HELD, after("last_seq", assigned.where(is_held)))
+    emissions = dataset.stage(logs.join_blocks(assigned), append_to=EMISSIONS)
+    return {**state.tables, EMISSIONS: emissions}
+
+
+def _furthest(positions: DataFrame) -> DataFrame:
+    """Per run: the ``last_seq`` that has arrived, and the ``done_seq`` after which all is held."""
+    return positions.groupBy("run_id").agg(
+        F.max("last_seq").alias("last_seq"), F.max("done_seq").alias("done_seq")
+    )

@@ -15,8 +15,10 @@ from fleetframe.operators.workload import is_blocked, is_user_request
 from fleetframe.session import cached, small_table
 from fleetframe.sources.datasets import Dataset, StoredTable
 from fleetframe.sources.tables import REQUEST
-from fleetframe.streaming.batches import DEFAULT_ARRIVAL_DISORDER, drop_repeats, start_batches
+from fleetframe.streaming.batches import start_batches
+from fleetframe.streaming.state import BatchState, by_day
 
+_COUNTED = "counted"
 _FIGURES = (
     "server_id bigint, hour_start timestamp_ntz, requests bigint, blocked bigint, cpu_ms bigint,"
     " max_elapsed_ms bigint"
@@ -24,45 +26,45 @@ _FIGURES = (
 
 
 def stream_request_hours(
-    requests: DataFrame,
-    folder: str,
-    interval: timedelta | None = None,
-    arrival_disorder: timedelta | None = DEFAULT_ARRIVAL_DISORDER,
+    requests: DataFrame, folder: str, interval: timedelta | None = None
 ) -> StreamingQuery:
     """Maintain the user requests' figures per server and hour; see :func:`hourly_figures`.
 
-    The table is stored by day. Each batch is merged into the days it touches, so no hour is ever
-    closed to late rows and the other days are not rewritten.
+    The table and the keys of the counted requests are stored by day. Each batch is merged into the
+    days it touches, so no hour is ever closed to late rows and the other days are left alone.
     """
     measures = ("blocked_by", "cpu_time", "total_elapsed_time")
-    of_users = requests.where(is_user_request()).select(*REQUEST, "received_at", *measures)
-    figures = drop_repeats(of_users, arrival_disorder).select(
-        "server_id",
-        hour_start("polled_at").alias("hour_start"),
-        F.lit(1).cast("long").alias("requests"),
-        is_blocked().cast("long").alias("blocked"),
-        F.col("cpu_time").alias("cpu_ms"),
-        F.col("total_elapsed_time").alias("max_elapsed_ms"),
-    )
-    return start_batches(figures, folder, _upsert, interval)
+    of_users = requests.where(is_user_request()).select(*REQUEST, *measures)
+    return start_batches(of_users, folder, _upsert, interval)
 
 
 def hourly_figures(spark: SparkSession, folder: str) -> DataFrame:
     """Per server and hour: its ``requests``, ``blocked``, ``cpu_ms`` and ``max_elapsed_ms``."""
     dataset = Dataset(spark, folder)
-    days = dataset.require_latest().tables.values()
+    tables = dataset.require_latest().tables
+    days = [table for name, table in tables.items() if name.startswith("day=")]
     return (dataset.read(*days) if days else small_table(spark, [], _FIGURES)).fillna(0)
 
 
 def _upsert(
     batch: DataFrame, dataset: Dataset, stored: Mapping[str, StoredTable]
 ) -> dict[str, StoredTable]:
-    day = F.col("hour_start").cast("date").cast("string")
-    with cached(_by_hour(batch)) as changes:
-        touched = (f"day={text}" for text in changes.agg(F.collect_set(day)).first()[0])
+    state = BatchState(dataset, stored, batch, by_day("polled_at"))
+    counted = state.read(_COUNTED, batch.select(*REQUEST))
+    with cached(batch.distinct().join(counted, list(REQUEST), "left_anti")) as fresh:
+        state.append(_COUNTED, fresh.select(*REQUEST))
+        changes = fresh.select(
+            "server_id",
+            hour_start("polled_at").alias("hour_start"),
+            F.lit(1).cast("long").alias("requests"),
+            is_blocked().cast("long").alias("blocked"),
+            F.col("cpu_time").alias("cpu_ms"),
+            F.col("total_elapsed_time").alias("max_elapsed_ms"),
+        )
+        touched = (f"day={day}" for day in state.buckets)
         earlier = [dataset.read(stored[name]) for name in touched if name in stored]
-        merged = _by_hour(union_all([changes, *earlier]))
-        return {**stored, **dataset.stage_split(merged.withColumn("day", day), "day")}
+        merged = _by_hour(union_all([changes, *earlier])).withColumn("day", by_day("hour_start"))
+        return {**state.tables, **dataset.stage_split(merged, "day")}
 
 
 def _by_hour(figures: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """A caller's SQL: alone, in batches, on many targets and on the fleet."""
 
 import re
+from importlib.resources import files
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 
 from fleetframe.errors import FleetError
 from fleetframe.jobs.fleet_query import query_fleet
-from fleetframe.operators.isolation import run_on_servers, run_on_targets, run_statements
+from fleetframe.operators.isolation import run_on_targets, run_statements
 from fleetframe.operators.lateral import apply_table_function, split_statements
-from fleetframe.operators.sql import query_each_server, run_sql
-from fleetframe.plans.querying.queries import fanout_query
-from tests.comparison import rows, run_in_duckdb
+from fleetframe.operators.per_server import ServerQuery
+from fleetframe.operators.sql import run_sql
+from fleetframe.plans.querying.queries import fanout_query, per_server_sql_job
+from tests.comparison import assert_same_result, rows, run_in_duckdb
 
 
 @pytest.fixture
@@ -61,41 +63,53 @@ def test_a_query_leaves_the_session_as_it_was(spark, tables):
 def test_each_server_sees_its_own_rows_and_shared_tables(table, servers, tables):
     tables["limits"] = table("most int", (5,))
     query = "SELECT count(*) FROM sizes JOIN limits ON size <= most"
-    result = query_each_server(servers.where("server_id IN (1, 60)"), query, tables)
+    result = ServerQuery(query, tables).shared_pass(servers.where("server_id IN (1, 60)"))
     assert result.columns == ["server_id", "(No Column Name 0)"]
     assert rows(result) == [(1, 1), (60, 0)]
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        "SELECT name, size FROM sizes ORDER BY size DESC LIMIT 1",
-        "SELECT name, rank() OVER (ORDER BY size DESC) FROM sizes",
-        "SELECT count(*) FROM sizes a JOIN sizes b USING (name) HAVING count(*) < 2",
-        "SELECT min(size) FROM sizes UNION ALL SELECT count(DISTINCT name) FROM sizes",
-    ],
-)
-def test_one_pass_equals_asking_each_server(spark, servers, tables, query):
+IN_ONE_PASS = [
+    "SELECT name, size FROM sizes ORDER BY size DESC LIMIT 1 -- per server_id",
+    "SELECT name, rank() OVER (ORDER BY size DESC), server_id + 1 FROM sizes",
+    "SELECT count(*) FROM sizes a JOIN sizes b USING (name) HAVING count(*) < 2",
+    "SELECT min(size) FROM sizes UNION ALL SELECT count(DISTINCT name) FROM sizes",
+]
+ONE_BY_ONE = [
+    "SELECT name FROM sizes ORDER BY size DESC LIMIT 1",
+    "SELECT name FROM sizes WHERE size = (SELECT max(size) FROM sizes)",
+    "SELECT name FROM sizes WHERE size + 2 IN (SELECT size FROM sizes)",
+    "SELECT name FROM sizes a WHERE NOT EXISTS (SELECT 1 FROM sizes WHERE size = a.size + 2)",
+    "SELECT a.name, b.name FROM sizes a LEFT JOIN sizes b ON b.size > a.size",
+    "SELECT name, count(*) FROM sizes GROUP BY ROLLUP (name)",
+]
+
+
+@pytest.mark.parametrize("text", IN_ONE_PASS + ONE_BY_ONE)
+def test_every_shape_equals_asking_each_server(spark, servers, tables, text):
     def ask(server_id):
         own = tables["sizes"].where(F.col("server_id") == server_id)
-        return [(server_id, *row) for row in rows(run_sql(spark, query, tables={"sizes": own}))]
+        return [(server_id, *row) for row in rows(run_sql(spark, text, tables={"sizes": own}))]
 
-    together = query_each_server(servers.where("server_id IN (1, 2, 60)"), query, tables)
-    assert rows(together) == ask(1) + ask(2) + ask(60)
+    query, targets = ServerQuery(text, tables), servers.where("server_id IN (1, 2, 60)")
+    assert rows(query.run(targets).rows) == ask(1) + ask(2) + ask(60)
+    assert (query.shared_pass(targets) is not None) == (text in IN_ONE_PASS)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        "SELECT name FROM sizes ORDER BY size DESC LIMIT 1",
-        "SELECT name FROM sizes WHERE size = (SELECT max(size) FROM sizes)",
-        "SELECT name FROM sizes WHERE size + 2 IN (SELECT size FROM sizes)",
-        "SELECT name FROM sizes a WHERE NOT EXISTS (SELECT 1 FROM sizes WHERE size = a.size + 2)",
-    ],
-)
-def test_what_cannot_run_per_server_is_refused(servers, tables, query):
-    with pytest.raises(FleetError, match="CANNOT_RUN_PER_SERVER"):
-        query_each_server(servers, query, tables)
+def test_a_selected_key_appears_once_and_other_clashes_are_numbered(servers, tables):
+    query = "SELECT *, 'x' AS status, 0 AS SERVER_ID FROM sizes ORDER BY size DESC LIMIT 1"
+    combined = query_fleet(servers.where("server_id < 3"), tables, query).combined()
+    assert rows(combined.drop("connection_name", "notification", "error_text")) == [
+        (1, "ok", "b", 7, "x", 0),
+        (2, "ok", "c", 0, "x", 0),
+    ]
+    assert combined.columns[-2:] == ["status_2", "SERVER_ID_2"]
+
+
+def test_ordinary_queries_match_their_statement(spark, awkward_dir):
+    answers = per_server_sql_job(spark, awkward_dir)
+    expected = (files("fleetframe.plans.querying") / "per_server_answers.sql").read_text()
+    assert_same_result(answers.drop("error_text"), run_in_duckdb(expected, awkward_dir))
+    assert answers.where("(status = 'error') <> (error_text IS NOT NULL)").isEmpty()
 
 
 def test_a_query_for_the_whole_fleet_may_have_any_shape(servers, tables):
@@ -103,7 +117,7 @@ def test_a_query_for_the_whole_fleet_may_have_any_shape(servers, tables):
         SELECT name, server_id FROM sizes a
         WHERE size = (SELECT max(size) FROM sizes b WHERE b.server_id = a.server_id)
     """
-    result = query_each_server(servers.where("server_id < 3"), largest, tables)
+    result = query_fleet(servers.where("server_id < 3"), tables, largest, fleet_wide=True).rows
     assert rows(result) == [(1, "b"), (2, "c")]
 
 
@@ -130,9 +144,23 @@ def test_an_invalid_query_is_every_targets_error(servers, tables):
     assert rows(result.combined().groupBy("status").count()) == [("error", 6), ("no_instance", 1)]
 
 
-def test_a_query_that_fails_too_often_is_given_up(servers, tables):
-    with pytest.raises(FleetError, match="TOO_MANY_FAILURES"):
-        run_on_servers(servers, "SELECT 1 div size FROM sizes", tables, max_failures=1)
+def test_healthy_servers_keep_their_rows_however_many_fail(spark):
+    fleet = spark.range(1, 301).toDF("server_id")
+    texts = fleet.selectExpr("server_id", "if(server_id % 2 = 0, '', 'bad') || server_id AS text")
+    outcome = ServerQuery("SELECT text::int FROM texts", {"texts": texts}).run(fleet)
+    assert rows(outcome.rows) == [(n, n) for n in range(2, 301, 2)]
+    assert [(n, f"'bad{n}'" in error) for n, error in rows(outcome.errors)] == [
+        (n, True) for n in range(1, 301, 2)
+    ]
+
+
+@pytest.mark.parametrize("fleet_wide", [False, True])
+def test_failures_are_found_without_any_hint(spark, fleet_wide):
+    fleet = spark.range(1, 21).toDF("server_id")
+    text = "SELECT 7, server_id FROM fleet WHERE assert_true(server_id <> 13) IS NULL"
+    outcome = ServerQuery(text, {"fleet": fleet}, fleet_wide=fleet_wide).run(fleet)
+    assert rows(outcome.rows) == [(n, 7) for n in range(1, 21) if n != 13]
+    assert rows(outcome.errors, "server_id") == [(13,)]
 
 
 def test_a_batch_stacks_results_and_keeps_messages(spark):

@@ -1,19 +1,26 @@
 """Streams across batches, restarts, replays and repeats that arrive in later batches."""
 
 import json
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetframe.operators.scripts import Script
 from fleetframe.sources.datasets import Dataset
 from fleetframe.sources.definitions import SqlSource
 from fleetframe.sources.tables import stream_table
 from fleetframe.streaming.batches import start_batches
 from fleetframe.streaming.counters import emitted_differences, stream_differences
 from fleetframe.streaming.log_blocks import emitted_blocks, stream_blocks
-from fleetframe.streaming.metrics import ReloadingDefinitions, delivered_metrics, stream_metrics
+from fleetframe.streaming.metrics import (
+    ReloadingDefinitions,
+    current_metrics,
+    delivered_metrics,
+    stream_metrics,
+    stream_problems,
+)
 from fleetframe.streaming.request_hours import hourly_figures, stream_request_hours
 from tests.comparison import rows
 from tests.recording import Recorder
@@ -44,41 +51,76 @@ def run_batches(spark, table, tmp_path, output):
     return run
 
 
+@pytest.fixture
+def merge_early(monkeypatch):
+    monkeypatch.setattr("fleetframe.streaming.state.MAX_PIECES", 2)
+
+
 def sample(polled, received, count):
     return {"polled_at": day(polled), "received_at": day(received), "txn_count": count}
 
 
-@pytest.mark.parametrize("arrival_disorder", [timedelta(days=1), None])
-def test_metrics_are_delivered_once_however_late(
-    spark, run_batches, output, tmp_path, caplog, arrival_disorder
-):
+def test_metrics_are_delivered_once_however_late(spark, run_batches, output, tmp_path, caplog):
     definitions = {
         "txn[?db_name]": "db_name,txn_count::SELECT * FROM db_polls",
         "broken": "SELECT nothing FROM db_polls",
         "failing": "SELECT server_id, polled_at, 1 div (txn_count * 0) AS x FROM db_polls",
     }
     sender = Recorder(tmp_path / "sent")
-    options = {"sender": sender.callback(), "arrival_disorder": arrival_disorder}
     run_batches(
         "db_polls",
-        partial(stream_metrics, definitions=[definitions], **options),
+        partial(stream_metrics, definitions=[definitions], sender=sender.callback()),
         [sample(3, 3, 1), sample(3, 3, 1), sample(8, 8, None)],
         [sample(3, 3, 1), sample(8, 8, None), sample(1, 9, 2)],
-        [sample(1, 9, 2)],
+        [sample(1, 9, 2), sample(5, 5, 3)],
         server_id=1,
         db_name="a",
     )
     assert rows(delivered_metrics(spark, output), "polled_at", "metric_key", "metric_value") == [
         (day(1), "txn[a]", "2"),
         (day(3), "txn[a]", "1"),
+        (day(5), "txn[a]", "3"),
         (day(8), "txn[a]", "0"),
     ]
     assert sorted(line for _, lines in sender.calls() for line in lines) == [
-        f"- txn[a] {value}" for value in range(3)
+        f"- txn[a] {value}" for value in range(4)
     ]
     assert all(text in caplog.text for text in ("NO_DATA_FOR_SEND", "broken", "DIVIDE_BY_ZERO"))
 
 
+def test_polls_are_corrected_and_fail_alone(spark, table, run_batches, output, tmp_path):
+    definitions = {
+        "LLD:dbs": "SELECT db_name FROM db_polls",
+        "ratio": "SELECT max(size) div sum(txn_count) FROM db_polls, sizes",
+        "rows": Script(lambda run: run.custom["times"] * len(run.target["db_polls"]), "int"),
+    }
+    sender = Recorder(tmp_path / "sent")
+    start = partial(
+        stream_metrics,
+        definitions=[definitions],
+        servers=table("server_id bigint, server_name string", (1, "x\\y"), (2, "z"), (3, "")),
+        tables={"sizes": table("server_id bigint, size int", (1, 12), (2, 12))},
+        custom={"times": 10},
+        sender=sender.callback(),
+    )
+    first = [{"server_id": n, "txn_count": 4 - 2 * n} for n in (1, 2, 3)]
+    late = {"server_id": 1, "db_name": "b", "txn_count": 1}
+    run_batches("db_polls", start, first, [*first, late], db_name="a", **sample(3, 3, None))
+
+    both = '{"data":[{"{#DB_NAME}":"a"},{"{#DB_NAME}":"b"}]}'
+    assert rows(current_metrics(spark, output), "host", "metric_key", "metric_value") == [
+        ("x y", "dbs", both),
+        ("x y", "ratio", "4"),
+        ("x y", "rows", "20"),
+        ("z", "dbs", '{"data":[{"{#DB_NAME}":"a"}]}'),
+        ("z", "rows", "10"),
+    ]
+    sent = [(host, len(lines)) for host, lines in sender.calls()]
+    assert sent == [("x y", 3), ("x y", 3), ("z", 2)]
+    problems = stream_problems(spark, output)
+    assert rows(problems, "server_id", "definition") == [(2, "ratio"), (3, None)]
+
+
 def test_definitions_reload_when_due_and_survive_a_bad_file(spark, tmp_path, caplog):
     path, now = tmp_path / "keys.json", [0]
     path.write_text(json.dumps({"k": "SELECT 1"}))
@@ -119,6 +161,7 @@ def test_a_stream_that_lost_its_progress_stops(spark, run_batches, output):
         run_batches("db_polls", stream_differences, [sample(3, 3, 1)], server_id=1, db_name="a")
 
 
+@pytest.mark.usefixtures("merge_early")
 def test_differences_skip_repeats_and_overtaken_samples(spark, run_batches, output):
     run_batches(
         "db_polls",
@@ -137,6 +180,34 @@ def test_differences_skip_repeats_and_overtaken_samples(spark, run_batches, outp
     ]
 
 
+@pytest.mark.parametrize(
+    "name, start, key, row",
+    [
+        ("db_polls", stream_differences, "server_id", lambda n: sample(n, n, 1) | {"db_name": "a"}),
+        ("run_logs", stream_blocks, "run_id", lambda n: {"seq": n, "is_retain": True}),
+    ],
+)
+def test_a_small_batch_writes_little_of_a_large_state(
+    spark, run_batches, output, name, start, key, row
+):
+    run_batches(name, start, [{key: n, **row(1)} for n in range(2000)], [{key: 7, **row(2)}])
+    dataset = Dataset(spark, output)
+    before, after = (version.tables for version in dataset.versions())
+    assert all(after[name] == table for name, table in before.items() if not table.appended)
+    assert {dataset.read(after[name]).count() for name in after.keys() - before} == {1}
+
+
+def test_readers_skip_what_a_failed_writer_appended(spark, output):
+    dataset = Dataset(spark, output)
+    for number in range(3):
+        if number:
+            dataset.stage(spark.range(-1, 0), append_to="log")
+        dataset.publish({"log": dataset.stage(spark.range(number, number + 1), append_to="log")})
+    dataset.stage(spark.range(-1, 0), append_to="log")
+    assert rows(Dataset(spark, output).table("log")) == [(0,), (1,), (2,)]
+
+
+@pytest.mark.usefixtures("merge_early")
 def test_a_block_stays_open_across_batches(spark, run_batches, output):
     def record(seq, **more):
         return {"seq": seq, "message": f"m{seq}", **more}
@@ -168,7 +239,7 @@ def test_late_rows_correct_past_hours(spark, run_batches, output):
         stream_request_hours,
         [first, first, request(day(3, 5), 50, 3, cpu_time=100)],
         [first, request(day(9, 2, 30), 51, 9)],
-        [request(day(3, 5, 59), 51, 10, cpu_time=3, total_elapsed_time=-4, blocked_by=-2)],
+        [request(day(3, 5, 59), 51, 4, cpu_time=3, total_elapsed_time=-4, blocked_by=-2)],
         server_id=1,
         request_no=0,
     )
