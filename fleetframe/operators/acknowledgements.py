@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetframe.functions.text import is_true, join_text
+from fleetframe.functions.text import first_element, is_true, join_text
 from fleetframe.sources.tables import LOG_RECORD
 
 # The sender prints: answer [{"response":"success","info":"processed: 3; failed: 0; total: 3"}]
@@ -13,6 +13,8 @@ ANSWER_PATTERN = r"(?i)answer[^\[]([^\n]+)"
 COUNTERS = ("processed", "failed", "total")
 MAX_COUNTER_DIGITS = 9
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def delivery_outcomes(logs: DataFrame) -> DataFrame:
     """Per run and ``batch_no``: the number of answers, a status and the summed counters.
@@ -46,14 +48,15 @@ def _first_object(text: Column) -> Column:
     """``response`` and ``info`` of the object that opens a JSON array; null for anything else."""
     # Spark's parser ignores whatever follows a complete value. Putting a seal behind the text and
     # finding it in second place proves that the text was exactly one value.
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(join_text("[", text, ",", seal.cast("string"), "]"))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.from_json(join_text("[", text, ",", seal, "]"), "array<string>", _STRICT_JSON)
+    first = first_element(F.from_json(text, "array<string>"))
     return F.when(
-        F.try_variant_get(sealed, "$[1]", "bigint") == seal,
-        F.try_variant_get(sealed, "$[0][0]", "struct<response string, info string>"),
+        (F.get(sealed, 1) == seal) & text.rlike(r"^\s*\[\s*\{"),
+        F.from_json(first, "response string, info string"),
     )
 
 
 def _counter(info: Column, name: str) -> Column:
-    digits = F.regexp_extract(info, f"{name}: ([0-9]+)", 1)
-    return F.when(F.length(digits).between(1, MAX_COUNTER_DIGITS), digits.try_cast("long"))
+    number = f"{name}: ([0-9]{{1,{MAX_COUNTER_DIGITS}}})(?![0-9])"
+    return F.regexp_extract(info, number, 1).try_cast("long")

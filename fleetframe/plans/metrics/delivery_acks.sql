@@ -9,11 +9,10 @@ WITH lines AS (
     FROM lines
 ), counters AS (
     SELECT *, [
-        CASE WHEN length(digits) BETWEEN 1 AND 9 THEN digits::BIGINT END
-        FOR digits IN [
-            regexp_extract(json_extract_string(reply, '$[0].info'), name || ': ([0-9]+)', 1)
-            FOR name IN ['processed', 'failed', 'total']
-        ]
+        try_cast(regexp_extract(
+            json_extract_string(reply, '$[0].info'), name || ': ([0-9]{1,9})([^0-9]|$)', 1
+        ) AS BIGINT)
+        FOR name IN ['processed', 'failed', 'total']
     ] AS numbers
     FROM replies
 )

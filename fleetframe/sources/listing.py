@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetframe.functions.text import or_zero
 from fleetframe.functions.wildcards import matches_any
 from fleetframe.sources.filesystem import Files, literal_path
 
@@ -20,7 +23,7 @@ def list_files(spark: SparkSession, roots: Sequence[str], pattern: str = "*") ->
     Columns: ``root``, ``dataset`` (the folder directly below the root; empty for a file that lies
     in the root), ``file_name``, ``file_type`` (the extension), ``path``, ``size_bytes`` and
     ``modified_at``. Markers, checksums and other files that start with ``_`` or ``.`` are left
-    out, and so are empty files.
+    out. An empty file has no ``modified_at``, since Spark tells only its path.
     """
     files = reduce(DataFrame.union, (_list_root(spark, root) for root in roots))
     return files.where(matches_any("file_name", [pattern]))
@@ -40,12 +43,15 @@ def _list_root(spark: SparkSession, root: str) -> DataFrame:
     names = F.split(F.regexp_replace("path", _SCHEME_AND_HOST, ""), "/")
     name = F.element_at(names, -1)
     listing = spark.read.load(literal_path(root), format="binaryFile", recursiveFileLookup=True)
-    return listing.select(
+    # The reader skips empty files, but its index of paths has them.
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in listing.inputFiles()]
+    indexed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    return indexed.join(listing, "path", "left").select(
         F.lit(root).alias("root"),
         F.when(F.size(names) > root_depth + 1, names[root_depth]).otherwise("").alias("dataset"),
         name.alias("file_name"),
         F.regexp_extract(name, r"\.([^.]+)$", 1).alias("file_type"),
         "path",
-        F.col("length").alias("size_bytes"),
+        or_zero("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )

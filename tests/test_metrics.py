@@ -6,6 +6,7 @@ import pytest
 
 from fleetframe.errors import FleetError
 from fleetframe.jobs.publish_metrics import publish_metrics
+from fleetframe.operators.acknowledgements import delivery_outcomes
 from fleetframe.operators.metrics import discovery_documents, keep_columns, unpivot_metrics
 from fleetframe.operators.scripts import Script
 from fleetframe.sources.definitions import SqlSource, load_definitions
@@ -143,3 +144,32 @@ def test_each_failure_costs_only_its_own_metrics(table, tmp_path):
         (2, "typed"),
         (3, None),
     ]
+
+
+def test_many_failing_servers_cost_the_others_nothing(spark, tmp_path):
+    servers = spark.range(1, 31).selectExpr("id AS server_id", "'host' AS server_name")
+    definitions = {
+        "ratio": "SELECT 1 div (server_id % 2) FROM servers",
+        "others": "FLEET:SELECT server_id, count(*) OVER () - 1 FROM servers",
+    }
+    published = publish_metrics(servers, [definitions], str(tmp_path), tables={"servers": servers})
+    assert rows(published.metrics.groupBy("metric_key", "metric_value").count()) == [
+        ("others", "29", 30),
+        ("ratio", "1", 15),
+    ]
+    assert rows(published.problems, "server_id") == list(zip(range(2, 31, 2)))
+
+
+@pytest.mark.parametrize(
+    "answer, status, processed",
+    [
+        ('[{"response":"success","info":"processed: 3"},{"a":1,"a":2}]', "success", 3),
+        ('[{"info":"processed: 1234567890; processed: 7"}]', "not_success", 7),
+        ('["{\\"response\\":\\"success\\"}"]', "bad_answer", None),
+        ("[{'response':'success'}]", "bad_answer", None),
+        ('[{"response":"success"}],1', "bad_answer", None),
+    ],
+)
+def test_unusual_answers(table, answer, status, processed):
+    printed = table("run_logs", {"message": f"answer {answer}"}, run_id=1, seq=1, batch_no=1)
+    assert rows(delivery_outcomes(printed), "status", "processed") == [(status, processed)]

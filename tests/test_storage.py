@@ -91,7 +91,7 @@ def test_state_survives_a_failed_write_and_areas_stay_apart(spark, tmp_path):
 def test_listing(spark, tmp_path):
     root, other = tmp_path / "a root+[1]", tmp_path / "other"
     sizes = {"top.txt": 1, "é %41/deep/x+y.TXT": 2, "é %41/_SUCCESS": 3, "é %41/z.csv": 4}
-    for name, size in {**sizes, "../other/d/o.txt": 5}.items():
+    for name, size in {**sizes, "../other/d/o.txt": 5, "é %41/a+b.txt": 0}.items():
         path = root / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(b"x" * size)
@@ -99,6 +99,7 @@ def test_listing(spark, tmp_path):
     listed = list_files(spark, [str(root), f"file:{other}/"], "*.txt")
 
     assert rows(listed, "size_bytes", "dataset", "file_name", "file_type", "path") == [
+        (0, "é %41", "a+b.txt", "txt", f"file:{root}/é %41/a+b.txt"),
         (1, "", "top.txt", "txt", f"file:{root}/top.txt"),
         (2, "é %41", "x+y.TXT", "TXT", f"file:{root}/é %41/deep/x+y.TXT"),
         (5, "d", "o.txt", "txt", f"file:{other}/d/o.txt"),
