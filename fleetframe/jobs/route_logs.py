@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,15 +14,17 @@ from fleetframe.errors import WORK_ERRORS, describe
 from fleetframe.functions.log_levels import DEFAULT_THRESHOLD, level_from_message
 from fleetframe.operators import logs
 from fleetframe.operators.ordered import number_slice
-from fleetframe.session import materialize, run_concurrently
+from fleetframe.session import materialize, run_concurrently, store
 from fleetframe.sources.callbacks import BulkReceiver, hand_over
 from fleetframe.sources.tables import LOG_RECORD
 
 log = logging.getLogger(__name__)
 
-# A new folder for text files, or a function of a run's id and some of its lines.
+# A new folder for text files, or a function of a run's id and some of its ``(seq, line)`` pairs.
 LogDestination = str | BulkReceiver
 
+_RANGE = "_range"
+
 
 @dataclass(frozen=True)
 class Routing:
@@ -42,20 +45,23 @@ def route_logs(
     """Classify and filter the records, join held blocks, and deliver the same lines everywhere.
 
     In text files each line follows its run's id and a tab, and the files in name order hold every
-    run in ``seq`` order. A function gets a run's lines in order too. Only a run that outgrows a
-    slice of 65,536 positions may reach it from several tasks, each with an ordered stretch.
+    run in ``seq`` order. A function gets a run's lines in that order too, one call after the other,
+    while different runs are served in parallel.
     A destination that fails is logged and does not affect the others.
     """
     emitted = logs.emissions(logs.classify(records, classifier), threshold)
-    lines = materialize(emitted.select(*LOG_RECORD, logs.log_line(verbose).alias("log_line")))
-    ordered = lines.repartitionByRange("run_id", number_slice("seq")).sortWithinPartitions(
-        *LOG_RECORD
+    ordered = materialize(
+        emitted.select(*LOG_RECORD, logs.log_line(verbose).alias("log_line"))
+        .repartitionByRange("run_id", number_slice("seq"))
+        .sortWithinPartitions(*LOG_RECORD)
+        .withColumn(_RANGE, F.spark_partition_id())
     )
 
     def deliver(destination: LogDestination) -> str | None:
         try:
             if callable(destination):
-                hand_over(ordered.select("run_id", "log_line"), destination)
+                for turn in _in_turns(ordered):
+                    hand_over(turn.select(*LOG_RECORD, "log_line"), destination)
             else:
                 ordered.select(F.concat_ws("\t", "run_id", "log_line")).write.text(destination)
         except WORK_ERRORS as error:
@@ -63,4 +69,31 @@ def route_logs(
             return describe(error)
         return None
 
-    return Routing(lines, run_concurrently(records.sparkSession, deliver, destinations))
+    errors = run_concurrently(records.sparkSession, deliver, destinations)
+    return Routing(ordered.drop(_RANGE), errors)
+
+
+def _in_turns(ordered: DataFrame) -> Iterator[DataFrame]:
+    """The lines in parts to be delivered one after the other, each with a run in one task only.
+
+    The first has every run as far as the range that it starts in goes, which is all of a short
+    one. Each further part takes the long runs one range further.
+    """
+    borders = ordered.groupBy(_RANGE).agg(F.min("run_id"), F.max("run_id")).collect()
+    ranges_so_far, continuations = Counter(), []
+    for number, first_run, last_run in sorted(borders):
+        if turn := ranges_so_far[first_run]:
+            continuations.append((number, first_run, turn))
+        ranges_so_far.update({first_run, last_run})
+    if not continuations:
+        yield ordered
+        return
+
+    # There is at most one continuation per partition.
+    keys, schema = [_RANGE, "run_id"], f"{_RANGE} int, run_id bigint, turn int"
+    turns = F.broadcast(ordered.sparkSession.createDataFrame(continuations, schema))
+    yield ordered.join(turns, keys, "left_anti")
+    later = store(ordered.join(turns, keys), partition_by="turn")
+    for turn in range(1, max(ranges_so_far.values())):
+        lines = later.where(F.col("turn") == turn)
+        yield lines.repartition("run_id").sortWithinPartitions(*LOG_RECORD)

@@ -63,7 +63,7 @@ def log_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of a log kept at DETAILED, delivered to text files and to a counting callback."""
     received = spark.sparkContext.accumulator(0)
 
-    def count_lines(run_id: int, lines: list[str]) -> None:
+    def count_lines(run_id: int, lines: list[tuple[int, str]]) -> None:
         received.add(len(lines))
 
     records = read_table(spark, data_dir, "run_logs")

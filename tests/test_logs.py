@@ -40,6 +40,12 @@ def test_emissions_equal_a_record_by_record_replay(spark, awkward_dir, threshold
     assert rows(logs.emissions(classified, threshold)) == expected
 
 
+def test_the_ready_made_query_prints_a_debug_log(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    records = logs.classify(read_table(spark, folder, "run_logs")).select(*logs.BLOCK_INPUT)
+    assert rows(queries.log_retain_flush(spark, folder)) == replay(records.collect(), "DEBUG")
+
+
 def test_a_classifier_is_asked_only_where_no_level_was_given(table):
     records = table(
         "seq int, log_level string, tool string",
@@ -74,15 +80,29 @@ def test_every_working_destination_gets_the_same_ordered_lines(table, tmp_path):
 
     assert [error is None for error in routing.errors] == [False, True, False, True]
     expected = [
-        (1, [f"{NOON} [DEBUG] a\r\nb", f"{NOON} [DETAILED] \td"]),
-        (2, [f"{NOON} [PROGRESS] e"]),
+        (1, [[3, f"{NOON} [DEBUG] a\r\nb"], [10, f"{NOON} [DETAILED] \td"]]),
+        (2, [[1, f"{NOON} [PROGRESS] e"]]),
     ]
     assert recorder.calls() == expected
     written = b"".join(part.read_bytes() for part in sorted(tmp_path.glob("text/part-*")))
-    in_files = [f"{run_id}\t{line}\n" for run_id, lines in expected for line in lines]
+    in_files = [f"{run_id}\t{line}\n" for run_id, lines in expected for _, line in lines]
     assert written.decode() == "".join(in_files)
 
 
+def test_very_long_runs_reach_a_callback_in_order(spark, table, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    numbered = spark.range(550_000).selectExpr("id div 400000 AS run_id", "id AS seq")
+    records = numbered.unionByName(table("run_logs"), allowMissingColumns=True)
+
+    def append(run_id, lines):
+        with open(tmp_path / f"run-{run_id}", "a") as file:
+            file.writelines(f"{seq}\n" for seq, _ in lines)
+
+    assert route_logs(records, [append]).errors == [None]
+    received = [seq for run in (0, 1) for seq in (tmp_path / f"run-{run}").read_text().split()]
+    assert list(map(int, received)) == list(range(550_000))
+
+
 def test_the_changes_of_one_release(table):
     text = "intro\n## [2.0.0] - 2025-01-02\n### Fixed\n- (db) new\n\n## 1.0.0 - 2025-01-01\n- old"
     changes = changelogs.list_changes(table("text string", (text,)), key=[])
