@@ -5,6 +5,7 @@ Numbers mean nothing outside their database, so access is saved and merged by lo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from fleetframe.functions.text import is_true
 from fleetframe.operators import access
 from fleetframe.operators.access import AccessCatalogue
 from fleetframe.operators.copy_requests import DEST_SERVER, SOURCE_DATABASE, Side, look_up, named_by
-from fleetframe.operators.joins import skew_join
+from fleetframe.operators.joins import skew_join, union_all
 from fleetframe.session import materialize, run_concurrently
 from fleetframe.sources.tables import DATABASE
 
@@ -58,7 +59,6 @@ def access_by_name(jobs: DataFrame, side: Side, catalogue: AccessCatalogue) -> A
     grants = (
         look_up(jobs, side, resolved)
         .withColumn("securable_name", F.coalesce(renamed, "securable_name"))
-        .fillna({"column_name": ""})
         .withColumns(_lowered("principal_name", "securable_name", "column_name"))
     )
     owners = with_login(named.where(access.is_owner()), "inner")
@@ -70,6 +70,18 @@ def access_by_name(jobs: DataFrame, side: Side, catalogue: AccessCatalogue) -> A
     )
 
 
+def access_entries(merged: Access) -> DataFrame:
+    """Merged memberships, grants and owners in one table, told apart by ``kind``."""
+    kinds = {
+        "membership": merged.memberships.withColumnRenamed("member_name", "principal_name"),
+        "grant": merged.grants,
+        "owner": merged.owners,
+    }
+    entries = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
+    named = ("principal_name", "role_name", "permission_name", "state_desc", *_TARGET)
+    return entries.select("job_id", "kind", *named, "owner_login", "origin")
+
+
 def merge_principals(restored: DataFrame, saved: DataFrame) -> DataFrame:
     """Add the saved principals to the restored ones, with each one's ``outcome``.
 
@@ -103,10 +115,9 @@ def merge_access(
     to the result changes nothing.
     """
     principals = merge_principals(restored.principals, saved.principals)
-    not_own = catalogue.principals.where(~access.is_own_principal())
-    built_in = look_up(jobs, SOURCE_DATABASE, not_own)
+    arrived = look_up(jobs, SOURCE_DATABASE, catalogue.principals)
     present = principals.select("job_id", "principal_name", "type_desc").union(
-        built_in.select("job_id", F.lower("principal_name"), "type_desc")
+        arrived.select("job_id", F.lower("principal_name"), "type_desc")
     )
     checks = (
         _check_memberships(saved.memberships, present),
@@ -114,13 +125,13 @@ def merge_access(
     )
     memberships, grants = run_concurrently(jobs.sparkSession, materialize, checks)
 
-    applied = grants.where("resolves").drop("resolves")
-    inherited = restored.grants.dropna(subset="securable_name")
+    applied = [checked.where("resolves").drop("resolves") for checked in (memberships, grants)]
+    every_owner = jobs.select("job_id").join(restored.owners, "job_id", "left")
     merged = Access(
         principals,
-        restored.memberships.union(memberships.where("resolves").drop("resolves")).distinct(),
-        inherited.join(applied, ["job_id", *_GRANT], "left_anti").unionByName(applied),
-        restored.owners.join(saved.owners, "job_id", "left_anti").unionByName(saved.owners),
+        _overlay(restored.memberships, applied[0], ("role_name", "member_name")),
+        _overlay(restored.grants.dropna(subset="securable_name"), applied[1], _GRANT),
+        _overlay(every_owner, saved.owners, ()),
     )
     skipped = _left_out(memberships, "membership", "PRINCIPAL_NOT_FOUND").union(
         _left_out(grants, "grant", "SECURABLE_NOT_FOUND")
@@ -128,6 +139,15 @@ def merge_access(
     return merged, skipped
 
 
+def _overlay(restored: DataFrame, saved: DataFrame, subject: Sequence[str]) -> DataFrame:
+    """The saved entries and the restored ones about other subjects, each with its ``origin``."""
+    same = F.struct("job_id", *subject).alias("subject")
+    inherited = restored.select(*saved.columns, same).join(saved.select(same), "subject", "anti")
+    return inherited.select(*saved.columns, F.lit("source").alias("origin")).union(
+        saved.withColumn("origin", F.lit("saved"))
+    )
+
+
 def _check_memberships(memberships: DataFrame, present: DataFrame) -> DataFrame:
     """A membership ``resolves`` if both of its principals are present."""
     names = memberships.withColumn("principal_name", F.explode(F.array("role_name", "member_name")))
@@ -154,7 +174,7 @@ def _check_grants(
     matched = look_up(in_source, SOURCE_DATABASE, things, "left", also_on=target)
 
     column = F.col("column_name")
-    has_column = (column == "") | F.exists("column_names", lambda name: F.lower(name) == column)
+    has_column = column.isNull() | F.exists("column_names", lambda name: F.lower(name) == column)
     resolves = (
         (F.col("securable_class") == "DATABASE")
         | F.col("type_desc").isNotNull()

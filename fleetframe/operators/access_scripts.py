@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetframe.functions.text import CRLF, join_text, or_zero, ordered_texts
+from fleetframe.functions.text import CRLF, join_text, ordered_texts
 from fleetframe.operators import access
 from fleetframe.operators.access import AccessCatalogue
-from fleetframe.operators.joins import skew_join, union_all
+from fleetframe.operators.joins import union_all
+from fleetframe.operators.ordered import row_number, with_running
 from fleetframe.session import materialize
 from fleetframe.sources.tables import DATABASE
 
@@ -41,25 +42,16 @@ class AccessScripts:
     def texts(self, statements_per_part: int = STATEMENTS_PER_PART) -> DataFrame:
         """Each database's ``script_text``, in which a GO line follows every statement.
 
-        A script too large for one cell comes in parts of about ``statements_per_part`` statements
-        or fewer, to be run by ``part_no``. The order within a section is free, so sections are
-        split by hash and nothing has to be ranked.
+        Statements are ordered by section and then by their text. So that no cell is too large,
+        every ``statements_per_part`` of them make a part, to be run by ``part_no`` from 0.
         """
-        statements = self._entries.dropna(subset="statement_text")
-        large = (
-            statements.groupBy(*DATABASE)
-            .agg(F.ceil(F.count("*") / statements_per_part).alias("splits"))
-            .where(F.col("splits") > 1)
-        )
-        # The statements are stored, so a retried task gives its rows the same ids again.
-        identified = statements.withColumn("row_id", F.monotonically_increasing_id())
-        part_no = F.col("section") * F.col("splits") + F.pmod(F.xxhash64("row_id"), "splits")
-        batches = ordered_texts("section", join_text(F.col("statement_text"), BATCH_END))
-        return (
-            skew_join(identified, large, DATABASE, "left")
-            .groupBy(*DATABASE, or_zero(part_no).alias("part_no"))
-            .agg(F.array_join(batches, "").alias("script_text"))
-        )
+        statements = self._entries.dropna(subset="statement_text").drop("rejected")
+        order = ["section", "statement_text"]
+        numbered = with_running(statements, DATABASE, order, position=row_number())
+        part_no = F.floor((F.col("position") - 1) / statements_per_part).alias("part_no")
+        batches = ordered_texts("position", join_text(F.col("statement_text"), BATCH_END))
+        script = F.array_join(batches, "").alias("script_text")
+        return numbered.groupBy(*DATABASE, part_no).agg(script)
 
     def rejected(self) -> DataFrame:
         """The grants that no script holds because their target is gone, with the ``reason``."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
@@ -33,6 +34,12 @@ def all_queries() -> dict[str, Query]:
 
 
 def equivalent_sql(query: Query) -> str | None:
-    """The DuckDB statement that gives the same result as ``query``, if there is one."""
+    """The DuckDB statement that gives the same result as ``query``, if there is one.
+
+    In its file, ``${name}`` stands for the statement of another ready-made query.
+    """
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    return path.read_text(encoding="utf-8") if path.exists() else None
+    if not path.exists():
+        return None
+    text = path.read_text(encoding="utf-8")
+    return re.sub(r"\$\{(\w+)}", lambda name: f"({equivalent_sql(all_queries()[name[1]])})", text)

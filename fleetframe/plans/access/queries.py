@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetframe.jobs.access import export_access, read_catalogue, restore_access
 from fleetframe.operators import access, roles
 from fleetframe.operators.access_drift import object_grant_drift
+from fleetframe.operators.access_merge import Access, access_entries
 from fleetframe.operators.access_scripts import AccessScripts
 from fleetframe.session import scratch_folder
 from fleetframe.sources.tables import DATABASE, read_table, read_tables
@@ -18,6 +19,13 @@ def _grants(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.resolved_grants(*tables.values())
 
 
+def _restored(spark: SparkSession, data_dir: str) -> Access:
+    requests = read_table(spark, data_dir, "copy_jobs")
+    folder = scratch_folder(spark, "restored-access")
+    restored = restore_access(requests, read_catalogue(spark, data_dir), folder)
+    return Access(*map(restored.table, Access._fields))
+
+
 def user_principals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each database's own users and roles, their logins, and the statements that recreate them."""
     return access.own_principals(*read_tables(spark, data_dir, "db_principals", "servers").values())
@@ -84,6 +92,9 @@ def permission_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permission_restore_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each destination's access into its copy, and tell what became of every principal."""
-    requests = read_table(spark, data_dir, "copy_jobs")
-    folder = scratch_folder(spark, "restored-access")
-    return restore_access(requests, read_catalogue(spark, data_dir), folder).tables()["principals"]
+    return _restored(spark, data_dir).principals
+
+
+def restored_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each copy's memberships, grants and owner once its destination's saved access is applied."""
+    return access_entries(_restored(spark, data_dir))

@@ -1,5 +1,7 @@
 """Exporting access, and carrying it across a copy. All names and logins are made up."""
 
+from dataclasses import replace
+
 import pytest
 
 from fleetframe.jobs.access import export_access, exported_script, read_catalogue, restore_access
@@ -78,20 +80,17 @@ def test_a_script_runs_from_principals_to_the_owner(catalogue, tmp_path):
     assert rejected == [("src", "ALTER", "SECURABLE_NOT_FOUND")]
 
 
-def test_a_script_in_parts_keeps_its_statements_and_their_sections(spark, awkward_dir):
-    scripts = AccessScripts(read_catalogue(spark, awkward_dir))
+def test_parts_make_up_the_script_whatever_the_partitioning(spark, awkward_dir):
+    catalogue = read_catalogue(spark, awkward_dir)
+    scripts = AccessScripts(catalogue)
     parts = rows(scripts.texts(statements_per_part=4))
     whole = rows(scripts.texts())
     assert len(parts) > 3 * len(whole)
-
-    def sections(script):
-        openings = (statement.split(" ")[0] for statement in script.split(GO))
-        return [word if word in ("IF", "EXEC", "ALTER", "") else "GRANT" for word in openings]
-
     for server_id, db_name, _, script in whole:
-        rejoined = "".join(part[3] for part in parts if part[:2] == (server_id, db_name))
-        assert sorted(rejoined.split(GO)) == sorted(script.split(GO))
-        assert sections(rejoined) == sections(script)
+        assert "".join(part[3] for part in parts if part[:2] == (server_id, db_name)) == script
+
+    dealt_anew = replace(catalogue, permissions=catalogue.permissions.repartition(5))
+    assert rows(AccessScripts(dealt_anew).texts(statements_per_part=4)) == parts
 
 
 def test_saved_entries_win_and_are_added(restored):
@@ -99,14 +98,17 @@ def test_saved_entries_win_and_are_added(restored):
         (1, "ann", "remapped", "SQL_USER", "ann_test"),
         (1, "team", "created", "DATABASE_ROLE", None),
     ]
-    assert rows(restored["memberships"]) == [(1, "db_owner", "ann"), (1, "team", "ann")]
+    assert rows(restored["memberships"]) == [
+        (1, "db_owner", "ann", "source"),
+        (1, "team", "ann", "saved"),
+    ]
     assert rows(restored["grants"].drop("job_id")) == [
-        ("ann", "ALTER", "ROLE", "[team]", "", "GRANT"),
-        ("ann", "SELECT", "OBJECT", "[dbo].[t]]]", "c", "GRANT_WITH_GRANT_OPTION"),
-        ("ann", "UPDATE", "OBJECT", "[dbo].[t]]]", "", "DENY"),
-        ("team", "CONNECT", "DATABASE", "[dst]", "", "GRANT"),
+        ("ann", "ALTER", "ROLE", "[team]", None, "GRANT", "saved"),
+        ("ann", "SELECT", "OBJECT", "[dbo].[t]]]", "c", "GRANT_WITH_GRANT_OPTION", "source"),
+        ("ann", "UPDATE", "OBJECT", "[dbo].[t]]]", None, "DENY", "saved"),
+        ("team", "CONNECT", "DATABASE", "[dst]", None, "GRANT", "saved"),
     ]
-    assert rows(restored["owners"]) == [(1, "tester")]
+    assert rows(restored["owners"]) == [(1, "tester", "saved")]
 
 
 def test_saved_entries_without_a_place_are_skipped(restored):
@@ -116,7 +118,7 @@ def test_saved_entries_without_a_place_are_skipped(restored):
 
 
 def test_applying_the_saved_access_again_changes_nothing(requests, catalogue, restored):
-    merged = Access(*(restored[name].drop("outcome") for name in Access._fields))
+    merged = Access(*(restored[name].drop("outcome", "origin") for name in Access._fields))
     saved = Access(*(restored[f"saved_{name}"] for name in Access._fields))
     again, _ = merge_access(requests, merged, saved, catalogue)
-    assert [rows(part.drop("outcome")) for part in again] == [rows(part) for part in merged]
+    assert [rows(part.drop("outcome", "origin")) for part in again] == list(map(rows, merged))
