@@ -3,7 +3,7 @@
 ``edges`` have the columns ``source`` and ``target``, and ``scope`` names the columns that tell the
 graphs apart. Rings, loops and repeated edges are fine. The graphs are measured first. Those with
 at most ``edges_per_task`` edges, usually all, are each handled by one task in a single pass.
-Larger ones are spread over the cluster and closed by repeated joins.
+Larger ones are spread over the cluster, and give the same result by joins that double the distance.
 """
 
 from __future__ import annotations
@@ -14,22 +14,44 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetframe.operators.doubling import close_by_joins, count_by_doubling
 from fleetframe.operators.joins import skew_join
 from fleetframe.operators.ordered import large_groups
 from fleetframe.operators.sequential import map_ordered_groups
 from fleetframe.session import materialize
 
 EDGES_PER_TASK = 20_000
+# Listing pairs is quadratic, so this is what keeps a task's output within a million rows a graph.
+EDGES_PER_LISTING_TASK = 1_000
 
 
 def reachable(
-    edges: DataFrame, scope: Sequence[str], edges_per_task: int = EDGES_PER_TASK
+    edges: DataFrame, scope: Sequence[str], edges_per_task: int = EDGES_PER_LISTING_TASK
 ) -> DataFrame:
-    """One row per ``source`` and other node (``target``) it reaches, with the least ``hops``."""
-    small, large = _by_size(edges, scope, edges_per_task)
+    """One row per ``source`` and other node (``target``) it reaches, with the least ``hops``.
+
+    Most sources are leaves, which nothing leads to. Only the rest is searched, and the leaves are
+    then attached with one join.
+    """
+    steps = _distinct_edges(edges, scope)
+    entered = steps.select(*scope, F.col("target").alias("source"), F.lit(True).alias("is_inner"))
+    steps = materialize(skew_join(steps, entered.distinct(), [*scope, "source"], "left"))
+    small, large = _by_size(steps.where("is_inner").drop("is_inner"), scope, edges_per_task)
     schema = small.withColumn("hops", F.lit(1)).schema.simpleString()
-    pairs = map_ordered_groups(small, scope, [], _search_from_every_node, schema)
-    return pairs if large is None else pairs.unionByName(_close_by_joins(large, scope))
+    inner = map_ordered_groups(small, scope, [], _search_from_every_node, schema)
+    if large is not None:
+        inner = inner.unionByName(close_by_joins(large, scope))
+    inner = materialize(inner)
+
+    leaves = steps.where("is_inner IS NULL").select(*scope, "source", F.col("target").alias("via"))
+    onward = skew_join(leaves, inner.withColumnRenamed("source", "via"), [*scope, "via"])
+    attached = (
+        leaves.withColumns({"target": F.col("via"), "hops": F.lit(0)})
+        .unionByName(onward)
+        .groupBy(*scope, "source", "target")
+        .agg((F.min("hops") + 1).alias("hops"))
+    )
+    return inner.unionByName(attached)
 
 
 def count_sources(
@@ -37,36 +59,25 @@ def count_sources(
 ) -> DataFrame:
     """Per ``target``: its ``direct`` and ``overall`` number of sources, and if it ``is_end``.
 
-    A node is never its own source, and an end leads nowhere. Small graphs are counted without
-    listing their pairs.
+    A node is never its own source, and an end leads nowhere. Chains, trees and rings of any size
+    are counted without listing their pairs.
     """
-    small, large = _by_size(edges, scope, edges_per_task)
+    small, large = _by_size(_distinct_edges(edges, scope), scope, edges_per_task)
     figures = {"direct": F.lit(0).cast("long"), "overall": F.lit(0).cast("long")}
     shape = small.drop("source").withColumns({**figures, "is_end": F.lit(True)})
     counts = map_ordered_groups(small, scope, [], _count_in_graph, shape.schema.simpleString())
-    if large is None:
-        return counts
-
-    is_reached = F.col("node") == F.col("target")
-    return counts.union(
-        _close_by_joins(large, scope)
-        .withColumn("node", F.explode(F.array("source", "target")))
-        .groupBy(*scope, "node")
-        .agg(
-            F.count_if(is_reached & (F.col("hops") == 1)).alias("direct"),
-            F.count_if(is_reached).alias("overall"),
-            F.every(is_reached).alias("is_end"),
-        )
-        .where(F.col("direct") > 0)
-    )
+    return counts if large is None else counts.union(count_by_doubling(large, scope))
+
+
+def _distinct_edges(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    loopless = edges.where(F.col("source") != F.col("target"))
+    return materialize(loopless.select(*scope, "source", "target").distinct())
 
 
 def _by_size(
-    edges: DataFrame, scope: Sequence[str], edges_per_task: int
+    steps: DataFrame, scope: Sequence[str], edges_per_task: int
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The distinct edges of the small graphs, and those of the large ones if there are any."""
-    loopless = edges.where(F.col("source") != F.col("target"))
-    steps = materialize(loopless.select(*scope, "source", "target").distinct())
+    """The edges of the small graphs, and those of the large ones if there are any."""
     large = large_groups(steps, scope, edges_per_task)
     if large.isEmpty():
         return steps, None
@@ -119,23 +130,3 @@ def _sources_first(targets: dict[int, set[int]]) -> list[int]:
             seen.add(node)
             stack += [(node, True), *((target, False) for target in targets[node])]
     return finished[::-1]
-
-
-def _close_by_joins(steps: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Each pass extends the longest known paths by every known path, doubling the distance."""
-    pair = [*scope, "source", "target"]
-    known = newest = materialize(steps.withColumn("hops", F.lit(1)))
-    covered = 1
-    while not (longest := newest.where(F.col("hops") == covered)).isEmpty():
-        heads = longest.select(*scope, "source", F.col("target").alias("via"))
-        tails = known.withColumnRenamed("source", "via")
-        extended = (
-            skew_join(heads, tails, [*scope, "via"])
-            .where(F.col("source") != F.col("target"))
-            .groupBy(*pair)
-            .agg((F.min("hops") + covered).alias("hops"))
-        )
-        newest = materialize(extended.join(known, pair, "left_anti"))
-        known = known.unionByName(newest)
-        covered *= 2
-    return known

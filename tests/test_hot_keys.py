@@ -99,7 +99,7 @@ def shortest_paths(edges):
     return [(*pair, hops) for pair, hops in distances.items() if pair[0] != pair[1]]
 
 
-@pytest.mark.parametrize("edges_per_task", [6, 1000])
+@pytest.mark.parametrize("edges_per_task", [2, 1000])
 def test_reachability_is_the_same_in_a_task_and_by_joins(table, edges_per_task):
     draw = random.Random(2)
     graphs = {
@@ -107,6 +107,9 @@ def test_reachability_is_the_same_in_a_task_and_by_joins(table, edges_per_task):
         "ring": [(1, 2), (2, 3), (3, 1), (3, 3), (1, 2)],
         "tangle": [(draw.randrange(12), draw.randrange(12)) for _ in range(20)],
     }
+    for number in range(40):
+        sources = [*range(12), *draw.sample(range(14), number % 4)]
+        graphs[f"few forks {number}"] = [(source, draw.randrange(14)) for source in sources]
     edges = table(
         "graph string, source int, target int",
         *((name, *edge) for name, graph in graphs.items() for edge in graph),
@@ -124,10 +127,18 @@ def test_reachability_is_the_same_in_a_task_and_by_joins(table, edges_per_task):
     assert rows(count_sources(edges, ["graph"], edges_per_task)) == sorted(counts)
 
 
-def test_a_long_chain_is_counted_without_listing_its_pairs(spark):
-    chain = spark.range(15_000).selectExpr("1 AS graph", "id AS source", "id + 1 AS target")
-    counts = count_sources(chain, ["graph"])
-    assert counts.where("overall = target AND direct = 1").count() == 15_000
+def test_long_chains_and_rings_are_counted_without_listing_their_pairs(spark):
+    def graph(name, edges, target):
+        return spark.range(edges).selectExpr(f"'{name}' AS graph", "id AS source", target)
+
+    edges = (
+        graph("short", 15_000, "id + 1 AS target")
+        .union(graph("long", 100_000, "id + 1"))
+        .union(graph("ring", 100_000, "(id + 1) % 100000"))
+    )
+    right = "overall = if(graph = 'ring', 99999, target) AND direct = 1"
+    counts = count_sources(edges, ["graph"]).where(right).groupBy("graph").count()
+    assert rows(counts) == [("long", 100_000), ("ring", 100_000), ("short", 15_000)]
 
 
 def test_ordered_groups_stay_whole_across_arrow_batches(readings, configure):
