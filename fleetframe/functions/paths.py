@@ -45,6 +45,11 @@ def backup_prefix(server_name: ColumnOrName, db_name: ColumnOrName) -> Column:
     return name_part(join_text(as_column(server_name), ".", as_column(db_name)))
 
 
+def backup_file_name(server_name: ColumnOrName, db_name: ColumnOrName) -> Column:
+    """The name of a fresh backup for copying."""
+    return join_text(backup_prefix(server_name, db_name), f".{BACKUP_SUFFIX}")
+
+
 def restored_file_name(
     db_name: Column, logical_name: Column, type_desc: Column, file_no: Column
 ) -> Column:

@@ -1,7 +1,7 @@
 """The administration statements that plans and exports hand to a database server.
 
-Names are inserted as they are, except where :func:`quote_name` is applied. The library only
-renders these statements; check them before running them against names you do not trust.
+Names are inserted as they are, except by :func:`fill_escaped` and :func:`quote_name`. The library
+only renders these statements; check them before running them against names you do not trust.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ GRANT = "{state} {permission}{target} TO [{grantee}]{option}"
 GRANT_TARGET = " ON {securable_class}::{securable}{column}"
 CHANGE_OWNER = "ALTER AUTHORIZATION ON DATABASE::[{database}] TO [{login}]"
 RESTORE_DATABASE = "RESTORE DATABASE [{database}] FROM DISK = '{path}' WITH STATS = 10"
+BACKUP_DATABASE = "BACKUP DATABASE [{database}] TO DISK = '{path}' WITH STATS = 10"
+KILL_SESSION = "KILL {session}"
 MOVE_FILE = "MOVE '{name}' TO '{path}'"
 SHRINK_LOG = "DBCC SHRINKFILE([{name}],1)"
 SHRINK_ROWS = "DBCC SHRINKFILE([{name}],1,NOTRUNCATE);DBCC SHRINKFILE([{name}],1,TRUNCATEONLY);"
@@ -41,6 +43,16 @@ def fill(wording: str, **fields: Column) -> Column:
     return join_text(*parts)
 
 
+def fill_escaped(wording: str, **fields: Column) -> Column:
+    """:func:`fill` for fields in brackets or quotes, within which the closing one is doubled."""
+
+    def escaped(field: str) -> Column:
+        closing = wording.partition(f"{{{field}}}")[2][0]
+        return F.replace(fields[field], F.lit(closing), F.lit(closing * 2))
+
+    return fill(wording, **{field: escaped(field) for field in fields})
+
+
 def quote_name(name: Column) -> Column:
     """The name in square brackets, with each ``]`` doubled."""
     return join_text("[", F.replace(name, F.lit("]"), F.lit("]]")), "]")

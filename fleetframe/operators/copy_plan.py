@@ -3,29 +3,40 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetframe.functions.paths import BACKUP_SUFFIX, as_folder, backup_prefix
-from fleetframe.functions.statements import MOVE_FILE, RESTORE_DATABASE, fill
-from fleetframe.functions.text import has_text, join_text, ordered_texts
+from fleetframe.functions.paths import as_folder, backup_file_name
+from fleetframe.functions.text import has_text, join_text
 from fleetframe.operators import placement
 from fleetframe.operators.backups import SNAPSHOT, choose_sources
 from fleetframe.operators.copy_requests import (
     DEST_DATABASE,
     DEST_SERVER,
+    SOURCE_DATABASE,
     SOURCE_SERVER,
     file_moves,
     look_up,
     named_by,
+    with_both_databases,
 )
 from fleetframe.operators.joins import skew_join, union_all
 from fleetframe.operators.packing import pack_files
 from fleetframe.operators.volumes import eligible_volumes, with_credit
-from fleetframe.session import materialize
+from fleetframe.session import materialize, run_concurrently
+from fleetframe.sources.tables import DATABASE
 
 _VOLUME_FIGURES = ("usable_bytes", "free_bytes", "credit_bytes", "files_allowed")
+_NEEDED_FOR_MOVES = (
+    "job_id",
+    "strategy",
+    "file_map",
+    "folder_map",
+    *SOURCE_DATABASE.values(),
+    *DEST_DATABASE.values(),
+)
 _SUMMARY_KEYS = {
     "BACKUP KIND": "source_kind",
     "BACKUP PATH": "backup_path",
@@ -55,14 +66,25 @@ class CopyPlan:
 def plan_copies(
     jobs: DataFrame, servers: DataFrame, looks: DataFrame, files: DataFrame, reports: DataFrame
 ) -> CopyPlan:
-    """Plan each request on its own, from the share listings, database files and volume reports."""
-    reports = reports.where(has_text("mount_point"))
+    """Plan each request on its own, from the share listings, database files and volume reports.
+
+    The fleet's files and reports are each read once, to keep those that the requests name.
+    """
+    databases = with_both_databases(jobs).select(*DATABASE).distinct()
+    mounted = reports.where(has_text("mount_point")).drop("volume_label", "capacity_bytes")
+    files, reports = _materialize_all(
+        skew_join(files.drop("used_pages", "max_pages"), databases, DATABASE, "left_semi"),
+        named_by(jobs, DEST_SERVER, mounted).distinct(),
+    )
     requests = materialize(_decide(jobs, servers, looks, files, reports))
     by_size = _using(requests, placement.BY_SIZE)
-    replaced = named_by(by_size, DEST_DATABASE, files)
-    credited = with_credit(eligible_volumes(by_size, reports), replaced, reports)
-    volumes = materialize(credited.select("job_id", "mount_point", *_VOLUME_FIGURES))
-    return CopyPlan(requests, volumes, _final_paths(requests, volumes, files, reports))
+    credited = with_credit(eligible_volumes(by_size, reports), files, reports)
+    volumes, moves = _materialize_all(
+        credited.select("job_id", "mount_point", *_VOLUME_FIGURES),
+        file_moves(requests.dropna(subset="strategy").select(*_NEEDED_FOR_MOVES), files),
+    )
+    placed = materialize(_final_paths(requests, moves, volumes, files, reports))
+    return CopyPlan(requests, volumes, placed)
 
 
 def dry_run_report(plan: CopyPlan) -> DataFrame:
@@ -92,32 +114,11 @@ def dry_run_report(plan: CopyPlan) -> DataFrame:
             _entries(plan.files, file, fate),
         ]
     )
-    # Sorting samples its input first; the shuffle keeps that from planning every copy twice.
-    return report.repartition("job_id", "report_key").orderBy("job_id", "report_key")
+    return report.orderBy("job_id", "report_key")
 
 
-def restore_statements(plan: CopyPlan) -> DataFrame:
-    """Per request: the ``restore_command`` that carries it out, or else an ``error_code``.
-
-    One file without a place stops its whole request.
-    """
-    move = fill(MOVE_FILE, name=F.col("logical_name"), path=F.col("dest_path"))
-    moves = plan.files.groupBy("job_id").agg(
-        ordered_texts("file_no", move).alias("moves"),
-        F.min("error_code").alias("file_error"),
-    )
-    command = F.concat_ws(
-        ", ",
-        fill(RESTORE_DATABASE, database=F.col("dest_db"), path=F.col("backup_path")),
-        F.when(F.col("dest_exists"), "REPLACE"),
-        F.when(F.col("strategy") != placement.KEEP_PATHS, F.col("moves")),
-    )
-    error_code = F.coalesce("error_code", "file_error")
-    return plan.requests.join(moves, "job_id", "left").select(
-        "job_id",
-        F.when(error_code.isNull(), command).alias("restore_command"),
-        error_code.alias("error_code"),
-    )
+def _materialize_all(*steps: DataFrame) -> list[DataFrame]:
+    return run_concurrently(steps[0].sparkSession, materialize, steps)
 
 
 def _decide(
@@ -132,7 +133,7 @@ def _decide(
 
     folder = F.when(has_text("backup_folder"), as_folder("backup_folder")).otherwise("")
     source = F.coalesce("source_name", F.col("source_server_id").cast("string"))
-    snapshot = join_text(folder, backup_prefix(source, "source_db"), f".{BACKUP_SUFFIX}")
+    snapshot = join_text(folder, backup_file_name(source, "source_db"))
     fresh = F.when(F.col("source_kind") == SNAPSHOT, snapshot)
     outcome = F.col("outcome")
     error_code = F.coalesce("error_code", F.when(~outcome.isin(*placement.STRATEGIES), outcome))
@@ -150,18 +151,15 @@ def _using(requests: DataFrame, strategy: str) -> DataFrame:
 
 
 def _final_paths(
-    requests: DataFrame, volumes: DataFrame, files: DataFrame, reports: DataFrame
+    requests: DataFrame, moved: DataFrame, volumes: DataFrame, files: DataFrame, reports: DataFrame
 ) -> DataFrame:
-    def moves(strategy: str) -> DataFrame:
-        return file_moves(_using(requests, strategy).drop("error_code"), files)
-
+    moves = partial(_using, moved)
     usable = volumes.withColumn("free_bytes", F.col("usable_bytes"))
     packed = pack_files(moves(placement.BY_SIZE), usable).withColumnRenamed("error_code", "no_room")
     folders = placement.folders_on_volumes(_using(requests, placement.BY_SIZE), reports)
-    existing = named_by(_using(requests, placement.BESIDE_EXISTING), DEST_DATABASE, files)
     in_folders = [
         skew_join(packed, folders, ["job_id", "mount_point"], "left"),
-        placement.place_beside_existing(moves(placement.BESIDE_EXISTING), existing),
+        placement.place_beside_existing(moves(placement.BESIDE_EXISTING), files),
         placement.place_in_turn(moves(placement.IN_TURN)),
     ]
     with_paths = [

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.functions.text import join_text, or_empty
-from fleetframe.operators import backups, placement, volumes
-from fleetframe.operators.copy_plan import CopyPlan, dry_run_report, plan_copies, restore_statements
+from fleetframe.operators import backups, copy_commands, placement, volumes
+from fleetframe.operators.copy_plan import CopyPlan, dry_run_report, plan_copies
 from fleetframe.operators.copy_requests import DEST_DATABASE, file_moves, named_by
 from fleetframe.operators.packing import BIGGEST_FIRST, TIGHTEST_FIT, pack_files
-from fleetframe.sources.tables import read_tables
+from fleetframe.sources.tables import read_table, read_tables
 
 FRESH_SINCE = datetime(2025, 3, 3)
 
@@ -131,4 +131,16 @@ def copy_suggest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement that carries out each request, or the error that stops it."""
-    return restore_statements(_plan(spark, data_dir))
+    options = read_table(spark, data_dir, "restore_options")
+    return copy_commands.restore_statements(_plan(spark, data_dir), options)
+
+
+def backup_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statement that takes the backup, for each request that needs a fresh one."""
+    tables = _jobs_and(spark, data_dir, "servers", "share_files", "db_files")
+    return copy_commands.backup_statements(*tables)
+
+
+def sessions_to_kill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions that each request would disconnect from its destination database."""
+    return copy_commands.kill_statements(*_jobs_and(spark, data_dir, "request_polls"))

@@ -361,6 +361,9 @@ def write_awkward_fleet(folder: Path, like: Path, seed: int = 7) -> None:
     """Write the fleet's tables into ``folder``, with the schemas of the tables in ``like``."""
     draw = _Draw(seed)
     tables = _registry(draw) | _storage(draw) | _access(draw) | _activity(draw) | _shop(draw)
+    tables["restore_options"] = draw.rows(
+        200, ["job_id"], job_id=lambda n: 2 * n, with_replace=FLAGS, no_recovery=FLAGS
+    )
     for name, rows in tables.items():
         draw.shuffle(rows)
         schema = pq.read_schema(like / f"{name}.parquet")

@@ -1,14 +1,17 @@
 """Placing files, and the whole plan of a copy."""
 
+import re
 from datetime import datetime
 
 import pytest
 
-from fleetframe.operators.copy_plan import dry_run_report, plan_copies, restore_statements
+from fleetframe.operators.copy_commands import restore_statements
+from fleetframe.operators.copy_plan import dry_run_report, plan_copies
 from fleetframe.operators.copy_requests import file_moves
 from fleetframe.operators.packing import BIGGEST_FIRST, Algorithm, pack_files
 from fleetframe.plans.copies import queries
-from tests.comparison import rows
+from fleetframe.sources.tables import read_table
+from tests.comparison import physical_plan, rows
 
 PAGE = 8192
 SWITCHES = ("use_recent", "must_use", "no_relocate", "use_current_folders", "must_replace")
@@ -121,8 +124,9 @@ def test_each_strategy_and_error_shows_in_the_report(report, job_id, values):
     assert [value for _, key, value in own if key.startswith(("FILE", "ERROR"))] == values
 
 
-def test_restore_statements(plan):
-    statements = restore_statements(plan).collect()
+def test_restore_statements(plan, table):
+    options = table("restore_options", (1, True, None), (5, False, True), (99, True, True))
+    statements = restore_statements(plan, options).collect()
     found = {job_id: command or error for job_id, command, error in statements}
     assert found[1] == (
         r"RESTORE DATABASE [old] FROM DISK = '\\vault\b\hub_a.shop.FORCOPY.bak' WITH STATS = 10,"
@@ -133,6 +137,44 @@ def test_restore_statements(plan):
         r"RESTORE DATABASE [new] FROM DISK = '\\vault\b\hub_a.shop.1.FORCOPY.bak' WITH STATS = 10"
     )
     assert (found[3], found[7]) == ("NO_VOLUME_FOUND_FOR_FILE", "NO_VOLUMES_AVAILABLE")
+    assert "STATS = 10, MOVE" in found[4] and "STATS = 10, NORECOVERY, MOVE" in found[5]
+
+
+def test_restore_statements_say_what_the_dry_run_reports(spark, awkward_dir):
+    def quoted(text):
+        return "'" + text.replace("'", "''") + "'"
+
+    entries = queries.copy_suggest_job(spark, awkward_dir).collect()
+    options = {row[0]: row[1:] for row in rows(read_table(spark, awkward_dir, "restore_options"))}
+    commands = queries.restore_commands(spark, awkward_dir).collect()
+    for job_id, command, error_code in commands:
+        report = {key: value for owner, key, value in entries if owner == job_id}
+        keys = (re.fullmatch(r"FILE: (.*) \((-?\d+)\)", key) for key in report)
+        files = sorted((int(key[2]), key[1], *report[key[0]].split(": ", 1)) for key in keys if key)
+        errors = [value for *_, fate, value in files if fate == "ERROR"]
+        assert error_code == report.get("ERROR", min(errors, default=None))
+        if error_code:
+            assert command is None
+            continue
+        database, backup = report["DESTINATION DATABASE"].replace("]", "]]"), report["BACKUP PATH"]
+        switches = zip(("REPLACE", "NORECOVERY"), options.get(job_id, ()))
+        moves = [f"MOVE {quoted(name)} TO {quoted(path)}" for _, name, _, path in files]
+        assert command == ", ".join(
+            [f"RESTORE DATABASE [{database}] FROM DISK = {quoted(backup)} WITH STATS = 10"]
+            + [switch for switch, is_on in switches if is_on]
+            + moves * (report["PLACEMENT"] != "NORELOCFILES")
+        )
+    assert any("]]" in command and "''" in command for _, command, _ in commands if command)
+
+
+def test_the_files_of_the_fleet_are_read_once(spark, awkward_dir, monkeypatch):
+    frame, plans = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(
+        frame, "checkpoint", lambda df: plans.append(physical_plan(df)) or checkpoint(df)
+    )
+    plans.append(physical_plan(queries.copy_suggest_job(spark, awkward_dir)))
+    assert len(re.findall(r"FileScan parquet \[server_id#\w+,db_name#", "".join(plans))) == 1
 
 
 def test_every_awkward_request_gets_a_complete_sorted_report(spark, awkward_dir):
