@@ -1,11 +1,8 @@
 """Apply follow-up SQL to a stored dataset, such as masking data after a copy.
 
-A script is one Spark SQL statement that sees the dataset's tables by name:
-
-* ``INSERT OVERWRITE <table> <query>`` replaces a table's rows, which is how rows of Parquet tables
-  are deleted or updated;
-* ``INSERT INTO <table> <query>`` adds rows;
-* a plain query changes nothing, and serves as a check that can fail.
+A script is any number of Spark SQL statements, separated by semicolons, that see the dataset's
+tables by name. ``DELETE``, ``UPDATE``, ``INSERT INTO`` and ``INSERT OVERWRITE`` change a table. Any
+other statement is a query, whose rows are kept; see :func:`script_results`.
 """
 
 from __future__ import annotations
@@ -19,9 +16,8 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 
 from fleetframe.errors import WORK_ERRORS, FleetError, describe
-from fleetframe.functions.text import exact_column
-from fleetframe.operators.sql import query_text, run_sql
-from fleetframe.session import evaluate
+from fleetframe.operators.sql import free_names, query_text, run_sql
+from fleetframe.operators.sql_changes import changed_table, split_script
 from fleetframe.sources.datasets import Dataset
 from fleetframe.sources.filesystem import Files
 
@@ -30,7 +26,6 @@ log = logging.getLogger(__name__)
 POST_SCRIPT_ERROR = "POST_SCRIPT_ERROR"
 
 _PATH_ENTRY = re.compile(r"(?is)(?:file|folder):(.+)")
-_INSERT = re.compile(r"(?is)(?:\s|--[^\n]*\n)*INSERT\s+(OVERWRITE|INTO)\s+(?:TABLE\s+)?(\w+)\s(.*)")
 
 
 class ErrorPolicy(StrEnum):
@@ -61,15 +56,17 @@ def apply_scripts(
     """Run scripts in order, each on the result of those before it.
 
     An entry is SQL text, ``FILE:<path>`` or ``FOLDER:<path>``. A folder stands for all files below
-    it, ordered by file name. Each script takes effect wholly or not at all, and what was done
-    before a failure stays.
+    it, ordered by file name. Each statement takes effect wholly or not at all. One that fails ends
+    its script, and what was done before it stays.
     """
-    policy = ErrorPolicy(policy)
-    outcomes = []
+    policy, results = ErrorPolicy(policy), _results_of(dataset)
+    outcomes, kept, error_code = [], {}, None
     for order, (text, path) in enumerate(_expand(Files(dataset.spark), scripts)):
         script, error_text = path or text, None
         try:
-            _apply(dataset, query_text(dataset.spark, text, path))
+            for number, statement in enumerate(split_script(query_text(dataset.spark, text, path))):
+                if (rows := _apply(dataset, statement)) is not None:
+                    kept[f"{order}.{number}"] = results.stage(rows)
             log.info("Script %d succeeded: %s", order, script)
         except WORK_ERRORS as error:
             error_text = describe(error)
@@ -77,8 +74,16 @@ def apply_scripts(
         outcomes.append(ScriptOutcome(order, script, error_text))
         if error_text and policy is ErrorPolicy.STOP:
             log.error("%s: stopped at script %d", POST_SCRIPT_ERROR, order)
-            return FollowUp(outcomes, POST_SCRIPT_ERROR)
-    return FollowUp(outcomes)
+            error_code = POST_SCRIPT_ERROR
+            break
+    results.publish(kept)
+    return FollowUp(outcomes, error_code)
+
+
+def script_results(dataset: Dataset) -> dict[tuple[int, int], DataFrame]:
+    """The rows of each query of the scripts applied last, by script and statement, both from 0."""
+    tables = _results_of(dataset).tables()
+    return {tuple(map(int, name.split("."))): rows for name, rows in tables.items()}
 
 
 def _expand(files: Files, entries: Iterable[str]) -> Iterator[tuple[str | None, str | None]]:
@@ -94,25 +99,17 @@ def _expand(files: Files, entries: Iterable[str]) -> Iterator[tuple[str | None,
             yield None, named[1]
 
 
-def _apply(dataset: Dataset, statement: str) -> None:
+def _apply(dataset: Dataset, statement: str) -> DataFrame | None:
+    """Carry out a change, or return the rows of a query."""
     tables = dataset.tables()
-    insert = _INSERT.fullmatch(statement)
-    if not insert:
-        evaluate(run_sql(dataset.spark, statement, tables=tables))
-        return
-
-    mode, target, query = insert.groups()
-    name = next((name for name in tables if name.lower() == target.lower()), None)
-    if name is None:
-        raise FleetError("TABLE_NOT_FOUND", target)
-    rows = _shaped_like(tables[name], run_sql(dataset.spark, query, tables=tables))
-    if mode.upper() == "INTO":
-        rows = tables[name].union(rows)
+    change = changed_table(dataset.spark, statement, tables)
+    if change is None:
+        rows = run_sql(dataset.spark, statement, tables=tables)
+        return rows.toDF(*free_names(rows.columns, taken=()))
+    name, rows = change
     dataset.publish({**dataset.require_latest().tables, name: dataset.stage(rows)})
+    return None
 
 
-def _shaped_like(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows with the table's names and types, matched by position as INSERT does."""
-    return rows.toDF(*table.columns).select(
-        [exact_column(field.name).cast(field.dataType) for field in table.schema]
-    )
+def _results_of(dataset: Dataset) -> Dataset:
+    return Dataset(dataset.spark, f"{dataset.root}/script_results")

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from fleetframe.functions.times import periods
 from fleetframe.jobs.file_cache import FileCache
-from fleetframe.jobs.follow_up import ErrorPolicy, apply_scripts
+from fleetframe.jobs.follow_up import ErrorPolicy, apply_scripts, script_results
 from fleetframe.operators.joins import union_all
 from fleetframe.operators.polls import merge_latest_samples
-from fleetframe.session import run_concurrently, scratch_folder
+from fleetframe.session import run_concurrently, scratch_folder, small_table
 from fleetframe.sources.datasets import Dataset
 from fleetframe.sources.snapshots import BackupFolder, snapshot_name
 from fleetframe.sources.state import StateStore
@@ -49,11 +49,10 @@ def post_load_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask a copy of ``customer`` under each error policy, with one script file missing."""
     customers = read_tables(spark, data_dir, "customer")
     scripts = [
-        "INSERT OVERWRITE customer SELECT * FROM customer WHERE (c_acctbal < 0) IS NOT TRUE",
+        "DELETE FROM customer WHERE c_acctbal < 0",
         f"FOLDER:{_SCRIPTS}/mask_names",
         f"FILE:{_SCRIPTS}/no_such_file.sql",
-        "INSERT OVERWRITE customer SELECT c_custkey, c_name, c_nationkey, 0, c_mktsegment"
-        " FROM customer",
+        "UPDATE customer SET c_acctbal = 0",
     ]
     folder = scratch_folder(spark, "masked-copies")
 
@@ -68,6 +67,40 @@ def post_load_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(run_concurrently(spark, masked_copy, ErrorPolicy))
 
 
+def follow_up_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prune and mask a copy of customers and orders, and report what the scripts counted.
+
+    The third script cannot work, to show that a failure ends it and no other.
+    """
+    scripts = [
+        """
+        DELETE FROM orders WHERE o_orderstatus = 'F';
+        SELECT o_orderpriority, count(*) FROM orders GROUP BY o_orderpriority;
+        """,
+        """
+        -- Few orders are left; hide the segment.
+        UPDATE customer SET c_mktsegment = 'idle; masked'
+        WHERE (SELECT count(*) FROM orders WHERE o_custkey = c_custkey) <= 4;
+        SELECT c_mktsegment, count(*) FROM customer GROUP BY c_mktsegment;
+        """,
+        "SELECT * FROM no_such_table; DELETE FROM orders;",
+        "SELECT o_orderstatus, count(*) FROM orders GROUP BY o_orderstatus",
+    ]
+    copy = Dataset(spark, scratch_folder(spark, "followed-up"))
+    copy.write(read_tables(spark, data_dir, "customer", "orders"))
+    outcomes = apply_scripts(copy, scripts, ErrorPolicy.SKIP).outcomes
+
+    failed = [(outcome.order + 1, None, None, True) for outcome in outcomes if outcome.error_text]
+    schema = "script_no int, label string, row_count bigint, is_error boolean"
+    counts = (
+        rows.toDF("label", "row_count").withColumns(
+            {"script_no": F.lit(order + 1), "is_error": F.lit(False)}
+        )
+        for (order, _), rows in script_results(copy).items()
+    )
+    return union_all([small_table(spark, failed, schema), *counts])
+
+
 def state_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every database's latest sample, built up by three runs that each see only their own polls."""
     polls = read_table(spark, data_dir, "db_polls")

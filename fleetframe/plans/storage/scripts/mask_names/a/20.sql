@@ -1,4 +1,2 @@
--- Mark each name as test data.
-INSERT OVERWRITE customer
-SELECT c_custkey, concat(c_name, '-test'), c_nationkey, c_acctbal, c_mktsegment
-FROM customer
+-- Marks every name as test data.
+UPDATE customer SET c_name = c_name || '-test';

@@ -1,4 +1,2 @@
--- Replace each name with one made from the key.
-INSERT OVERWRITE customer
-SELECT c_custkey, concat('customer-', c_custkey), c_nationkey, c_acctbal, c_mktsegment
-FROM customer
+-- Replaces every name by one made from the key.
+UPDATE customer SET c_name = 'customer-' || c_custkey;

@@ -7,7 +7,8 @@ import pytest
 
 from fleetframe.errors import FleetError
 from fleetframe.jobs.copy_dataset import CopyOptions, Destination, Source, copy_dataset
-from fleetframe.jobs.follow_up import ErrorPolicy, apply_scripts
+from fleetframe.jobs.follow_up import ErrorPolicy, apply_scripts, script_results
+from fleetframe.operators.sql_changes import split_script
 from fleetframe.sources.datasets import Dataset
 from tests.comparison import rows
 
@@ -116,3 +117,33 @@ def test_scripts_run_in_order_under_a_policy(spark, table, tmp_path, policy, wor
     assert contents(dataset) == {"words": list(zip(words))}
     assert [outcome.order for outcome in follow_up.outcomes if outcome.error_text] == failed
     assert follow_up.error_code == code
+
+
+def test_semicolons_in_quotes_and_comments_end_no_statement():
+    statements = [r"SELECT 'a;\';', `b;`", ' -- c;\nSELECT "d;" /* it\'s; */', r" SELECT r'\'"]
+    assert split_script(";".join([*statements, "", " -- the end;"])) == statements
+
+
+def test_a_batch_changes_tables_and_keeps_its_results(spark, table, tmp_path):
+    dataset = Dataset(spark, str(tmp_path))
+    dataset.write({"pairs": table("a int, `b c` int", (1, 2), (3, 4), (None, 6), (7, 8))})
+    script = """
+        delete from Pairs where a > 5 -- null stays
+        ;
+        SELECT count(*), 'x' AS n, 'y' AS n FROM pairs;
+        /* swaps; */ UPDATE pairs AS p SET a = `b c`, p.`b c` = coalesce(a, length(', where'))
+        WHERE p.`b c` > (SELECT min(`b c`) FROM pairs WHERE a > 0);
+        SELECT a FROM pairs;
+        UPDATE pairs SET nothing = 1;
+        DELETE pairs
+    """
+
+    (outcome,) = apply_scripts(dataset, [script]).outcomes
+
+    assert outcome.error_text == "COLUMN_NOT_FOUND: nothing"
+    assert contents(dataset) == {"pairs": [(1, 2), (4, 3), (6, 7)]}
+    results = script_results(Dataset(spark, str(tmp_path)))
+    assert {place: rows(result) for place, result in results.items()} == {
+        (0, 1): [(3, "x", "y")],
+        (0, 3): [(1,), (4,), (6,)],
+    }
