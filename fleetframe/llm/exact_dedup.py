@@ -68,12 +68,12 @@ def _contents(documents: DataFrame, normalise: TextFunction, digest: TextFunctio
 def _combine(texts: DataFrame, salts: int) -> DataFrame:
     """One row per distinct content.
 
-    The local step is the map side of the first aggregate: however many copies a partition holds,
-    at most ``salts`` rows leave it. The last step meets at most ``salts`` rows of any text. The
-    salt depends on the row alone, so a retried task deals its rows exactly as before.
+    All rows of a partition share a salt, so the map side of the first aggregate is the local step:
+    however many copies a partition holds, one row leaves it. The last step meets at most ``salts``
+    rows of any text.
     """
     salt_winners = (
-        texts.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts)))
+        texts.withColumn("salt", F.spark_partition_id() % salts)
         .groupBy("digest", "salt", "content")
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     )
