@@ -166,7 +166,8 @@ class _OpenElements:
 
 
 def _child(parent: _Element, tag: str, attributes: str, container: int | None) -> _Element:
-    names, hidden = _hints(attributes) if attributes and tag not in ("html", "body") else ((), False)
+    has_hints = attributes and tag not in ("html", "body")
+    names, hidden = _hints(attributes) if has_hints else ((), False)
     if tag == "article":
         marked = IN_ARTICLE
     elif tag == "main":
@@ -175,13 +176,14 @@ def _child(parent: _Element, tag: str, attributes: str, container: int | None) -
         marked = UNMARKED if _MAIN_NAMES.isdisjoint(names) else NAMED
     # An article's own header holds its title, and some sites wrap the whole page in a form.
     is_header = tag == "header" or not _HEADER_NAMES.isdisjoint(names)
-    aside = tag in _ASIDE_TAGS or not _ASIDE_NAMES.isdisjoint(names)
+    is_site_header = is_header and (not parent.marked or "site" in names)
+    aside = is_site_header or tag in _ASIDE_TAGS or not _ASIDE_NAMES.isdisjoint(names)
     return _Element(
         tag=tag,
         block_tag=tag if container else parent.block_tag,
         containers=(container, *parent.containers[:4]) if container else parent.containers,
         marked=max(marked, parent.marked),
-        aside=tag != "main" and (parent.aside or aside or (is_header and not parent.marked)),
+        aside=tag != "main" and (parent.aside or aside),
         form=tag == "form" or (parent.form and not marked),
         unseen=parent.unseen or hidden or tag in _UNSEEN,
         link=parent.link or (tag == "a" and "href" in attributes.lower()),
