@@ -1,5 +1,6 @@
 """Preparing training text for language models: filtering, deduplicating, mixing and encoding.
 
-Operators take a DataFrame, read the columns that their docstrings name and ignore all others.
-The rest of the library does not depend on this package.
+Operators take a DataFrame, read the columns that their docstrings name and ignore all others,
+whatever those are called. An empty table gives an empty result. The rest of the library does not
+depend on this package.
 """

@@ -76,7 +76,7 @@ def format_conversations(
 def _positioned_turns(
     conversations: DataFrame, count_tokens: Callable[[Column], Column], turns_per_task: int
 ) -> DataFrame:
-    """Each rendered turn with its token ``start`` and ``end``, and its conversation's system turn."""
+    """Each rendered turn with its token ``start`` and ``end``, and with the system turn."""
     turns = conversations.select(
         F.struct("conv_id").alias("conversation"),
         F.isnull("turn").alias("unnumbered"),

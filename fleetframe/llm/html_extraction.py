@@ -1,9 +1,10 @@
 """The main text of web pages, by a decision tree over flat text blocks.
 
-The features follow Kohlschütter et al., "Boilerplate Detection using Shallow Text Features" (2010):
-the word count and link density of a block and of its neighbours. A few more say how the markup
-presents the block, since a comment or an advert can read just like the article. Python only cuts
-the page into blocks. Features and tree are Spark expressions within the row, so nothing is shuffled.
+The features follow Kohlschütter et al., "Boilerplate Detection using Shallow Text Features"
+(2010): the word count and link density of a block and of its neighbours. A few more say how the
+markup presents the block, since a comment or an advert can read just like the article. Python only
+cuts the page into blocks. Features and tree are Spark expressions within the row, so nothing is
+shuffled.
 """
 
 from __future__ import annotations

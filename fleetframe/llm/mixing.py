@@ -54,12 +54,13 @@ class Mixture:
 
 
 def plan_mix(documents: DataFrame, mixture: Mixture) -> DataFrame:
-    """``doc_id, size, source_size, target, taken, source`` for ``documents (doc_id, source, text)``.
+    """What the mix takes of each row of ``documents (doc_id, source, text)``.
 
-    ``taken`` is the number of the document's words in the mix, repeats counted. Documents are
-    taken whole, so a source misses its ``target`` by less than one of them. Null is a source like
-    any other. A null or empty text has size 0 and is never taken. Each row is a document of its
-    own, even if it repeats or has no id. The order comes from hashes, so reruns agree.
+    The columns are ``doc_id, size, source_size, target, taken, source``, and ``taken`` counts the
+    document's words in the mix, repeats included. Documents are taken whole, so a source misses
+    its ``target`` by less than one of them. Null is a source like any other. A null or empty text
+    has size 0 and is never taken. Each row is a document of its own, even if it repeats or has no
+    id. The order comes from hashes, so reruns agree. No rows give no rows.
     """
     queued, budget = _queues(documents, mixture)
     taken = _schedule(queued, budget, mixture).groupBy("slot", "size").count()

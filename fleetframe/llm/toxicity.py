@@ -71,8 +71,8 @@ def train_toxicity_model(
         return model
 
     # The features of the bounded sample are few numbers, and each tree level is a Spark job.
-    measured = _with_features(examples, model).repartition(1).sortWithinPartitions("family", "label")
-    measured = materialize(measured)
+    measured = _with_features(examples, model).repartition(1)
+    measured = materialize(measured.sortWithinPartitions("family", "label"))
     boosting = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.2, minInstancesPerNode=2, seed=0)
     sides = {(fold == _CALIBRATION_FOLD, label) for fold, label in counts}
     if len(sides) < 4:

@@ -86,7 +86,7 @@ def test_odd_pages(extract):
 def test_held_out_pages(spark, extract):
     pages = labelled_pages(spark, seed=1).collect()
     found = extract(*(page.html for page in pages))
-    pairs = [(set(text.split("\n")), set(page.text.split("\n"))) for text, page in zip(found, pages)]
+    pairs = [(set(t.split("\n")), set(page.text.split("\n"))) for t, page in zip(found, pages)]
     assert sum(len(a & b) for a, b in pairs) >= 0.97 * sum(len(a | b) for a, b in pairs)
     marked = [t == page.text for t, page in zip(found, pages) if page.layout in (SEMANTIC, NAMED)]
     assert all(marked)

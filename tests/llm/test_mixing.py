@@ -76,7 +76,8 @@ def test_every_stretch_of_the_mix_has_the_weights(skewed):
         per_document[row.doc_id] += len(words_of(row.text))
         assert abs(sent["hot"] / 3 - sent[None]) <= 40
     assert set(sent) == {"hot", None}
-    assert per_document == dict(rows(plan_mix(given, mixture).where("taken > 0"), "doc_id", "taken"))
+    planned = plan_mix(given, mixture).where("taken > 0")
+    assert per_document == dict(rows(planned, "doc_id", "taken"))
 
 
 def test_a_budget_beyond_the_limits_takes_everything(documents):
