@@ -8,6 +8,8 @@ docstrings give the results.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetframe.llm.bpe import round_trip, round_trip_digests
@@ -17,7 +19,8 @@ from fleetframe.llm.quality import clean_documents
 from fleetframe.llm.queries import MIXTURE, TOKENIZER
 from fleetframe.llm.simhash import drop_near_copies
 from fleetframe.llm.tokenizer_files import tokenizer_path
-from fleetframe.session import scratch_folder
+from fleetframe.session import build_session, scratch_folder
+from fleetframe.sources.filesystem import literal_path
 from fleetframe.sources.tables import read_table
 
 
@@ -56,16 +59,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents`` in ``sf_dir``, and return the last one's result.
 
     Each result is written as Parquet below ``spark.checkpoint.dir`` and read from there by the
-    next stage, so a lost executor never costs more than part of one stage.
+    next stage, so a lost executor never costs more than part of one stage. The last is written to
+    ``output`` instead, if that is given.
     """
     folder = scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        path = output if output and name == STAGES[-1][0] else f"{folder}/{name}"
+        result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(literal_path(path))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the encoded corpus")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output)
+
+
+if __name__ == "__main__":
+    main()
