@@ -108,7 +108,7 @@ def column_names(fields: Iterable[StructField]) -> list[str]:
 
 
 def free_names(names: Sequence[str], taken: Iterable[str]) -> list[str]:
-    """The names, with ``_2``, ``_3`` and so on after those that repeat or are taken, in any case."""
+    """The names, with ``_2``, ``_3`` and so on after those that repeat or are taken."""
     used = {name.lower() for name in taken}
     wanted = {name.lower() for name in names}
     chosen = []

@@ -10,7 +10,8 @@ WITH sides AS (
     SELECT job_id, lower(principal_name) AS name, type_desc
     FROM sides JOIN db_principals USING (server_id, db_name) WHERE origin = 'source'
     UNION
-    SELECT job_id, principal_name, type_desc FROM ${permission_restore_job} WHERE outcome = 'created'
+    SELECT job_id, principal_name, type_desc FROM ${permission_restore_job}
+    WHERE outcome = 'created'
 ), targets(job_id, class, name, columns) AS (
     SELECT job_id,
            CASE type_desc WHEN 'DATABASE_ROLE' THEN 'ROLE'
