@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.errors.exceptions.captured import UnknownException, convert_exception
 
 
 class FleetError(Exception):
@@ -21,6 +25,22 @@ QUERY_ERRORS = (FleetError, PySparkException)
 WORK_ERRORS = (*QUERY_ERRORS, Py4JJavaError)
 
 
+@contextmanager
+def plain_query_errors() -> Iterator[None]:
+    """Raise a query's error as one of QUERY_ERRORS even where Spark has wrapped it in another.
+
+    It does so for a failed subquery, and when several stages fail at the same moment.
+    """
+    try:
+        yield
+    except Py4JJavaError as error:
+        cause = error.java_exception
+        while (cause := cause.getCause()) is not None:
+            if not isinstance(known := convert_exception(cause), UnknownException):
+                raise known from error
+        raise
+
+
 def describe(error: BaseException) -> str:
     """One line that says what went wrong, without query plans or stack traces."""
     text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)

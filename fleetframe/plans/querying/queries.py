@@ -93,11 +93,8 @@ def per_server_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
             SELECT db_name, count(DISTINCT polled_at) AS amount
             FROM db_files LEFT JOIN db_polls USING (db_name) GROUP BY db_name
         """,
-        # Outside ANSI mode the division gives null, which is made to fail just the same.
         "slack": """
-            SELECT db_name, coalesce(
-                sum(size_pages) div sum(coalesce(used_pages, 0)), raise_error('Division by zero')
-            ) AS amount
+            SELECT db_name, sum(size_pages) div sum(coalesce(used_pages, 0)) AS amount
             FROM db_files GROUP BY db_name
         """,
     }

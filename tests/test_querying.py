@@ -154,6 +154,13 @@ def test_healthy_servers_keep_their_rows_however_many_fail(spark):
     ]
 
 
+def test_an_error_in_a_subquery_is_its_servers_own(servers, tables):
+    text = "SELECT name FROM sizes WHERE size < (SELECT max(30 div size) FROM sizes)"
+    outcome = ServerQuery(text, tables).run(servers.where("server_id < 3"))
+    assert rows(outcome.rows) == [(1, "a")]
+    assert [(n, "DIVIDE_BY_ZERO" in error) for n, error in rows(outcome.errors)] == [(2, True)]
+
+
 @pytest.mark.parametrize("fleet_wide", [False, True])
 def test_failures_are_found_without_any_hint(spark, fleet_wide):
     fleet = spark.range(1, 21).toDF("server_id")

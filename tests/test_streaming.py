@@ -64,7 +64,7 @@ def test_metrics_are_delivered_once_however_late(spark, run_batches, output, tmp
     definitions = {
         "txn[?db_name]": "db_name,txn_count::SELECT * FROM db_polls",
         "broken": "SELECT nothing FROM db_polls",
-        "failing": "SELECT server_id, polled_at, 1 div (txn_count * 0) AS x FROM db_polls",
+        "failing": "SELECT server_id, polled_at, 1 div (server_id * 0) AS x FROM db_polls",
     }
     sender = Recorder(tmp_path / "sent")
     run_batches(
