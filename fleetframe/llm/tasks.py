@@ -26,7 +26,7 @@ def slices(
 
 
 def utf8_values(texts: pa.Array) -> list[bytes]:
-    return texts.cast(pa.large_binary()).to_pylist()
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 class PerWorker[Source, Built]:

@@ -13,14 +13,13 @@ Files are uncompressed and batches equally long, so a memory map finds any seque
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, chain, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,17 +33,16 @@ from fleetframe.errors import FleetError
 from fleetframe.functions.text import or_empty
 from fleetframe.llm.tasks import PerWorker, slices, utf8_values
 from fleetframe.llm.tokenizer_files import (
+    ENCODING_SLICE_BYTES,
     ID_TYPE,
-    Encoder,
+    library_encoder,
     pack_ids,
     read_definition,
-    word_by_word,
 )
 from fleetframe.sources.filesystem import Files, literal_path
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
-TEXTS_PER_CALL = 2048
 
 MANIFEST = "manifest.parquet"
 _MANIFEST_SCHEMA = "shard long, file string, n_sequences long, n_tokens long, n_documents long"
@@ -95,14 +93,14 @@ def write_token_shards(
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_type = pa.uint16() if largest_id < 1 << 16 else pa.uint32()
     layout = _Layout(sequence_length, sequences_per_batch, id_type, end_id)
-    encoder = PerWorker(spark, definition, partial(_library_encoder, by_word=by_word))
+    encoder = PerWorker(spark, definition, partial(library_encoder, by_word=by_word))
     files.make_folder(folder)
     location = files.qualified(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = chain.from_iterable(
             zip(batch["doc_id"].to_pylist(), encoder.get()(utf8_values(batch["text"])))
-            for batch in slices(batches, "text")
+            for batch in slices(batches, "text", ENCODING_SLICE_BYTES)
         )
         if first := next(encoded, None):
             shard = TaskContext.get().partitionId()
@@ -179,24 +177,6 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
-def _library_encoder(definition: str, by_word: bool) -> Encoder:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: Sequence[bytes]) -> list[bytes]:
-        decoded = (text.decode(errors="replace") for text in texts)
-        return [
-            pack_ids(encoding.ids)
-            for some in batched(decoded, TEXTS_PER_CALL)
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
-
-    return word_by_word(encode) if by_word else encode
-
-
 def _write_shard(
     path: str, documents: Iterable[tuple[int | None, bytes]], layout: _Layout
 ) -> dict[str, int]:

@@ -5,11 +5,15 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fleetframe.errors import FleetError
 from fleetframe.llm.tasks import utf8_values
@@ -17,6 +21,9 @@ from fleetframe.sources.filesystem import Files
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MEMO_WORDS = 1_000_000
+WORDS_PER_CALL = 256
+# The more text is encoded at once, the smaller the share of distinct words in it.
+ENCODING_SLICE_BYTES = 8 << 20
 
 # A text's ids are held as one binary value of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -59,23 +66,56 @@ def unpack_ids(packed: Column | str) -> Column:
     return F.arrow_udf(unpack, "array<long>")(packed)
 
 
-def word_by_word(encode: Encoder, memo_words: int = MEMO_WORDS) -> Encoder:
+def library_encoder(definition: str, by_word: bool = False) -> Encoder:
+    """The tokenizers library's encoding, without added special tokens, truncation or padding."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    encode_text = partial(tokenizer.encode, add_special_tokens=False)
+
+    def encode(texts: Sequence[bytes]) -> list[bytes]:
+        return [pack_ids(encode_text(text.decode(errors="replace")).ids) for text in texts]
+
+    def encode_words(words: Sequence[bytes]) -> list[bytes]:
+        """A call costs more than a word, so words share one and are told apart by offset."""
+        encoded = []
+        for some in batched((word.decode(errors="replace") for word in words), WORDS_PER_CALL):
+            together = encode_text(" ".join(some))
+            word_starts = np.cumsum([0, *(len(word) + 1 for word in some)])
+            borders = np.searchsorted([start for start, _ in together.offsets], word_starts)
+            packed, cuts = pack_ids(together.ids), (borders * ID_TYPE.itemsize).tolist()
+            encoded += [packed[first:end] for first, end in pairwise(cuts)]
+        return encoded
+
+    return word_by_word(encode, encode_words=encode_words) if by_word else encode
+
+
+def word_by_word(
+    encode: Encoder, memo_words: int = MEMO_WORDS, encode_words: Encoder | None = None
+) -> Encoder:
     """The same encoder, several times faster: it is asked only about words not seen lately.
 
     This is exact for tokenizers that cut at white space and drop it. One that visibly does
     otherwise is refused. A full memo forgets its newer half, as common words tend to come early.
+    ``encode_words`` may offer a quicker way to encode many single words.
     """
     if encode([_SPACING_PROBE]) != [b"".join(encode(_SPACING_PROBE.split()))]:
         raise FleetError("TOKENIZER_KEEPS_SPACES", "it cannot encode word by word")
+    encode_words = encode_words or encode
     memo: dict[bytes, bytes] = {}
 
     def encode_texts(texts: Sequence[bytes]) -> list[bytes]:
         if len(memo) > memo_words:
             for _ in range(len(memo) - memo_words // 2):
                 memo.popitem()
-        split = [text.split() for text in texts]
-        unknown = list(set().union(*split).difference(memo))
-        memo.update(zip(unknown, encode(unknown)))
-        return [b"".join(map(memo.__getitem__, words)) for words in split]
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        coded = split.flatten().dictionary_encode()
+        words = utf8_values(coded.dictionary)
+        ids = list(map(memo.get, words))
+        unknown = [at for at, found in enumerate(ids) if found is None]
+        for at, found in zip(unknown, encode_words([words[at] for at in unknown])):
+            ids[at] = memo[words[at]] = found
+        by_text = pa.ListArray.from_arrays(split.offsets, pc.take(ids, coded.indices))
+        return utf8_values(pc.binary_join(by_text, b""))
 
     return encode_texts

@@ -1,6 +1,7 @@
 """Token shards: what is written can be read back, by document and by sequence."""
 
 import zlib
+from unicodedata import combining, decomposition
 
 import pyarrow as pa
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from fleetframe.errors import FleetError
 from fleetframe.llm.queries import END_ID, TOKENIZER, token_shard_digests
 from fleetframe.llm.token_shards import TokenShard, read_token_documents, write_token_shards
-from fleetframe.llm.tokenizer_files import pack_ids, tokenizer_path
+from fleetframe.llm.tokenizer_files import library_encoder, pack_ids, tokenizer_path
 from tests.comparison import rows
 from tests.llm.samples import ODD_TEXTS, prose, with_clashing_columns
 
@@ -28,6 +29,14 @@ def test_the_query_equals_the_library(spark, sample_dir, sample_texts, word_toke
     ]
 
 
+def test_word_by_word_is_exact_for_every_character_that_normalising_changes(word_tokenizer):
+    characters = map(chr, range(0x30000))
+    changing = [c for c in characters if decomposition(c) or combining(c) or c != c.lower().strip()]
+    texts = [text.encode() for c in changing for text in (c, f"{c}\u0323a{c}", f"\u0301{c}")]
+    by_word, whole = (library_encoder(word_tokenizer.to_str(), flag) for flag in (True, False))
+    assert by_word(texts) == whole(texts)
+
+
 @pytest.mark.parametrize("end_id, length, by_word", [(2, 1, True), (70_000, 16, False)])
 def test_odd_rows_survive_many_shards_and_stray_files(
     spark, documents, configure, word_tokenizer, tmp_path, end_id, length, by_word
