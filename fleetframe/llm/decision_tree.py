@@ -26,7 +26,7 @@ Tree = Split | bool
 def fit_tree(
     features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int, min_leaf: int
 ) -> Tree:
-    """Grow a tree by Gini impurity. Of equally good splits, that on the earlier feature wins."""
+    """Grow a tree by entropy. Of equally good splits, that on the earlier feature wins."""
     majority = bool(2 * labels.sum() >= len(labels))
     if max_depth == 0 or labels.all() or not labels.any():
         return majority
@@ -57,7 +57,12 @@ def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[fl
     values, true_so_far = values[order], np.cumsum(labels[order])
     n_low, true_low = np.arange(1, len(values)), true_so_far[:-1]
     n_high, true_high = len(values) - n_low, true_so_far[-1] - true_low
-    impurity = true_low * (n_low - true_low) / n_low + true_high * (n_high - true_high) / n_high
+    impurity = _entropy(true_low, n_low) + _entropy(true_high, n_high)
     impurity[(values[:-1] == values[1:]) | (np.minimum(n_low, n_high) < min_leaf)] = np.inf
     at = impurity.argmin()
     return impurity[at], float(values[at] + values[at + 1]) / 2
+
+
+def _entropy(n_true: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The entropy of ``n`` labels in all, of which ``n_true`` are true."""
+    return sum(part * np.log(n / np.maximum(part, 1)) for part in (n_true, n - n_true))

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import chain
 from typing import NamedTuple
 
 BLOCK_SCHEMA = """
@@ -69,7 +70,7 @@ def text_blocks(html: str) -> list[dict]:
     References are decoded and white space is collapsed. One ``<br>`` is a space, and two in a row
     end the block. ``near_densest`` marks the blocks in the container with the most unlinked words.
     """
-    blocks, containers, density = [], [], Counter()
+    blocks, containers = [], []
     for pieces in _runs_of_text(html):
         visible = [(text, element) for text, element in pieces if not text.isspace()]
         if not visible:
@@ -87,14 +88,26 @@ def text_blocks(html: str) -> list[dict]:
             "aside": own.aside or own.form,
             "marked": own.marked,
         }
-        if not block["aside"]:
-            density[own.containers[1]] += len(words) - len(linked)
         blocks.append(block)
         containers.append(own.containers)
-    densest = max(density, key=density.get, default=None)
+    densest = _densest(blocks, containers)
     return [block | {"near_densest": densest in near} for block, near in zip(blocks, containers)]
 
 
+def _densest(blocks: list[dict], containers: list[tuple[int, ...]]) -> int | None:
+    """The container whose own blocks have the most unlinked words.
+
+    A wrapper around a single block is looked through, and the block then counts half.
+    """
+    held, density = Counter(chain.from_iterable(map(set, containers))), Counter()
+    for block, (_, parent, *above) in zip(blocks, containers):
+        if not block["aside"]:
+            owner = next((outer for outer in (parent, *above) if held[outer] > 1), parent)
+            share = 1 if owner == parent else 0.5
+            density[owner] += share * block["words"] * (1 - block["link_density"])
+    return max(density, key=density.get, default=None)
+
+
 def _runs_of_text(html: str) -> Iterator[list[tuple[str, _Element]]]:
     """The pieces of each block, each with the innermost element around it."""
     elements, pieces, after_break = _OpenElements(), [], False

@@ -41,10 +41,10 @@ class _Page:
 
     def row(self) -> dict[str, str]:
         before = [
-            self._part("header", f"<div>{self._words(1, 5)}</div>"),
+            self._part("header", self._label()),
             self._part("menu", self._links(3, 8)),
         ]
-        boxes = (f"{self._links(2, 4)}<p>{self._words(1, 8)}</p>" for _ in range(3))
+        boxes = (self._links(2, 4) + self._label() for _ in range(3))
         beside = [self._part("sidebar", "".join(boxes))]
         if self._layout != FLAT:
             before += self._some(self._prose("cookie", 1), self._prose("advert", 1))
@@ -53,17 +53,18 @@ class _Page:
             self._random.shuffle(beside)
         footer = self._part("footer", f"{self._links(1, 4)}<p>{self._words(3, 9)}</p>")
         is_bare = self._random.random() < 0.3
-        content = self._part("content", self._article(is_bare))
+        title = f"<h1>{self._main(1, 12)}</h1>" if self._random.random() < 0.6 else ""
+        above, within = (title, "") if self._random.random() < 0.3 else ("", title)
+        content = above + self._part("content", within + self._article(is_bare, bool(above)))
         body = content if is_bare else "".join([*before, content, *beside, footer])
         html = f"<html><body>{body}</body></html>"
         return {"layout": self._layout, "html": html, "text": "\n".join(self._main_text)}
 
-    def _article(self, is_bare: bool) -> str:
+    def _article(self, is_bare: bool, follows_title: bool) -> str:
         is_marked = self._layout in (SEMANTIC, NAMED)
         # Markup can vouch for an article of a few words, which nothing else could.
         is_brief = is_marked and self._random.random() < 0.4
-        parts = [f"<h1>{self._main(1, 12)}</h1>"] if self._random.random() < 0.6 else []
-        parts += self._some(self._links(1, 3)) if is_marked else []
+        parts = self._some(self._links(1, 3)) if is_marked and not follows_title else []
         parts.append(self._paragraph(is_brief))
         for _ in range(self._random.randint(0 if is_marked or is_bare else 2, 5)):
             parts += [self._insert(is_marked), self._paragraph(is_brief)]
@@ -96,8 +97,12 @@ class _Page:
         return f'<div class="{name}">{inner}</div>'
 
     def _prose(self, name: str, most: int) -> str:
-        paragraphs = range(self._random.randint(1, most))
-        return self._part(name, "".join(f"<p>{self._words(2, 30)}</p>" for _ in paragraphs))
+        paragraphs = [f"<p>{self._words(2, 30)}</p>" for _ in range(self._random.randint(1, most))]
+        return self._part(name, "".join([*self._some(self._label()), *paragraphs]))
+
+    def _label(self) -> str:
+        tag = self._random.choice(("p", "h3"))
+        return f"<{tag}>{self._words(1, 6)}</{tag}>"
 
     def _links(self, least: int, most: int) -> str:
         labels = [self._words(1, 6) for _ in range(self._random.randint(least, most))]

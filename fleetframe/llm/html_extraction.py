@@ -80,9 +80,13 @@ def _with_blocks(pages: DataFrame) -> DataFrame:
 
 def _features(block: Column, at: Column) -> dict[str, Column]:
     previous, following = F.get("blocks", at - 1), F.get("blocks", at + 1)
-    # The main region is the part marked most plainly, or without any marks the densest one.
     is_marked = F.col("best_mark") > UNMARKED
-    in_region = F.when(is_marked, block["marked"] == F.col("best_mark"))
+
+    def in_main_region(which: Column) -> Column:
+        """That is the part marked most plainly, or without any marks the densest one."""
+        by_mark = F.when(is_marked, which["marked"] == F.col("best_mark"))
+        return by_mark.otherwise(which["near_densest"]) & ~which["aside"]
+
     features = {
         "words": block["words"],
         "link_density": block["link_density"],
@@ -91,7 +95,8 @@ def _features(block: Column, at: Column) -> dict[str, Column]:
         "next_words": following["words"],
         "next_link_density": following["link_density"],
         "heading": block["heading"],
-        "in_main_region": in_region.otherwise(block["near_densest"]) & ~block["aside"],
-        "in_marked_region": in_region & ~block["aside"],
+        "in_main_region": in_main_region(block),
+        "in_marked_region": in_main_region(block) & is_marked,
+        "heads_main_region": block["heading"] & ~block["aside"] & in_main_region(following),
     }
     return {name: or_zero(value.cast("double")) for name, value in features.items()}

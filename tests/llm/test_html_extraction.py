@@ -68,6 +68,8 @@ def test_the_article_is_found_in_different_layouts(extract):
             </form><form><p>{OTHER}<input></form><div id="footer">{OTHER}</div>""",
         f"<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div><div>© Nobody</div>",
         f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>{LINKS}© Nobody</table>",
+        f"""{LINKS}<h1>A title</h1><div><div><p>{FIRST}</div><h2>Part two</h2>
+            <div><p>{SECOND}</div></div><div><div>Ann</div><p>{OTHER[:100]}</div>""",
     ]
     assert extract(*layouts) == [f"A title\n{FIRST}\nPart two\n{SECOND}"] * len(layouts)
 
