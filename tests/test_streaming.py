@@ -72,7 +72,8 @@ def test_metrics_are_delivered_once_however_late(spark, run_batches, output, tmp
         partial(stream_metrics, definitions=[definitions], sender=sender.callback()),
         [sample(3, 3, 1), sample(3, 3, 1), sample(8, 8, None)],
         [sample(3, 3, 1), sample(8, 8, None), sample(1, 9, 2)],
-        [sample(1, 9, 2), sample(5, 5, 3)],
+        [sample(1, 9, 2)],
+        [sample(5, 5, 3)],
         server_id=1,
         db_name="a",
     )
