@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetframe.functions.times import days_between, moment, seconds_between
 from fleetframe.operators.joins import skew_join
 from fleetframe.operators.ordered import greatest_before, least_after, with_running
+from fleetframe.session import materialize
 from fleetframe.sources.tables import DATABASE, POLL
 
 SAMPLE_COLUMNS = ("db_state", "used_pages", "txn_count")
@@ -30,7 +31,7 @@ def _lower_median(keys: Sequence[str], value: Column) -> Column:
 def poll_sequence(samples: DataFrame) -> DataFrame:
     """One row per poll, with its server's ``previous_polled_at`` and ``next_polled_at``."""
     return with_running(
-        samples.select(*POLL).distinct(),
+        materialize(samples.select(*POLL).distinct()),
         ["server_id"],
         order=["polled_at"],
         previous_polled_at=greatest_before("polled_at"),
