@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -25,6 +25,7 @@ from fleetframe.errors import FleetError
 from fleetframe.functions.text import or_empty
 from fleetframe.llm.tasks import PerWorker, slices, utf8_values
 from fleetframe.llm.tokenizer_files import (
+    ENCODING_SLICE_BYTES,
     ID_TYPE,
     id_count,
     pack_ids,
@@ -32,10 +33,7 @@ from fleetframe.llm.tokenizer_files import (
     word_by_word,
 )
 
-CACHED_PIECES = 1 << 16
-
-# The rank of the merge of two ids, and the id that it gives.
-Merges = Mapping[tuple[int, int], tuple[int, int]]
+CACHED_PIECES = 1 << 18
 
 _GONE = -1
 
@@ -72,9 +70,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     codec = _codec(encoded, tokenizer, by_word=False)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "token_ids"):
-            decoded = codec.get().decode(batch["token_ids"].to_pylist())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": decoded})
+        return (batch.drop_columns("token_ids") for batch in _with_decoded(batches, codec))
 
     ids = encoded.select("doc_id", F.coalesce("token_ids", F.lit(b"")).alias("token_ids"))
     return ids.mapInArrow(decode, ids.select("doc_id", F.lit("").alias("decoded")).schema)
@@ -88,43 +84,65 @@ def _codec(rows: DataFrame, tokenizer: str, by_word: bool) -> PerWorker[str, Byt
 
 def _encode(documents: DataFrame, codec: PerWorker[str, BytePairCodec], decode: bool) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            ids = codec.get().encode(utf8_values(batch["text"]))
-            columns = {"doc_id": batch["doc_id"], "token_ids": pa.array(ids, pa.binary())}
-            if decode:
-                columns["decoded"] = codec.get().decode(ids)
-            yield pa.record_batch(columns)
+        for batch in slices(batches, "text", ENCODING_SLICE_BYTES):
+            ids = pa.array(codec.get().encode(utf8_values(batch["text"])), pa.binary())
+            encoded = pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids})
+            yield from _with_decoded([encoded], codec) if decode else [encoded]
 
     texts = documents.select("doc_id", or_empty("text").alias("text"))
     schema = StructType([texts.schema["doc_id"]]).add("token_ids", "binary")
     return texts.mapInArrow(encode, schema.add("decoded", "string") if decode else schema)
 
 
-def merge_symbols(symbols: Sequence[int], merges: Merges) -> list[int]:
-    """Apply the merges to one piece, lowest rank first and leftmost first, in O(n log n).
+def _with_decoded(
+    batches: Iterable[pa.RecordBatch], codec: PerWorker[str, BytePairCodec]
+) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "token_ids"):
+        yield batch.append_column("decoded", codec.get().decode(batch["token_ids"].to_pylist()))
 
-    The symbols form a doubly linked list, and a priority queue holds the merges of neighbours. An
-    entry whose neighbours have changed since it was queued is skipped when it comes up.
-    """
-    find = merges.get
-    queue = [(merge, at) for at, merge in enumerate(map(find, pairwise(symbols))) if merge]
-    heapify(queue)
-    # One sentinel ends the list on both sides: it is at index n, and at index -1.
-    ids = [*symbols, _GONE]
-    before, after = list(range(-1, len(symbols))), list(range(1, len(ids) + 1))
-    while queue:
-        merge, at = heappop(queue)
-        partner = after[at]
-        if find((ids[at], ids[partner])) != merge:
-            continue
-        ids[at], ids[partner] = merge[1], _GONE
-        left, right = before[at], after[partner]
-        after[at], before[right] = right, at
-        if with_left := find((ids[left], ids[at])):
-            heappush(queue, (with_left, left))
-        if with_right := find((ids[at], ids[right])):
-            heappush(queue, (with_right, at))
-    return [symbol for symbol in ids if symbol != _GONE]
+
+class Merges:
+    """Merges ``(left, right, merged)`` of ids below ``n_ids``, in the order of their ranks."""
+
+    def __init__(self, merges: Iterable[tuple[int, int, int]], n_ids: int) -> None:
+        # Ranks by left and then right id, which needs no pair to be built and hashed. The last
+        # entry stays empty, for _GONE.
+        self._ranks: list[dict[int, int]] = [{} for _ in range(n_ids + 1)]
+        self._merged: list[int] = []
+        for rank, (left, right, merged) in enumerate(merges):
+            self._ranks[left][right] = rank
+            self._merged.append(merged)
+
+    def apply(self, symbols: Sequence[int]) -> list[int]:
+        """Merge one piece's symbols, lowest rank first and leftmost first, in O(n log n).
+
+        The symbols form a doubly linked list, and a priority queue holds the merges of neighbours.
+        An entry whose neighbours have changed since it was queued is skipped when it comes up.
+        """
+        ranks, merged_by = self._ranks, self._merged
+        queue = [
+            (rank, at)
+            for at, (left, right) in enumerate(pairwise(symbols))
+            if (rank := ranks[left].get(right)) is not None
+        ]
+        heapify(queue)
+        # One sentinel ends the list on both sides: it is at index n, and at index -1.
+        ids = [*symbols, _GONE]
+        before, after = list(range(-1, len(symbols))), list(range(1, len(ids) + 1))
+        while queue:
+            rank, at = heappop(queue)
+            partner = after[at]
+            if ranks[ids[at]].get(ids[partner]) != rank:
+                continue
+            merged = ids[at] = merged_by[rank]
+            ids[partner] = _GONE
+            left, right = before[at], after[partner]
+            after[at], before[right] = right, at
+            if (rank := ranks[ids[left]].get(merged)) is not None:
+                heappush(queue, (rank, left))
+            if (rank := ranks[merged].get(ids[right])) is not None:
+                heappush(queue, (rank, at))
+        return [symbol for symbol in ids if symbol != _GONE]
 
 
 class BytePairCodec:
@@ -136,10 +154,8 @@ class BytePairCodec:
         self._ids = model["vocab"]
         self._word_end = model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {
-            (self._ids[left], self._ids[right]): (rank, self._ids[left + right])
-            for rank, (left, right) in enumerate(pairs)
-        }
+        triples = ((self._ids[a], self._ids[b], self._ids[a + b]) for a, b in pairs)
+        self._merges = Merges(triples, max(self._ids.values()) + 1)
 
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
@@ -171,7 +187,7 @@ class BytePairCodec:
     def _merge_piece(self, piece: str) -> bytes:
         symbols = map(self._ids.get, [*piece[:-1], piece[-1] + self._word_end])
         known = [symbol for symbol in symbols if symbol is not None]
-        return pack_ids(merge_symbols(known, self._merges))
+        return pack_ids(self._merges.apply(known))
 
     def decode(self, packed: Sequence[bytes]) -> pa.Array:
         """The vocabulary strings of each text's ids, concatenated.

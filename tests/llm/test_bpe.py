@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from fleetframe.errors import FleetError
-from fleetframe.llm.bpe import BytePairCodec, decode_documents, encode_documents, merge_symbols
+from fleetframe.llm.bpe import BytePairCodec, Merges, decode_documents, encode_documents
 from fleetframe.llm.queries import TOKENIZER, bpe_digests
 from fleetframe.llm.tokenizer_files import (
     pack_ids,
@@ -37,7 +37,8 @@ def test_the_queue_merges_like_a_plain_loop(symbols, pairs):
     while found := [(merges[p], at) for at, p in enumerate(pairwise(expected)) if p in merges]:
         (_, merged), at = min(found)
         expected[at : at + 2] = [merged]
-    assert merge_symbols(symbols, merges) == expected
+    triples = [(*pair, merged) for pair, (_, merged) in merges.items()]
+    assert Merges(triples, n_ids=18).apply(symbols) == expected
 
 
 @given(st.lists(st.text() | st.sampled_from([" ", "\n", "'s", "<|endoftext|>", "\u0301"])))
