@@ -220,7 +220,7 @@ def _bytes_of(token: str) -> bytes:
 def _check_supported(spec: dict) -> None:
     """Refuse the options that would give other ids than the tokenizer's own library."""
     model = spec["model"]
-    options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+    options = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
     flags = ("single_word", "lstrip", "rstrip", *(["normalized"] if spec["normalizer"] else []))
     faults = {
         "not a BPE model": model.get("type") != "BPE",

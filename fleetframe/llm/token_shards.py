@@ -110,7 +110,8 @@ def write_token_shards(
 
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    in_order.mapInArrow(write, _MANIFEST_SCHEMA).repartition(1).write.parquet(f"{folder}/{MANIFEST}")
+    shards = in_order.mapInArrow(write, _MANIFEST_SCHEMA)
+    shards.repartition(1).write.parquet(f"{folder}/{MANIFEST}")
     return read_manifest(spark, folder)
 
 
@@ -216,7 +217,8 @@ def _batch(
     ids = np.pad(real, (0, -len(real) % length), constant_values=layout.end_id)
     is_end = np.zeros(len(ids), bool)
     is_end[ends] = True
-    flat = pa.array(ids, layout.id_type), pa.array(np.arange(len(ids)) < len(real)), pa.array(is_end)
+    is_real = np.arange(len(ids)) < len(real)
+    flat = pa.array(ids, layout.id_type), pa.array(is_real), pa.array(is_end)
     borders = np.searchsorted(ends, np.arange(0, len(ids) + 1, length))
     ended = pa.ListArray.from_arrays(borders, pa.array(doc_ids, pa.int64()))
     sequences = [pa.FixedSizeListArray.from_arrays(values, length) for values in flat]
