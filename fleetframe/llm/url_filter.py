@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fleetframe.errors import FleetError
 from fleetframe.functions.text import join_text, or_empty
 from fleetframe.llm.text import ascii_lower
+from fleetframe.session import scratch_folder
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -43,7 +44,11 @@ def train_url_model(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> P
     )
     regression = LogisticRegression(regParam=0.002, standardization=False, maxIter=25)
     grams = sample.select("label", *_host_and_path()).withColumn("grams", _grams())
-    return Pipeline(stages=[hashing, regression]).fit(grams)
+    # A fresh model's training summary holds the session, which cannot always be sent to tasks.
+    # The stored model has no summary.
+    folder = scratch_folder(labelled.sparkSession, "url-model")
+    regression.fit(hashing.transform(grams)).save(folder)
+    return PipelineModel([hashing, LogisticRegressionModel.load(folder)])
 
 
 def judge_urls(

@@ -1,6 +1,7 @@
 """URL rules and the model behind them. All URLs are made up for the tests."""
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from fleetframe.errors import FleetError
@@ -16,6 +17,8 @@ PAGES = "page_id long, url string"
 
 @pytest.fixture(scope="module")
 def model(spark):
+    """Trained in a session that has observed metrics, after which Spark cannot serialise it."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     return train_url_model(labelled_urls(spark))
 
 
