@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
 from functools import partial
 
@@ -76,15 +77,21 @@ def plan_copies(
         skew_join(files.drop("used_pages", "max_pages"), databases, DATABASE, "left_semi"),
         named_by(jobs, DEST_SERVER, mounted).distinct(),
     )
-    requests = materialize(_decide(jobs, servers, looks, files, reports))
-    by_size = _using(requests, placement.BY_SIZE)
-    credited = with_credit(eligible_volumes(by_size, reports), files, reports)
-    volumes, moves = _materialize_all(
-        credited.select("job_id", "mount_point", *_VOLUME_FIGURES),
-        file_moves(requests.dropna(subset="strategy").select(*_NEEDED_FOR_MOVES), files),
+    # Finding backups and placing files do not depend on each other.
+    halves = [
+        partial(_find_backups, jobs, servers, looks, files),
+        partial(_place, jobs, files, reports),
+    ]
+    backups, placed = run_concurrently(jobs.sparkSession, operator.call, halves)
+
+    outcome = F.col("outcome")
+    error_code = F.coalesce("error_code", F.when(F.col("strategy").isNull(), outcome))
+    requests = placed.requests.join(backups, "job_id").withColumns(
+        {"strategy": F.when(error_code.isNull(), outcome), "error_code": error_code}
     )
-    placed = materialize(_final_paths(requests, moves, volumes, files, reports))
-    return CopyPlan(requests, volumes, placed)
+    without_backup = backups.dropna(subset="error_code").select("job_id")
+    parts = (placed.volumes, placed.files)
+    return CopyPlan(requests, *(part.join(without_backup, "job_id", "anti") for part in parts))
 
 
 def dry_run_report(plan: CopyPlan) -> DataFrame:
@@ -121,12 +128,12 @@ def _materialize_all(*steps: DataFrame) -> list[DataFrame]:
     return run_concurrently(steps[0].sparkSession, materialize, steps)
 
 
-def _decide(
-    jobs: DataFrame, servers: DataFrame, looks: DataFrame, files: DataFrame, reports: DataFrame
+def _find_backups(
+    jobs: DataFrame, servers: DataFrame, looks: DataFrame, files: DataFrame
 ) -> DataFrame:
-    requests = placement.choose_strategy(jobs, files, reports).join(
-        choose_sources(jobs, servers, looks, files), "job_id"
-    )
+    """Per request: its servers' names, and the backup to restore from or an ``error_code``."""
+    sources = choose_sources(jobs, servers, looks, files)
+    requests = jobs.join(sources, "job_id")
     for side, name in ((SOURCE_SERVER, "source_name"), (DEST_SERVER, "dest_name")):
         names = servers.select("server_id", F.col("server_name").alias(name))
         requests = look_up(requests, side, names, "left")
@@ -134,16 +141,24 @@ def _decide(
     folder = F.when(has_text("backup_folder"), as_folder("backup_folder")).otherwise("")
     source = F.coalesce("source_name", F.col("source_server_id").cast("string"))
     snapshot = join_text(folder, backup_file_name(source, "source_db"))
-    fresh = F.when(F.col("source_kind") == SNAPSHOT, snapshot)
+    path = F.coalesce("backup_path", F.when(F.col("source_kind") == SNAPSHOT, snapshot))
+    found = requests.withColumn("backup_path", path)
+    return materialize(found.select(*sources.columns, "source_name", "dest_name"))
+
+
+def _place(jobs: DataFrame, files: DataFrame, reports: DataFrame) -> CopyPlan:
+    """The plan as it would be if every request had a backup."""
     outcome = F.col("outcome")
-    error_code = F.coalesce("error_code", F.when(~outcome.isin(*placement.STRATEGIES), outcome))
-    return requests.withColumns(
-        {
-            "backup_path": F.coalesce("backup_path", fresh),
-            "strategy": F.when(error_code.isNull(), outcome),
-            "error_code": error_code,
-        }
+    strategy = F.when(outcome.isin(*placement.STRATEGIES), outcome)
+    chosen = placement.choose_strategy(jobs, files, reports)
+    requests = materialize(chosen.withColumn("strategy", strategy))
+    eligible = eligible_volumes(_using(requests, placement.BY_SIZE), reports)
+    volumes, moves = _materialize_all(
+        with_credit(eligible, files, reports).select("job_id", "mount_point", *_VOLUME_FIGURES),
+        file_moves(requests.dropna(subset="strategy").select(*_NEEDED_FOR_MOVES), files),
     )
+    placed = materialize(_final_paths(requests, moves, volumes, files, reports))
+    return CopyPlan(requests, volumes, placed)
 
 
 def _using(requests: DataFrame, strategy: str) -> DataFrame:
