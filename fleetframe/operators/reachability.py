@@ -34,7 +34,7 @@ def reachable(
     then attached with one join.
     """
     steps = _distinct_edges(edges, scope)
-    entered = steps.select(*scope, F.col("target").alias("source"), F.lit(True).alias("is_inner"))
+    entered = edges.select(*scope, F.col("target").alias("source"), F.lit(True).alias("is_inner"))
     steps = materialize(skew_join(steps, entered.distinct(), [*scope, "source"], "left"))
     small, large = _by_size(steps.where("is_inner").drop("is_inner"), scope, edges_per_task)
     schema = small.withColumn("hops", F.lit(1)).schema.simpleString()
@@ -62,7 +62,7 @@ def count_sources(
     A node is never its own source, and an end leads nowhere. Chains, trees and rings of any size
     are counted without listing their pairs.
     """
-    small, large = _by_size(_distinct_edges(edges, scope), scope, edges_per_task)
+    small, large = _by_size(materialize(_distinct_edges(edges, scope)), scope, edges_per_task)
     figures = {"direct": F.lit(0).cast("long"), "overall": F.lit(0).cast("long")}
     shape = small.drop("source").withColumns({**figures, "is_end": F.lit(True)})
     counts = map_ordered_groups(small, scope, [], _count_in_graph, shape.schema.simpleString())
@@ -71,7 +71,7 @@ def count_sources(
 
 def _distinct_edges(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     loopless = edges.where(F.col("source") != F.col("target"))
-    return materialize(loopless.select(*scope, "source", "target").distinct())
+    return loopless.select(*scope, "source", "target").distinct()
 
 
 def _by_size(
