@@ -120,5 +120,5 @@ def test_saved_entries_without_a_place_are_skipped(restored):
 def test_applying_the_saved_access_again_changes_nothing(requests, catalogue, restored):
     merged = Access(*(restored[name].drop("outcome", "origin") for name in Access._fields))
     saved = Access(*(restored[f"saved_{name}"] for name in Access._fields))
-    again, _ = merge_access(requests, merged, saved, catalogue)
+    again, _ = merge_access(requests.where("keep_permissions"), merged, saved, catalogue)
     assert [rows(part.drop("outcome", "origin")) for part in again] == list(map(rows, merged))
