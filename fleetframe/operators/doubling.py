@@ -47,16 +47,10 @@ def count_by_doubling(steps: DataFrame, scope: Sequence[str]) -> DataFrame:
     each of them stands for its whole tree.
     """
     node = [*scope, "node"]
-    levels = _walk_on(_nodes(steps, scope), scope)
+    nodes = _nodes(steps, scope).withColumn("size", F.lit(1).cast("long"))
+    levels = _walk_on(nodes, scope, ["size"])
     walked = levels[-1]
 
-    # A walk that never ends has gone round its ring, and every node of a ring is some walk's end.
-    endless = walked.where("is_walking")
-    labels = endless.select(*scope, F.col("node").alias("ahead"), F.col("least").alias("ring"))
-    in_rings = skew_join(endless.select(*scope, "ahead"), labels, [*scope, "ahead"])
-    sizes = in_rings.groupBy(*scope, "ring").agg(F.count("*").alias("ring_size"))
-    on_ring = skew_join(in_rings.distinct(), sizes, [*scope, "ring"]).drop("ring")
-
     is_own_root = F.col("source") == F.col("ahead")
     through_forks = (
         skew_join(_reach_of_forks(steps, levels, scope), walked.select(*node, "ahead"), node)
@@ -66,7 +60,7 @@ def count_by_doubling(steps: DataFrame, scope: Sequence[str]) -> DataFrame:
     own_tree = F.when(~is_true("has_own_tree"), F.coalesce("ring_size", "size"))
     return (
         walked.where("direct > 0")
-        .join(on_ring.withColumnRenamed("ahead", "node"), node, "left")
+        .join(_ring_totals(walked, scope, ["size"]), node, "left")
         .join(through_forks, node, "left")
         .select(
             *scope,
@@ -78,6 +72,34 @@ def count_by_doubling(steps: DataFrame, scope: Sequence[str]) -> DataFrame:
     )
 
 
+def subtree_totals(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """Per ``node``: the totals of ``weights`` over itself and all that reach it along ``parent``.
+
+    Nodes are unique, and weights are longs without nulls. A null or unknown parent ends a chain.
+    Every node counts once, also in a ring. Only totals are passed on, never lists of ancestors.
+    """
+    known = nodes.select(F.col("node").alias("ahead"), F.lit(1).alias("exits"))
+    linked = skew_join(nodes.withColumnRenamed("parent", "ahead"), known, ["ahead"], "left")
+    # On the way, a ring adds the same weights once per lap, which could overflow a long.
+    wide = {name: F.col(name).cast("decimal(38,0)") for name in weights}
+    walked = _walk_on(linked.withColumns({**wide, "exits": or_zero("exits")}), [], weights)[-1]
+    totals = (F.coalesce(f"ring_{name}", name).cast("long").alias(name) for name in weights)
+    return walked.join(_ring_totals(walked, [], weights), "node", "left").select("node", *totals)
+
+
+def _ring_totals(walked: DataFrame, scope: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """Each ``node`` of a ring, with the ``ring_<weight>`` of the ring and all that leads into it.
+
+    A walk that never ends has gone round its ring, and every node of a ring is some walk's end.
+    """
+    endless, ring = walked.where("is_walking"), [*scope, "ring"]
+    labels = endless.select(*scope, F.col("node").alias("ahead"), F.col("least").alias("ring"))
+    in_rings = skew_join(endless.select(*scope, "ahead", "own"), labels, [*scope, "ahead"])
+    sums = (F.sum(f"own.{name}").alias(f"ring_{name}") for name in weights)
+    on_ring = in_rings.select(*ring, F.col("ahead").alias("node")).distinct()
+    return skew_join(on_ring, in_rings.groupBy(ring).agg(*sums), ring).drop("ring")
+
+
 def _nodes(steps: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Each node with its numbers of ``direct`` sources and of ``exits``, and one of its targets."""
     leaves_it = F.col("node") == F.col("source")
@@ -92,42 +114,43 @@ def _nodes(steps: DataFrame, scope: Sequence[str]) -> DataFrame:
     )
 
 
-def _walk_on(nodes: DataFrame, scope: Sequence[str]) -> list[DataFrame]:
+def _walk_on(nodes: DataFrame, scope: Sequence[str], weights: Sequence[str]) -> list[DataFrame]:
     """The nodes after walks of 1, 2, 4, ... steps along single exits, until no more can end.
 
     A walk has got as far as ``ahead``, ``is_walking`` if it took all its steps, and has left no
-    node below ``least``. ``size`` counts the node and those that reach it in fewer steps.
+    node below ``least``. Each weight totals the node and those that reach it in fewer steps, and
+    ``own`` keeps the weights that the node started with.
     """
     is_walking = F.col("exits") == 1
     first = {
         "ahead": F.when(is_walking, F.col("ahead")).otherwise(F.col("node")),
         "is_walking": is_walking,
         "least": F.col("node"),
-        "size": F.lit(1).cast("long"),
+        "own": F.struct(*weights),
     }
     levels, before = [materialize(nodes.withColumns(first))], None
     while walking := levels[-1].where("is_walking").count():
         if walking == before and 2 ** (len(levels) - 1) >= walking:
             break
-        levels.append(materialize(_doubled(levels[-1], scope)))
+        levels.append(materialize(_doubled(levels[-1], scope, weights)))
         before = walking
     return levels
 
 
-def _doubled(walks: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _doubled(walks: DataFrame, scope: Sequence[str], weights: Sequence[str]) -> DataFrame:
     onward = walks.select(
         *scope, F.col("node").alias("ahead"), F.struct("ahead", "is_walking", "least").alias("next")
     )
     arrivals = (
         walks.where("is_walking")
         .groupBy(*scope, F.col("ahead").alias("node"))
-        .agg(F.sum("size").alias("arrived"))
+        .agg(*(F.sum(name).alias(f"arrived_{name}") for name in weights))
     )
     longer = {
         "ahead": F.col("next.ahead"),
         "is_walking": F.col("is_walking") & F.col("next.is_walking"),
         "least": F.least("least", "next.least"),
-        "size": F.col("size") + or_zero("arrived"),
+        **{name: F.col(name) + or_zero(f"arrived_{name}") for name in weights},
     }
     joined = skew_join(walks, onward, [*scope, "ahead"], "left")
     return joined.join(arrivals, [*scope, "node"], "left").withColumns(longer).select(walks.columns)

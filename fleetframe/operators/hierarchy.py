@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.functions.text import or_zero
+from fleetframe.operators.doubling import subtree_totals
 from fleetframe.operators.joins import skew_join
 from fleetframe.operators.shrink import reclaimable_pages
 from fleetframe.session import materialize
@@ -99,7 +100,7 @@ def full_paths(servers: DataFrame, groups: DataFrame) -> DataFrame:
 def capacity_by_subtree(groups: DataFrame, servers: DataFrame, files: DataFrame) -> DataFrame:
     """The groups, servers, databases, allocated and reclaimable pages at or below each group.
 
-    Files are totalled per group first, so only one row per group climbs the tree.
+    Files are totalled per group first, so each pass up the tree handles one row per group.
     """
     measures = ("database_count", "size_pages", "reclaimable_pages")
     per_server = (
@@ -117,13 +118,12 @@ def capacity_by_subtree(groups: DataFrame, servers: DataFrame, files: DataFrame)
         .groupBy("server_group_id")
         .agg(F.count("*").alias("server_count"), *(F.sum(name).alias(name) for name in measures))
     )
-    return (
-        group_chains(groups)
-        .join(per_group, "server_group_id", "left")
-        .withColumn("server_group_id", F.explode("chain.server_group_id"))
-        .groupBy("server_group_id")
-        .agg(
-            F.count("*").alias("group_count"),
-            *(or_zero(F.sum(name)).alias(name) for name in ("server_count", *measures)),
-        )
+    counted = ("server_count", *measures)
+    nodes = groups.join(per_group, "server_group_id", "left").select(
+        F.col("server_group_id").alias("node"),
+        F.col("parent_id").alias("parent"),
+        F.lit(1).alias("group_count"),
+        *(or_zero(name).alias(name) for name in counted),
     )
+    totals = subtree_totals(nodes, ["group_count", *counted])
+    return totals.withColumnRenamed("node", "server_group_id")

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetframe.operators import ordered
+from fleetframe.operators.doubling import subtree_totals
 from fleetframe.operators.joins import prefix_join, skew_join
 from fleetframe.operators.reachability import count_sources, reachable
 from fleetframe.operators.sequential import map_ordered_groups
@@ -141,6 +142,24 @@ def test_long_chains_and_rings_are_counted_without_listing_their_pairs(spark):
     assert rows(counts) == [("long", 100_000), ("ring", 100_000), ("short", 15_000)]
 
 
+def test_subtree_totals_equal_climbing_from_every_node(table):
+    draw = random.Random(3)
+    parents = {n: draw.choice([None, -1, *range(n - n % 20, n - n % 20 + 20)]) for n in range(400)}
+    parents |= {n: n + 1 for n in range(400, 600)} | {700: 700}
+    weights = {n: draw.randrange(9) for n in parents} | {700: 2**62}
+    expected = dict.fromkeys(parents, 0)
+    for start in parents:
+        node, seen = start, set()
+        while node in parents and node not in seen:
+            expected[node] += weights[start]
+            seen.add(node)
+            node = parents[node]
+
+    given = ((node, parent, weights[node]) for node, parent in parents.items())
+    totals = subtree_totals(table("node long, parent long, pages long", *given), ["pages"])
+    assert rows(totals) == sorted(expected.items())
+
+
 def test_ordered_groups_stay_whole_across_arrow_batches(readings, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
 
