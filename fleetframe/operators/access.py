@@ -57,28 +57,38 @@ def logins_by_sid(servers: DataFrame) -> DataFrame:
     )
 
 
+def with_logins(principals: DataFrame, servers: DataFrame) -> DataFrame:
+    """Add the ``login_name`` that each principal's ``sid`` has on its server, if any."""
+    return skew_join(principals, logins_by_sid(servers), ["server_id", "sid"], "left")
+
+
 def own_principals(principals: DataFrame, servers: DataFrame) -> DataFrame:
     """The databases' own users and roles, with ``login_name`` and ``statement_text``."""
-    own = principals.where(is_own_principal())
+    return principal_statements(with_logins(principals, servers))
+
+
+def principal_statements(mapped: DataFrame) -> DataFrame:
+    """:func:`own_principals` for principals that already have their ``login_name``."""
     statement = statements.principal_statement(
         F.col("principal_name"), F.col("type_desc"), F.col("login_name")
     )
-    return skew_join(own, logins_by_sid(servers), ["server_id", "sid"], "left").select(
+    return mapped.where(is_own_principal()).select(
         *PRINCIPAL, "principal_name", "type_desc", "login_name", statement.alias("statement_text")
     )
 
 
 def owners(principals: DataFrame, servers: DataFrame) -> DataFrame:
     """Per database: the ``owner_login`` behind its dbo, if any, and the ``statement_text``."""
-    owner_sid = F.when(is_owner(), F.col("sid"))
-    sids = principals.select(*DATABASE, owner_sid.alias("sid")).distinct()
+    of_owner = (F.when(is_owner(), F.col(name)).alias(name) for name in ("principal_name", "sid"))
+    candidates = principals.select(*DATABASE, *of_owner).distinct()
+    return owner_statements(with_logins(candidates, servers))
+
+
+def owner_statements(mapped: DataFrame) -> DataFrame:
+    """:func:`owners` for principals that already have their ``login_name``."""
+    login = F.min(F.when(is_owner(), F.col("login_name"))).alias("owner_login")
     statement = fill(statements.CHANGE_OWNER, database=F.col("db_name"), login=F.col("owner_login"))
-    return (
-        skew_join(sids, logins_by_sid(servers), ["server_id", "sid"], "left")
-        .groupBy(*DATABASE)
-        .agg(F.min("login_name").alias("owner_login"))
-        .withColumn("statement_text", statement)
-    )
+    return mapped.groupBy(*DATABASE).agg(login).withColumn("statement_text", statement)
 
 
 def principals_as(principals: DataFrame, part: str) -> DataFrame:

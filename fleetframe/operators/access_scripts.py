@@ -10,7 +10,7 @@ from fleetframe.operators import access
 from fleetframe.operators.access import AccessCatalogue
 from fleetframe.operators.joins import union_all
 from fleetframe.operators.ordered import row_number, with_running
-from fleetframe.session import materialize
+from fleetframe.session import cached, materialize
 from fleetframe.sources.tables import DATABASE
 
 # The sections of a script. Each needs only what the sections before it create.
@@ -23,21 +23,8 @@ class AccessScripts:
     """The statements of all databases, rendered once and stored, and three views of them."""
 
     def __init__(self, catalogue: AccessCatalogue) -> None:
-        principals, servers = catalogue.principals, catalogue.servers
-        on_principal = F.col("class_desc") == "DATABASE_PRINCIPAL"
-        reason = F.when(on_principal, "PRINCIPAL_NOT_FOUND").otherwise("SECURABLE_NOT_FOUND")
-        grant = F.struct(*catalogue.permissions.columns, "principal_name", reason.alias("reason"))
-        grants = access.resolved_grants(catalogue.permissions, principals, catalogue.securables)
-        sections = [
-            access.own_principals(principals, servers),
-            access.memberships(principals),
-            grants.withColumn("rejected", F.when(F.col("statement_text").isNull(), grant)),
-            access.owners(principals, servers),
-        ]
-        entries = union_all(rows.withColumn("section", F.lit(n)) for n, rows in enumerate(sections))
-        self._entries = materialize(
-            entries.select(*DATABASE, "section", "statement_text", "rejected")
-        )
+        with cached(access.with_logins(catalogue.principals, catalogue.servers)) as principals:
+            self._entries = materialize(_entries(principals, catalogue))
 
     def texts(self, statements_per_part: int = STATEMENTS_PER_PART) -> DataFrame:
         """Each database's ``script_text``, in which a GO line follows every statement.
@@ -66,3 +53,19 @@ class AccessScripts:
         ]
         rejected = F.count("rejected").alias("rejected_count")
         return self._entries.groupBy(*DATABASE).agg(*counts, rejected)
+
+
+def _entries(principals: DataFrame, catalogue: AccessCatalogue) -> DataFrame:
+    """Each ``statement_text`` or ``rejected`` grant by section. Principals have their logins."""
+    on_principal = F.col("class_desc") == "DATABASE_PRINCIPAL"
+    reason = F.when(on_principal, "PRINCIPAL_NOT_FOUND").otherwise("SECURABLE_NOT_FOUND")
+    grant = F.struct(*catalogue.permissions.columns, "principal_name", reason.alias("reason"))
+    grants = access.resolved_grants(catalogue.permissions, principals, catalogue.securables)
+    sections = [
+        access.principal_statements(principals),
+        access.memberships(principals),
+        grants.withColumn("rejected", F.when(F.col("statement_text").isNull(), grant)),
+        access.owner_statements(principals),
+    ]
+    entries = union_all(rows.withColumn("section", F.lit(n)) for n, rows in enumerate(sections))
+    return entries.select(*DATABASE, "section", "statement_text", "rejected")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetframe.operators.access import PRINCIPAL, direct_roles, principals_as
+from fleetframe.operators.access import PRINCIPAL, principals_as
 from fleetframe.operators.joins import skew_join
 from fleetframe.operators.reachability import reachable
 from fleetframe.sources.tables import DATABASE
@@ -16,19 +16,22 @@ RIGHT = ("class_desc", "major_no", "minor_no", "permission_name")
 STATES_IN_FORCE = ("GRANT", "GRANT_WITH_GRANT_OPTION", "DENY")
 
 _ENDS = {"source": "member_no", "target": "role_no"}
+_GRANTEE = (*DATABASE, "grantee_no")
 
 
 def _role_chains(principals: DataFrame) -> DataFrame:
-    ends = {end: F.col(number) for end, number in _ENDS.items()}
-    return reachable(direct_roles(principals, principals).withColumns(ends), DATABASE)
+    """What each principal reaches along ``member_of``. A ``target`` may name no principal."""
+    edges = principals.select(
+        *DATABASE, F.col("principal_no").alias("source"), F.explode("member_of").alias("target")
+    )
+    return reachable(edges, DATABASE)
 
 
 def nested_memberships(principals: DataFrame) -> DataFrame:
     """Every role that each principal belongs to, with the ``hops`` of the shortest chain."""
     pairs = _role_chains(principals).withColumnsRenamed(_ENDS)
     for part in ("member", "role"):
-        names = principals_as(principals, part)
-        pairs = skew_join(pairs, names, [*DATABASE, f"{part}_no"], "left")
+        pairs = skew_join(pairs, principals_as(principals, part), [*DATABASE, f"{part}_no"])
     return pairs.select(*DATABASE, "member_no", "role_no", "member_name", "role_name", "hops")
 
 
@@ -38,25 +41,27 @@ def effective_rights(principals: DataFrame, permissions: DataFrame) -> DataFrame
     A user holds the rights of itself, of public and of every role that these belong to. A single
     DENY among them outweighs all grants.
     """
-    number = F.col("principal_no")
     users = principals.where(~F.col("type_desc").isin(*ROLE_TYPES)).select(*PRINCIPAL)
-    everyone = principals.where(F.lower("principal_name") == EVERYONE)
-    starts = users.withColumn("source", number).unionByName(
-        skew_join(users, everyone.select(*DATABASE, number.alias("source")), DATABASE)
-    )
-    through_roles = skew_join(starts, _role_chains(principals), [*DATABASE, "source"])
-    holders = (
-        starts.withColumnRenamed("source", "grantee_no")
-        .unionByName(through_roles.select(*PRINCIPAL, F.col("target").alias("grantee_no")))
-        .distinct()
-    )
+    everyone = principals_as(principals.where(F.lower("principal_name") == EVERYONE), "everyone")
+    starts = _either(skew_join(users, everyone, DATABASE, "left"), "principal_no", "everyone_no")
+    chains = _role_chains(principals).withColumnRenamed("source", "grantee_no")
+    onward = skew_join(starts, chains, _GRANTEE, "left")
+    holders = _either(onward, "grantee_no", "target").distinct()
+
+    in_force = permissions.where(F.col("state_desc").isin(*STATES_IN_FORCE))
     rights = (
-        permissions.where(F.col("state_desc").isin(*STATES_IN_FORCE))
-        .groupBy(*DATABASE, "grantee_no", *RIGHT)
+        skew_join(in_force, principals_as(principals, "grantee"), _GRANTEE, "left_semi")
+        .groupBy(*_GRANTEE, *RIGHT)
         .agg(F.every(F.col("state_desc") != "DENY").alias("is_allowed"))
     )
     return (
-        skew_join(holders, rights, [*DATABASE, "grantee_no"])
+        skew_join(holders, rights, _GRANTEE)
         .groupBy(*PRINCIPAL, *RIGHT)
         .agg(F.every("is_allowed").alias("is_allowed"), F.count("*").alias("holder_count"))
     )
+
+
+def _either(users: DataFrame, *numbers: str) -> DataFrame:
+    """Each user with every one of these ``numbers`` that is not null as its ``grantee_no``."""
+    present = F.array_compact(F.array(*numbers))
+    return users.select(*PRINCIPAL, F.explode(present).alias("grantee_no"))

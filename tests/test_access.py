@@ -8,6 +8,7 @@ from fleetframe.jobs.access import export_access, exported_script, read_catalogu
 from fleetframe.operators.access import AccessCatalogue
 from fleetframe.operators.access_merge import Access, merge_access
 from fleetframe.operators.access_scripts import AccessScripts
+from fleetframe.operators.roles import effective_rights, nested_memberships
 from tests.comparison import rows
 
 OBJECT = "OBJECT_OR_COLUMN"
@@ -80,6 +81,36 @@ def test_a_script_runs_from_principals_to_the_owner(catalogue, tmp_path):
     assert rejected == [("src", "ALTER", "SECURABLE_NOT_FOUND")]
 
 
+def test_an_export_reads_principals_and_logins_once(spark, catalogue, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    watched = {"principals": catalogue.principals, "servers": catalogue.servers}
+    counted = {name: df.mapInArrow(count, df.schema) for name, df in watched.items()}
+    export_access(replace(catalogue, **counted), str(tmp_path))
+    assert rows_read.value == sum(df.count() for df in watched.values())
+
+
+def test_a_lost_role_gives_neither_membership_nor_rights(table):
+    principals = table(
+        "db_principals",
+        (1, "db", 0, "public", "DATABASE_ROLE", None, False, [7, 99]),
+        (1, "db", 5, "Ann", "SQL_USER", None, False, [99, None, 7, 7, 5]),
+        (1, "db", 7, "team", "DATABASE_ROLE", None, False, [99]),
+        (2, "db", 5, "Bo", "SQL_USER", None, False),
+    )
+    holders = [(1, 99, "DENY"), (1, 7, "GRANT"), (1, 0, "GRANT"), (2, 5, "DENY")]
+    grants = ((at, "db", no, "CONNECT", state, "DATABASE", 0, 0) for at, no, state in holders)
+    rights = effective_rights(principals, table("db_permissions", *grants))
+    assert rows(rights, "server_id", "is_allowed", "holder_count") == [(1, True, 2), (2, False, 1)]
+    nested = rows(nested_memberships(principals), "member_name", "role_name")
+    assert nested == [("Ann", "team"), ("public", "team")]
+
+
 def test_parts_make_up_the_script_whatever_the_partitioning(spark, awkward_dir):
     catalogue = read_catalogue(spark, awkward_dir)
     scripts = AccessScripts(catalogue)
