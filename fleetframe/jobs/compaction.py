@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetframe.errors import WORK_ERRORS, FleetError, describe
-from fleetframe.session import materialize, run_concurrently, small_table
+from fleetframe.session import map_concurrently, materialize, small_table
 from fleetframe.sources.datasets import COMPRESSION
 from fleetframe.sources.filesystem import Files, literal_path, pending_path
 from fleetframe.sources.listing import dataset_sizes, list_files
@@ -71,7 +71,7 @@ def compact_table(
         return None
 
     worst_first = plan.orderBy(F.col("files_planned") - F.col("files_before")).toLocalIterator()
-    failures = filter(None, run_concurrently(spark, rewrite, worst_first))
+    failures = list(filter(None, map_concurrently(spark, rewrite, worst_first)))
     errors = small_table(spark, failures, "folder string, error_text string")
 
     files.make_folder(compacted)

@@ -11,6 +11,8 @@ from fleetframe.operators.cache_freshness import DEFAULT_RECHECK, ENTRY_SCHEMA,
 from fleetframe.session import small_table
 from fleetframe.sources.datasets import Dataset, StoredTable
 
+MAX_PIECES = 16
+
 _MANIFEST = "manifest"
 _COPY_SCHEMA = "look_id bigint, size_bytes bigint, file_text string"
 
@@ -19,12 +21,20 @@ class FileCache:
     """A manifest of cached paths, and the downloaded copies.
 
     Each run rewrites the narrow manifest and adds only the content that it downloaded. Both
-    become visible together, so a run that stops leaves the cache as it was.
+    become visible together, so a run that stops leaves the cache as it was. A run that finds
+    ``max_pieces`` such additions merges them with its own, without the copies that were replaced.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, recheck: timedelta = DEFAULT_RECHECK):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        recheck: timedelta = DEFAULT_RECHECK,
+        max_pieces: int = MAX_PIECES,
+    ) -> None:
         self._dataset = Dataset(spark, folder)
         self._recheck = recheck
+        self._max_pieces = max_pieces
 
     def serve(self, requests: DataFrame) -> None:
         """Serve one run's requests: ``share_files`` rows that follow those of the last run."""
@@ -33,9 +43,14 @@ class FileCache:
         entries = self._manifest(stored).join(present, "look_id", "left")
         manifest = self._dataset.stage(advance_entries(entries, requests, self._recheck))
 
-        wanted = self._dataset.read(manifest).join(present, "look_id", "left_anti")
-        downloads = requests.select("look_id", "size_bytes", "file_text")
-        copies = self._dataset.stage(downloads.join(wanted, "look_id", "left_semi"))
+        current = self._dataset.read(manifest).select("look_id")
+        wanted = current.join(present, "look_id", "left_anti")
+        offered = requests.select("look_id", "size_bytes", "file_text")
+        content = offered.join(wanted, "look_id", "left_semi")
+        if len(stored.keys() - {_MANIFEST}) >= self._max_pieces:
+            still_used = self._copies(stored).join(current, "look_id", "left_semi")
+            content, stored = content.unionByName(still_used), {}
+        copies = self._dataset.stage(content)
         self._dataset.publish({**stored, _MANIFEST: manifest, copies.folder: copies})
 
     def contents(self) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,6 +22,7 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 256
+MAX_PENDING_JOBS = 16 * MAX_CONCURRENT_JOBS
 
 # No needlessly many files from cached batches.
 STREAM_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -106,12 +108,27 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Apply a Spark action to each item, and return the results in order.
+    """All results of :func:`map_concurrently`."""
+    return list(map_concurrently(spark, action, items))
+
+
+def map_concurrently(
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    look_ahead: int = MAX_PENDING_JOBS,
+) -> Iterator[Result]:
+    """Apply a Spark action to each item, and yield the results in order.
 
     As many run at once as the cluster has cores, since an action may have a single task. They
-    inherit the caller's job group and scheduler pool, so they are cancelled with it.
+    inherit the caller's job group and scheduler pool, so they are cancelled with it. At most
+    ``look_ahead`` items are held at a time, however many there are.
     """
     at_once = min(spark.sparkContext.defaultParallelism, MAX_CONCURRENT_JOBS)
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        pending = deque()
+        for item in items:
+            pending.append(pool.submit(inheritable_thread_target(spark)(action), item))
+            if len(pending) >= look_ahead:
+                yield pending.popleft().result()
+        yield from (future.result() for future in pending)

@@ -1,6 +1,7 @@
 """Datasets, snapshots, state, listings, compaction and the file cache."""
 
 from datetime import datetime, timedelta
+from itertools import count, islice
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetframe.errors import FleetError
 from fleetframe.jobs.compaction import compact_table
 from fleetframe.jobs.file_cache import FileCache
-from fleetframe.session import shared_folder
+from fleetframe.session import map_concurrently, shared_folder
 from fleetframe.sources.datasets import Dataset
 from fleetframe.sources.listing import list_files
 from fleetframe.sources.snapshots import BackupFolder, snapshot_name
@@ -146,6 +147,14 @@ def test_compaction_can_be_shown_narrowed_and_resumed(spark, fragmented, tmp_pat
     assert done_first.exists() and len(list(compacted.glob("*/part-*"))) == 2
 
 
+def test_folders_are_taken_up_only_as_earlier_ones_finish(spark):
+    endless = count()
+    results = map_concurrently(spark, lambda n: -n, endless, look_ahead=4)
+    assert list(islice(results, 3)) == [0, -1, -2]
+    results.close()
+    assert next(endless) == 6
+
+
 def test_a_table_without_folders_is_compacted_whole(spark, fragmented, tmp_path):
     report = compact_table(spark, f"{fragmented}/day=0", f"{tmp_path}/new")
     assert rows(report, "folder", "files_before", "files_after") == [("", 12, 1)]
@@ -191,6 +200,19 @@ def test_the_cache_checks_rarely_and_keeps_what_it_cannot_reach(spark, looks, tm
     assert rows(cache.contents(), "downloads", "file_text") == [(2, "v2")]
 
 
+def test_merging_the_cache_keeps_only_the_current_copies(spark, looks, tmp_path):
+    cache = FileCache(spark, str(tmp_path), max_pieces=2)
+    other = looks((2, 0, "other")).withColumn("file_path", F.lit(r"\\share\Other"))
+    cache.serve(looks((1, 0, "v1")).union(other))
+    cache.serve(looks((1000, 999, "v2")))
+    cache.serve(looks((2000, 1999, "v3")))
+
+    assert rows(cache.contents(), "downloads", "file_text") == [(1, "other"), (3, "v3")]
+    tables = Dataset(spark, str(tmp_path)).tables()
+    [piece] = (copies for name, copies in tables.items() if name != "manifest")
+    assert rows(piece, "file_text") == [("other",), ("v3",)]
+
+
 def test_a_lost_copy_is_downloaded_again(spark, looks, tmp_path):
     cache = FileCache(spark, str(tmp_path))
     cache.serve(looks((1, 0, "v1"), (2, 0, "v1")))
