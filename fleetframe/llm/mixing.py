@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.errors import FleetError
-from fleetframe.functions.text import or_zero
 from fleetframe.llm.prefix_sums import with_prefix_sums
 from fleetframe.llm.rows import fetch_rows
 from fleetframe.llm.text import word_count
@@ -63,14 +62,16 @@ def plan_mix(documents: DataFrame, mixture: Mixture) -> DataFrame:
     id. The order comes from hashes, so reruns agree. No rows give no rows.
     """
     queued, budget = _queues(documents, mixture)
-    taken = _schedule(queued, budget, mixture).groupBy("slot", "size").count()
-    return queued.join(taken, ["slot", "size"], "left").select(
-        "key.doc_id",
-        "size",
-        "source_size",
-        "target",
-        (F.col("size") * or_zero("count")).alias("taken"),
-        "queue.source",
+    # The mix is a prefix of the sorted turns, so its last turn tells every row what was taken.
+    (last,) = _schedule(queued, budget, mixture).agg(F.max(F.struct("finish", "slot"))).first()
+    last_finish, last_slot = last or (0.0, 0)
+
+    def is_taken(finish: Column) -> Column:
+        return (finish < last_finish) | ((finish == last_finish) & (F.col("slot") <= last_slot))
+
+    taken = F.col("size") * F.size(F.filter(_finish_times(mixture), is_taken))
+    return queued.select(
+        "key.doc_id", "size", "source_size", "target", taken.alias("taken"), "queue.source"
     )
 
 
@@ -88,15 +89,14 @@ def _key() -> Column:
 def _queues(documents: DataFrame, mixture: Mixture) -> tuple[DataFrame, float]:
     """Each document with its source's figures and the words ``ahead`` of it; and the budget."""
     queue = F.struct(F.isnull("source").alias("unnamed"), "source")
-    sized = materialize(
-        documents.select(
-            _key().alias("key"), queue.alias("queue"), word_count("text").alias("size")
-        )
-    )
+    # Repeated rows are interchangeable, so any number will do to spread them over ranges.
+    copy = F.monotonically_increasing_id().alias("copy")
+    size = word_count("text").alias("size")
+    sized = materialize(documents.select(_key().alias("key"), queue.alias("queue"), size, copy))
     sources, budget = _targets(sized, mixture)
     shuffled = sized.withColumn("lot", F.xxhash64(F.lit(mixture.seed), "key"))
-    slots = with_prefix_sums(shuffled, ["queue", "lot", "key"], slot="size").drop("lot")
-    queued = skew_join(slots, sources, ["queue"], "left")
+    slots = with_prefix_sums(shuffled, ["queue", "lot", "key", "copy"], slot="size")
+    queued = skew_join(slots.drop("lot", "copy"), sources, ["queue"], "left")
     ahead = F.col("slot") - F.col("first_slot")
     return materialize(queued.withColumn("ahead", ahead).drop("first_slot")), budget
 
@@ -133,16 +133,17 @@ def _targets(sized: DataFrame, mixture: Mixture) -> tuple[DataFrame, float]:
     return weighted.select("queue", "source_size", "first_slot", target.alias("target")), budget
 
 
+def _finish_times(mixture: Mixture) -> Column:
+    """A queued document's virtual finish time in each epoch, until its source meets its target."""
+    epochs = F.sequence(F.lit(0), F.lit(mixture.max_epochs - 1))
+    sent = F.transform(epochs, lambda epoch: epoch * F.col("source_size") + F.col("ahead"))
+    below_target = F.filter(sent, lambda before: before < F.col("target"))
+    return F.transform(below_target, lambda before: (before + F.col("size")) / F.col("target"))
+
+
 def _schedule(queued: DataFrame, budget: float, mixture: Mixture) -> DataFrame:
     """One row for each time a document is taken, with the words before it as ``position``."""
-    epochs = queued.where("size > 0").withColumn(
-        "epoch", F.explode(F.sequence(F.lit(0), F.lit(mixture.max_epochs - 1)))
-    )
-    sent = F.col("epoch") * F.col("source_size") + F.col("ahead")
-    finish = (sent + F.col("size")) / F.col("target")
-    # A source that has reached its target sends no more.
-    offered = epochs.where(sent < F.col("target")).select(
-        "key", "slot", "size", finish.alias("finish")
-    )
+    finish = F.explode(_finish_times(mixture)).alias("finish")
+    offered = queued.where("size > 0").select("key", "slot", "size", finish)
     ordered = with_prefix_sums(offered, ["finish", "slot"], position="size")
     return ordered.where(F.col("position") + F.col("size") / 2 <= budget)

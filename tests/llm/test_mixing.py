@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetframe.errors import FleetError
+from fleetframe.llm import mixing
 from fleetframe.llm.mixing import Mixture, mix_documents, plan_mix
 from fleetframe.llm.prefix_sums import with_prefix_sums
 from fleetframe.llm.queries import MIXTURE, source_mix
+from fleetframe.session import materialize
 from tests.comparison import rows
 from tests.llm.samples import ODD_TEXTS, with_clashing_columns, words_of
 
@@ -87,6 +89,36 @@ def test_a_budget_beyond_the_limits_takes_everything(documents):
     assert rows(plan, "size", "taken") == [(size, 2 * size) for size in sizes]
 
 
+@pytest.mark.parametrize("hot_text", [None, "the same words"])
+def test_a_much_repeated_row_is_spread_over_tasks(spark, configure, monkeypatch, hot_text):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        }
+    )
+    largest_tasks = []
+
+    def watched(df):
+        largest_tasks.append(max(rows(df.groupBy(F.spark_partition_id()).count(), "count")))
+        return df
+
+    def watched_sums(df, order, **sums):
+        return watched(with_prefix_sums(df, order, **sums))
+
+    monkeypatch.setattr(mixing, "with_prefix_sums", watched_sums)
+    hot = F.struct(F.expr("-1L doc_id"), F.lit(hot_text).alias("text"), F.expr("'hot' source"))
+    usual = F.expr("struct(id AS doc_id, 'two words' AS text, 'usual' AS source)")
+    row = F.when(F.col("id") % 3 == 0, hot).otherwise(usual)
+    given = spark.range(0, 12_000, 1, 8).select(row.alias("row")).select("row.*")
+
+    assert_meets_targets(watched(materialize(plan_mix(given, MIXTURE))).collect())
+    assert max(largest_tasks) < (4_000,)
+
+
 def test_prefix_sums_run_across_ranges_and_batches(spark, configure):
     configure(
         {
