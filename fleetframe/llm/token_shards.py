@@ -175,7 +175,8 @@ class TokenShard(AbstractContextManager):
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     if path.startswith("file:") or "://" not in path:
         return fs.LocalFileSystem(), re.sub("^file:(//)?", "", path)
-    return fs.FileSystem.from_uri(path)
+    # Hadoop has its own names for the scheme that Arrow calls s3.
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 
 def _write_shard(
