@@ -46,6 +46,7 @@ SEQUENCES_PER_BATCH = 256
 
 MANIFEST = "manifest.parquet"
 _MANIFEST_SCHEMA = "shard long, file string, n_sequences long, n_tokens long, n_documents long"
+_BOUNDARY_CHARS = 32
 
 
 @dataclass(frozen=True)
@@ -109,7 +110,9 @@ def write_token_shards(
             yield pa.RecordBatch.from_pylist([{"shard": shard, "file": name, **counts}])
 
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # How texts begin keeps their order, and lets many rows with one id or none span shards.
+    ranges = texts.repartitionByRange("doc_id", F.substring("text", 1, _BOUNDARY_CHARS))
+    in_order = ranges.sortWithinPartitions("doc_id", "text")
     shards = in_order.mapInArrow(write, _MANIFEST_SCHEMA)
     shards.repartition(1).write.parquet(f"{folder}/{MANIFEST}")
     return read_manifest(spark, folder)

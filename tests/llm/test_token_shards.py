@@ -54,6 +54,19 @@ def test_odd_rows_survive_many_shards_and_stray_files(
     ]
 
 
+def test_many_documents_without_an_id_span_shards(documents, configure, word_tokenizer, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    without_id = [(None, text) for text in sorted(prose(9, seed=n) for n in range(200))]
+    texts = [*without_id, *((n, "numbered") for n in range(400))]
+    given = documents(*reversed(texts))
+    manifest = write_token_shards(given, str(tmp_path), tokenizer_path(TOKENIZER), END_ID)
+    assert max(rows(manifest, "n_documents")) < (len(without_id),)
+    assert rows(read_token_documents(given.sparkSession, str(tmp_path))) == [
+        (doc_id, start, pack_ids(ids))
+        for doc_id, start, ids in laid_out(word_tokenizer, texts, END_ID)
+    ]
+
+
 def test_any_sequence_is_found_without_copying(documents, word_tokenizer, tmp_path):
     texts = [(n, prose(20, seed=n)) for n in range(10)]
     path = tokenizer_path(TOKENIZER)
