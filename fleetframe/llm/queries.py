@@ -1,7 +1,8 @@
-"""Ready-made queries over a folder with the tables ``documents``, ``labels`` and ``pages``.
+"""Ready-made queries over a folder of corpus tables.
 
-Each applies one operator to a whole table. Where that gives bulky results such as token ids, the
-query reports their counts and digests, by which two runs or two tools can be compared.
+The tables are ``documents``, ``labels``, ``pages``, ``conversations`` and ``embeddings``. Each query
+applies one operator to a whole table. Where that gives bulky results such as token ids, the query
+reports their counts and digests, by which two runs or two tools can be compared.
 """
 
 from __future__ import annotations
@@ -9,18 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetframe.llm.best_fit import Capacity
 from fleetframe.llm.bpe import round_trip, round_trip_digests
 from fleetframe.llm.exact_dedup import find_copies
 from fleetframe.llm.html_examples import labelled_pages
 from fleetframe.llm.html_extraction import extract_main_text, train_block_tree
 from fleetframe.llm.mixing import Mixture, plan_mix
+from fleetframe.llm.prefix_trie import build_prefix_trie, trie_report
 from fleetframe.llm.quality import assess_quality
+from fleetframe.llm.sequence_packing import pack_documents
 from fleetframe.llm.simhash import find_near_copies
 from fleetframe.llm.token_shards import read_token_documents, write_token_shards
 from fleetframe.llm.tokenizer_files import id_count, tokenizer_path
 from fleetframe.llm.toxicity import score_toxicity, train_toxicity_model
 from fleetframe.llm.url_examples import labelled_urls
 from fleetframe.llm.url_filter import ALLOW, BLOCK, judge_urls, train_url_model
+from fleetframe.llm.whitening import whitening_report
 from fleetframe.session import scratch_folder
 from fleetframe.sources.tables import read_table
 
@@ -33,6 +38,7 @@ URL_RULES = {
 }
 MIXTURE = Mixture(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 TOKENIZER = "word_bpe_49k.json"
+PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
 
@@ -104,3 +110,20 @@ def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     coded = round_trip(documents, tokenizer_path(TOKENIZER), by_word=True)
     return coded.select("doc_id", *round_trip_digests())
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with what caching it would save."""
+    return trie_report(build_prefix_trie(read_table(spark, data_dir, "conversations")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding."""
+    return whitening_report(read_table(spark, data_dir, "embeddings"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 1024 tokens."""
+    documents = read_table(spark, data_dir, "documents")
+    pieces = pack_documents(documents, tokenizer_path(PACKING_TOKENIZER), END_ID, Capacity(1024))
+    return pieces.drop("token_ids")

@@ -96,19 +96,27 @@ def word_by_word(
     """The same encoder, several times faster: it is asked only about words not seen lately.
 
     This is exact for tokenizers that cut at white space and drop it. One that visibly does
-    otherwise is refused. A full memo forgets its newer half, as common words tend to come early.
-    ``encode_words`` may offer a quicker way to encode many single words.
+    otherwise is refused. ``encode_words`` may offer a quicker way to encode many single words.
     """
     if encode([_SPACING_PROBE]) != [b"".join(encode(_SPACING_PROBE.split()))]:
         raise FleetError("TOKENIZER_KEEPS_SPACES", "it cannot encode word by word")
-    encode_words = encode_words or encode
+    return memoized(pc.ascii_split_whitespace, encode_words or encode, memo_words)
+
+
+def memoized(
+    cut: Callable[[pa.StringArray], pa.ListArray], encode_words: Encoder, memo_words: int
+) -> Encoder:
+    """An encoder that cuts texts into words, and joins their ids from a memo.
+
+    A full memo forgets its newer half, as common words tend to come early.
+    """
     memo: dict[bytes, bytes] = {}
 
     def encode_texts(texts: Sequence[bytes]) -> list[bytes]:
         if len(memo) > memo_words:
             for _ in range(len(memo) - memo_words // 2):
                 memo.popitem()
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        split = cut(pa.array(texts, pa.binary()).view(pa.string()))
         coded = split.flatten().dictionary_encode()
         words = utf8_values(coded.dictionary)
         ids = list(map(memo.get, words))
