@@ -123,7 +123,8 @@ def memoized(
         unknown = [at for at, found in enumerate(ids) if found is None]
         for at, found in zip(unknown, encode_words([words[at] for at in unknown])):
             ids[at] = memo[words[at]] = found
-        by_text = pa.ListArray.from_arrays(split.offsets, pc.take(ids, coded.indices))
+        in_order = pa.array(ids, pa.binary()).take(coded.indices)
+        by_text = pa.ListArray.from_arrays(split.offsets, in_order)
         return utf8_values(pc.binary_join(by_text, b""))
 
     return encode_texts
