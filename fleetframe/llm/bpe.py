@@ -208,13 +208,13 @@ class BytePairCodec:
 
 # Byte-level vocabularies write visible Latin-1 bytes as themselves, and the rest from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
+BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
     chr(0x100 + n): byte for n, byte in enumerate(sorted(set(range(0x100)) - set(_VISIBLE)))
 }
 
 
 def _bytes_of(token: str) -> bytes:
-    return bytes(map(_BYTE_OF.get, token)) if _BYTE_OF.keys() >= set(token) else token.encode()
+    return bytes(map(BYTE_OF.get, token)) if BYTE_OF.keys() >= set(token) else token.encode()
 
 
 def _check_supported(spec: dict) -> None:

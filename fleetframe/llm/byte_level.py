@@ -1,56 +1,77 @@
 """Fast and exact encoding for byte-level tokenizers, which keep the white space before a word.
 
-Their pre-tokeniser never carries a token from a visible character into white space. So a text can
-be cut wherever white space begins, and the ids of each part remembered for its next occurrence.
+Their pre-tokeniser never carries a token from a visible character into white space, nor from a
+letter into punctuation. So a text can be cut at those places, and the ids of each part remembered
+for its next occurrence.
 """
 
 from __future__ import annotations
 
 import json
+import re
+import string
 from collections.abc import Sequence
-from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from fleetframe.llm.tokenizer_files import (
-    ID_TYPE,
-    MEMO_WORDS,
-    WORDS_PER_CALL,
-    Encoder,
-    library_encoder,
-    memoized,
-)
+from fleetframe.llm.bpe import BYTE_OF
+from fleetframe.llm.tokenizer_files import MEMO_WORDS, Encoder, library_encoder, memoized, pack_ids
 
-_SPACE = ord(" ")
-_ASCII_SPACES = np.frombuffer(b" \t\n\v\f\r", np.uint8)
-# The white space beyond ASCII; U+180E was such in older versions of Unicode.
+# A text is cut where a byte of the first kind is followed by one of the second.
+_CUTS = (
+    (bytes(range(0x21, 0x100)), string.whitespace.encode()),
+    (string.ascii_letters.encode(), b".,;:!?"),
+)
+# For each byte, one bit for each of those cuts that it may stand before, and after.
+_BEFORE_CUT, _AFTER_CUT = (
+    bytes(sum((byte in kind) << bit for bit, kind in enumerate(side)) for byte in range(0x100))
+    for side in zip(*_CUTS)
+)
+# The white space beyond ASCII, which is not visible either. U+180E was such in older Unicode.
 _WIDE_SPACES = [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "\u180e"]
 _WIDE_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:]) for space in _WIDE_SPACES]
 
+# A word of Latin or Cyrillic letters, which the pre-tokeniser leaves in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+")
+_SPELLING = {byte: character for character, byte in BYTE_OF.items()}
+
 
 def exact_encoder(definition: str, memo_words: int = MEMO_WORDS) -> Encoder:
     """The ids of :func:`library_encoder`, through a memo if the tokenizer's definition allows."""
-    settings = json.loads(definition)
-    if not _cuts_before_spaces(settings):
+    if not _may_be_cut(json.loads(definition)):
         return library_encoder(definition)
-    if not settings["added_tokens"]:
-        return memoized(cut_before_spaces, library_encoder(definition), memo_words)
-    return memoized(cut_before_spaces, _bulk_encoder(definition, settings), memo_words)
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    merge = tokenizer.model.tokenize
+
+    def ids_of(part: bytes) -> list[int]:
+        text = part.decode(errors="replace")
+        if _PLAIN_WORD.fullmatch(text):
+            return [token.id for token in merge(part.decode("latin-1").translate(_SPELLING))]
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    def encode_parts(parts: Sequence[bytes]) -> list[bytes]:
+        return [pack_ids(ids_of(part)) for part in parts]
 
+    return memoized(cut_into_parts, encode_parts, memo_words)
 
-def cut_before_spaces(texts: pa.StringArray) -> pa.ListArray:
-    """Each text in parts that begin where ASCII white space follows a visible character."""
+
+def cut_into_parts(texts: pa.StringArray) -> pa.ListArray:
+    """Each text in parts that no token spans. The array may not be a slice of another."""
     _, offsets, content = texts.buffers()
     starts = np.frombuffer(offsets, np.int32, len(texts) + 1)
-    data = np.frombuffer(content, np.uint8, starts[-1])
-
-    is_blank = data <= _SPACE
-    cuts = np.flatnonzero(is_blank[1:] & ~is_blank[:-1]) + 1
-    ending = data[cuts - 2].astype(np.uint16) << 8 | data[cuts - 1]
+    raw = content[: starts[-1]].to_pybytes()
+    data, before, after = (
+        np.frombuffer(raw.translate(table), np.uint8) for table in (None, _BEFORE_CUT, _AFTER_CUT)
+    )
     is_border = np.zeros(len(data) + 1, bool)
-    is_border[cuts] = np.isin(data[cuts], _ASCII_SPACES) & ~np.isin(ending, _WIDE_SPACE_ENDINGS)
+    is_border[1:-1] = before[:-1] & after[1:]
+    doubtful = np.flatnonzero(is_border[1:] & (data >= 0x80))
+    ending = data[doubtful - 1].astype(np.uint16) << 8 | data[doubtful]
+    is_border[doubtful + 1] = ~np.isin(ending, _WIDE_SPACE_ENDINGS)
     is_border[starts] = True
 
     borders = np.flatnonzero(is_border).astype(np.int32)
@@ -58,7 +79,7 @@ def cut_before_spaces(texts: pa.StringArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(borders, starts), parts)
 
 
-def _cuts_before_spaces(settings: dict) -> bool:
+def _may_be_cut(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     return (
         settings["normalizer"] is None
@@ -71,30 +92,7 @@ def _cuts_before_spaces(settings: dict) -> bool:
 
 
 def _is_self_contained(token: dict) -> bool:
+    """Whether an added token always lies within one part, which is then no plain word."""
     looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-    return not looks_around and token["content"].split() == [token["content"]]
-
-
-def _bulk_encoder(definition: str, settings: dict) -> Encoder:
-    """A call costs more than a word, so words share one, kept apart by an added token."""
-    tokenizer, separator = Tokenizer.from_str(definition), settings["added_tokens"][0]
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def ids_of(text: bytes) -> np.ndarray:
-        encoded = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoded.ids, ID_TYPE)
-
-    def encode(words: Sequence[bytes]) -> list[bytes]:
-        encoded = []
-        for some in batched(words, WORDS_PER_CALL):
-            ids = ids_of(separator["content"].encode().join(some))
-            gaps = [-1, *np.flatnonzero(ids == separator["id"]).tolist(), len(ids)]
-            if len(gaps) == len(some) + 1:
-                encoded += [ids[gap + 1 : end].tobytes() for gap, end in pairwise(gaps)]
-            else:
-                # One of the words holds the separator itself.
-                encoded += [ids_of(word).tobytes() for word in some]
-        return encoded
-
-    return encode
+    is_uncut = len(cut_into_parts(pa.array([token["content"]]))[0]) == 1
+    return is_uncut and not looks_around and not _PLAIN_WORD.fullmatch(token["content"] + "a")

@@ -59,7 +59,8 @@ def pack_one_by_one(lengths, capacity):
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, TOKENIZER])
 def test_the_memo_changes_no_id(spark, sample_texts, name):
     random = Random(0)
-    parts = [*"   \n\n\t\r\x0b\x1c\x00\x85\xa0\u2003\u3000\u180eaàЖ7.😀", "'s", "<|endoftext|>", "<|"]
+    parts = [*"   \n\n\t\r\x0b\x1c\x00\x85\xa0\u2003\u3000\u180e", *"aaZàɏ×Ж7.,!😀"]
+    parts += ["'s", "<|endoftext|>", "<|"]
     texts = ["".join(random.choices(parts, k=random.randint(0, 12))) for _ in range(5000)]
     texts = [(text or "").encode() for text in (*texts, *ODD_TEXTS, *sample_texts.values())]
     definition = read_definition(spark, tokenizer_path(name))
