@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,18 @@ def exact_column(name: str) -> Column:
     return F.col(quote_identifier(name))
 
 
+def is_among(expression: str, values: Iterable[int | str]) -> Column:
+    """Whether a SQL expression has one of the values. Unlike ``isin``, quick to build for many."""
+    listed = (f"X'{v.encode().hex()}'::string" if isinstance(v, str) else f"{v}L" for v in values)
+    literals = ", ".join(listed)
+    return F.expr(f"({expression}) IN ({literals})") if literals else F.lit(False)
+
+
+def percent_decoded(text: ColumnOrName) -> Column:
+    """The text with each ``%XX`` of a path decoded; as it is if it is no such encoding."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
 def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 

@@ -19,6 +19,7 @@ from fleetframe.session import materialize
 SLICE_BITS = 16
 SLICE_ROWS = 1 << SLICE_BITS
 
+_GROUP = "_group"
 _SLICE = "_slice"
 
 
@@ -72,11 +73,11 @@ def with_running(
     slice_rows: int = SLICE_ROWS,
     **columns: Running,
 ) -> DataFrame:
-    """Add running aggregates per group of ``keys``, which may not be null.
+    """Add running aggregates per group of ``keys``.
 
-    ``slice_by`` is never null and never decreases along ``order``. For an order without such
-    natural slices, leave it out. The groups are then counted first, and if one exceeds
-    ``slice_rows``, Spark's range partitioning provides the slices.
+    ``slice_by`` never decreases along ``order``, and neither it nor the keys may be null. For an
+    order without such natural slices, leave it out. The groups are then counted first, and if one
+    exceeds ``slice_rows``, Spark's range partitioning provides the slices.
     """
     if slice_by is not None:
         return _run_in_slices(df.withColumn(_SLICE, slice_by), keys, order, columns)
@@ -84,7 +85,9 @@ def with_running(
         return _run_in_groups(df, keys, order, columns)
     # The boundaries of ranges are sampled anew for each reader; storing the rows fixes them.
     ranges = df.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    return _run_in_slices(materialize(ranges), keys, order, columns)
+    # Within a struct, null keys match each other when the slices' totals are joined back.
+    grouped = materialize(ranges).withColumn(_GROUP, F.struct(F.lit(0), *keys))
+    return _run_in_slices(grouped, [_GROUP], order, columns).drop(_GROUP)
 
 
 def large_groups(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import tempfile
 import uuid
 from collections import deque
@@ -26,6 +27,13 @@ MAX_PENDING_JOBS = 16 * MAX_CONCURRENT_JOBS
 
 # No needlessly many files from cached batches.
 STREAM_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# Keyed state on disk rather than on the heap, saved as each batch's changes.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -53,16 +61,32 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Other settings within the block. A stream that starts there keeps them."""
+    before = spark.conf.getAll
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name in settings:
+            if name in before:
+                spark.conf.set(name, before[name])
+            else:
+                spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    current, configured = context.getCheckpointDir(), spark.conf.get(CHECKPOINT_SETTING, None)
-    if configured:
-        if not (current and Files(spark).lies_in(current, configured)):
-            context.setCheckpointDir(configured)
+    current, named = context.getCheckpointDir(), spark.conf.get(CHECKPOINT_SETTING, None)
+    if named:
+        if not (current and Files(spark).lies_in(current, named)):
+            context.setCheckpointDir(named)
     elif not current:
         if not context.master.startswith("local"):
             raise FleetError("NO_SHARED_FOLDER", f"set {CHECKPOINT_SETTING} to a shared folder")
@@ -109,6 +133,11 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """The results of independent Spark actions, which run at the same time."""
+    return run_concurrently(spark, operator.call, actions)
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -18,6 +18,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a name: a marker, a checksum or an unfinished copy."""
+    is_marker = name.startswith(".") or (name.startswith("_") and "=" not in name)
+    return is_marker or name.endswith("._COPYING_")
+
+
 def pending_path(path: str) -> str:
     """A new name beside ``path`` that readers ignore, to write under until the work is complete."""
     return posixpath.join(posixpath.dirname(path), f"_pending-{uuid.uuid4().hex}")
@@ -109,9 +115,9 @@ class Files:
         if not system.rename(self._path_class(source), location):
             raise FleetError("RENAME_FAILED", f"{source} to {target}")
 
-    def claim_folder(self, parent: str) -> str:
+    def claim_folder(self, parent: str, prefix: str = "") -> str:
         """The name for a new folder in ``parent``, which belongs to this object."""
-        name = uuid.uuid4().hex
+        name = prefix + uuid.uuid4().hex
         self._own_folders.add(f"{parent}/{name}")
         return name
 
