@@ -1,8 +1,12 @@
 """Apply follow-up SQL to a stored dataset, such as masking data after a copy.
 
 A script is any number of Spark SQL statements, separated by semicolons, that see the dataset's
-tables by name. ``DELETE``, ``UPDATE``, ``INSERT INTO`` and ``INSERT OVERWRITE`` change a table. Any
-other statement is a query, whose rows are kept; see :func:`script_results`.
+tables by name. ``DELETE``, ``UPDATE``, ``INSERT`` and ``TRUNCATE TABLE`` change a table, the first
+three also after a ``WITH`` clause. Any other statement is a query, whose rows are kept; see
+:func:`script_results`.
+
+Only the files in which a row changes are rewritten. A condition is evaluated once to find them and
+once more to rewrite them, so it should not depend on chance.
 """
 
 from __future__ import annotations
@@ -15,9 +19,11 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
-from fleetframe.errors import WORK_ERRORS, describe
+from fleetframe.errors import WORK_ERRORS, FleetError, describe
 from fleetframe.operators.sql import free_names, query_text, run_sql
-from fleetframe.operators.sql_changes import changed_table, split_script
+from fleetframe.operators.sql_changes import Edit, Insertion, read_change
+from fleetframe.operators.sql_outline import split_script, without_comments
+from fleetframe.sources.copy_on_write import stage_addition, stage_edit, stage_replacement
 from fleetframe.sources.datasets import Dataset
 from fleetframe.sources.filesystem import Files
 
@@ -57,7 +63,8 @@ def apply_scripts(
 
     An entry is SQL text, ``FILE:<path>`` or ``FOLDER:<path>``. A folder stands for all files below
     it, ordered by file name. Each statement takes effect wholly or not at all. One that fails ends
-    its script, and what was done before it stays.
+    its script, and what was done before it stays. Of a script with an unclosed comment, quote or
+    bracket, nothing runs.
     """
     policy, results = ErrorPolicy(policy), _results_of(dataset)
     outcomes, kept, error_code = [], {}, None
@@ -65,7 +72,7 @@ def apply_scripts(
         script, error_text = path or text, None
         try:
             for number, statement in enumerate(split_script(query_text(dataset.spark, text, path))):
-                if (rows := _apply(dataset, statement)) is not None:
+                if (rows := _apply(dataset, without_comments(statement))) is not None:
                     kept[f"{order}.{number}"] = results.stage(rows)
             log.info("Script %d succeeded: %s", order, script)
         except WORK_ERRORS as error:
@@ -101,13 +108,24 @@ def _expand(files: Files, entries: Iterable[str]) -> Iterator[tuple[str | None,
 
 def _apply(dataset: Dataset, statement: str) -> DataFrame | None:
     """Carry out a change, or return the rows of a query."""
-    tables = dataset.tables()
-    change = changed_table(dataset.spark, statement, tables)
-    if change is None:
+    version = dataset.require_latest()
+    tables = {name: dataset.table(name, version) for name in version.tables}
+    if (change := read_change(statement, tables)) is None:
         rows = run_sql(dataset.spark, statement, tables=tables)
         return rows.toDF(*free_names(rows.columns, taken=()))
-    name, rows = change
-    dataset.publish({**dataset.require_latest().tables, name: dataset.stage(rows)})
+
+    before = version.tables[change.table]
+    if before.appended:
+        raise FleetError("APPEND_ONLY_TABLE", change.table)
+    match change:
+        case Edit():
+            after = stage_edit(dataset, before, change.affected, change.applied)
+        case Insertion(replaces=True):
+            after = stage_replacement(dataset, before, change.rows)
+        case Insertion():
+            after = stage_addition(dataset, before, change.rows)
+    if after != before:
+        dataset.publish({**version.tables, change.table: after})
     return None
 
 

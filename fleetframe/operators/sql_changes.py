@@ -1,101 +1,162 @@
-"""DELETE, UPDATE and INSERT on plain tables, as queries for the rows that a table has afterwards.
+"""DELETE, UPDATE, INSERT and TRUNCATE on plain tables, as queries for the rows that they concern.
 
-Only the few keywords that frame such a statement are looked for. Conditions, values and queries
-go to Spark as they were written.
+Only the few keywords that frame such a statement are looked for. Conditions, values, queries and a
+leading WITH clause go to Spark as they were written.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from fleetframe.errors import FleetError
 from fleetframe.functions.text import exact_column, quote_identifier
 from fleetframe.operators.sql import run_sql
+from fleetframe.operators.sql_outline import match_outline, split_at
 
-_COMMENT = r"--[^\n]*|/\*.*?\*/"
-_QUOTED = r"""\b[rR]'[^']*'|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
-
+_START = r"(?is)\s*(?:WITH\b(?P<definitions>.*?\))\s*)?"
 _TABLE = r"(?P<table>\w+)(?:\s+(?:AS\s+)?(?!(?:SET|WHERE)\b)(?P<alias>\w+))?"
-_WHERE = r"(?:\s+WHERE\b(?P<condition>.*)|\s*)"
-_DELETE = re.compile(rf"(?is)\s*DELETE\s+(?:FROM\s+)?{_TABLE}{_WHERE}")
-_UPDATE = re.compile(rf"(?is)\s*UPDATE\s+{_TABLE}\s+SET\b(?P<assignments>.*?){_WHERE}")
+_WHERE = r"(?:\s*\bWHERE\b(?P<condition>.*)|\s*)"
+_DELETE = re.compile(rf"{_START}DELETE\s+(?:FROM\b\s*)?+{_TABLE}{_WHERE}")
+_UPDATE = re.compile(rf"{_START}UPDATE\s+{_TABLE}\s+SET\b(?P<assignments>.*?){_WHERE}")
 _INSERT = re.compile(
-    r"(?is)\s*INSERT\s+(?P<mode>OVERWRITE|INTO)\s+(?:TABLE\s+)?(?P<table>\w+)\b(?P<query>.*)"
+    rf"{_START}INSERT\s+(?:(?:INTO|(?P<overwrite>OVERWRITE))\s+)?(?:TABLE\s+)?(?P<table>\w+)\b"
+    r"(?:\s*\((?P<columns>_*)\)(?=\s*(?:\(|(?:SELECT|VALUES|WITH|TABLE|FROM)\b)))?(?P<query>.*)"
 )
+_TRUNCATE = re.compile(r"(?is)\s*TRUNCATE\s+TABLE\s+(?P<table>\w+)\s*")
 _ASSIGNMENT = re.compile(r"(?s)\s*(?:\w+\.)?(?P<column>\w+)\s*=(?P<value>.*)")
-
-
-def split_script(script: str) -> list[str]:
-    """The statements of a script. A semicolon in quotes or in a comment ends none."""
-    return [statement for statement in _split(script, ";") if _outline(statement).strip()]
-
-
-def changed_table(
-    spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]
-) -> tuple[str, DataFrame] | None:
-    """The table that a statement changes and its new rows; None if it is no such statement."""
-    parts = _parts(_DELETE, statement) or _parts(_UPDATE, statement) or _parts(_INSERT, statement)
-    if not parts:
+_DEFINITION = re.compile(r"(?is)\s*(?:RECURSIVE\s+)?(?P<name>\w+).*")
+
+_GIVEN_ROWS = "_given_rows"
+_NEW_VALUES = "_new_values"
+
+
+@dataclass(frozen=True)
+class Insertion:
+    """``rows`` with the table's columns, to be added to it or else to replace all that it holds."""
+
+    table: str
+    rows: DataFrame
+    replaces: bool
+
+
+@dataclass(frozen=True)
+class Edit:
+    """An UPDATE, or without ``values`` a DELETE, that can be applied to any part of its table.
+
+    Subqueries always see the whole ``tables`` as they were before the statement.
+    """
+
+    table: str
+    alias: str
+    condition: str
+    values: Mapping[str, str]
+    with_clause: str
+    tables: Mapping[str, DataFrame]
+
+    def affected(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows that go, or in which a value really changes."""
+        schema = self.tables[self.table].schema
+        differs = " OR ".join(_may_differ(schema[name], new) for name, new in self.values.items())
+        applies = f"({self.condition}\n)"
+        # The bare condition reaches the scan; the second spares the other rows the new values.
+        changes = f"{applies} AND if({applies}, {differs}, false)" if differs else applies
+        return self._select("*", rows, changes)
+
+    def applied(self, rows: DataFrame) -> DataFrame:
+        """What becomes of the rows. Every new value is computed from the old row."""
+        if not self.values:
+            return self._select("*", rows, f"({self.condition}\n) IS NOT TRUE")
+        values = ", ".join(f"({v}\n) AS {quote_identifier(n)}" for n, v in self.values.items())
+        changes = f"*, CASE WHEN ({self.condition}\n) THEN struct({values}) END AS {_NEW_VALUES}"
+        new, columns = F.col(_NEW_VALUES), []
+        for field in rows.schema:
+            column = exact_column(field.name)
+            if field.name in self.values:
+                value = new[field.name].cast(field.dataType)
+                column = F.when(new.isNotNull(), value).otherwise(column)
+            columns.append(column.alias(field.name))
+        return self._select(changes, rows, "true").select(columns)
+
+    def _select(self, columns: str, rows: DataFrame, where: str) -> DataFrame:
+        query = f"{self.with_clause} SELECT {columns} FROM {_GIVEN_ROWS} {self.alias} WHERE {where}"
+        return run_sql(rows.sparkSession, query, tables={**self.tables, _GIVEN_ROWS: rows})
+
+
+def read_change(statement: str, tables: Mapping[str, DataFrame]) -> Insertion | Edit | None:
+    """What a statement does to one of the tables; None if it is no such statement."""
+    framings = (match_outline(p, statement) for p in (_DELETE, _UPDATE, _INSERT, _TRUNCATE))
+    if not (parts := next(filter(None, framings), None)):
         return None
     name = _find(parts["table"], list(tables), "TABLE_NOT_FOUND")
-    table = tables[name]
-    source = f"{quote_identifier(name)} {parts.get('alias', '')}"
-    applies = f"({parts.get('condition', 'true')}\n)"
+    table, with_clause = tables[name], _with_clause(parts.get("definitions"), name)
+
     if "query" in parts:
-        query = parts["query"]
-    elif "assignments" in parts:
-        query = f"SELECT {', '.join(_updated(table, parts['assignments'], applies))} FROM {source}"
-    else:
-        query = f"SELECT * FROM {source} WHERE {applies} IS NOT TRUE"
-
-    # Columns match by position, and keep the table's types.
-    rows = run_sql(spark, query, tables=tables).toDF(*table.columns)
-    rows = rows.select([exact_column(field.name).cast(field.dataType) for field in table.schema])
-    return name, table.union(rows) if parts.get("mode", "").upper() == "INTO" else rows
-
-
-def _updated(table: DataFrame, assignments: str, applies: str) -> list[str]:
-    """An expression for each column. Every new value is computed from the old row."""
-    columns, types = {name: quote_identifier(name) for name in table.columns}, dict(table.dtypes)
-    for assignment in _split(assignments, ","):
-        if not (parts := _parts(_ASSIGNMENT, assignment)):
-            raise FleetError("INVALID_ASSIGNMENT", assignment.strip())
-        name = _find(parts["column"], table.columns, "COLUMN_NOT_FOUND")
-        value = f"CAST(({parts['value']}\n) AS {types[name]})"
-        columns[name] = f"CASE WHEN {applies} THEN {value} ELSE {quote_identifier(name)} END"
-    return list(columns.values())
-
-
-def _find(written: str, names: list[str], error_code: str) -> str:
+        rows = run_sql(table.sparkSession, f"{with_clause} ({parts['query']}\n)", tables=tables)
+        listed = _columns(split_at(parts["columns"], ","), table) if "columns" in parts else None
+        return Insertion(name, _shaped(rows, listed or table.columns, table), "overwrite" in parts)
+    if not parts.keys() & {"assignments", "condition"}:
+        return Insertion(name, table.limit(0), replaces=True)
+    values = _values(parts["assignments"], table) if "assignments" in parts else {}
+    alias = parts.get("alias", quote_identifier(name))
+    return Edit(name, alias, parts.get("condition", "true"), values, with_clause, tables)
+
+
+def _with_clause(definitions: str | None, target: str) -> str:
+    """Dialects disagree on what is changed when the clause reuses the target's name."""
+    if definitions is None:
+        return ""
+    defined = (match_outline(_DEFINITION, part) for part in split_at(definitions, ","))
+    if any(_means(parts["name"], target) for parts in defined if parts):
+        raise FleetError("AMBIGUOUS_TARGET", f"the WITH clause also defines {target}")
+    return f"WITH {definitions}"
+
+
+def _shaped(rows: DataFrame, listed: Sequence[str], table: DataFrame) -> DataFrame:
+    """Values go to the listed columns by position and take their types; the others are null."""
+    if len(rows.columns) != len(listed):
+        raise FleetError("WRONG_NUMBER_OF_VALUES", f"{len(rows.columns)} for {len(listed)} columns")
+    given = {name: exact_column(name) for name in listed}
+    return rows.toDF(*listed).select(
+        [given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in table.schema]
+    )
+
+
+def _values(assignments: str, table: DataFrame) -> dict[str, str]:
+    parts = [match_outline(_ASSIGNMENT, assignment) for assignment in split_at(assignments, ",")]
+    if not all(parts):
+        raise FleetError("INVALID_ASSIGNMENT", assignments.strip())
+    names = _columns([part["column"] for part in parts], table)
+    return {name: part["value"] for name, part in zip(names, parts)}
+
+
+def _may_differ(field: StructField, value: str) -> str:
+    """Values that cannot be compared exactly, or do not fit the column, count as changed."""
+    kind, column = field.dataType.simpleString(), quote_identifier(field.name)
+    if "<" in kind or "collate" in kind or kind == "variant":
+        return "true"
+    is_other = f"TRY_CAST(({value}\n) AS {kind}) IS DISTINCT FROM {column}"
+    return f"if({column} IS NULL, ({value}\n) IS NOT NULL, {is_other})"
+
+
+def _columns(written: Sequence[str], table: DataFrame) -> list[str]:
+    names = [_find(name.strip(), table.columns, "COLUMN_NOT_FOUND") for name in written]
+    if len(set(names)) < len(names):
+        raise FleetError("COLUMN_NAMED_TWICE", ", ".join(names))
+    return names
+
+
+def _find(written: str, names: Sequence[str], error_code: str) -> str:
     for name in names:
-        if written.lower() in (name.lower(), quote_identifier(name).lower()):
+        if _means(written, name):
             return name
     raise FleetError(error_code, written)
 
 
-def _parts(pattern: re.Pattern, text: str) -> dict[str, str]:
-    """The text of the pattern's named groups, where the pattern matches its whole outline."""
-    match = pattern.fullmatch(_outline(text))
-    found = [name for name, part in match.groupdict().items() if part is not None] if match else []
-    return {name: text[slice(*match.span(name))] for name in found}
-
-
-def _split(text: str, separator: str) -> Iterator[str]:
-    return (text[slice(*part.span())] for part in re.finditer(f"[^{separator}]+", _outline(text)))
-
-
-def _outline(text: str) -> str:
-    """The text at equal length, with comments blank, and what is quoted or in brackets masked."""
-
-    def mask(found: re.Match) -> str:
-        return (" " if found[1] else "_") * len(found[0])
-
-    pieces, depth = [], 0
-    for piece in re.split(r"([()])", re.sub(f"(?s)({_COMMENT})|{_QUOTED}", mask, text)):
-        depth -= piece == ")"
-        pieces.append("_" * len(piece) if depth > 0 else piece)
-        depth += piece == "("
-    return "".join(pieces)
+def _means(written: str, name: str) -> bool:
+    return written.lower() in (name.lower(), quote_identifier(name).lower())

@@ -101,6 +101,47 @@ def follow_up_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([small_table(spark, failed, schema), *counts])
 
 
+def follow_up_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move all but each customer's three newest orders of a copy into an archive table.
+
+    The last two scripts show that SQL within a comment never runs, even if that is left open.
+    """
+    scripts = [
+        """
+        TRUNCATE TABLE order_archive;
+        INSERT INTO order_archive (o_custkey, o_orderkey, o_orderstatus)
+        SELECT o_custkey, o_orderkey, o_orderstatus
+        FROM orders LEFT ANTI JOIN (
+            -- Asking for the first three lets Spark cut a large customer down before the shuffle.
+            SELECT o_orderkey FROM (
+                SELECT o_orderkey, row_number() OVER (
+                    PARTITION BY o_custkey ORDER BY o_orderdate DESC NULLS LAST, o_orderkey DESC
+                ) AS age
+                FROM orders
+            ) WHERE age <= 3
+        ) newest USING (o_orderkey)
+        """,
+        """
+        WITH archived AS (SELECT o_orderkey FROM order_archive)
+        DELETE FROM orders WHERE o_orderkey IN (SELECT o_orderkey FROM archived)
+        """,
+        """
+        /* off /* old */ DELETE FROM orders; */
+        INSERT INTO orders (o_orderstatus, o_orderkey) VALUES ('a;--b', -1), (NULL, -2)
+        """,
+        "TRUNCATE TABLE orders; /* open",
+    ]
+    orders = read_table(spark, data_dir, "orders")
+    copy = Dataset(spark, scratch_folder(spark, "archived"))
+    copy.write({"orders": orders, "order_archive": orders})
+    apply_scripts(copy, scripts, ErrorPolicy.SKIP)
+
+    shown = ("o_orderkey", "o_custkey", "o_orderstatus", "o_orderpriority")
+    return union_all(
+        rows.select(F.lit(name).alias("table_name"), *shown) for name, rows in copy.tables().items()
+    )
+
+
 def state_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every database's latest sample, built up by three runs that each see only their own polls."""
     polls = read_table(spark, data_dir, "db_polls")

@@ -14,7 +14,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Collection, Iterable, Iterator, Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from itertools import groupby
 
@@ -22,10 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetframe.errors import FleetError
+from fleetframe.functions.text import is_among
 from fleetframe.session import run_concurrently
 from fleetframe.sources.filesystem import Files, literal_path
 
 COMPRESSION = "zstd"
+# The name of the file that a row was read from. Spark never gives two files the same.
+FILE_NAME = "_metadata.file_name"
 
 _MANIFEST_NAME = re.compile(r"([0-9]+)\.json")
 
@@ -41,11 +44,20 @@ class StoredTable:
 
     An ``appended`` table adds its rows to those of earlier versions instead of replacing them.
     Once it exists, every version has to add to it, if only no rows.
+
+    A table also holds the files of the older folders in ``shared``, except those listed there,
+    which it has rewritten. ``notes`` are what its writer wants to know without opening it.
     """
 
     folder: str
     schema: dict
     appended: bool = False
+    shared: Mapping[str, list[str]] = field(default_factory=dict)
+    notes: Mapping[str, int | str] = field(default_factory=dict)
+
+    @property
+    def folders(self) -> list[str]:
+        return [*self.shared, self.folder]
 
 
 @dataclass(frozen=True)
@@ -99,8 +111,11 @@ class Dataset:
 
     def read(self, *parts: StoredTable) -> DataFrame:
         """The rows of one stored table, or of several with the same columns."""
-        folders = [literal_path(f"{self.root}/{part.folder}") for part in parts]
-        return self.spark.read.schema(StructType.fromJson(parts[-1].schema)).parquet(*folders)
+        folders = [literal_path(f"{self.root}/{name}") for part in parts for name in part.folders]
+        rows = self.spark.read.schema(StructType.fromJson(parts[-1].schema)).parquet(*folders)
+        rewritten = [name for part in parts for names in part.shared.values() for name in names]
+        # Spark applies this filter to its list of files, and opens none of them.
+        return rows.where(~is_among(FILE_NAME, rewritten)) if rewritten else rows
 
     def holds(self, table: StoredTable) -> bool:
         """Whether the table's folder is still there."""
@@ -160,12 +175,18 @@ class Dataset:
         *earlier, current = self.versions() or [self.require_latest()]
         tables = [table for version in earlier for table in version.tables.values()]
         folders = {table.folder for table in tables if not table.appended and self.holds(table)}
-        folders -= {table.folder for table in current.tables.values()}
+        folders -= {folder for table in current.tables.values() for folder in table.folders}
         return sorted(f"{self.root}/{folder}" for folder in folders)
 
+    def superseded_files(self) -> list[str]:
+        """The files that have been rewritten, in folders whose other files are still in use."""
+        shared = (item for t in self.require_latest().tables.values() for item in t.shared.items())
+        return sorted(f"{self.root}/{folder}/{name}" for folder, names in shared for name in names)
+
     def discard_own_tables(self, keep: Iterable[Version]) -> None:
         """Remove the tables that this object staged, unless appended or named in ``keep``."""
-        named = [f"{self.root}/{t.folder}" for version in keep for t in version.tables.values()]
+        tables = (table for version in keep for table in version.tables.values())
+        named = [f"{self.root}/{folder}" for table in tables for folder in table.folders]
         # The tables of stage_split lie one level below the folder that they share.
         self._files.remove_own_folders(keep={*named, *map(posixpath.dirname, named)})
 

@@ -8,7 +8,7 @@ import pytest
 from fleetframe.errors import FleetError
 from fleetframe.jobs.copy_dataset import CopyOptions, Destination, Source, copy_dataset
 from fleetframe.jobs.follow_up import ErrorPolicy, apply_scripts, script_results
-from fleetframe.operators.sql_changes import split_script
+from fleetframe.operators.sql_outline import split_script
 from fleetframe.sources.datasets import Dataset
 from tests.comparison import rows
 
