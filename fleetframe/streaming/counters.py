@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetframe.operators.joins import union_all
 from fleetframe.operators.ordered import greatest_before, with_running
+from fleetframe.session import STATE_STORE_SETTINGS, configured
 from fleetframe.sources.datasets import Dataset, StoredTable
 from fleetframe.sources.tables import DATABASE
 from fleetframe.streaming.batches import start_batches
-from fleetframe.streaming.state import BatchState, by_hash
 
 DIFFERENCES = "differences"
-_LAST_SAMPLES = "last_samples"
 
 
 def stream_differences(
@@ -26,34 +27,62 @@ def stream_differences(
     """Pair each sample of ``counter`` with the one accepted before it, and their ``difference``.
 
     Samples count in order of arrival, and one is accepted if it is newer than all before it.
-    Repeats and overtaken samples are dropped. The last sample of each database in a batch is
-    stored, and never expires. Read the result with :func:`emitted_differences`.
+    Repeats and overtaken samples are dropped. Each database's last sample is kept in Spark's state
+    store, on RocksDB, where a batch looks up its own databases and no others. It never expires.
+    Read the result with :func:`emitted_differences`.
     """
 
-    def last_of(samples: DataFrame) -> DataFrame:
-        last = samples.groupBy(*DATABASE).agg(F.max(F.struct("polled_at", counter)).alias("last"))
-        return last.select(*DATABASE, "last.*")
-
     def step(
         batch: DataFrame, dataset: Dataset, stored: Mapping[str, StoredTable]
     ) -> dict[str, StoredTable]:
-        state = BatchState(dataset, stored, batch, by_hash(*DATABASE))
-        newest = last_of(batch)
-        known = state.read(_LAST_SAMPLES, newest, condense=last_of)
-        # Stored samples have no received_at, which puts them ahead of the batch.
-        samples = union_all([batch, known.join(newest, list(DATABASE), "left_semi")])
-        state.append(_LAST_SAMPLES, newest)
-        differences = dataset.stage(_differences(samples, counter), append_to=DIFFERENCES)
-        return {**state.tables, DIFFERENCES: differences}
+        # Stored first, so that the state is consulted once however often the rows are read.
+        samples = dataset.read(dataset.stage(batch))
+        return {DIFFERENCES: dataset.stage(_differences(samples, counter), append_to=DIFFERENCES)}
 
-    needed = polls.select(*DATABASE, "polled_at", counter, "received_at").dropna()
-    return start_batches(needed, folder, step, interval)
+    arrivals = polls.select(*DATABASE, "polled_at", counter, "received_at").dropna()
+    # Remembered samples have no received_at, which puts them ahead of the batch.
+    samples = union_all([arrivals, _remembered(arrivals.drop("received_at"), counter)])
+    with configured(polls.sparkSession, STATE_STORE_SETTINGS):
+        return start_batches(samples, folder, step, interval)
 
 
 def emitted_differences(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).table(DIFFERENCES)
 
 
+def _remembered(samples: DataFrame, counter: str) -> DataFrame:
+    """For each database in a batch, its newest sample of all earlier batches.
+
+    Only the newest sample of each Arrow batch travels to the state, so a busy database does not
+    gather in one task. It travels as text, which keeps the order of times and every digit.
+    """
+
+    def newest_of_each(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.sort_values(["polled_at", counter]).drop_duplicates(DATABASE, keep="last")
+
+    def exchange(
+        database: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        newest = max(max(zip(frame["polled_at"], frame[counter])) for frame in frames)
+        known = state.getOption
+        if known is None or newest[0] > known[0]:
+            state.update(newest)
+        if known is not None:
+            yield pd.DataFrame([(*database, *known)], columns=columns)
+
+    as_text = samples.select([F.col(name).cast("string") for name in samples.columns])
+    columns, schema = as_text.columns, as_text.schema
+    remembered = (
+        as_text.mapInPandas(newest_of_each, schema)
+        .groupBy(*DATABASE)
+        .applyInPandasWithState(
+            exchange, schema, as_text.drop(*DATABASE).schema, "append", GroupStateTimeout.NoTimeout
+        )
+    )
+    return remembered.select([F.col(field.name).cast(field.dataType) for field in samples.schema])
+
+
 def _differences(samples: DataFrame, counter: str) -> DataFrame:
     """The newest of the earlier arrivals is always the sample that was accepted last."""
     paired = with_running(

@@ -11,17 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetframe.functions.log_levels import DEFAULT_THRESHOLD
-from fleetframe.functions.text import is_true
 from fleetframe.operators import logs
-from fleetframe.operators.joins import skew_join
-from fleetframe.session import materialize
+from fleetframe.operators.joins import skew_join, union_all
+from fleetframe.session import materialize, side_by_side
 from fleetframe.sources.datasets import Dataset, StoredTable
 from fleetframe.streaming.batches import start_batches
-from fleetframe.streaming.state import BatchState, by_hash
+from fleetframe.streaming.state import BUCKET_ROWS, KeyedState
 
 EMISSIONS = "emissions"
-_HELD = "held"
-_POSITIONS = "positions"
+
+_RUN = ["run_id"]
 
 
 def stream_blocks(
@@ -29,16 +28,17 @@ def stream_blocks(
     folder: str,
     threshold: str = DEFAULT_THRESHOLD,
     interval: timedelta | None = None,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> StreamingQuery:
     """Emit what :func:`fleetframe.operators.logs.emissions` would, as the records arrive.
 
-    Batches must follow each run's ``seq`` order; within a batch the order is free. Each batch
-    stores the records that it adds to open blocks and the positions of its own runs, so a block
+    Batches must follow each run's ``seq`` order; within a batch the order is free. A batch reads
+    the positions of its own runs, and held records only for the blocks that it flushes. So a block
     can stay open for any time and grow beyond the memory of a task. Read the result with
     :func:`emitted_blocks`.
     """
     prepared = logs.block_input(logs.classify(records), threshold)
-    return start_batches(prepared, folder, _step, interval)
+    return start_batches(prepared, folder, partial(_step, bucket_rows=bucket_rows), interval)
 
 
 def emitted_blocks(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,34 +46,48 @@ def emitted_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _step(
-    batch: DataFrame, dataset: Dataset, stored: Mapping[str, StoredTable]
+    batch: DataFrame, dataset: Dataset, stored: Mapping[str, StoredTable], bucket_rows: int
 ) -> dict[str, StoredTable]:
-    state = BatchState(dataset, stored, batch, by_hash("run_id"))
-    seq = F.col("seq")
-    no_positions = batch.select("run_id", seq.alias("last_seq"), seq.alias("done_seq"))
-    positions = _furthest(state.read(_POSITIONS, no_positions, condense=_furthest))
+    positions = KeyedState(dataset, stored, "positions", _RUN, _furthest, bucket_rows)
+    held = KeyedState(dataset, stored, "held", _RUN, _still_held, bucket_rows)
+    seq, is_held, is_stand_in = F.col("seq"), F.isnull("emitted_by"), F.isnull("level_name")
 
-    def after(position: str, records: DataFrame) -> DataFrame:
-        placed = skew_join(records, positions, ["run_id"], "left")
-        return placed.where(~is_true(seq <= F.col(position))).select(batch.columns)
-
-    held = state.read(_HELD, batch, condense=partial(after, "done_seq"))
-    held = skew_join(held, batch.select("run_id").distinct(), ["run_id"], "left_semi")
-    pending = after("last_seq", batch.distinct()).union(after("done_seq", held))
-    assigned = materialize(logs.assign_blocks(pending))
+    no_positions = batch.select("run_id", seq.alias("last_seq"), seq.alias("done_seq"))
+    runs = batch.select(_RUN).distinct()
+    known = _furthest(skew_join(positions.read(batch, no_positions), runs, _RUN, "left_semi"))
+    placed = skew_join(batch.distinct(), known, _RUN, "left")
+    arrivals = placed.where("(seq <= last_seq) IS NOT TRUE")
+    # One record without a level or message stands in for all that a run is holding.
+    stand_ins = known.where("done_seq IS DISTINCT FROM last_seq").selectExpr(
+        "run_id", "last_seq AS seq", "true AS is_retain", "false AS is_flush"
+    )
+    assigned = materialize(logs.assign_blocks(union_all([arrivals, stand_ins])))
 
-    is_held = F.col("emitted_by").isNull()
-    reached = assigned.select(
-        "run_id", seq.alias("last_seq"), F.when(~is_held, seq).alias("done_seq")
+    flushed = assigned.where(is_stand_in & ~is_held)
+    to_hold = assigned.where(is_held & F.isnotnull("message")).union(flushed)
+    to_hold = to_hold.select("run_id", "seq", "message")
+    released = skew_join(
+        _still_held(held.read(flushed, to_hold)).dropna(), flushed.select(*_RUN, "emitted_by"), _RUN
+    )
+    reached = assigned.select(*_RUN, seq.alias("last_seq"), F.when(~is_held, seq).alias("done_seq"))
+    emissions, *_ = side_by_side(
+        batch.sparkSession,
+        partial(dataset.stage, logs.join_blocks(union_all([assigned, released])), EMISSIONS),
+        partial(positions.append, _furthest(reached)),
+        partial(held.append, to_hold),
     )
-    state.append(_POSITIONS, _furthest(reached))
-    state.append(_HELD, after("last_seq", assigned.where(is_held)))
-    emissions = dataset.stage(logs.join_blocks(assigned), append_to=EMISSIONS)
-    return {**state.tables, EMISSIONS: emissions}
+    return {**positions.tables, **held.tables, EMISSIONS: emissions}
 
 
 def _furthest(positions: DataFrame) -> DataFrame:
     """Per run: the ``last_seq`` that has arrived, and the ``done_seq`` after which all is held."""
-    return positions.groupBy("run_id").agg(
+    return positions.groupBy(_RUN).agg(
         F.max("last_seq").alias("last_seq"), F.max("done_seq").alias("done_seq")
     )
+
+
+def _still_held(held: DataFrame) -> DataFrame:
+    """A row without a message marks how far its run has been flushed. The last mark is kept."""
+    marks = held.where("message IS NULL").groupBy(_RUN).agg(F.max("seq").alias("flushed_to"))
+    is_gone = "seq < flushed_to OR (seq = flushed_to AND message IS NOT NULL)"
+    return skew_join(held, marks, _RUN, "left").where(f"({is_gone}) IS NOT TRUE").drop("flushed_to")

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetframe.functions.times import hour_start
-from fleetframe.operators.joins import union_all
+from fleetframe.functions.times import EPOCH, hour_start, moment, seconds_between
 from fleetframe.operators.workload import is_blocked, is_user_request
-from fleetframe.session import cached, small_table
+from fleetframe.session import cached, side_by_side, small_table
 from fleetframe.sources.datasets import Dataset, StoredTable
 from fleetframe.sources.tables import REQUEST
 from fleetframe.streaming.batches import start_batches
-from fleetframe.streaming.state import BatchState, by_day
+from fleetframe.streaming.state import TimeState
 
-_COUNTED = "counted"
+_HOUR = "hour"
 _FIGURES = (
     "server_id bigint, hour_start timestamp_ntz, requests bigint, blocked bigint, cpu_ms bigint,"
     " max_elapsed_ms bigint"
@@ -30,8 +30,9 @@ def stream_request_hours(
 ) -> StreamingQuery:
     """Maintain the user requests' figures per server and hour; see :func:`hourly_figures`.
 
-    The table and the keys of the counted requests are stored by day. Each batch is merged into the
-    days it touches, so no hour is ever closed to late rows and the other days are left alone.
+    The table is stored by hour, and a batch is merged into the hours that it touches, so none is
+    ever closed to late rows. The keys of the counted requests are kept, to know a repeat by, and
+    are read only for times that have been seen before.
     """
     measures = ("blocked_by", "cpu_time", "total_elapsed_time")
     of_users = requests.where(is_user_request()).select(*REQUEST, *measures)
@@ -41,18 +42,16 @@ def stream_request_hours(
 def hourly_figures(spark: SparkSession, folder: str) -> DataFrame:
     """Per server and hour: its ``requests``, ``blocked``, ``cpu_ms`` and ``max_elapsed_ms``."""
     dataset = Dataset(spark, folder)
-    tables = dataset.require_latest().tables
-    days = [table for name, table in tables.items() if name.startswith("day=")]
-    return (dataset.read(*days) if days else small_table(spark, [], _FIGURES)).fillna(0)
+    hours = _hours(dataset.require_latest().tables).values()
+    return (dataset.read(*hours) if hours else small_table(spark, [], _FIGURES)).fillna(0)
 
 
 def _upsert(
     batch: DataFrame, dataset: Dataset, stored: Mapping[str, StoredTable]
 ) -> dict[str, StoredTable]:
-    state = BatchState(dataset, stored, batch, by_day("polled_at"))
-    counted = state.read(_COUNTED, batch.select(*REQUEST))
-    with cached(batch.distinct().join(counted, list(REQUEST), "left_anti")) as fresh:
-        state.append(_COUNTED, fresh.select(*REQUEST))
+    counted, hours = TimeState(dataset, stored, "counted", "polled_at"), _hours(stored)
+    repeats = counted.read(batch.select(*REQUEST))
+    with cached(batch.distinct().join(repeats, list(REQUEST), "left_anti")) as fresh:
         changes = fresh.select(
             "server_id",
             hour_start("polled_at").alias("hour_start"),
@@ -61,10 +60,23 @@ def _upsert(
             F.col("cpu_time").alias("cpu_ms"),
             F.col("total_elapsed_time").alias("max_elapsed_ms"),
         )
-        touched = (f"day={day}" for day in state.buckets)
-        earlier = [dataset.read(stored[name]) for name in touched if name in stored]
-        merged = _by_hour(union_all([changes, *earlier])).withColumn("day", by_day("hour_start"))
-        return {**state.tables, **dataset.stage_split(merged, "day")}
+        touched = {f"{_HOUR}={hour}" for (hour,) in changes.select(_hour_no()).distinct().collect()}
+        if earlier := [hours[name] for name in touched & hours.keys()]:
+            changes = changes.unionByName(dataset.read(*earlier))
+        merged, _ = side_by_side(
+            batch.sparkSession,
+            partial(dataset.stage_split, _by_hour(changes).withColumn(_HOUR, _hour_no()), _HOUR),
+            partial(counted.append, fresh.select(*REQUEST)),
+        )
+    return {**counted.tables, **hours, **merged}
+
+
+def _hours(tables: Mapping[str, StoredTable]) -> dict[str, StoredTable]:
+    return {name: table for name, table in tables.items() if name.startswith(f"{_HOUR}=")}
+
+
+def _hour_no() -> Column:
+    return F.floor(seconds_between(moment(EPOCH), "hour_start") / 3600)
 
 
 def _by_hour(figures: DataFrame) -> DataFrame:

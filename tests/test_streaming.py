@@ -1,6 +1,7 @@
 """Streams across batches, restarts, replays and repeats that arrive in later batches."""
 
 import json
+from collections import defaultdict
 from datetime import datetime
 from functools import partial
 
@@ -56,6 +57,26 @@ def merge_early(monkeypatch):
     monkeypatch.setattr("fleetframe.streaming.state.MAX_PIECES", 2)
 
 
+@pytest.fixture
+def state_read(spark, output, monkeypatch):
+    """Tells, for each batch, the state tables of which it opened a piece from an earlier batch."""
+    opened, read = defaultdict(set), Dataset.read
+
+    def recording(dataset, *parts):
+        opened[dataset.next_number()].update(part.folder for part in parts)
+        return read(dataset, *parts)
+
+    def by_batch():
+        before = [{}, *(version.tables for version in Dataset(spark, output).versions())]
+        return [
+            {name.split("/")[0] for name, piece in tables.items() if piece.folder in opened[number]}
+            for number, tables in enumerate(before[:-1])
+        ]
+
+    monkeypatch.setattr(Dataset, "read", recording)
+    return by_batch
+
+
 def sample(polled, received, count):
     return {"polled_at": day(polled), "received_at": day(received), "txn_count": count}
 
@@ -122,6 +143,23 @@ def test_polls_are_corrected_and_fail_alone(spark, table, run_batches, output, t
     assert rows(problems, "server_id", "definition") == [(2, "ratio"), (3, None)]
 
 
+def test_a_key_that_fails_on_the_whole_poll_is_withdrawn(spark, run_batches, output, state_read):
+    definitions = {"ratio": "SELECT 12 div sum(txn_count) FROM db_polls"}
+    run_batches(
+        "db_polls",
+        partial(stream_metrics, definitions=[definitions]),
+        [sample(3, 3, 2)],
+        [sample(3, 3, 3) | {"polled_at": day(3, 0, 1)}],
+        [sample(3, 4, -2) | {"db_name": "late"}],
+        server_id=1,
+        db_name="a",
+    )
+    assert state_read() == [set(), set(), {"db_polls"}]
+    deliveries = rows(delivered_metrics(spark, output), "batch_no", "metric_value")
+    assert deliveries == [(0, "6"), (1, "4"), (2, None)]
+    assert rows(current_metrics(spark, output), "polled_at") == [(day(3, 0, 1),)]
+
+
 def test_definitions_reload_when_due_and_survive_a_bad_file(spark, tmp_path, caplog):
     path, now = tmp_path / "keys.json", [0]
     path.write_text(json.dumps({"k": "SELECT 1"}))
@@ -162,7 +200,6 @@ def test_a_stream_that_lost_its_progress_stops(spark, run_batches, output):
         run_batches("db_polls", stream_differences, [sample(3, 3, 1)], server_id=1, db_name="a")
 
 
-@pytest.mark.usefixtures("merge_early")
 def test_differences_skip_repeats_and_overtaken_samples(spark, run_batches, output):
     run_batches(
         "db_polls",
@@ -181,17 +218,29 @@ def test_differences_skip_repeats_and_overtaken_samples(spark, run_batches, outp
     ]
 
 
-@pytest.mark.parametrize(
-    "name, start, key, row",
-    [
-        ("db_polls", stream_differences, "server_id", lambda n: sample(n, n, 1) | {"db_name": "a"}),
-        ("run_logs", stream_blocks, "run_id", lambda n: {"seq": n, "is_retain": True}),
-    ],
-)
-def test_a_small_batch_writes_little_of_a_large_state(
-    spark, run_batches, output, name, start, key, row
-):
-    run_batches(name, start, [{key: n, **row(1)} for n in range(2000)], [{key: 7, **row(2)}])
+def test_a_batch_looks_up_only_its_own_keys_in_the_state_store(spark, table, tmp_path, output):
+    def deliver(servers, polled):
+        polls = table("db_polls", *zip(range(servers)), db_name="a", **sample(polled, polled, 1))
+        polls.write.parquet(f"{tmp_path}/in", mode="append")
+        query = stream_differences(stream_table(spark, f"{tmp_path}/in", "db_polls"), output)
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        reads = ("rocksdbGetCount", "rocksdbTotalBytesReadThroughIterator")
+        return state.numRowsTotal, state.numRowsUpdated, *(state.customMetrics[n] for n in reads)
+
+    deliver(300, polled=1)
+    small = deliver(100, polled=2)
+    deliver(3000, polled=3)
+    large = deliver(100, polled=4)
+
+    assert (small[:2], large[:2]) == ((300, 100), (3000, 100))
+    assert large[2:] == small[2:] and large[2] <= 300 and large[3] == 0
+    assert emitted_differences(spark, output).where("difference = 0").count() == 500
+
+
+def test_a_small_batch_writes_little_of_a_large_state(spark, run_batches, output):
+    many = [{"run_id": n, "seq": 1} for n in range(2000)]
+    run_batches("run_logs", stream_blocks, many, [{"run_id": 7, "seq": 2}], is_retain=True)
     dataset = Dataset(spark, output)
     before, after = (version.tables for version in dataset.versions())
     assert all(after[name] == table for name, table in before.items() if not table.appended)
@@ -230,7 +279,21 @@ def test_a_block_stays_open_across_batches(spark, run_batches, output):
     ]
 
 
-def test_late_rows_correct_past_hours(spark, run_batches, output):
+def test_held_records_are_read_only_when_flushed(spark, run_batches, output, state_read):
+    def records(*numbers):
+        flags = ({"seq": n, "is_retain": n % 4 == 1, "is_flush": n % 4 == 0} for n in numbers)
+        return [{"run_id": run, "message": str(f["seq"]), **f} for f in flags for run in range(20)]
+
+    start = partial(stream_blocks, bucket_rows=30)
+    run_batches("run_logs", start, records(1, 2), records(3), records(4, 5, 6, 7), records(8))
+
+    assert ["held" in tables for tables in state_read()] == [False, False, True, True]
+    assert rows(emitted_blocks(spark, output), "run_id", "message") == [
+        (run, "\r\n".join(block)) for run in range(20) for block in ("1234", "5678")
+    ]
+
+
+def test_late_rows_correct_past_hours(spark, run_batches, output, state_read):
     def request(polled_at, session_no, received, **more):
         return dict(polled_at=polled_at, session_no=session_no, received_at=day(received), **more)
 
@@ -244,6 +307,7 @@ def test_late_rows_correct_past_hours(spark, run_batches, output):
         server_id=1,
         request_no=0,
     )
+    assert ["counted" in tables for tables in state_read()] == [False, True, False]
     assert rows(hourly_figures(spark, output)) == [
         (1, day(3, 5), 2, 1, 5, -4),
         (1, day(9, 2), 1, 0, 0, 0),
