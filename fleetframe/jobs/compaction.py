@@ -1,34 +1,48 @@
-"""Rewrite the many small files of a Parquet table into few large ones."""
+"""Rewrite the many small files of a Parquet table into few large ones.
+
+Folders with the same columns are packed into shared writes, so that thousands of them cost a few
+Spark jobs. Within a write, each folder's files are laid end to end and cut into as many equal bins
+as it is to have files. A shared write that fails is split, until the folder at fault stands alone.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import accumulate, batched
+from math import ceil
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetframe.errors import WORK_ERRORS, FleetError, describe
-from fleetframe.session import map_concurrently, materialize, small_table
+from fleetframe.functions.text import percent_decoded
+from fleetframe.session import map_concurrently, run_concurrently, scratch_folder, store
 from fleetframe.sources.datasets import COMPRESSION
 from fleetframe.sources.filesystem import Files, literal_path, pending_path
+from fleetframe.sources.footers import with_footers
 from fleetframe.sources.listing import dataset_sizes, list_files
 
 log = logging.getLogger(__name__)
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
+# What one shared write takes at most. That bounds its plan, and the work that a stop can lose.
+FOLDERS_PER_WRITE = 2_000
+FILES_PER_WRITE = 100_000
+BYTES_PER_WRITE = 256 * 1024**3
+WRITES_AT_ONCE = 16
+# A shared write that fails is split into this many.
+FAN_OUT = 8
+
 
 def plan_compaction(
     spark: SparkSession, table: str, target_bytes: int = DEFAULT_TARGET_BYTES
 ) -> DataFrame:
     """Per ``folder`` of a table: ``files_before``, ``bytes_before`` and ``files_planned``."""
-    needed = F.ceil(F.col("total_bytes") / target_bytes)
-    return dataset_sizes(list_files(spark, [table])).select(
-        F.col("dataset").alias("folder"),
-        F.col("files").alias("files_before"),
-        F.col("total_bytes").alias("bytes_before"),
-        F.least(needed, "files").alias("files_planned"),
-    )
+    return _plan(list_files(spark, [table]), target_bytes)
 
 
 def compact_table(
@@ -49,32 +63,28 @@ def compact_table(
     Returns the plan, narrowed by the SQL condition ``where``. Unless ``show_only``, it also has
     each folder's ``files_after``, ``bytes_after`` and ``error_text``.
     """
-    whole_plan = plan_compaction(spark, table, target_bytes)
+    listing = list_files(spark, [table])
+    plan = _plan(listing, target_bytes).where(where or "true")
     if show_only:
-        return whole_plan.where(where or "true")
-    whole_plan = materialize(whole_plan)
-    if whole_plan.select(F.col("folder") == "").distinct().count() > 1:
+        return plan
+    if listing.select(F.col("depth") == 0).distinct().count() > 1:
         raise FleetError("UNEXPECTED_LAYOUT", f"{table} holds both files and folders")
-    plan = whole_plan.where(where or "true")
-    files = Files(spark)
-
-    def rewrite(step: Row) -> tuple[str, str] | None:
-        source, target = (f"{root}/{step.folder}".rstrip("/") for root in (table, compacted))
-        try:
-            if not files.exists(target):
-                pending = pending_path(target)
-                _in_few_parts(spark, source, step).write.parquet(pending, compression=COMPRESSION)
-                files.rename(pending, target)
-        except WORK_ERRORS as error:
-            log.warning("Could not compact %s: %s", source, describe(error))
-            return step.folder, describe(error)
-        return None
 
-    worst_first = plan.orderBy(F.col("files_planned") - F.col("files_before")).toLocalIterator()
-    failures = list(filter(None, map_concurrently(spark, rewrite, worst_first)))
-    errors = small_table(spark, failures, "folder string, error_text string")
-
-    files.make_folder(compacted)
+    chosen = listing.withColumnRenamed("dataset", "folder").join(plan, "folder", "left_semi")
+    tasks = spark.sparkContext.defaultParallelism
+    in_order = chosen.repartitionByRange(tasks, "folder", "path").sortWithinPartitions("folder")
+    rewriter = _Rewriter(spark, table, compacted, store(with_footers(in_order)), target_bytes)
+    steps = plan.join(_shared_layouts(rewriter.old_files), "folder").orderBy("layout", "folder")
+
+    files, failed = Files(spark), scratch_folder(spark, "failed-folders")
+    writes = _packed(steps.toLocalIterator())
+    for failures in filter(None, map_concurrently(spark, rewriter.write, writes, WRITES_AT_ONCE)):
+        found = pa.table({"folder": list(failures), "error_text": list(failures.values())})
+        spark.createDataFrame(found).write.parquet(failed, mode="append")
+    for folder in (failed, compacted):
+        files.make_folder(folder)
+
+    errors = spark.read.schema("folder string, error_text string").parquet(literal_path(failed))
     after = plan_compaction(spark, compacted).select(
         "folder",
         F.col("files_before").alias("files_after"),
@@ -83,16 +93,140 @@ def compact_table(
     return plan.join(after, "folder", "left").join(errors, "folder", "left")
 
 
-def _in_few_parts(spark: SparkSession, folder: str, step: Row) -> DataFrame:
-    rows = spark.read.parquet(literal_path(folder), mergeSchema=True)
-    if len(rows.inputFiles()) < step.files_before:
-        raise FleetError("UNEXPECTED_LAYOUT", f"{folder} has subfolders that are not partitions")
-    if step.files_planned == 1:
-        return rows.coalesce(1)
-    # Equal ranges of the stored order give files of even size that compress as well as before.
-    return (
-        rows.withColumn("_position", F.struct("_metadata.file_path", "_metadata.row_index"))
-        .repartitionByRange(step.files_planned, "_position")
-        .sortWithinPartitions("_position")
-        .drop("_position")
+def _plan(listing: DataFrame, target_bytes: int) -> DataFrame:
+    needed = F.ceil(F.col("total_bytes") / target_bytes)
+    return dataset_sizes(listing).select(
+        F.col("dataset").alias("folder"),
+        F.col("files").alias("files_before"),
+        F.col("total_bytes").alias("bytes_before"),
+        F.greatest(needed, F.lit(1)).alias("files_planned"),
     )
+
+
+def _shared_layouts(files: DataFrame) -> DataFrame:
+    """Each folder's ``layout``; null if it is mixed, unreadable, nested or without rows."""
+    is_plain = F.every(F.isnotnull("layout") & (F.col("depth") == 1)) & (F.sum("row_count") > 0)
+    layout = F.when(is_plain & (F.min("layout") == F.max("layout")), F.min("layout"))
+    return files.groupBy("folder").agg(layout.alias("layout"))
+
+
+def _packed(steps: Iterable[Row]) -> Iterator[list[Row]]:
+    """Fill one write after the other with folders of the same layout."""
+    write, n_files, n_bytes = [], 0, 0
+    for step in steps:
+        n_files, n_bytes = n_files + step.files_before, n_bytes + step.bytes_before
+        is_alike = write and step.layout and step.layout == write[0].layout
+        fits = n_files <= FILES_PER_WRITE and n_bytes <= BYTES_PER_WRITE
+        if write and not (is_alike and fits and len(write) < FOLDERS_PER_WRITE):
+            yield write
+            write, n_files, n_bytes = [], step.files_before, step.bytes_before
+        write.append(step)
+    if write:
+        yield write
+
+
+@dataclass(frozen=True)
+class _Rewriter:
+    spark: SparkSession
+    table: str
+    compacted: str
+    old_files: DataFrame
+    target_bytes: int
+
+    def write(self, steps: Iterable[Row]) -> dict[str, str]:
+        """Write those of the folders that are not there yet. Returns the errors by folder."""
+        files = Files(self.spark)
+        steps = [step for step in steps if not files.exists(self._place(self.compacted, step))]
+        try:
+            if len(steps) > 1:
+                self._write_together(steps, files)
+            elif steps:
+                self._write_alone(steps[0], files)
+            return {}
+        except WORK_ERRORS as error:
+            if len(steps) == 1:
+                source = self._place(self.table, steps[0])
+                log.warning("Could not compact %s: %s", source, describe(error))
+                return {steps[0].folder: describe(error)}
+        parts = batched(steps, ceil(len(steps) / FAN_OUT))
+        found = run_concurrently(self.spark, self.write, parts)
+        return {folder: error for errors in found for folder, error in errors.items()}
+
+    def _write_together(self, steps: list[Row], files: Files) -> None:
+        sources = [literal_path(self._place(self.table, step)) for step in steps]
+        rows = self.spark.read.parquet(*sources, recursiveFileLookup=True)
+        tasks = max(
+            ceil(sum(step.bytes_before for step in steps) / self.target_bytes),
+            min(len(steps), self.spark.sparkContext.defaultParallelism),
+        )
+        # Rows travel packed, so the names of their columns cannot clash with any other.
+        packed = rows.select(
+            F.struct("*").alias("row"),
+            F.substring_index("_metadata.file_path", "/", -2).alias("file"),
+            "_metadata.row_index",
+        )
+        shares = F.broadcast(self._shares(steps))
+        placed = packed.join(shares, percent_decoded("file") == shares["folder_and_name"], "left")
+        unlisted = F.raise_error(F.concat(F.lit("A file has come since the listing: "), "file"))
+        bin_no = F.floor(F.col("starts_at") + F.col("row_index") * F.col("per_row"))
+        task = (F.col("first_bin") + F.least(bin_no, F.col("files_planned") - 1)) % tasks
+
+        name = files.claim_folder(self.compacted, prefix="_pending-")
+        pending = f"{self.compacted}/{name}"
+        try:
+            (
+                placed.select(F.coalesce("folder_no", unlisted).alias("_folder_no"), "*")
+                .repartitionById(tasks, task.cast("int"))
+                .sortWithinPartitions("_folder_no", "starts_at", "row_index")
+                .select("row.*", "_folder_no")
+                .write.parquet(pending, partitionBy="_folder_no", compression=COMPRESSION)
+            )
+            for number, step in enumerate(steps):
+                files.rename(f"{pending}/_folder_no={number}", self._place(self.compacted, step))
+        finally:
+            files.remove_own_folders(keep=())
+
+    def _shares(self, steps: list[Row]) -> DataFrame:
+        """For each of at most FILES_PER_WRITE files: where in its folder's bins its rows lie.
+
+        A folder's bins are numbered on from those of the last, and so all go to different tasks.
+        """
+        first_bins = accumulate((step.files_planned for step in steps), initial=0)
+        numbered = [
+            {**step.asDict(), "folder_no": number, "first_bin": first_bin}
+            for number, (step, first_bin) in enumerate(zip(steps, first_bins))
+        ]
+        folders = self.spark.createDataFrame(pa.Table.from_pylist(numbered).drop_columns("layout"))
+        nearby = self.old_files.where(F.col("folder").between(steps[0].folder, steps[-1].folder))
+
+        share = F.col("size_bytes") / F.col("bytes_before") * F.col("files_planned")
+        so_far = F.sum(share).over(Window.partitionBy("folder").orderBy("file_name"))
+        return nearby.join(F.broadcast(folders), "folder").select(
+            F.concat_ws("/", "folder", "file_name").alias("folder_and_name"),
+            *("folder_no", "first_bin", "files_planned"),
+            (so_far - share).alias("starts_at"),
+            F.try_divide(share, "row_count").alias("per_row"),
+        )
+
+    def _write_alone(self, step: Row, files: Files) -> None:
+        source, target = self._place(self.table, step), self._place(self.compacted, step)
+        rows = self.spark.read.parquet(literal_path(source), mergeSchema=True)
+        if not step.layout and len(rows.inputFiles()) < step.files_before:
+            raise FleetError("UNEXPECTED_LAYOUT", f"{source} has subfolders besides partitions")
+        if step.files_planned == 1:
+            rows = rows.coalesce(1)
+        else:
+            # Equal ranges of the stored order give files of even size that compress as well.
+            rows = (
+                rows.withColumn("_position", F.struct("_metadata.file_path", "_metadata.row_index"))
+                .repartitionByRange(step.files_planned, "_position")
+                .sortWithinPartitions("_position")
+                .drop("_position")
+            )
+        pending = pending_path(target)
+        rows.write.parquet(pending, compression=COMPRESSION)
+        files.rename(pending, target)
+
+    @staticmethod
+    def _place(root: str, step: Row) -> str:
+        return f"{root}/{step.folder}".rstrip("/")

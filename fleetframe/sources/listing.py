@@ -1,32 +1,66 @@
-"""The files of stored datasets as a table. Their content is never read."""
+"""The files of stored datasets as a table. Their content is never read.
+
+The executors walk the folders level by level: each pass deals the folders found by the last one to
+tasks, and stores what these list. No list of files or folders is ever collected.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from fleetframe.errors import FleetError
 from fleetframe.functions.text import or_zero
 from fleetframe.functions.wildcards import matches_any
-from fleetframe.sources.filesystem import Files, literal_path
+from fleetframe.operators.joins import union_all
+from fleetframe.operators.sequential import OUTPUT_BATCH_ROWS, python_rows
+from fleetframe.session import materialize, small_table
+from fleetframe.sources.filesystem import Files, is_hidden, literal_path
+from fleetframe.sources.task_files import TaskFiles, is_reachable
+
+FOLDERS_PER_TASK = 1000
 
-_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?/"
+# ``base`` is the qualified form of the ``root``, which every ``path`` below it starts with.
+_FOLDER = "root string, base string, path string"
+_ENTRY = f"{_FOLDER}, is_folder boolean, size_bytes long, modified_at timestamp"
 
 
 def list_files(spark: SparkSession, roots: Sequence[str], pattern: str = "*") -> DataFrame:
-    """The data files below ``roots`` whose name matches a wildcard pattern.
+    """The data files below the folders ``roots`` whose name matches a wildcard pattern.
 
     Columns: ``root``, ``dataset`` (the folder directly below the root; empty for a file that lies
-    in the root), ``file_name``, ``file_type`` (the extension), ``path``, ``size_bytes`` and
-    ``modified_at``. Markers, checksums and other files that start with ``_`` or ``.`` are left
-    out. An empty file has no ``modified_at``, since Spark tells only its path.
+    in the root), ``depth`` (the number of folders between the root and the file), ``file_name``,
+    ``file_type`` (the extension), ``path``, ``size_bytes`` and ``modified_at``. Markers, checksums
+    and other names that start with ``_`` or ``.`` are left out.
+
+    A file system that only Hadoop can open is listed through Spark's index of files instead. That
+    is collected, and has no ``modified_at`` for an empty file.
     """
-    files = reduce(DataFrame.union, (_list_root(spark, root) for root in roots))
-    return files.where(matches_any("file_name", [pattern]))
+    files = Files(spark)
+    if missing := [root for root in roots if not files.is_folder(root)]:
+        raise FleetError("FOLDER_NOT_FOUND", ", ".join(missing))
+    bases = {root: files.qualified(root).rstrip("/") for root in roots}
+    walked = {root: base for root, base in bases.items() if is_reachable(base)}
+    indexed = (_from_index(spark, root, base) for root, base in bases.items() if root not in walked)
+
+    names = F.split(F.substr("path", F.length("base") + len("/") + 1), "/")
+    name = F.element_at(names, -1)
+    listing = union_all([*_walk(spark, walked), *indexed]).select(
+        "root",
+        F.when(F.size(names) > 1, names[0]).otherwise("").alias("dataset"),
+        (F.size(names) - 1).alias("depth"),
+        name.alias("file_name"),
+        F.regexp_extract(name, r"\.([^.]+)$", 1).alias("file_type"),
+        *("path", "size_bytes", "modified_at"),
+    )
+    return listing.where(matches_any("file_name", [pattern]))
 
 
 def dataset_sizes(files: DataFrame) -> DataFrame:
@@ -38,19 +72,40 @@ def dataset_sizes(files: DataFrame) -> DataFrame:
     )
 
 
-def _list_root(spark: SparkSession, root: str) -> DataFrame:
-    root_depth = Files(spark).depth(root)
-    names = F.split(F.regexp_replace("path", _SCHEME_AND_HOST, ""), "/")
-    name = F.element_at(names, -1)
+def _walk(spark: SparkSession, bases: Mapping[str, str]) -> Iterator[DataFrame]:
+    """The files of each level."""
+    entry_type = pa.struct(to_arrow_schema(StructType.fromDDL(_ENTRY)))
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = TaskFiles()
+        entries = (
+            (root, base, f"{folder}/{name}", *details)
+            for root, base, folder in python_rows(batches)
+            for name, *details in files.entries(folder)
+            if not is_hidden(name)
+        )
+        for some in batched(entries, OUTPUT_BATCH_ROWS):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, entry_type))
+
+    yield small_table(spark, [], _ENTRY)
+    folders = small_table(spark, [(root, base, base) for root, base in bases.items()], _FOLDER)
+    count = len(bases)
+    while count:
+        tasks = min(count, max(spark.sparkContext.defaultParallelism, count // FOLDERS_PER_TASK))
+        level = materialize(folders.repartition(tasks).mapInArrow(list_folders, _ENTRY))
+        yield level.where("NOT is_folder")
+        folders = level.where("is_folder").select(folders.columns)
+        count = folders.count()
+
+
+def _from_index(spark: SparkSession, root: str, base: str) -> DataFrame:
     listing = spark.read.load(literal_path(root), format="binaryFile", recursiveFileLookup=True)
     # The reader skips empty files, but its index of paths has them.
     paths = [unquote(uri).replace(":///", ":/", 1) for uri in listing.inputFiles()]
     indexed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
     return indexed.join(listing, "path", "left").select(
         F.lit(root).alias("root"),
-        F.when(F.size(names) > root_depth + 1, names[root_depth]).otherwise("").alias("dataset"),
-        name.alias("file_name"),
-        F.regexp_extract(name, r"\.([^.]+)$", 1).alias("file_type"),
+        F.lit(base).alias("base"),
         "path",
         or_zero("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),

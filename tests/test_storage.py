@@ -1,11 +1,15 @@
 """Datasets, snapshots, state, listings, compaction and the file cache."""
 
+import os
 from datetime import datetime, timedelta
 from itertools import count, islice
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -18,7 +22,8 @@ from fleetframe.sources.listing import list_files
 from fleetframe.sources.snapshots import BackupFolder, snapshot_name
 from fleetframe.sources.state import StateStore
 from fleetframe.sources.tables import read_table
-from tests.comparison import rows
+from fleetframe.sources.task_files import TaskFiles
+from tests.comparison import count_jobs, rows
 
 MONDAY = datetime(2025, 3, 3)
 
@@ -89,7 +94,9 @@ def test_state_survives_a_failed_write_and_areas_stay_apart(spark, tmp_path):
         store.read("../two")
 
 
-def test_listing(spark, tmp_path):
+@pytest.mark.parametrize("is_reachable", [True, False], ids=["walked", "indexed"])
+def test_listing(spark, tmp_path, monkeypatch, is_reachable):
+    monkeypatch.setattr("fleetframe.sources.listing.is_reachable", lambda path: is_reachable)
     root, other = tmp_path / "a root+[1]", tmp_path / "other"
     sizes = {"top.txt": 1, "é %41/deep/x+y.TXT": 2, "é %41/_SUCCESS": 3, "é %41/z.csv": 4}
     for name, size in {**sizes, "../other/d/o.txt": 5, "é %41/a+b.txt": 0}.items():
@@ -107,6 +114,35 @@ def test_listing(spark, tmp_path):
     ]
 
 
+def test_the_walk_takes_a_pass_per_level_and_dates_empty_files(spark, tmp_path, monkeypatch):
+    for number in range(300):
+        path = tmp_path / f"d{number % 60}" / f"_part={number % 7}" / f"{number}.txt"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.touch()
+        os.utime(path, (number, number))
+    (tmp_path / "d0" / "vanished").symlink_to(tmp_path / "nowhere")
+    monkeypatch.delattr(type(spark.range(1)), "inputFiles")
+
+    listed = []
+    assert count_jobs(spark, lambda: listed.append(list_files(spark, [str(tmp_path)]))) <= 12
+    found = listed[0].select("depth", F.unix_seconds("modified_at"), "size_bytes")
+    assert rows(found) == [(2, number, 0) for number in range(300)]
+    with pytest.raises(FleetError, match="FOLDER_NOT_FOUND"):
+        list_files(spark, [f"{tmp_path}/nowhere"])
+
+
+def test_tasks_list_a_bucket_by_its_hadoop_name(tmp_path, monkeypatch):
+    (tmp_path / "bucket/a b/sub").mkdir(parents=True)
+    (tmp_path / "bucket/a b/file").write_text("12")
+    # A local folder stands in for the object store.
+    stores = {"s3://bucket": (fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), "bucket")}
+    monkeypatch.setattr(fs, "FileSystem", SimpleNamespace(from_uri=stores.pop))
+    files = TaskFiles()
+    assert [entry.name for entry in files.entries("s3a://bucket")] == ["a b"]
+    found = sorted(entry[:3] for entry in files.entries("s3a://bucket/a b"))
+    assert found == [("file", False, 2), ("sub", True, None)]
+
+
 @pytest.fixture
 def fragmented(spark, tmp_path):
     numbers = spark.range(0, 6000, numPartitions=12)
@@ -135,6 +171,43 @@ def test_compaction_keeps_every_row_and_goes_on_after_a_failure(spark, fragmente
     assert set(Path(fragmented).rglob("*")) == old_files
 
 
+def write_folders(root, count):
+    """Two files in each folder, named alike everywhere. Every tenth folder has other columns."""
+    for number in range(count):
+        (folder := root / f"key=é+ %3A{number}").mkdir(parents=True)
+        for part in range(2):
+            values = {"row": [number, part], "file": ["a", None]} if number % 10 else {"x": [part]}
+            pq.write_table(pa.table(values), folder / f"{part}.parquet")
+
+
+def contents(root):
+    tables = {path.name: pq.read_table(path, partitioning=None) for path in root.glob("key=*")}
+    return {name: sorted(map(str, table.to_pylist())) for name, table in tables.items()}
+
+
+def test_many_small_folders_share_a_few_jobs(spark, tmp_path):
+    old, new = tmp_path / "old", tmp_path / "new"
+    write_folders(old, 200)
+    assert count_jobs(spark, lambda: compact_table(spark, str(old), str(new))) < 50
+    assert contents(new) == contents(old)
+    assert len(list(new.glob("*/*.parquet"))) == len(list(new.iterdir())) == 200
+
+
+def test_a_folder_that_breaks_a_shared_write_fails_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetframe.jobs.compaction.FOLDERS_PER_WRITE", 6)
+    old, new = tmp_path / "old", tmp_path / "new"
+    write_folders(old, 10)
+    expected = contents(old)
+    # Made up for the test: a file whose footer is sound but whose pages are not.
+    [victim] = old.glob("*A3/0.parquet")
+    victim.write_bytes(victim.read_bytes()[:4] + b"\xff" * 80 + victim.read_bytes()[84:])
+
+    report = compact_table(spark, str(old), str(new))
+
+    assert rows(report.dropna(subset="error_text"), "folder") == [(victim.parent.name,)]
+    assert contents(new) == {n: table for n, table in expected.items() if n != victim.parent.name}
+
+
 def test_compaction_can_be_shown_narrowed_and_resumed(spark, fragmented, tmp_path):
     compacted = tmp_path / "new"
     plan = compact_table(spark, fragmented, str(compacted), show_only=True)
