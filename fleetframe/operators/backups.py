@@ -19,7 +19,8 @@ from fleetframe.functions.text import elements, first_element, has_text, or_empt
 from fleetframe.functions.times import EPOCH, moment
 from fleetframe.functions.wildcards import literal_parts, matches_regex, wildcard_regex_column
 from fleetframe.operators.copy_requests import SOURCE_DATABASE, SOURCE_SERVER, look_up
-from fleetframe.operators.joins import prefix_join, skew_join
+from fleetframe.operators.joins import skew_join
+from fleetframe.operators.name_index import possible_matches
 from fleetframe.sources.tables import DATABASE
 
 # Where a copy restores from: an explicitly named backup, a recent one, or a fresh snapshot.
@@ -43,8 +44,8 @@ def find_recent_backups(jobs: DataFrame, servers: DataFrame, looks: DataFrame) -
 
     A backup lies directly in the request's folder. Its name matches ``recent_mask`` or, without a
     mask, is that of a backup for copying of the source. Equal searches are answered once, and a
-    search only meets the files that begin with its literal start, so a folder shared by the whole
-    fleet does not pair every request with every file.
+    search only meets the files that hold the rarest piece of its literal text, so a folder shared
+    by the whole fleet does not pair every request with every file.
     """
     search = ["folder", "start", "mask"]
     start = F.when(has_text("recent_mask"), first_element(literal_parts("recent_mask")))
@@ -57,12 +58,14 @@ def find_recent_backups(jobs: DataFrame, servers: DataFrame, looks: DataFrame) -
         F.lower(start.otherwise(backup_prefix("server_name", "source_db"))).alias("start"),
         or_empty("recent_mask").alias("mask"),
     )
+    literals = literal_parts(F.lower("mask"))
     searches = (
         requests.select(*search)
         .dropna()
         .distinct()
         .withColumn("regex", F.when(has_text("mask"), wildcard_regex_column(F.array("mask"))))
-        .withColumn("must_hold", _longest(literal_parts(F.lower("mask"))))
+        .withColumn("parts", F.when(has_text("mask"), literals).otherwise(F.array("start")))
+        .withColumn("must_hold", _longest(literals))
     )
     candidates = (
         _existing(looks)
@@ -77,7 +80,7 @@ def find_recent_backups(jobs: DataFrame, servers: DataFrame, looks: DataFrame) -
     fits = F.when(has_text("mask"), fits_mask).otherwise(fits_default)
     newest_first = moment(EPOCH) - F.col("modified_at")
     newest = (
-        prefix_join(candidates, searches, ["folder"], "name", "start")
+        possible_matches(candidates, searches, ["folder"], "name", "parts")
         .where(fits)
         .groupBy(*search)
         .agg(F.min(F.struct(newest_first, "file_path", "modified_at")).alias("newest"))
