@@ -3,17 +3,19 @@
 ``edges`` have the columns ``source`` and ``target``, and ``scope`` names the columns that tell the
 graphs apart. Rings, loops and repeated edges are fine. The graphs are measured first. Those with
 at most ``edges_per_task`` edges, usually all, are each handled by one task in a single pass.
-Larger ones are spread over the cluster, and give the same result by joins that double the distance.
+Larger ones are spread over the cluster, and give the same result: by sets of bits passed on in
+blocks, or by joins that double the distance.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetframe.operators.condensation import count_by_bitsets, read_graph, sources_first
 from fleetframe.operators.doubling import close_by_joins, count_by_doubling
 from fleetframe.operators.joins import skew_join
 from fleetframe.operators.ordered import large_groups
@@ -21,6 +23,8 @@ from fleetframe.operators.sequential import map_ordered_groups
 from fleetframe.session import materialize
 
 EDGES_PER_TASK = 20_000
+# Finding the rings takes one linear pass, and some hundred bytes for each edge.
+EDGES_TO_CONDENSE = 1_000_000
 # Listing pairs is quadratic, so this is what keeps a task's output within a million rows a graph.
 EDGES_PER_LISTING_TASK = 1_000
 
@@ -55,18 +59,25 @@ def reachable(
 
 
 def count_sources(
-    edges: DataFrame, scope: Sequence[str], edges_per_task: int = EDGES_PER_TASK
+    edges: DataFrame,
+    scope: Sequence[str],
+    edges_per_task: int = EDGES_PER_TASK,
+    edges_to_condense: int = EDGES_TO_CONDENSE,
 ) -> DataFrame:
     """Per ``target``: its ``direct`` and ``overall`` number of sources, and if it ``is_end``.
 
-    A node is never its own source, and an end leads nowhere. Chains, trees and rings of any size
-    are counted without listing their pairs.
+    A node is never its own source, and an end leads nowhere. No pairs are listed for a graph of up
+    to ``edges_to_condense`` edges, however tangled, nor for chains, trees and rings of any size.
     """
     small, large = _by_size(materialize(_distinct_edges(edges, scope)), scope, edges_per_task)
     figures = {"direct": F.lit(0).cast("long"), "overall": F.lit(0).cast("long")}
     shape = small.drop("source").withColumns({**figures, "is_end": F.lit(True)})
     counts = map_ordered_groups(small, scope, [], _count_in_graph, shape.schema.simpleString())
-    return counts if large is None else counts.union(count_by_doubling(large, scope))
+    if large is None:
+        return counts
+    large, huge = _by_size(large, scope, edges_to_condense)
+    counts = counts.union(count_by_bitsets(large, scope))
+    return counts if huge is None else counts.union(count_by_doubling(huge, scope))
 
 
 def _distinct_edges(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -84,17 +95,8 @@ def _by_size(
     return skew_join(steps, large, scope, "left_anti"), skew_join(steps, large, scope, "left_semi")
 
 
-def _read_graph(edges: Iterator[tuple]) -> tuple[list, dict[int, set[int]]]:
-    """One graph's scope, and each node's targets."""
-    targets = defaultdict(set)
-    for *scope, source, target in edges:
-        targets[source].add(target)
-        targets.setdefault(target, set())
-    return scope, targets
-
-
 def _search_from_every_node(edges: Iterator[tuple]) -> Iterator[tuple]:
-    scope, targets = _read_graph(edges)
+    scope, targets = read_graph(edges)
     for source, reached in targets.items():
         seen, hops = {source}, 1
         while reached := reached - seen:
@@ -106,10 +108,10 @@ def _search_from_every_node(edges: Iterator[tuple]) -> Iterator[tuple]:
 
 def _count_in_graph(edges: Iterator[tuple]) -> Iterator[tuple]:
     """Each node holds a bit per node that reaches it, and passes them on until nothing changes."""
-    scope, targets = _read_graph(edges)
+    scope, targets = read_graph(edges)
     direct = Counter(target for found in targets.values() for target in found)
     bits = {node: 1 << index for index, node in enumerate(targets)}
-    order, before = _sources_first(targets), None
+    order, before = sources_first(targets), None
     while bits != before:
         before = dict(bits)
         for node in order:
@@ -117,16 +119,3 @@ def _count_in_graph(edges: Iterator[tuple]) -> Iterator[tuple]:
                 bits[target] |= bits[node]
     for node, count in direct.items():
         yield *scope, node, count, bits[node].bit_count() - 1, not targets[node]
-
-
-def _sources_first(targets: dict[int, set[int]]) -> list[int]:
-    """The nodes in reverse depth-first postorder, in which only edges of rings point backwards."""
-    finished, seen, stack = [], set(), [(node, False) for node in targets]
-    while stack:
-        node, is_finished = stack.pop()
-        if is_finished:
-            finished.append(node)
-        elif node not in seen:
-            seen.add(node)
-            stack += [(node, True), *((target, False) for target in targets[node])]
-    return finished[::-1]

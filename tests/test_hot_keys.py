@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetframe.operators import ordered
+from fleetframe.operators.condensation import count_by_bitsets
 from fleetframe.operators.doubling import subtree_totals
 from fleetframe.operators.joins import prefix_join, skew_join
 from fleetframe.operators.reachability import count_sources, reachable
@@ -42,7 +43,7 @@ def test_sliced_aggregates_equal_plain_windows(readings):
     assert rows(sliced, *readings.columns, "total", "before", "after") == rows(plain)
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
+@pytest.mark.parametrize("keys", [["key"], [], ["value"]])
 @pytest.mark.parametrize("slice_rows", [5, 1000])
 def test_row_numbers_are_the_same_either_way(readings, keys, slice_rows):
     order = ["value", "position"]
@@ -126,6 +127,17 @@ def test_reachability_is_the_same_in_a_task_and_by_joins(table, edges_per_task):
     sources = {path[:2] for path in expected}
     counts = [(*node, h.count(1), len(h), node not in sources) for node, h in distances.items()]
     assert rows(count_sources(edges, ["graph"], edges_per_task)) == sorted(counts)
+    assert rows(count_sources(edges, ["graph"], edges_per_task, edges_per_task)) == sorted(counts)
+    steps = edges.where("source <> target").distinct()
+    assert rows(count_by_bitsets(steps, ["graph"], forks_per_block=2)) == sorted(counts)
+
+
+def test_sessions_with_two_blockers_each_are_counted_without_listing_pairs(spark):
+    waits = spark.range(50_000).selectExpr(
+        "'ladder' AS graph", "id AS source", "explode(array(id + 1, id + 2)) AS target"
+    )
+    # All below a session reach it. The last but one, 50,000, waits for nobody.
+    assert count_sources(waits, ["graph"]).where("overall = least(target, 50000)").count() == 50_001
 
 
 def test_long_chains_and_rings_are_counted_without_listing_their_pairs(spark):
@@ -138,8 +150,10 @@ def test_long_chains_and_rings_are_counted_without_listing_their_pairs(spark):
         .union(graph("ring", 100_000, "(id + 1) % 100000"))
     )
     right = "overall = if(graph = 'ring', 99999, target) AND direct = 1"
-    counts = count_sources(edges, ["graph"]).where(right).groupBy("graph").count()
-    assert rows(counts) == [("long", 100_000), ("ring", 100_000), ("short", 15_000)]
+    for edges_to_condense in (0, 100_000):
+        counts = count_sources(edges, ["graph"], edges_to_condense=edges_to_condense)
+        sizes = counts.where(right).groupBy("graph").count()
+        assert rows(sizes) == [("long", 100_000), ("ring", 100_000), ("short", 15_000)]
 
 
 def test_subtree_totals_equal_climbing_from_every_node(table):
