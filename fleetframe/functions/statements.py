@@ -1,11 +1,12 @@
 """The administration statements that plans and exports hand to a database server.
 
-Names are inserted as they are, except by :func:`fill_escaped` and :func:`quote_name`. The library
-only renders these statements; check them before running them against names you do not trust.
+Names are inserted as they are, except by :func:`fill_escaped` and :func:`quote_name` and where
+``escaped`` is asked for. Only that is safe for names you do not trust.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from string import Formatter
 
 from pyspark.sql import Column
@@ -44,13 +45,26 @@ def fill(wording: str, **fields: Column) -> Column:
 
 
 def fill_escaped(wording: str, **fields: Column) -> Column:
-    """:func:`fill` for fields in brackets or quotes, within which the closing one is doubled."""
+    """:func:`fill`, doubling in each field the marks that would close what it stands in.
 
-    def escaped(field: str) -> Column:
-        closing = wording.partition(f"{{{field}}}")[2][0]
-        return F.replace(fields[field], F.lit(closing), F.lit(closing * 2))
+    A name in brackets within a quoted statement has both its ``]`` and its ``'`` doubled.
+    """
+    parts: list[Column | str] = []
+    before = ""
+    for literal, field, _, _ in Formatter().parse(wording):
+        parts.append(literal)
+        before += literal
+        if field:
+            is_open = {"]": before.count("[") > before.count("]"), "'": before.count("'") % 2}
+            value = fields[field]
+            for mark in filter(is_open.get, is_open):
+                value = F.replace(value, F.lit(mark), F.lit(mark * 2))
+            parts.append(value)
+    return join_text(*parts)
 
-    return fill(wording, **{field: escaped(field) for field in fields})
+
+def filler(escaped: bool) -> Callable[..., Column]:
+    return fill_escaped if escaped else fill
 
 
 def quote_name(name: Column) -> Column:
@@ -58,12 +72,15 @@ def quote_name(name: Column) -> Column:
     return join_text("[", F.replace(name, F.lit("]"), F.lit("]]")), "]")
 
 
-def principal_statement(name: Column, type_desc: Column, login: Column) -> Column:
+def principal_statement(
+    name: Column, type_desc: Column, login: Column, escaped: bool = False
+) -> Column:
     """Creates a role or user, and maps an existing user to its login again."""
+    render = filler(escaped)
     return (
-        F.when(type_desc == "DATABASE_ROLE", fill(CREATE_ROLE, name=name))
-        .when(login.isNotNull(), fill(CREATE_USER, name=name, login=login))
-        .otherwise(fill(CREATE_USER_WITHOUT_LOGIN, name=name))
+        F.when(type_desc == "DATABASE_ROLE", render(CREATE_ROLE, name=name))
+        .when(login.isNotNull(), render(CREATE_USER, name=name, login=login))
+        .otherwise(render(CREATE_USER_WITHOUT_LOGIN, name=name))
     )
 
 
@@ -74,16 +91,18 @@ def grant_statement(
     securable: Column,
     column: Column,
     grantee: Column,
+    escaped: bool = False,
 ) -> Column:
-    """Grants, denies or revokes one right; null if its securable is unknown."""
+    """Grants, denies or revokes one right on a quoted securable; null if that is unknown."""
     grantable = state == "GRANT_WITH_GRANT_OPTION"
+    column_list = join_text("(", quote_name(column) if escaped else column, ")")
     target = fill(
         GRANT_TARGET,
         securable_class=securable_class,
         securable=securable,
-        column=F.when(has_text(column), join_text("(", column, ")")).otherwise(""),
+        column=F.when(has_text(column), column_list).otherwise(""),
     )
-    return fill(
+    return filler(escaped)(
         GRANT,
         state=F.when(grantable, "GRANT").otherwise(state),
         permission=permission,

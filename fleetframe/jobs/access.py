@@ -24,13 +24,13 @@ def read_catalogue(spark: SparkSession, data_dir: str) -> AccessCatalogue:
     return AccessCatalogue(*read_tables(spark, data_dir, *names).values())
 
 
-def export_access(catalogue: AccessCatalogue, folder: str) -> Dataset:
+def export_access(catalogue: AccessCatalogue, folder: str, escaped: bool = False) -> Dataset:
     """Write the script of every database: principals, memberships, grants and owner, in that order.
 
     The dataset has the tables ``scripts``, ``rejected`` and ``summary``; see
     :class:`AccessScripts`. A file per database would mean millions of tiny files.
     """
-    scripts = AccessScripts(catalogue)
+    scripts = AccessScripts(catalogue, escaped)
     dataset = Dataset(catalogue.principals.sparkSession, folder)
     dataset.write(
         {"scripts": scripts.texts(), "rejected": scripts.rejected(), "summary": scripts.summary()}

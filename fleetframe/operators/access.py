@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.functions import statements
-from fleetframe.functions.statements import fill, quote_name
+from fleetframe.functions.statements import filler, quote_name
 from fleetframe.functions.text import has_text, join_text
 from fleetframe.operators.joins import skew_join
 from fleetframe.sources.tables import DATABASE
@@ -67,10 +67,10 @@ def own_principals(principals: DataFrame, servers: DataFrame) -> DataFrame:
     return principal_statements(with_logins(principals, servers))
 
 
-def principal_statements(mapped: DataFrame) -> DataFrame:
+def principal_statements(mapped: DataFrame, escaped: bool = False) -> DataFrame:
     """:func:`own_principals` for principals that already have their ``login_name``."""
     statement = statements.principal_statement(
-        F.col("principal_name"), F.col("type_desc"), F.col("login_name")
+        F.col("principal_name"), F.col("type_desc"), F.col("login_name"), escaped
     )
     return mapped.where(is_own_principal()).select(
         *PRINCIPAL, "principal_name", "type_desc", "login_name", statement.alias("statement_text")
@@ -84,10 +84,11 @@ def owners(principals: DataFrame, servers: DataFrame) -> DataFrame:
     return owner_statements(with_logins(candidates, servers))
 
 
-def owner_statements(mapped: DataFrame) -> DataFrame:
+def owner_statements(mapped: DataFrame, escaped: bool = False) -> DataFrame:
     """:func:`owners` for principals that already have their ``login_name``."""
     login = F.min(F.when(is_owner(), F.col("login_name"))).alias("owner_login")
-    statement = fill(statements.CHANGE_OWNER, database=F.col("db_name"), login=F.col("owner_login"))
+    names = {"database": F.col("db_name"), "login": F.col("owner_login")}
+    statement = filler(escaped)(statements.CHANGE_OWNER, **names)
     return mapped.groupBy(*DATABASE).agg(login).withColumn("statement_text", statement)
 
 
@@ -111,9 +112,10 @@ def direct_roles(members: DataFrame, principals: DataFrame) -> DataFrame:
     return skew_join(entries, principals_as(principals, "role"), [*DATABASE, "role_no"])
 
 
-def memberships(principals: DataFrame) -> DataFrame:
+def memberships(principals: DataFrame, escaped: bool = False) -> DataFrame:
     """The direct memberships of all but the system principals by name, with ``statement_text``."""
-    statement = fill(statements.ADD_MEMBER, role=F.col("role_name"), member=F.col("member_name"))
+    names = {"role": F.col("role_name"), "member": F.col("member_name")}
+    statement = filler(escaped)(statements.ADD_MEMBER, **names)
     return direct_roles(principals.where(~has_system_name()), principals).select(
         *DATABASE, "role_name", "member_name", statement.alias("statement_text")
     )
@@ -150,7 +152,7 @@ def named_securables(securables: DataFrame) -> DataFrame:
 
 
 def resolved_grants(
-    permissions: DataFrame, principals: DataFrame, securables: DataFrame
+    permissions: DataFrame, principals: DataFrame, securables: DataFrame, escaped: bool = False
 ) -> DataFrame:
     """The grants to own principals with names for their numbers, and their ``statement_text``.
 
@@ -183,5 +185,6 @@ def resolved_grants(
         securable=F.col("securable_name"),
         column=F.col("column_name"),
         grantee=F.col("principal_name"),
+        escaped=escaped,
     )
     return named.withColumn("statement_text", statement)

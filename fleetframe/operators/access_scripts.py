@@ -20,11 +20,15 @@ STATEMENTS_PER_PART = 20_000
 
 
 class AccessScripts:
-    """The statements of all databases, rendered once and stored, and three views of them."""
+    """The statements of all databases, rendered once and stored, and three views of them.
 
-    def __init__(self, catalogue: AccessCatalogue) -> None:
+    With ``escaped`` every statement is valid whatever its names hold. Without, names stand as they
+    are, and one with ``'`` or ``]`` breaks its statement.
+    """
+
+    def __init__(self, catalogue: AccessCatalogue, escaped: bool = False) -> None:
         with cached(access.with_logins(catalogue.principals, catalogue.servers)) as principals:
-            self._entries = materialize(_entries(principals, catalogue))
+            self._entries = materialize(_entries(principals, catalogue, escaped))
 
     def texts(self, statements_per_part: int = STATEMENTS_PER_PART) -> DataFrame:
         """Each database's ``script_text``, in which a GO line follows every statement.
@@ -55,17 +59,19 @@ class AccessScripts:
         return self._entries.groupBy(*DATABASE).agg(*counts, rejected)
 
 
-def _entries(principals: DataFrame, catalogue: AccessCatalogue) -> DataFrame:
+def _entries(principals: DataFrame, catalogue: AccessCatalogue, escaped: bool) -> DataFrame:
     """Each ``statement_text`` or ``rejected`` grant by section. Principals have their logins."""
     on_principal = F.col("class_desc") == "DATABASE_PRINCIPAL"
     reason = F.when(on_principal, "PRINCIPAL_NOT_FOUND").otherwise("SECURABLE_NOT_FOUND")
     grant = F.struct(*catalogue.permissions.columns, "principal_name", reason.alias("reason"))
-    grants = access.resolved_grants(catalogue.permissions, principals, catalogue.securables)
+    grants = access.resolved_grants(
+        catalogue.permissions, principals, catalogue.securables, escaped
+    )
     sections = [
-        access.principal_statements(principals),
-        access.memberships(principals),
+        access.principal_statements(principals, escaped),
+        access.memberships(principals, escaped),
         grants.withColumn("rejected", F.when(F.col("statement_text").isNull(), grant)),
-        access.owner_statements(principals),
+        access.owner_statements(principals, escaped),
     ]
     entries = union_all(rows.withColumn("section", F.lit(n)) for n, rows in enumerate(sections))
     return entries.select(*DATABASE, "section", "statement_text", "rejected")

@@ -78,8 +78,8 @@ def permission_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grant_script(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text of the script that recreates each database's access."""
-    return AccessScripts(read_catalogue(spark, data_dir)).texts()
+    """The text of the script that recreates each database's access, with all names escaped."""
+    return AccessScripts(read_catalogue(spark, data_dir), escaped=True).texts()
 
 
 def permission_export_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Exporting access, and carrying it across a copy. All names and logins are made up."""
 
+import re
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetframe.jobs.access import export_access, exported_script, read_catalogue, restore_access
 from fleetframe.operators.access import AccessCatalogue
@@ -153,3 +155,48 @@ def test_applying_the_saved_access_again_changes_nothing(requests, catalogue, re
     saved = Access(*(restored[f"saved_{name}"] for name in Access._fields))
     again, _ = merge_access(requests.where("keep_permissions"), merged, saved, catalogue)
     assert [rows(part.drop("outcome", "origin")) for part in again] == list(map(rows, merged))
+
+
+def names_in(statement):
+    """The statement with ``?`` for each name, and the names, as a server would read them."""
+    names = []
+
+    def read(token):
+        closing = token[2][-1]
+        text = token[2][1:-1].replace(closing * 2, closing)
+        skeleton, found = names_in(text) if token[1] else ("?", [text])
+        names.extend(found)
+        return token[1] + skeleton
+
+    return re.sub(r"((?:EXEC\()?)('(?:[^']|'')*+'|\[(?:[^\]]|\]\])*+\])", read, statement), names
+
+
+def test_no_name_breaks_out_of_an_escaped_statement(catalogue):
+    attack = "']'); DROP USER [x] --"
+
+    def statements(suffix):
+        def longer(name):
+            return F.concat(name, F.lit(suffix))
+
+        def login(entry):
+            return entry.withField("login_name", longer(entry["login_name"]))
+
+        name = F.col("principal_name")
+        changes = {
+            "db_name": longer("db_name"),
+            "principal_name": F.when(name == "dbo", name).otherwise(longer(name)),
+            "securable_name": longer("securable_name"),
+            "column_names": F.transform("column_names", longer),
+            "logins": F.transform("logins", login),
+        }
+        renamed = (
+            df.withColumns({c: changes[c] for c in df.columns if c in changes})
+            for df in vars(catalogue).values()
+        )
+        scripts = AccessScripts(AccessCatalogue(*renamed), escaped=True).texts()
+        return [names_in(part) for *_, text in rows(scripts) for part in text.split(GO)]
+
+    attacked = statements(attack)
+    assert all(any(name.endswith(attack) for name in names) for text, names in attacked if text)
+    restored = [(text, [name.removesuffix(attack) for name in names]) for text, names in attacked]
+    assert restored == statements("")
