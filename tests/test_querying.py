@@ -221,3 +221,26 @@ def test_table_functions_keep_or_drop_rows_without_output(table, outer):
     for function in (split_statements, words):
         applied = apply_table_function(texts, function("text"), outer)
         assert rows(applied.drop("text")) == [(1, 1, "a"), (1, 2, "b"), *without_output]
+
+
+def test_suspects_that_fail_are_tried_singly_and_shared_rows_stored_once(table, monkeypatch):
+    keys = ("server_id", "poll")
+    polls = [(server, poll, (server + poll) % 4) for server in range(4) for poll in range(20)]
+    tables = {
+        "polls": table("server_id long, poll int, n int", *polls),
+        "sizes": table("server_id long, size int", *((server, 6 * server) for server in range(4))),
+    }
+    tried, on_range = [], ServerQuery._on_range
+
+    def recording(query, numbers, numbered, stored):
+        tried.append((len(numbers), stored["sizes"]))
+        return on_range(query, numbers, numbered, stored)
+
+    monkeypatch.setattr(ServerQuery, "_on_range", recording)
+    query = ServerQuery("SELECT size div n AS share FROM polls, sizes", tables, keys)
+    outcome = query.run(tables["polls"].select(*keys))
+
+    assert rows(outcome.rows) == [(server, poll, 6 * server // n) for server, poll, n in polls if n]
+    assert rows(outcome.errors, *keys) == [(server, poll) for server, poll, n in polls if not n]
+    assert [size for size, _ in tried if size > 1] == [60]
+    assert tried[0][1].count() == 4
