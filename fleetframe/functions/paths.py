@@ -6,11 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetframe.functions.text import ColumnOrName, as_column, join_text
+from fleetframe.functions.times import clock_text
 
 PAGE_BYTES = 8192
 
 # Backups made for copying are named <source>.<database>[.<stamp>].<suffix>.
 BACKUP_SUFFIX = "FORCOPY.bak"
+# Saved destinations lack the usual suffix, so they are never picked as a recent backup.
+SAVED_SUFFIX = "bak"
 BACKUP_STAMP_FORMAT = "%Y-%m-%d-%H%M%S"
 BACKUP_STAMP_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{6}"
 
@@ -45,9 +48,15 @@ def backup_prefix(server_name: ColumnOrName, db_name: ColumnOrName) -> Column:
     return name_part(join_text(as_column(server_name), ".", as_column(db_name)))
 
 
-def backup_file_name(server_name: ColumnOrName, db_name: ColumnOrName) -> Column:
-    """The name of a fresh backup for copying."""
-    return join_text(backup_prefix(server_name, db_name), f".{BACKUP_SUFFIX}")
+def backup_file_name(
+    server_name: ColumnOrName,
+    db_name: ColumnOrName,
+    unique_at: ColumnOrName | None = None,
+    suffix: str = BACKUP_SUFFIX,
+) -> Column:
+    """The name of a fresh backup, with the time before the suffix if it is to be unique."""
+    stamp = [] if unique_at is None else [".", F.translate(clock_text(unique_at), " :", "-")]
+    return join_text(backup_prefix(server_name, db_name), *stamp, f".{suffix}")
 
 
 def restored_file_name(

@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetframe.errors import FleetError
+from fleetframe.functions.paths import SAVED_SUFFIX
 from fleetframe.jobs.follow_up import ErrorPolicy, ScriptOutcome, apply_scripts
 from fleetframe.operators.backups import (
     DEFAULT_SOURCE_ORDER,
@@ -24,9 +25,6 @@ from fleetframe.sources.snapshots import BackupFolder, snapshot_name
 
 log = logging.getLogger(__name__)
 
-# Saved destinations lack the usual suffix, so they are never picked as a recent backup.
-SAVED_SUFFIX = "bak"
-
 
 @dataclass(frozen=True)
 class Source:

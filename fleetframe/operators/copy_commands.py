@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.functions import statements
-from fleetframe.functions.paths import as_folder, backup_file_name
+from fleetframe.functions.paths import SAVED_SUFFIX, as_folder, backup_file_name
 from fleetframe.functions.statements import fill, fill_escaped
 from fleetframe.functions.text import has_text, ordered_texts
 from fleetframe.functions.versions import version_number
 from fleetframe.operators.backups import NO_SOURCE, SNAPSHOT, choose_sources
 from fleetframe.operators.copy_plan import CopyPlan
-from fleetframe.operators.copy_requests import DEST_DATABASE, SOURCE_SERVER, look_up
+from fleetframe.operators.copy_requests import DEST_DATABASE, DEST_SERVER, SOURCE_SERVER, look_up
 from fleetframe.operators.joins import skew_join, union_all
 from fleetframe.operators.ordered import greatest_before, with_running
 from fleetframe.operators.placement import KEEP_PATHS
@@ -23,35 +23,75 @@ from fleetframe.sources.tables import POLL
 COPY_ONLY_ABOVE = 8
 COMPRESSION_FROM = 10
 
+NO_DESTINATION_BACKUP = "NO_DESTINATION_BACKUP"
+
 
 def backup_statements(
-    jobs: DataFrame, servers: DataFrame, looks: DataFrame, files: DataFrame
+    jobs: DataFrame,
+    servers: DataFrame,
+    looks: DataFrame,
+    files: DataFrame,
+    *,
+    unique_names: bool = False,
+    wording: str | None = None,
 ) -> DataFrame:
     """Per request that needs a fresh snapshot: its ``backup_path`` and ``statement_text``.
 
-    Without a source server name or a backup folder there is an ``error_code`` instead.
+    A backup overwrites the database's last one, unless ``unique_names`` puts the request's time
+    into its name. A caller's own ``wording`` replaces the whole statement, and may use
+    ``[{database}]`` and ``'{path}'``. Without a source server name or a backup folder there is an
+    ``error_code`` instead.
     """
     fresh = choose_sources(jobs, servers, looks, files).where(F.col("source_kind") == SNAPSHOT)
     sources = servers.select("server_id", "server_name", "product_version")
     requests = look_up(jobs.join(fresh, "job_id", "left_semi"), SOURCE_SERVER, sources, "left")
 
-    path = F.when(
-        has_text("server_name") & has_text("backup_folder"),
-        F.concat(as_folder("backup_folder"), backup_file_name("server_name", "source_db")),
-    )
+    name = backup_file_name("server_name", "source_db", "requested_at" if unique_names else None)
+    backup = {"database": F.col("source_db"), "path": _backup_path(F.col("backup_folder"), name)}
+    statement = fill_escaped(wording, **backup) if wording else _backup(backup, "INIT", "FORMAT")
+    return _backups(requests, backup["path"], statement, NO_SOURCE)
+
+
+def safety_backup_statements(
+    jobs: DataFrame, servers: DataFrame, files: DataFrame, folder: str | None = None
+) -> DataFrame:
+    """Per request whose destination exists: the backup that saves it before it is restored over.
+
+    The columns are those of :func:`backup_statements`. The backup goes to ``folder``, by default
+    the request's own, under a name with the request's time, and overwrites nothing.
+    """
+    existing = look_up(jobs, DEST_DATABASE, files.select(*DEST_DATABASE).distinct(), "left_semi")
+    destinations = servers.select("server_id", "server_name", "product_version")
+    requests = look_up(existing, DEST_SERVER, destinations, "left")
+
+    name = backup_file_name("server_name", "dest_db", "requested_at", SAVED_SUFFIX)
+    path = _backup_path(F.lit(folder) if folder else F.col("backup_folder"), name)
+    statement = _backup({"database": F.col("dest_db"), "path": path})
+    return _backups(requests, path, statement, NO_DESTINATION_BACKUP)
+
+
+def _backup_path(folder: Column, name: Column) -> Column:
+    return F.when(has_text("server_name") & has_text(folder), F.concat(as_folder(folder), name))
+
+
+def _backup(backup: dict[str, Column], *options: str) -> Column:
+    """The statement, with as many options as the server's version has."""
     version = version_number("product_version")
-    statement = F.concat_ws(
+    return F.concat_ws(
         ", ",
-        fill_escaped(statements.BACKUP_DATABASE, database=F.col("source_db"), path=path),
+        fill_escaped(statements.BACKUP_DATABASE, **backup),
         F.when(version > COPY_ONLY_ABOVE, "COPY_ONLY"),
         F.when(version >= COMPRESSION_FROM, "COMPRESSION"),
-        F.lit("INIT, FORMAT"),
+        *map(F.lit, options),
     )
+
+
+def _backups(requests: DataFrame, path: Column, statement: Column, error_code: str) -> DataFrame:
     return requests.select(
         "job_id",
         path.alias("backup_path"),
         F.when(path.isNotNull(), statement).alias("statement_text"),
-        F.when(path.isNull(), NO_SOURCE).alias("error_code"),
+        F.when(path.isNull(), error_code).alias("error_code"),
     )
 
 

@@ -5,7 +5,11 @@ from datetime import datetime
 
 import pytest
 
-from fleetframe.operators.copy_commands import restore_statements
+from fleetframe.operators.copy_commands import (
+    backup_statements,
+    restore_statements,
+    safety_backup_statements,
+)
 from fleetframe.operators.copy_plan import dry_run_report, plan_copies
 from fleetframe.operators.copy_requests import file_moves
 from fleetframe.operators.packing import BIGGEST_FIRST, Algorithm, pack_files
@@ -187,3 +191,31 @@ def test_every_awkward_request_gets_a_complete_sorted_report(spark, awkward_dir)
         own = [key for owner, key in keys if owner == job_id]
         assert ("ERROR" in own) != ("PLACEMENT" in own)
         assert sum(key.startswith("FILE: ") for key in own) == (0 if "ERROR" in own else files)
+
+
+def test_backups_may_be_unique_worded_by_the_caller_or_save_the_destination(table):
+    servers = table(
+        "server_id long, server_name string, product_version string",
+        *[(1, "hub\\a", "13.0"), (2, "old", "9.0"), (3, "", "13.0")],
+    )
+    files = table("db_files", (1, "o'x]"), (2, "test"), (3, "test"))
+    jobs = table(
+        "copy_jobs",
+        *({"job_id": n, "dest_server_id": n} for n in (2, 3, 4)),
+        requested_at=datetime(2025, 3, 9, 2, 30, 5, 9),
+        **{"source_server_id": 1, "source_db": "o'x]", "dest_db": "test", "backup_folder": "B:/"},
+    )
+    wording = "EXEC my_backup [{database}], '{path}'"
+    looks = table("share_files")
+
+    own = backup_statements(jobs, servers, looks, files, unique_names=True, wording=wording)
+    saving = safety_backup_statements(jobs, servers, files, folder="S:/saved")
+
+    assert set(rows(own, "statement_text")) == {
+        (r"EXEC my_backup [o'x]]], 'B:\hub_a.o''x].2025-03-09-023005.FORCOPY.bak'",)
+    }
+    path = r"S:\saved\old.test.2025-03-09-023005.bak"
+    assert rows(saving) == [
+        (2, path, f"BACKUP DATABASE [test] TO DISK = '{path}' WITH STATS = 10, COPY_ONLY", None),
+        (3, None, None, "NO_DESTINATION_BACKUP"),
+    ]
