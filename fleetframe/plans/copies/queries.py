@@ -11,6 +11,8 @@ from fleetframe.functions.text import join_text, or_empty
 from fleetframe.operators import backups, copy_commands, placement, volumes
 from fleetframe.operators.copy_plan import CopyPlan, dry_run_report, plan_copies
 from fleetframe.operators.copy_requests import DEST_DATABASE, file_moves, named_by
+from fleetframe.operators.inventory import filter_by_properties, pivot_properties
+from fleetframe.operators.lineage import flag_leaks, trace_copies
 from fleetframe.operators.packing import BIGGEST_FIRST, TIGHTEST_FIT, pack_files
 from fleetframe.sources.tables import read_table, read_tables
 
@@ -144,3 +146,11 @@ def backup_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessions_to_kill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that each request would disconnect from its destination database."""
     return copy_commands.kill_statements(*_jobs_and(spark, data_dir, "request_polls"))
+
+
+def copy_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each copy's data first came from, and whether production data leaves production."""
+    jobs, servers = _jobs_and(spark, data_dir, "servers")
+    is_production = {"environment": "prod"}
+    production = filter_by_properties(pivot_properties(servers, [*is_production]), is_production)
+    return flag_leaks(trace_copies(jobs), production, "leaves_prod").drop(*DEST_DATABASE.values())
