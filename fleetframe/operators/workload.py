@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetframe.functions.text import is_true
+from fleetframe.functions.shapes import statement_shape
+from fleetframe.functions.text import is_true, or_zero
 from fleetframe.operators.metrics import whole_average
+from fleetframe.operators.ordered import row_number, with_running
+from fleetframe.session import materialize
 from fleetframe.sources.tables import POLL, REQUEST
 
 # Sessions up to this number belong to the server itself.
@@ -94,3 +97,27 @@ def heavy_statements(requests: DataFrame, min_share: float) -> DataFrame:
         .where(F.col("sql_text").isNotNull())
         .where(F.col("requests") / F.col("total_requests") >= min_share)
     )
+
+
+def shape_costs(requests: DataFrame) -> DataFrame:
+    """Per server and ``shape`` of its users' statements: what they cost, and their ``cpu_rank``.
+
+    The figures are ``requests``, ``distinct_texts``, ``cpu_ms`` and ``total_reads``. A shape is
+    worked out once for each of a server's distinct texts, however often that was run.
+    """
+    costs = {"cpu_ms": "cpu_time", "total_reads": "logical_reads"}
+    by_text = (
+        requests.where(is_user_request() & F.isnotnull("sql_text"))
+        .select(*REQUEST, "sql_text", *costs.values())
+        .distinct()
+        .groupBy("server_id", "sql_text")
+        .agg(F.count("*").alias("requests"), *(F.sum(c).alias(name) for name, c in costs.items()))
+    )
+    by_shape = by_text.groupBy("server_id", statement_shape("sql_text").alias("shape")).agg(
+        F.sum("requests").alias("requests"),
+        F.count("*").alias("distinct_texts"),
+        *(or_zero(F.sum(name)).alias(name) for name in costs),
+    )
+    shapes, order = materialize(by_shape).where("shape <> ''"), [-F.col("cpu_ms"), "shape"]
+    ranked = with_running(shapes, ["server_id"], order, cpu_rank=row_number())
+    return ranked.withColumn("cpu_rank", F.col("cpu_rank").cast("int"))

@@ -57,6 +57,11 @@ def frequent_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy.withColumnRenamed("requests", "estimated_requests")
 
 
+def statement_shape_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each server's statements with their literals masked, ranked by CPU time for tuning."""
+    return workload.shape_costs(read_table(spark, data_dir, "request_polls"))
+
+
 def server_workload_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of servers with similar workloads, to set thresholds and policies by."""
     return cluster_servers(workload_features(read_table(spark, data_dir, "request_polls")))

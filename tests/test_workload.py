@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from fleetframe.functions.shapes import statement_shape
 from fleetframe.operators import workload
 from fleetframe.operators.clustering import WORKLOAD_FEATURES, cluster_servers
 from fleetframe.plans.activity import queries
@@ -96,3 +97,17 @@ def test_clusters_follow_the_data_and_ignore_constant_features(table):
     servers = table("server_id bigint, flat double, load double", *points)
     clustered = cluster_servers(servers, ["load", "flat"], clusters=2)
     assert [number for _, number in rows(clustered, "server_id", "cluster_no")] == [0] * 8 + [1] * 2
+
+
+def test_shapes_mask_literals_and_nothing_else(table):
+    shapes = {
+        "SELECT * FROM T1 WHERE id IN (1, 2 ,@p3) AND x = 'it''s; 5';": (
+            "select * from t1 where id in (?) and x = ?"
+        ),
+        " ;\tEXEC É_2  @@v,\r\nN'open, 7": "exec É_2 ?, n?",
+        "SET a@b = 0x1F + 12ab - 1.5,,2 -- 9": "set a@b = 0x1f + 12ab - ?.?,,? -- ?",
+        " ; ;": "",
+        "IN (" + "1, " * 50_000 + "'" + "''" * 50_000 + "')": "in (?)",
+    }
+    found = table("text string", *zip(shapes)).select("text", statement_shape("text"))
+    assert dict(found.collect()) == shapes
