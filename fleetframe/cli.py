@@ -16,12 +16,23 @@ from fleetframe.jobs.access import export_access, read_catalogue
 from fleetframe.jobs.compaction import DEFAULT_TARGET_BYTES, compact_table
 from fleetframe.jobs.copy_dataset import CopyOptions, Destination, Source, copy_dataset
 from fleetframe.jobs.fleet_query import query_fleet
-from fleetframe.jobs.follow_up import ErrorPolicy
+from fleetframe.jobs.follow_up import ErrorPolicy, apply_scripts, script_results
+from fleetframe.jobs.ingest_logs import ingest_logs
 from fleetframe.jobs.publish_metrics import publish_metrics
 from fleetframe.jobs.route_logs import route_logs
+from fleetframe.jobs.verify_copy import verify_copy
+from fleetframe.operators.alerts import AlertRule
 from fleetframe.plans import all_queries
-from fleetframe.session import build_session
-from fleetframe.sources.tables import present_tables, read_table, read_tables, stream_table
+from fleetframe.session import build_session, materialize
+from fleetframe.sources.datasets import Dataset
+from fleetframe.sources.tables import (
+    DATABASE,
+    present_tables,
+    read_table,
+    read_tables,
+    stream_table,
+)
+from fleetframe.streaming.alerts import stream_alerts
 from fleetframe.streaming.metrics import DEFAULT_RELOAD, stream_metrics
 
 _DATA_DIR = "the folder that holds <table>.parquet"
@@ -74,8 +85,10 @@ def _parser() -> ArgumentParser:
     publish = command("publish", _publish)
     publish.add_argument("data_dir", help=_DATA_DIR)
     poll = command("poll", _poll)
-    poll.add_argument("inbox", help="the folder in which files of db_polls arrive")
-    poll.add_argument("--interval", type=_seconds, help="seconds between batches; none runs once")
+    alert = command("alert", _alert)
+    for stream in (poll, alert):
+        stream.add_argument("inbox", help="the folder in which files of db_polls arrive")
+        stream.add_argument("--interval", type=_seconds, help="seconds per batch; none runs once")
     poll.add_argument("--reload", type=_seconds, default=DEFAULT_RELOAD, metavar="SECONDS")
     poll.add_argument("--data-dir", help="the folder with servers and other static tables")
     for metrics in (publish, poll):
@@ -83,6 +96,12 @@ def _parser() -> ArgumentParser:
         metrics.add_argument("definitions", nargs="+", help=_DEFINITIONS)
         metrics.add_argument("--script-folder", default=".", help=_SCRIPT_FOLDER)
 
+    alert.add_argument("output", help="the folder of the alert history")
+    alert.add_argument("metric", help="the column to watch")
+    alert.add_argument("--open-above", type=float, required=True)
+    alert.add_argument("--close-below", type=float, required=True)
+    alert.add_argument("--keys", nargs="+", default=DATABASE, help="the columns that name a series")
+
     copy = command("copy", _copy)
     copy.add_argument("data_dir", help=_DATA_DIR)
     copy.add_argument("destination", help="the folder of the destination dataset")
@@ -95,6 +114,21 @@ def _parser() -> ArgumentParser:
     copy.add_argument("--script-policy", choices=list(ErrorPolicy), default=ErrorPolicy.STOP)
     copy.add_argument("--suggest-only", action="store_true", help="write nothing")
 
+    apply = command("apply", _apply)
+    apply.add_argument("dataset", help="the folder of the dataset to change")
+    apply.add_argument("scripts", nargs="+", help="SQL, FILE:path or FOLDER:path")
+    apply.add_argument("--script-policy", choices=list(ErrorPolicy), default=ErrorPolicy.STOP)
+
+    verify = command("verify", _verify)
+    verify.add_argument("source", help="the folder of a dataset, such as a snapshot")
+    verify.add_argument("copy", help="the folder of the dataset that should equal it")
+    verify.add_argument("--key", nargs=2, action="append", default=[], metavar=("TABLE", "COLUMNS"))
+    verify.add_argument("--output", help=_RESULT)
+
+    ingest = command("ingest-logs", _ingest_logs)
+    ingest.add_argument("output", help="the folder of the dataset to write")
+    ingest.add_argument("folders", nargs="+", help="the folders of the text log files")
+
     compact = command("compact", _compact)
     compact.add_argument("table", help="the folder of a Parquet table")
     compact.add_argument("compacted", help="the folder for the compacted table")
@@ -102,6 +136,7 @@ def _parser() -> ArgumentParser:
     compact.add_argument("--show-only", action="store_true", help="write nothing")
 
     export = command("export-access", _export_access)
+    export.add_argument("--verbatim", action="store_true", help="do not escape names")
     logs = command("route-logs", _route_logs)
     logs.add_argument("--level", type=str.upper, choices=LEVELS, default=DEFAULT_THRESHOLD)
     logs.add_argument("--verbose", action="store_true", help="put the level in every line")
@@ -159,6 +194,13 @@ def _poll(spark: SparkSession, options: Namespace) -> None:
     ).awaitTermination()
 
 
+def _alert(spark: SparkSession, options: Namespace) -> None:
+    """Keep a history of alerts on arriving database polls, resuming where the last run stopped."""
+    rule = AlertRule(options.keys, options.metric, options.open_above, options.close_below)
+    polls = stream_table(spark, options.inbox, "db_polls")
+    stream_alerts(polls, rule, options.output, options.interval).awaitTermination()
+
+
 def _copy(spark: SparkSession, options: Namespace) -> None:
     """Copy tables through a snapshot, which is named after the last two parts of their path."""
     tables = read_tables(spark, options.data_dir, *options.tables)
@@ -179,6 +221,31 @@ def _copy(spark: SparkSession, options: Namespace) -> None:
     print(f"Snapshot ({report.source_kind}): {report.snapshot.root}")
 
 
+def _apply(spark: SparkSession, options: Namespace) -> None:
+    """Run SQL scripts on a dataset, and show the rows that they return."""
+    dataset = Dataset(spark, options.dataset)
+    follow_up = apply_scripts(dataset, options.scripts, options.script_policy)
+    for rows in script_results(dataset).values():
+        _emit(rows, output=None)
+    if follow_up.error_code:
+        raise FleetError(follow_up.error_code, follow_up.outcomes[-1].error_text)
+
+
+def _verify(spark: SparkSession, options: Namespace) -> None:
+    """Compare a copy with its source row by row, and fail if they differ."""
+    keys = {table: columns.split(",") for table, columns in options.key}
+    found = verify_copy(Dataset(spark, options.source), Dataset(spark, options.copy), keys)
+    report = materialize(found.report())
+    _emit(report, options.output)
+    if found.schema or not report.isEmpty():
+        raise FleetError("COPY_DIFFERS", options.copy)
+
+
+def _ingest_logs(spark: SparkSession, options: Namespace) -> None:
+    """Load verbose text logs into a table of records."""
+    ingest_logs(spark, options.folders, options.output)
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite a table's many small files into few large ones."""
     report = compact_table(
@@ -191,7 +258,7 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 def _export_access(spark: SparkSession, options: Namespace) -> None:
     """Write the script that recreates each database's access."""
-    export_access(read_catalogue(spark, options.data_dir), options.output)
+    export_access(read_catalogue(spark, options.data_dir), options.output, not options.verbatim)
 
 
 def _route_logs(spark: SparkSession, options: Namespace) -> None:

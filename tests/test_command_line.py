@@ -9,6 +9,7 @@ from fleetframe.cli import main
 from fleetframe.plans import all_queries
 from fleetframe.sources.datasets import Dataset
 from fleetframe.sources.metric_sink import read_metric_lines
+from fleetframe.streaming.alerts import alert_history
 from fleetframe.streaming.metrics import delivered_metrics
 from tests.comparison import rows
 
@@ -68,3 +69,30 @@ def test_logs_and_access_are_written(spark, awkward_dir, output):
     assert not Dataset(spark, output).tables()["scripts"].isEmpty()
     with pytest.raises(SystemExit, match="LOGS_NOT_WRITTEN"):
         main(["route-logs", awkward_dir, output, "--level", "debug"])
+
+
+def test_a_copy_is_verified_until_a_script_changes_it(spark, awkward_dir, output, tmp_path):
+    main(["copy", awkward_dir, output, f"{tmp_path}/backups", "customer"])
+    [snapshot] = (tmp_path / "backups").iterdir()
+    verify = ["verify", str(snapshot), output, "--key", "customer", "c_custkey"]
+    main(verify)
+
+    main(["apply", output, "UPDATE customer SET c_name = 'someone else'"])
+    with pytest.raises(SystemExit, match="COPY_DIFFERS"):
+        main([*verify, "--output", f"{tmp_path}/report"])
+    assert rows(spark.read.parquet(f"{tmp_path}/report"), "changed_columns") == [("c_name",)] * 20
+
+
+def test_alerts_are_kept_and_logs_loaded(spark, awkward_dir, output, tmp_path):
+    for folder in ("inbox", "shrink"):
+        (tmp_path / folder).mkdir()
+    shutil.copy(f"{awkward_dir}/db_polls.parquet", tmp_path / "inbox")
+    (tmp_path / "shrink/today.log").write_text("2025-03-03 10:00:00 [DEBUG] one\ntwo\n")
+
+    limits = ["--open-above", "0.1", "--close-below", "0.1"]
+    main(["alert", f"{tmp_path}/inbox", output, "log_used_pct", *limits])
+    main(["ingest-logs", f"{tmp_path}/loaded", f"{tmp_path}/shrink"])
+
+    assert not alert_history(spark, output).isEmpty()
+    records = Dataset(spark, f"{tmp_path}/loaded").table("records")
+    assert rows(records, "tool", "message") == [("shrink", "one\ntwo")]
