@@ -27,7 +27,6 @@ from fleetframe.llm.toxicity_features import STEM_LENGTHS, Lexicon, text_feature
 from fleetframe.session import materialize
 
 MAX_TRAINING_ROWS = 20_000
-MAX_LEXICON_TERMS = 20_000
 FOLDS = 5
 TREES = 20
 
@@ -45,7 +44,7 @@ _FEATURE_SLICE_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``trees`` is None if the labels were too few to learn from; every score is then ``prior``."""
+    """With too few labels there are no trees and no calibration, and every score is ``prior``."""
 
     word_lexicon: Lexicon
     stem_lexicon: Lexicon
@@ -59,24 +58,21 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from ``documents (doc_id, text)`` and ``labels (doc_id, toxic)``.
 
-    At most ``max_rows`` labelled documents are used, chosen by a hash of the id. Null ids and
-    labels are left out, a document with both labels is toxic, and near copies count once. Without
-    both labels in the calibration fold, the trees' own probabilities are used.
+    At most ``max_rows`` labelled documents are used, chosen by a hash of the id, and the lexicons
+    hold every telling term of those. Null ids and labels are left out, a document with both labels
+    is toxic, and near copies count once. It takes two examples of each label to learn anything.
     """
-    examples = materialize(_examples(documents, labels, max_rows))
-    counts = {(f, label): n for f, label, n in examples.groupBy("fold", "label").count().collect()}
-    prior = sum(n * label for (_, label), n in counts.items()) / max(sum(counts.values()), 1)
-    model = ToxicityModel(*_learn_lexicons(examples), prior)
-    if prior in (0, 1):
+    examples = _dealt_into_folds(materialize(_examples(documents, labels, max_rows)))
+    counts = dict(examples.groupBy("label").count().collect())
+    clean, toxic = counts.get(0, 0), counts.get(1, 0)
+    model = ToxicityModel(*_learn_lexicons(examples), prior=toxic / max(clean + toxic, 1))
+    if min(clean, toxic) < 2:
         return model
 
     # The features of the bounded sample are few numbers, and each tree level is a Spark job.
     measured = _with_features(examples, model).repartition(1)
     measured = materialize(measured.sortWithinPartitions("family", "label"))
     boosting = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.2, minInstancesPerNode=2, seed=0)
-    sides = {(fold == _CALIBRATION_FOLD, label) for fold, label in counts}
-    if len(sides) < 4:
-        return replace(model, trees=boosting.fit(measured))
     set_aside = F.col("fold") == _CALIBRATION_FOLD
     boosted = boosting.fit(measured.where(~set_aside))
     isotonic = IsotonicRegression(featuresCol="raw_score", predictionCol="calibrated")
@@ -96,14 +92,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         "doc_id", or_empty("text").alias("text"), F.lit(_ALL_FOLDS).alias("fold")
     )
     scored = _with_raw_score(_with_features(texts, model), model.trees)
-    if model.calibration is None:
-        return scored.select("doc_id", F.col("raw_score").alias("score"))
     score = (1 - RAW_SHARE) * F.col("calibrated") + RAW_SHARE * F.col("raw_score")
     return model.calibration.transform(scored).select("doc_id", score.alias("score"))
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """``family, fold, label, text``, with one text for each label of a family of near copies."""
+    """``family, label, text``, with one text for each label of a family of near copies."""
     known = labels.select("doc_id", F.col("toxic").cast("boolean").cast("double")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("label"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
@@ -111,9 +105,15 @@ def _examples(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
     family = or_zero(F.array_min(shingle_hashes(words(F.lower("text")), _FAMILY_SHINGLE_WORDS)))
     labelled = texts.join(F.broadcast(sample), "doc_id").withColumn("family", family)
     place = F.row_number().over(Window.partitionBy("family", "label").orderBy(F.xxhash64("text")))
-    fold = F.pmod(F.xxhash64("family"), F.lit(FOLDS))
-    distinct = labelled.withColumn("place", place).where("place = 1")
-    return distinct.select("family", fold.alias("fold"), "label", "text")
+    return labelled.withColumn("place", place).where("place = 1").select("family", "label", "text")
+
+
+def _dealt_into_folds(examples: DataFrame) -> DataFrame:
+    """Add ``fold``. Each label's examples are dealt in turn, so every fold gets its share."""
+    in_turn = Window.partitionBy("label").orderBy(F.xxhash64("family"), "family")
+    fold = (F.row_number().over(in_turn) - 1) % FOLDS
+    folds = examples.select("family", "label", fold.alias("fold"))
+    return examples.join(F.broadcast(folds), ["family", "label"])
 
 
 def _learn_lexicons(examples: DataFrame) -> tuple[Lexicon, Lexicon]:
@@ -134,14 +134,11 @@ def _learn_lexicon(examples: DataFrame, terms: Column) -> Lexicon:
         return or_zero(F.sum(label)) / (F.count(label) + SMOOTHING)
 
     versions = [f"version_{number}" for number in range(_ALL_FOLDS + 1)]
-    best = F.greatest(*versions)
     table = (
         examples.select("fold", "label", F.explode(terms).alias("term"))
         .groupBy("term")
         .agg(*(weight(number).alias(name) for number, name in enumerate(versions)))
-        .where(best >= MIN_WEIGHT)
-        .orderBy(best.desc(), "term")
-        .limit(MAX_LEXICON_TERMS)
+        .where(F.greatest(*versions) >= MIN_WEIGHT)
         .toArrow()
     )
     weights = np.column_stack([table[name].to_numpy() for name in versions])

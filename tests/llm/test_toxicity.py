@@ -1,15 +1,27 @@
 """Toxicity features and scores. The insults are made up for the tests."""
 
+import re
+import string
+from itertools import islice, product
+from random import Random
+from unicodedata import category
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from fleetframe.llm.queries import toxicity_scores
 from fleetframe.llm.toxicity import score_toxicity, train_toxicity_model
-from fleetframe.llm.toxicity_features import FEATURES, Lexicon, text_features
+from fleetframe.llm.toxicity_features import (
+    FEATURES,
+    LOOKALIKES,
+    SECOND_PERSON,
+    Lexicon,
+    text_features,
+)
 from fleetframe.sources.tables import read_table
 from tests.comparison import physical_plan, rows
-from tests.llm.samples import ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.samples import ODD_TEXTS, prose, with_clashing_columns, words_of
 
 LABELS = "doc_id long, toxic int"
 
@@ -43,6 +55,61 @@ def test_features_of_single_texts():
     assert unknown["worst_word"] == 0
 
 
+def features_word_by_word(text, word_weights, stem_weights):
+    words, letter = words_of(text) or [""], r"[^\W\d_]"
+    disguise = rf"{letter}([0-9@$*#!]+|[._-]{letter}[._-]){letter}"
+    chars, by_word, by_stem, addressing, disguised = "".join(words), [], [], [], []
+    for word in words:
+        plain = word.lower().strip("".join(char for char in word.lower() if not char.isalpha()))
+        disguised.append(bool(re.search(disguise, word)))
+        unmasked = plain.translate(str.maketrans(LOOKALIKES)) if disguised[-1] else plain
+        by_word.append(max(word_weights.get(form, 0) for form in (plain, unmasked)))
+        by_stem.append(max(stem_weights.get(unmasked[:length], 0) for length in (4, 5, 6)))
+        addressing.append(plain in SECOND_PERSON)
+    directed = [
+        max(weights) >= 0.5 and any(addressing[max(at - 5, 0) : at + 6])
+        for at, weights in enumerate(zip(by_word, by_stem))
+    ]
+
+    def lexicon_figures(weights):
+        return *(np.mean(np.array(weights) >= least) for least in (0.5, 0.8)), max(weights)
+
+    def rate(is_counted):
+        return sum(map(is_counted, chars)) / max(len(chars), 1)
+
+    return [
+        np.log(len(words)),
+        *lexicon_figures(by_word),
+        *lexicon_figures(by_stem),
+        np.mean(addressing),
+        np.mean(directed),
+        rate(lambda char: category(char) == "Lu"),
+        np.mean([word.isupper() and len(word) > 2 for word in words]),
+        rate(lambda char: category(char)[0] in "PS"),
+        rate(lambda char: char in "!?"),
+        np.mean(disguised),
+    ]
+
+
+def test_features_equal_brute_force():
+    random, weights = Random(0), ({"blorp": 0.9, "grak": 0.6}, {"snar": 0.6, "snarkl": 0.85})
+    parts = ["YOU", "tú", "blorp", "bl0rp", "GRAK", "sn@rkle", "snarf", "a.b", *"!,É", *" \n" * 6]
+    texts = ["".join(random.choices(parts, k=random.randint(0, 60))) for _ in range(300)]
+    texts += ODD_TEXTS[1:]
+    lexicons = (Lexicon(pa.array(list(w)), np.array([list(w.values())]).T) for w in weights)
+    found = text_features(pa.array(texts), np.zeros(len(texts), int), *lexicons)
+    np.testing.assert_allclose(found, [features_word_by_word(text, *weights) for text in texts])
+
+
+def test_every_telling_word_is_learnt_and_two_examples_a_label_are_calibrated(documents, table):
+    insults = ["".join(word) for word in islice(product(string.ascii_lowercase, repeat=4), 30_000)]
+    texts = [" ".join(insults), " ".join(reversed(insults)), prose(20, 1), prose(20, 2)]
+    labels = table(LABELS, *enumerate([1, 1, 0, 0]))
+    model = train_toxicity_model(documents(*enumerate(texts)), labels, trees=2)
+    assert sorted(model.word_lexicon.terms.to_pylist()) == insults
+    assert model.calibration is not None
+
+
 def test_held_out_documents_are_told_apart(spark, data_root):
     folder = str(data_root / "sf0.1")
     scores = toxicity_scores(spark, folder)
