@@ -1,4 +1,4 @@
-"""A decision tree for a small labelled table, in a form that Spark can apply inside a list."""
+"""A decision tree for a small labelled table, which tasks apply to whole batches."""
 
 from __future__ import annotations
 
@@ -6,8 +6,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -43,12 +41,17 @@ def fit_tree(
     return low if low == high else Split(feature, threshold, low, high)
 
 
-def decide(tree: Tree, features: Mapping[str, Column]) -> Column:
-    """The tree's answer as a nested CASE expression."""
-    if isinstance(tree, bool):
-        return F.lit(tree)
-    is_low = features[tree.feature] <= tree.threshold
-    return F.when(is_low, decide(tree.low, features)).otherwise(decide(tree.high, features))
+def decide(tree: Tree, features: Mapping[str, np.ndarray]) -> np.ndarray:
+    """The tree's answer for each row."""
+    answers = np.zeros(len(next(iter(features.values()))), bool)
+    waiting = [(tree, np.arange(len(answers)))]
+    for node, rows in waiting:
+        if isinstance(node, bool):
+            answers[rows] = node
+        elif len(rows):
+            is_low = features[node.feature][rows] <= node.threshold
+            waiting += [(node.low, rows[is_low]), (node.high, rows[~is_low])]
+    return answers
 
 
 def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:

@@ -6,109 +6,84 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
-from itertools import chain
 from typing import NamedTuple
 
-BLOCK_SCHEMA = """
-    struct<text string, words int, link_density double, heading boolean, aside boolean,
-           marked int, near_densest boolean>
-"""
+from fleetframe.llm.html_cues import ARTICLE, CUES, NAMED, UNMARKED, read_element
 
-# How plainly the markup says that a block belongs to the main text.
-UNMARKED, NAMED, IN_MAIN, IN_ARTICLE = range(4)
-
-# Elements by how they affect the flow of text.
-_INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr "
-    "picture q ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+# Elements by how they affect the flow of text. All others, known or not, run on within the line.
+_BLOCK_LEVEL = frozenset(
+    "address article aside blockquote body br caption center dd details dialog dir div dl dt "
+    "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li "
+    "main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style title textarea noscript iframe noframes noembed".split())
-_UNSEEN = frozenset("template svg select button object canvas audio video datalist".split())
-_ENDED_BY_SIBLING = frozenset("li dt dd td th tr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-
-# Elements, and words in class, id and role, that set a part beside the main text or name it.
-_ASIDE_TAGS = frozenset("nav aside footer menu dialog".split())
-_ASIDE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner "
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar masthead "
-    "footer foot contentinfo copyright sidebar side aside complementary widget related recommended "
-    "cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup login "
-    "search share sharing social comment comments reply replies respond discussion".split()
+_UNSEEN = frozenset(
+    "template svg select button object canvas audio video datalist annotation".split()
 )
-_HEADER_NAMES = frozenset(("header", "head"))
-_MAIN_NAMES = frozenset("article content entry main post story".split())
+_ENDED_BY_SIBLING = frozenset("li dt dd td th tr".split())
+
+_NO_CUES = (0.0,) * len(CUES)
+_ADVERT = CUES.index("advert_name")
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*>?"""
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""",
     re.DOTALL,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# Classes such as "has-sidebar" and "tag-social" tell about the page, not what the element is.
-_DESCRIBING_CLASS = re.compile(r"\S*(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S+")
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
-class _Element(NamedTuple):
-    """An open element, with what it has inherited. Containers are numbered in page order."""
+class Element(NamedTuple):
+    """An open element, with what it has inherited. Elements are numbered in page order.
+
+    ``region`` is the innermost one with a ``mark``. ``cues`` are the strongest of those within it,
+    the last of which is ``cued``; ``outer_cues`` are those on it and around it.
+    """
 
     tag: str = ""
     block_tag: str = ""
     containers: tuple[int, ...] = (0, 0)
-    marked: int = UNMARKED
-    aside: bool = False
-    form: bool = False
+    region: int = 0
+    mark: int = UNMARKED
+    cued: int = 0
+    cues: tuple[float, ...] = _NO_CUES
+    outer_cues: tuple[float, ...] = _NO_CUES
     unseen: bool = False
     link: bool = False
 
 
-def text_blocks(html: str) -> list[dict]:
-    """The visible text between block-level tags, as dicts of BLOCK_SCHEMA, in page order.
+class Block(NamedTuple):
+    text: str
+    words: int
+    link_density: float
+    element: Element
+
+    @property
+    def unlinked_words(self) -> float:
+        return self.words * (1 - self.link_density)
+
+
+def text_blocks(html: str) -> list[Block]:
+    """All visible text, cut at block-level tags, in page order.
 
     References are decoded and white space is collapsed. One ``<br>`` is a space, and two in a row
-    end the block. ``near_densest`` marks the blocks in the container with the most unlinked words.
+    end the block. What is plainly named an advert within a sentence follows it as its own block.
     """
-    blocks, containers = [], []
+    blocks = []
     for pieces in _runs_of_text(html):
-        visible = [(text, element) for text, element in pieces if not text.isspace()]
-        if not visible:
-            continue
-        own = next((element for _, element in visible if not element.aside), visible[0][1])
-        # An inline advert goes, and the sentence around it stays.
-        pieces = [piece for piece in pieces if own.aside or not piece[1].aside]
-        words = "".join(text for text, _ in pieces).split()
-        linked = "".join(text for text, element in pieces if element.link).split()
-        block = {
-            "text": " ".join(words),
-            "words": len(words),
-            "link_density": sum(map(len, linked)) / sum(map(len, words)),
-            "heading": own.block_tag in _HEADINGS,
-            "aside": own.aside or own.form,
-            "marked": own.marked,
-        }
-        blocks.append(block)
-        containers.append(own.containers)
-    densest = _densest(blocks, containers)
-    return [block | {"near_densest": densest in near} for block, near in zip(blocks, containers)]
-
-
-def _densest(blocks: list[dict], containers: list[tuple[int, ...]]) -> int | None:
-    """The container whose own blocks have the most unlinked words.
-
-    A wrapper around a single block is looked through, and the block then counts half.
-    """
-    held, density = Counter(chain.from_iterable(map(set, containers))), Counter()
-    for block, (_, parent, *above) in zip(blocks, containers):
-        if not block["aside"]:
-            owner = next((outer for outer in (parent, *above) if held[outer] > 1), parent)
-            share = 1 if owner == parent else 0.5
-            density[owner] += share * block["words"] * (1 - block["link_density"])
-    return max(density, key=density.get, default=None)
-
-
-def _runs_of_text(html: str) -> Iterator[list[tuple[str, _Element]]]:
+        for is_advert in (False, True):
+            part = [piece for piece in pieces if (piece[1].cues[_ADVERT] == 1) == is_advert]
+            if words := "".join(text for text, _ in part).split():
+                linked = "".join(text for text, element in part if element.link).split()
+                density = sum(map(len, linked)) / sum(map(len, words))
+                visible = (element for text, element in part if not text.isspace())
+                least_cued = min(visible, key=lambda element: (element.region, element.cued))
+                blocks.append(Block(" ".join(words), len(words), density, least_cued))
+    return blocks
+
+
+def _runs_of_text(html: str) -> Iterator[list[tuple[str, Element]]]:
     """The pieces of each block, each with the innermost element around it."""
     elements, pieces, after_break = _OpenElements(), [], False
     for text, closing, tag, attributes in _tokens(html):
@@ -119,7 +94,7 @@ def _runs_of_text(html: str) -> Iterator[list[tuple[str, _Element]]]:
             pieces.append((" ", elements.top))
             after_break = True
         elif tag and tag not in _RAW:
-            if pieces and not (tag in _INLINE or tag in _UNSEEN or elements.top.unseen):
+            if pieces and tag in _BLOCK_LEVEL and not elements.top.unseen:
                 yield pieces
                 pieces = []
             if closing:
@@ -151,13 +126,13 @@ class _OpenElements:
     """The stack of open elements, with the end tags that HTML lets authors leave out."""
 
     def __init__(self) -> None:
-        self.top = _Element()
-        self._below: list[_Element] = []
+        self.top = Element()
+        self._below: list[Element] = []
         self._open_tags: Counter[str] = Counter()
         self._opened = 0
 
     def open(self, tag: str, attributes: str) -> None:
-        is_block = tag not in _INLINE and tag not in _UNSEEN and not self.top.unseen
+        is_block = tag in _BLOCK_LEVEL and not self.top.unseen
         if tag in _UNSEEN and attributes.endswith("/"):
             return
         if tag == "a":
@@ -169,7 +144,7 @@ class _OpenElements:
         self._opened += 1
         self._open_tags[tag] += 1
         self._below.append(self.top)
-        self.top = _child(self.top, tag, attributes, self._opened if is_block else None)
+        self.top = _child(self.top, tag, attributes, self._opened, is_block)
 
     def close(self, tag: str) -> None:
         still_open = self._open_tags[tag]
@@ -178,35 +153,20 @@ class _OpenElements:
             self.top = self._below.pop()
 
 
-def _child(parent: _Element, tag: str, attributes: str, container: int | None) -> _Element:
-    has_hints = attributes and tag not in ("html", "body")
-    names, hidden = _hints(attributes) if has_hints else ((), False)
-    if tag == "article":
-        marked = IN_ARTICLE
-    elif tag == "main":
-        marked = IN_MAIN
-    else:
-        marked = UNMARKED if _MAIN_NAMES.isdisjoint(names) else NAMED
-    # An article's own header holds its title, and some sites wrap the whole page in a form.
-    is_header = tag == "header" or not _HEADER_NAMES.isdisjoint(names)
-    is_site_header = is_header and (not parent.marked or "site" in names)
-    aside = is_site_header or tag in _ASIDE_TAGS or not _ASIDE_NAMES.isdisjoint(names)
-    return _Element(
-        tag=tag,
-        block_tag=tag if container else parent.block_tag,
-        containers=(container, *parent.containers[:4]) if container else parent.containers,
-        marked=max(marked, parent.marked),
-        aside=tag != "main" and (parent.aside or aside),
-        form=tag == "form" or (parent.form and not marked),
-        unseen=parent.unseen or hidden or tag in _UNSEEN,
-        link=parent.link or (tag == "a" and "href" in attributes.lower()),
-    )
-
-
-def _hints(attributes: str) -> tuple[list[str], bool]:
-    """The lower-case words of an element's class, id and role, and whether it is hidden."""
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    telling = " ".join(label for label in labels if not _DESCRIBING_CLASS.match(label))
-    return [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", telling)], hidden
+def _child(parent: Element, tag: str, attributes: str, number: int, is_block: bool) -> Element:
+    (mark, cues), hidden = read_element(tag, attributes)
+    changes = {
+        "tag": tag,
+        "unseen": parent.unseen or hidden or tag in _UNSEEN,
+        "link": parent.link or (tag == "a" and "href" in attributes.lower()),
+    }
+    if is_block:
+        changes |= {"block_tag": tag, "containers": (number, *parent.containers[:4])}
+    # The parts of an article are often named after it, and are no regions of their own.
+    if mark and not (mark == NAMED and parent.mark == ARTICLE):
+        outer_cues = tuple(map(max, parent.outer_cues, parent.cues, cues))
+        changes |= {"region": number, "mark": mark, "outer_cues": outer_cues}
+        changes |= {"cued": 0, "cues": _NO_CUES}
+    elif any(cues):
+        changes |= {"cued": number, "cues": tuple(map(max, parent.cues, cues))}
+    return parent._replace(**changes)

@@ -1,8 +1,8 @@
 """A small table of made-up pages with their main text, to train on until there are real labels.
 
-The parts of a page come in random lengths and in four layouts: semantic elements, named ``div``
-elements, anonymous ones, and no containers at all. In the last two only the amounts of words and
-links tell the article from the rest.
+The parts of a page come in random lengths and in five layouts: semantic elements, named ``div``
+elements, anonymous ones, no containers at all, and markup that misleads. In the last three it takes
+the amounts of words and links to tell the article from the rest.
 """
 
 from __future__ import annotations
@@ -13,7 +13,10 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-SEMANTIC, NAMED, ANONYMOUS, FLAT = LAYOUTS = ("semantic", "named", "anonymous", "flat")
+from fleetframe.llm.html_cues import LAYOUT_NAMES, NAME_CUES
+
+LAYOUTS = ("semantic", "named", "anonymous", "flat", "misleading")
+SEMANTIC, NAMED, ANONYMOUS, FLAT, MISLEADING = LAYOUTS
 
 # The semantic element of each part, where there is one.
 _ELEMENTS = {
@@ -26,11 +29,13 @@ _ELEMENTS = {
 }
 
 
-def labelled_pages(spark: SparkSession, pages: int = 400, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, pages: int = 1200, seed: int = 0) -> DataFrame:
     """``layout, html, text``, where ``text`` has one block of the article on each line."""
     random = Random(seed)
-    rows = [_Page(layout, random).row() for layout in islice(cycle(LAYOUTS), pages)]
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+    # Misleading pages differ the most among themselves, so there are twice as many.
+    layouts = islice(cycle([*LAYOUTS, MISLEADING]), pages)
+    made = ((_MisleadingPage if name == MISLEADING else _Page)(name, random) for name in layouts)
+    return spark.createDataFrame(pa.Table.from_pylist([page.row() for page in made]))
 
 
 class _Page:
@@ -57,6 +62,9 @@ class _Page:
         above, within = (title, "") if self._random.random() < 0.3 else ("", title)
         content = above + self._part("content", within + self._article(is_bare, bool(above)))
         body = content if is_bare else "".join([*before, content, *beside, footer])
+        return self._row(body)
+
+    def _row(self, body: str) -> dict[str, str]:
         html = f"<html><body>{body}</body></html>"
         return {"layout": self._layout, "html": html, "text": "\n".join(self._main_text)}
 
@@ -117,3 +125,84 @@ class _Page:
 
     def _words(self, least: int, most: int) -> str:
         return " ".join(f"w{n}" for n in islice(self._numbers, self._random.randint(least, most)))
+
+
+class _MisleadingPage(_Page):
+    """A story under names that sound like boilerplate, among teasers that pose as articles."""
+
+    def row(self) -> dict[str, str]:
+        choose = self._random.choice
+        tag = choose(("article", "article", "main", "div"))
+        is_brief = tag == "article" and self._random.random() < 0.3
+        has_title = is_brief or self._random.random() < 0.7
+        names = " ".join(["post" * (tag == "div"), *self._some(self._misleading())])
+        teasers = "".join(self._teaser(tag == "main") for _ in range(choose((0, 1, 1, 3))))
+        within, beside = (teasers, "") if tag != "article" and choose((0, 1)) else ("", teasers)
+
+        story = f'<{tag} class="{names}">{self._story(has_title, is_brief)}{within}</{tag}>'
+        after = [choose(("{}", "<aside>{}</aside>")).format(beside)]
+        after += self._some(self._comments(), self._box(), self._named("notice_name"))
+        after += self._some(f"<form><p>{self._words(3, 45)}</p></form>")
+        self._random.shuffle(after)
+        wrapper = choose((self._misleading(), f"content-{self._name('side_name')}", ""))
+        body = choose((f'<div class="{wrapper}">{{}}</div>', "{}", "<main>{}</main>"))
+        body = body.format(story + "".join(after[: choose((0, 1, 5, 5))]))
+
+        menu = f"<nav>{self._links(3, 8)}</nav>"
+        header = f"<header><h1>{self._words(1, 4)}</h1>{menu}</header>"
+        before = self._some(choose((menu, header)), self._named("advert_name"))
+        footer = choose((f"<footer>{self._words(3, 45)}</footer>", self._named("footer_name")))
+        # Small print can be longer than the story, and have nothing around it to say what it is.
+        terms = "".join(f"<p>{self._words(10, 90)}</p>" for _ in range(choose((0, 0, 1, 2, 4))))
+        return self._row("".join([*before, body, f"<div>{terms}</div>", *self._some(footer)]))
+
+    def _story(self, has_title: bool, is_brief: bool) -> str:
+        choose, parts = self._random.choice, []
+        if has_title:
+            words = choose(("{}", '<a href="/">{}</a>')).format(self._main(1, 12))
+            title = f"<h1>{words}</h1>" if is_brief or choose((0, 1, 1)) else f"<h2>{words}</h2>"
+            parts.append(choose(("{}", "{}", "<header>{}</header>")).format(title))
+        parts.append(self._paragraph(is_brief))
+        for _ in range(self._random.randint(0, 3)):
+            parts.append("" if is_brief else self._passage())
+            parts += [self._paragraph(is_brief) for _ in range(choose((0, 1, 1)))]
+        aside = f"<aside><p>{self._words(5, 45)}</p></aside>"
+        extras = (aside, f"<footer>{self._label()}</footer>", self._comments(), self._box())
+        return "".join([*parts, *self._some(choose(extras))])
+
+    def _passage(self) -> str:
+        kind = self._random.choice(("section", "section", "heading", "link", "advert", "box"))
+        if kind == "section":
+            heading = f"<h2>{self._main(1, 7)}</h2>" if self._random.random() < 0.7 else ""
+            return f'<section id="{self._misleading()}">{heading}{self._paragraph(False)}</section>'
+        if kind == "heading":
+            return f'<h2 id="{self._misleading()}">{self._main(1, 7)}</h2>{self._paragraph(False)}'
+        if kind == "link":
+            return f'<p><a href="/">{self._main(3, 45)}</a></p>'
+        return self._named("advert_name") if kind == "advert" else self._box()
+
+    def _teaser(self, may_be_bare: bool) -> str:
+        if not may_be_bare or self._random.random() < 0.6:
+            title = f'<h3><a href="/">{self._words(2, 9)}</a></h3>'
+            return f"<article>{title}<p>{self._words(4, 25)}</p></article>"
+        return f"<article><p>{self._words(4, 25)}</p></article>"
+
+    def _comments(self) -> str:
+        tag = self._random.choice(("article", "div"))
+        texts = (self._words(3, 45) for _ in range(self._random.randint(1, 3)))
+        comments = "".join(f"<{tag}><p>{text}</p></{tag}>" for text in texts)
+        return f'<section id="{self._name("comment_name")}">{comments}</section>'
+
+    def _box(self) -> str:
+        name = self._random.choice((self._name("side_name"), self._misleading()))
+        return f'<div class="{name}">{self._label()}{self._links(2, 4)}</div>'
+
+    def _named(self, cue: str) -> str:
+        return f'<div class="{self._name(cue)}">{self._words(1, 45)}</div>'
+
+    def _name(self, cue: str) -> str:
+        choose = self._random.choice
+        return "-".join([choose(NAME_CUES[cue].split()), *self._some(choose(sorted(LAYOUT_NAMES)))])
+
+    def _misleading(self) -> str:
+        return f"{self._random.choice(' '.join(NAME_CUES.values()).split())}-topic"

@@ -1,48 +1,51 @@
 """The main text of web pages, by a decision tree over flat text blocks.
 
 The features follow Kohlschütter et al., "Boilerplate Detection using Shallow Text Features"
-(2010): the word count and link density of a block and of its neighbours. A few more say how the
-markup presents the block, since a comment or an advert can read just like the article. Python only
-cuts the page into blocks. Features and tree are Spark expressions within the row, so nothing is
-shuffled.
+(2010): the word count and link density of a block and of its neighbours. Tags and class names are
+further features, since a comment or an advert can read just like the article. How far they are to
+be trusted is learnt with the rest. Each page is dealt with where it is read, without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructType
 
 from fleetframe.errors import FleetError
-from fleetframe.functions.text import or_empty, or_zero
+from fleetframe.functions.text import or_empty
 from fleetframe.llm.decision_tree import Tree, decide, fit_tree
-from fleetframe.llm.html_blocks import BLOCK_SCHEMA, UNMARKED, text_blocks
+from fleetframe.llm.html_blocks import Block, text_blocks
+from fleetframe.llm.html_features import FEATURES, block_features
 from fleetframe.llm.tasks import slices
 
 MAX_TRAINING_BLOCKS = 50_000
-MAX_DEPTH = 8
-MIN_LEAF = 5
+MAX_DEPTH = 16
+MIN_LEAF = 2
 
 
-def train_block_tree(labelled: DataFrame, max_blocks: int = MAX_TRAINING_BLOCKS) -> Tree:
+def train_block_tree(
+    labelled: DataFrame, max_blocks: int = MAX_TRAINING_BLOCKS, features: Sequence[str] = FEATURES
+) -> Tree:
     """Fit the tree to at most ``max_blocks`` blocks of ``labelled (html, text)``, chosen by hash.
 
     ``text`` is the page's main text with one block on each line. Rows with a null are left out,
     and a table without any block is refused.
     """
-    pages = _with_blocks(labelled.select("html", "text").dropna())
-    blocks = pages.select("*", F.posexplode("blocks").alias("at", "block"))
-    features = _features(F.col("block"), F.col("at"))
-    examples = blocks.select(
-        F.xxhash64("block.text", "at").alias("lot"),
-        F.array_contains(F.split("text", "\n"), F.col("block.text")).alias("label"),
-        *(value.alias(name) for name, value in features.items()),
-    )
-    sample = examples.orderBy(*examples.columns).limit(max_blocks).toArrow()
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "html"):
+            pages, figures = _measure(batch["html"])
+            wanted = (set(text.split("\n")) for text in batch["text"].to_pylist())
+            labels = [block.text in lines for page, lines in zip(pages, wanted) for block in page]
+            yield pa.record_batch({**figures, "label": pa.array(labels, pa.bool_())})
+
+    schema = ", ".join([*(f"{name} double" for name in FEATURES), "label boolean"])
+    blocks = labelled.select("html", "text").dropna().mapInArrow(examples, schema)
+    sample = blocks.orderBy(F.xxhash64(*blocks.columns)).limit(max_blocks).toArrow()
     if not sample.num_rows:
         raise FleetError("TOO_FEW_LABELS", "the labelled pages have no text")
     columns = {name: sample[name].to_numpy() for name in features}
@@ -53,50 +56,23 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
     """``page_id, url, text`` for each row of ``pages (page_id, url, html)``.
 
     ``text`` holds the blocks that the tree accepts, one on each line, in page order. It is empty
-    if there are none, as for null or empty HTML. Pages are read whole and one by one, and ids and
-    URLs are passed on as they are, null or repeated.
+    if there are none, as for null or empty HTML. Pages of any length are read whole and one by one,
+    and ids and URLs are passed on as they are, null or repeated.
     """
-    content = F.filter("blocks", lambda block, at: decide(tree, _features(block, at)))
-    parsed = _with_blocks(pages.select("page_id", "url", "html"))
-    return parsed.select("page_id", "url", F.array_join(content["text"], "\n").alias("text"))
 
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "html"):
+            parsed, figures = _measure(batch["html"])
+            verdicts = iter(decide(tree, figures))
+            texts = ["\n".join(block.text for block in page if next(verdicts)) for page in parsed]
+            yield batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
-def _with_blocks(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by ``blocks``, and add the ``best_mark`` of those that are not set aside."""
-    blocks_type = DataType.fromDDL(f"array<{BLOCK_SCHEMA}>")
-    arrow_type = to_arrow_type(blocks_type)
+    given = pages.select("page_id", "url", or_empty("html").alias("html"))
+    return given.mapInArrow(extract, given.withColumnRenamed("html", "text").schema)
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "html"):
-            blocks = pa.array([text_blocks(html) for html in batch["html"].to_pylist()], arrow_type)
-            yield batch.drop_columns("html").append_column("blocks", blocks)
-
-    schema = StructType(list(pages.drop("html").schema)).add("blocks", blocks_type)
-    parsed = pages.withColumn("html", or_empty("html")).mapInArrow(parse, schema)
-    prose = F.filter("blocks", lambda block: ~block["aside"] & (block["link_density"] < 1))
-    # As a generator's output it is computed once per page, and not folded into loops over blocks.
-    return parsed.withColumn("best_mark", F.explode(F.array(F.array_max(prose["marked"]))))
-
-
-def _features(block: Column, at: Column) -> dict[str, Column]:
-    previous, following = F.get("blocks", at - 1), F.get("blocks", at + 1)
-    is_marked = F.col("best_mark") > UNMARKED
-
-    def in_main_region(which: Column) -> Column:
-        """That is the part marked most plainly, or without any marks the densest one."""
-        by_mark = F.when(is_marked, which["marked"] == F.col("best_mark"))
-        return by_mark.otherwise(which["near_densest"]) & ~which["aside"]
-
-    features = {
-        "words": block["words"],
-        "link_density": block["link_density"],
-        "previous_words": previous["words"],
-        "previous_link_density": previous["link_density"],
-        "next_words": following["words"],
-        "next_link_density": following["link_density"],
-        "heading": block["heading"],
-        "in_main_region": in_main_region(block),
-        "in_marked_region": in_main_region(block) & is_marked,
-        "heads_main_region": block["heading"] & ~block["aside"] & in_main_region(following),
-    }
-    return {name: or_zero(value.cast("double")) for name, value in features.items()}
+
+def _measure(htmls: pa.Array) -> tuple[list[list[Block]], dict[str, np.ndarray]]:
+    """The blocks of each page, and the features of all of them in that order."""
+    pages = [text_blocks(html) for html in htmls.to_pylist()]
+    figures = np.array([row for page in pages for row in block_features(page)], float)
+    return pages, dict(zip(FEATURES, figures.reshape(-1, len(FEATURES)).T))

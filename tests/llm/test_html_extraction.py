@@ -13,6 +13,7 @@ from fleetframe.llm.decision_tree import Split, fit_tree
 from fleetframe.llm.html_blocks import text_blocks
 from fleetframe.llm.html_examples import NAMED, SEMANTIC, labelled_pages
 from fleetframe.llm.html_extraction import extract_main_text, train_block_tree
+from fleetframe.llm.html_features import MARKUP_FEATURES, TEXT_FEATURES
 from fleetframe.llm.queries import page_texts
 from fleetframe.sources.tables import read_table
 from tests.comparison import physical_plan, rows
@@ -42,20 +43,20 @@ def extract(spark, table):
         ("&lt;p&gt; &amp;amp; &#233;&#x1F600;&nbsp;&copy &bogus;", ["<p> &amp; é😀 © &bogus;"]),
         ('<script>x="</p><p>"</script>a<!-- <p>b -->c<style>p{}</STYLE ><title>t</title>', ["ac"]),
         ('<p title="a > b">1 < 2 <3<![if x]></p><p hidden>no</p><svg><text>no</svg>', ["1 < 2 <3"]),
-        ('<p>a <span class="ad">buy</span> b <button>ok</button></p><svg/>c', ["a b", "c"]),
+        ('<p>a <i class="ad">buy</i> b <button>ok</button></p><svg/>c', ["a b", "buy", "c"]),
         ("a</b></div>b<!-- never closed <p>c", ["a", "b"]),
         ("&#" + "9" * 5000 + "; <a href='" + "<a " * 50_000, ["\ufffd"]),
     ],
     ids=range(7),
 )
 def test_blocks(page, blocks):
-    assert [block["text"] for block in text_blocks(page)] == blocks
+    assert [block.text for block in text_blocks(page)] == blocks
 
 
 @given(st.lists(st.sampled_from([*"<>/!-=\"' &#;x", "<p", "<a href", "</a>", "<li>", "script"])))
 def test_no_markup_breaks_the_parser(parts):
     for block in text_blocks("".join(parts)):
-        assert block["text"] and 0 <= block["link_density"] <= 1
+        assert block.text and 0 <= block.link_density <= 1
 
 
 def test_the_article_is_found_in_different_layouts(extract):
@@ -74,6 +75,37 @@ def test_the_article_is_found_in_different_layouts(extract):
     assert extract(*layouts) == [f"A title\n{FIRST}\nPart two\n{SECOND}"] * len(layouts)
 
 
+def test_misleading_markup_costs_no_text(extract):
+    both, story = f"<p>{FIRST}<p>{SECOND}", f"A title\n{FIRST}\nPart two\n{SECOND}"
+    teaser = f'<article><h3><a href="/">Next up</a></h3><p>{OTHER[:70]}</article>'
+    opening = f"<article><h1>A title</h1><p>{FIRST}"
+    cases = {
+        f'<article class="post comments-open">{both}</article>': f"{FIRST}\n{SECOND}",
+        f'<div class="content-sidebar-wrap"><article>{both}</article></div>': f"{FIRST}\n{SECOND}",
+        f'{opening}<section id="side-effects"><h2>Part two</h2><p>{SECOND}</article>': story,
+        f'{opening}<section id="related-work"><h2>Part two</h2><p>{SECOND}</article>': story,
+        f'{opening}<h2 id="binary-search">Part two</h2><p>{SECOND}</article>': story,
+        f'{opening}<h2>Part <span class="search-hit">two</span></h2><p>{SECOND}</article>': story,
+        f'{opening} <span class="ad">Buy now</span><h2>Part two</h2><p>{SECOND}</article>': story,
+        f"{opening}<p><x-term>Part</x-term> <math><mi>two</mi></math><p>{SECOND}</article>": story,
+        f'{opening}<h2>Part two</h2><p><a href="/">{SECOND}</a></article>': story,
+        f"<article>{STORY}</article>".replace("A title", '<a href="/">A title</a>'): story,
+        f"<main>{STORY}</main>{teaser}": story,
+    }
+    framed = [f"<nav>{LINKS}</nav>{page}<footer>© Nobody at all</footer>" for page in cases]
+    assert extract(*cases, *framed) == [*cases.values()] * 2
+
+
+@pytest.mark.parametrize("features", [MARKUP_FEATURES, TEXT_FEATURES], ids=["markup", "text"])
+def test_neither_kind_of_feature_is_enough_alone(spark, extract, features):
+    pages = labelled_pages(spark, 300, seed=2)
+    poorer = train_block_tree(labelled_pages(spark), features=features)
+    given = pages.selectExpr("0 AS page_id", "text AS url", "html")
+    wrong_without = extract_main_text(given, poorer).where("text <> url").count()
+    htmls, texts = zip(*rows(pages, "html", "text"))
+    assert wrong_without > 3 * max(sum(map(str.__ne__, extract(*htmls), texts)), 5)
+
+
 def test_odd_pages(extract):
     paragraphs = [prose(20, seed) for seed in range(5000)]
     long = "<div>" * 5000 + "<article><p>" + "<p>".join(paragraphs)
