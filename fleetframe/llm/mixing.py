@@ -59,7 +59,8 @@ def plan_mix(documents: DataFrame, mixture: Mixture) -> DataFrame:
     document's words in the mix, repeats included. Documents are taken whole, so a source misses
     its ``target`` by less than one of them. Null is a source like any other. A null or empty text
     has size 0 and is never taken. Each row is a document of its own, even if it repeats or has no
-    id. The order comes from hashes, so reruns agree. No rows give no rows.
+    id. A very long text counts whole and is never cut, even if it alone exceeds its source's
+    target. The order comes from hashes, so reruns agree. No rows give no rows.
     """
     queued, budget = _queues(documents, mixture)
     # The mix is a prefix of the sorted turns, so its last turn tells every row what was taken.

@@ -46,7 +46,8 @@ def find_near_copies(
     Documents are linked if their fingerprints differ in at most ``radius`` bits. ``component_id``
     is the smallest id that links lead to; null ids are passed over, so it is null only if the
     group has no other. Texts without words, null included, have fingerprint 0 and are linked like
-    any other. Repeated rows get the same answer, and no rows give no rows.
+    any other. Every shingle of a very long text has its vote. Repeated rows get the same answer,
+    and no rows give no rows.
     """
     signed = materialize(fingerprints(documents, F.col("doc_id"), shingle_words))
     groups = _smallest_of_groups(signed, F.col("doc_id"), radius)

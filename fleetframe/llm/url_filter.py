@@ -61,7 +61,8 @@ def judge_urls(
     longer host. Without a rule, a URL is blocked if the model's ``score`` reaches the threshold.
 
     The host follows the first ``://`` and has A-Z in lower case. A URL that is null or has no
-    ``://`` has an empty host and path and is left to the model. Rows are judged one by one.
+    ``://`` has an empty host and path and is left to the model. Rows are judged one by one, and a
+    very long URL by all of its host and path.
     """
     parts = pages.select("page_id", *_host_and_path())
     scored = model.transform(parts.withColumn("grams", _grams()))

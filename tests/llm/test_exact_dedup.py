@@ -1,5 +1,9 @@
 """Exact deduplication."""
 
+import hashlib
+from collections import Counter
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +11,7 @@ from fleetframe.llm.exact_dedup import drop_copies, find_copies, sha256
 from fleetframe.llm.queries import exact_copies
 from fleetframe.plans import equivalent_sql
 from tests.comparison import assert_same_result, physical_plan, rows, run_in_duckdb
-from tests.llm.samples import prose, with_clashing_columns
+from tests.llm.samples import ODD_TEXTS, prose, with_clashing_columns
 
 
 def test_the_query_matches_its_statement_without_python(spark, sample_dir):
@@ -62,3 +66,17 @@ def test_dropping_keeps_one_whole_row_per_text(documents):
 
 def test_no_rows(documents):
     assert find_copies(documents()).isEmpty()
+
+
+def test_copies_equal_comparing_every_pair(documents):
+    random = Random(0)
+    texts = ["".join(random.choices("aAéÉ ", k=random.randint(0, 3))) for _ in range(400)]
+    given = list(enumerate([*texts, *ODD_TEXTS * 2]))
+    given += given[:5]
+    plain = [(doc_id, (text or "").encode().lower()) for doc_id, text in given]
+    expected = Counter()
+    for doc_id, text in plain:
+        equal = [other for other, candidate in plain if candidate == text]
+        digest = hashlib.sha256(text).hexdigest()
+        expected[doc_id, max(equal), len(equal), doc_id == max(equal), digest] += 1
+    assert Counter(rows(find_copies(documents(*given).repartition(5)))) == expected

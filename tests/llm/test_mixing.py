@@ -1,7 +1,6 @@
 """Mixing sources by weighted fair queueing."""
 
 from collections import Counter
-from itertools import cycle
 from random import Random
 
 import pytest
@@ -14,22 +13,10 @@ from fleetframe.llm.prefix_sums import with_prefix_sums
 from fleetframe.llm.queries import MIXTURE, source_mix
 from fleetframe.session import materialize
 from tests.comparison import rows
+from tests.llm.replays import mix_by_queueing, targets_by_resharing
 from tests.llm.samples import ODD_TEXTS, with_clashing_columns, words_of
 
 
-def targets_by_resharing(sizes):
-    sources = sorted(sizes, key=lambda source: (source is None, source))
-    weights, full = dict(zip(sources, cycle((3, 1, 2)))), {}
-    while True:
-        left = 1.5 * sum(sizes.values()) - sum(full.values())
-        weight = sum(weights[source] for source in sources if source not in full)
-        shares = {s: left * weights[s] / weight for s in sources if s not in full}
-        above = {s: 2 * sizes[s] for s in shares if shares[s] > 2 * sizes[s]}
-        if not above:
-            return full | shares
-        full |= above
-
-
 def assert_meets_targets(plan):
     sizes, taken, largest = Counter(), Counter(), Counter()
     for row in plan:
@@ -134,3 +121,12 @@ def test_no_rows_and_no_weights(documents):
     assert plan_mix(documents(), MIXTURE).isEmpty()
     with pytest.raises(FleetError, match="INVALID_MIXTURE"):
         Mixture([])
+
+
+def test_the_mix_equals_serving_the_queues_one_document_at_a_time(documents):
+    random, sources = Random(5), ["hot"] * 4 + ["a", "B", "", None]
+    texts = [*ODD_TEXTS[:-1], *("w " * random.randint(1, 40) for _ in range(300))]
+    given = [(n, text, random.choice(sources)) for n, text in enumerate(texts)]
+    given += [given[20], given[20], (None, "no id", "a")]
+    mixed = mix_documents(documents(*given), MIXTURE)
+    assert [row.doc_id for row in mixed.collect()] == mix_by_queueing(given)

@@ -1,6 +1,7 @@
 """Line-first quality rules."""
 
 from collections import Counter
+from itertools import groupby
 from random import Random
 
 from fleetframe.llm.quality import QualityRules, assess_quality, clean_documents
@@ -23,6 +24,46 @@ def base_figures(text):
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def line_fails(line, rules=QualityRules()):
+    n_words, lower = len(words_of(line)), line.lower()
+    finished = 0
+    for at, char in enumerate(line):
+        if char in ".!?:;…؟।":
+            rest = line[at + 1 :].lstrip("\"'”’»)]")
+            finished = len(line) - len(rest) if rest[:1] in " \t\r\x0b\x0c" else finished
+        elif char in "。！？":
+            finished = len(line) - len(line[at + 1 :].lstrip("」』”）"))
+    stretches = groupby(line, lambda char: char in "!?#*$%&~^=+_@")
+    runs = (len(list(run)) for is_mark, run in stretches if is_mark)
+    separators = sum(map(line.count, [*"|•·›→", " > ", " » ", " / "]))
+    is_notice = lower.strip(" \t\r.!…<>«»") in rules.navigation_lines
+    is_notice |= any(phrase in lower for phrase in rules.boilerplate_phrases)
+    return n_words > 0 and (
+        (is_notice and n_words <= 30)
+        or separators > 0.2 * n_words
+        or sum(length > 1 for length in runs) > 0.3 * n_words
+        or finished < 0.25 * len(line.rstrip(" "))
+    )
+
+
+def test_verdicts_and_clean_texts_equal_brute_force(documents, sample_texts):
+    random = Random(2)
+    parts = ["\n", "\n", " ", '."', "!! ", " | ", "x > y", "。", " z" * 20]
+    parts += ["Home", " Privacy Policy"]
+    jumbles = [
+        "".join(random.choice([*parts, *[prose(5, 40 * n + at)] * 6]) for at in range(40))
+        for n in range(150)
+    ]
+    texts, expected = [*ODD_TEXTS, *jumbles, *sample_texts.values()], []
+    for doc_id, text in enumerate(texts):
+        clean = "\n".join(line for line in (text or "").split("\n") if not line_fails(line))
+        n_words, *_, base_failed = base_figures(text)
+        kept = not base_failed and n_words - len(words_of(clean)) <= 0.4 * n_words
+        expected.append((doc_id, kept, clean))
+    found = assess_quality(documents(*enumerate(texts)))
+    assert rows(found, "doc_id", "kept", "clean_text") == expected
+
+
 def test_base_figures_equal_brute_force(documents, sample_texts):
     random = Random(1)
     jumbles = ["".join(random.choices("ab#  \n", k=300)) for _ in range(20)]

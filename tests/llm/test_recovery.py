@@ -12,7 +12,14 @@ def lose_shuffle_outputs(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.exact_copies, queries.near_copies, queries.source_mix, queries.token_shard_digests],
+    [
+        queries.exact_copies,
+        queries.near_copies,
+        queries.source_mix,
+        queries.token_shard_digests,
+        queries.shared_prefixes,
+        queries.packed_pieces,
+    ],
 )
 def test_lost_stages_are_computed_again_alike(spark, sample_dir, configure, query):
     configure(

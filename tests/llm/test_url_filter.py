@@ -1,5 +1,10 @@
 """URL rules and the model behind them. All URLs are made up for the tests."""
 
+import math
+import re
+from functools import cache
+from random import Random
+
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -68,3 +73,35 @@ def test_no_rows_no_labels_and_bad_rules(table, model):
         train_url_model(table("url string, blocked boolean", ("x://a", True), ("x://b", None)))
     with pytest.raises(FleetError, match="INVALID_URL_RULE"):
         judge_urls(table(PAGES), {"com/": "maybe"}, model)
+
+
+def test_rules_and_scores_equal_brute_force(table, model):
+    hashing, regression = model.stages
+    weights, slot_of = regression.coefficients.toArray(), cache(hashing.indexOf)
+
+    def judge(url):
+        rest = re.split("[?#]", (url or "").partition("://")[2])[0]
+        host, slash, path = rest.partition("/")
+        host, path = host.encode().lower().decode(), slash + path
+        labels = host.split(".")
+        domains = [".".join(labels[n:]) for n in range(len(labels))]
+        fitting = [r for r in URL_RULES if any(f"{d}{path}".startswith(r) for d in domains)]
+        slots = set()
+        for kind, part in (("h", host), ("p", path)):
+            text = f".{re.sub('[0-9]+', '0', part.lower())}."
+            grams = (text[at : at + n] for n in (3, 4, 5) for at in range(len(text) - n + 1))
+            slots |= {slot_of(kind + gram) for gram in grams}
+        score = 1 / (1 + math.exp(-regression.intercept - weights[list(slots)].sum()))
+        return host, path, max(fitting, key=len, default=None), pytest.approx(score)
+
+    random = Random(0)
+    hosts = ["www.", "Example.", "example.", "casino7.", "É", ""], ["com", "NET", "org", "xcom"]
+    paths = ["/", "/en/", "/es/", "/fr", "/poker/12", "?q=/en/", "#", "://"]
+    urls = [None, "", "com/"] + [
+        "x://" + "".join([*random.choices(hosts[0], k=2), random.choice(hosts[1])])
+        + "".join(random.choices(paths, k=random.randint(0, 2)))
+        for _ in range(300)
+    ]
+    judged = judge_urls(table(PAGES, *enumerate(urls)), URL_RULES, model)
+    found = rows(judged, "page_id", "host", "path", "rule", "score")
+    assert found == [(n, *judge(url)) for n, url in enumerate(urls)]
