@@ -11,6 +11,7 @@ from __future__ import annotations
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetframe.llm.bpe import round_trip, round_trip_digests
 from fleetframe.llm.exact_dedup import drop_copies
@@ -18,6 +19,7 @@ from fleetframe.llm.mixing import mix_documents
 from fleetframe.llm.quality import clean_documents
 from fleetframe.llm.queries import MIXTURE, TOKENIZER
 from fleetframe.llm.simhash import drop_near_copies
+from fleetframe.llm.stored_order import with_stored_position
 from fleetframe.llm.tokenizer_files import tokenizer_path
 from fleetframe.session import build_session, scratch_folder
 from fleetframe.sources.filesystem import literal_path
@@ -45,9 +47,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's packed ``token_ids``, with their number and digests of them and their decoding."""
-    coded = round_trip(docs, tokenizer_path(TOKENIZER), by_word=True)
-    return coded.select("doc_id", *round_trip_digests(), "token_ids")
+    """Each row's packed ``token_ids``, with their number and digests of them and their decoding.
+
+    ``position`` is the row's place in the mix, from 0. Sort by it to train in the mix's order.
+    """
+    placed = with_stored_position(docs.select("doc_id", "text"), "position")
+    labelled = placed.select(F.struct("doc_id", "position").alias("doc_id"), "text")
+    coded = round_trip(labelled, tokenizer_path(TOKENIZER), by_word=True)
+    return coded.select("doc_id.*", *round_trip_digests(), "token_ids")
 
 
 STAGES = [
