@@ -74,7 +74,7 @@ def minres(operator: Product, right_sides: np.ndarray, steps: int) -> np.ndarray
 def _locked_pairs(
     product: Product, size: int, block: int, inner_steps: int
 ) -> Iterator[tuple[float, np.ndarray]]:
-    """Eigenpairs from the largest down. Each is locked: the search goes on at right angles to it."""
+    """Eigenpairs from the largest down. Each is locked, and the search goes on beside it."""
     random = np.random.default_rng(0)
     locked = basis = images = np.empty((size, 0))
     additions, found = random.standard_normal((size, block)), []
@@ -113,7 +113,7 @@ def _locked_pairs(
 
 
 def _rayleigh_ritz(basis: np.ndarray, images: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The Ritz values of the search space in falling order, their vectors and those ones' images."""
+    """The search space's Ritz values in falling order, with their vectors and the images."""
     projected = basis.T @ images
     # Many restarts leave the basis slightly skewed, which would put a floor under the residuals.
     straighten = np.linalg.inv(np.linalg.cholesky(basis.T @ basis)).T

@@ -1,7 +1,6 @@
 WITH turns AS (
     SELECT conv_id, turn, length(coalesce(text, '')) AS tokens,
-           sha256(concat_ws(':', length(coalesce(role, '')), coalesce(role, ''), coalesce(text, '')))
-               AS said
+           sha256(concat(length(coalesce(role, '')), ':', role, ':', text)) AS said
     FROM conversations
 ), paths AS (
     SELECT conv_id, list(said ORDER BY turn NULLS FIRST, said) AS path,

@@ -8,6 +8,7 @@ from corpus_pipeline import STAGES, run
 from fleetframe.llm.tokenizer_files import pack_ids
 from fleetframe.session import materialize
 from tests.comparison import rows
+from tests.llm.replays import mix_by_queueing
 from tests.llm.samples import ODD_TEXTS, prose, with_clashing_columns
 
 
@@ -32,6 +33,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, documents, word_toke
     ]
 
 
+def test_rows_know_their_place_in_a_mix_of_many_files(spark, documents, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    given = [(n, prose(55 + n % 90, seed=n), "aabc"[n % 4]) for n in range(150)]
+    documents(*given).write.parquet(str(tmp_path / "documents.parquet"))
+    encoded = run(spark, str(tmp_path))
+    assert rows(encoded, "position", "doc_id") == list(enumerate(mix_by_queueing(given)))
+
+
 @pytest.mark.parametrize(
     "name, doc_ids",
     [

@@ -49,7 +49,8 @@ def pack_one_by_one(lengths, capacity):
             after = np.array([*held, length])
             left = capacity.limits - [after.sum(), len(after), np.square(after).sum()]
             if (left >= 0).all():
-                choices.append(((np.square(left / capacity.limits) * capacity.weights).sum(), number))
+                norm = (np.square(left / capacity.limits) * capacity.weights).sum()
+                choices.append((norm, number))
         _, number = min(choices)
         sequences += [[]] * (number == len(sequences))
         sequences[number].append(length)
