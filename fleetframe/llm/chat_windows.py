@@ -1,9 +1,9 @@
 """Cutting conversations into formatted training windows that fit a token budget.
 
 The prefix sums of a conversation's turn tokens are laid over a grid. The first cell is as long as
-the budget, and later ones leave room for the system turn and some history. The turns that end in
-a cell make a span. A span thus depends on no earlier choice, and even one enormous conversation
-is cut by many tasks at once.
+the budget, and later ones leave room for the system turn and some history. The exchanges that end
+in a cell make a span, an exchange being a question with its answer, or any other turn by itself. A
+span thus depends on no earlier choice, and even one enormous conversation is cut by many tasks.
 """
 
 from __future__ import annotations
@@ -14,9 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetframe.errors import FleetError
-from fleetframe.functions.text import elements, join_text, or_empty, or_zero
-from fleetframe.llm.chat_template import BEGIN, ROLE_MARKS, render_turn
-from fleetframe.operators.ordered import SLICE_ROWS, Running, sum_so_far, with_running
+from fleetframe.functions.text import elements, join_text, or_empty, or_zero, ordered_texts
+from fleetframe.llm.chat_template import BEGIN, ROLE_MARKS, read_turns, render_turn, text_under
+from fleetframe.operators.ordered import (
+    SLICE_ROWS,
+    Running,
+    greatest_before,
+    sum_so_far,
+    with_running,
+)
 
 BUDGET = 1024
 HISTORY = 256
@@ -46,8 +52,9 @@ def format_conversations(
     The columns are ``conv_id``; ``token_offset``, the tokens before the first new turn, which
     orders the windows; ``text``; ``context_chars``, the code points before the first new turn;
     ``loss_spans``, the ``start`` (from 0) and ``length`` of each new assistant text; and
-    ``n_tokens``. No turn is ever cut: one that does not fit beside the system turn gets a window
-    of its own, whose ``n_tokens`` exceeds the budget.
+    ``n_tokens``. An answer shares its window with the question before it whenever both fit beside
+    the system turn. No turn is ever cut: a very long one gets a window of its own, whose
+    ``n_tokens`` exceeds the budget. A system turn that fills the budget is not repeated.
 
     A null text or role is empty. Rows without ``conv_id`` make one conversation. Turns without a
     number come last, ties go by role and then text, and a repeated row is a repeated turn.
@@ -59,52 +66,100 @@ def format_conversations(
     allowance = F.least(F.lit(history), F.shiftright(room, 1))
     stride = F.greatest(room - allowance, F.lit(1))
 
-    turns = _positioned_turns(conversations, count_tokens, turns_per_task)
+    turns = _positioned_turns(conversations, count_tokens, usable, turns_per_task)
+    joins_question = F.col("is_target") & (F.col("end") - F.col("question_start") <= room)
+    exchange = F.when(joins_question, F.col("question_start")).otherwise(F.col("start"))
+    single = F.array(F.struct("start", "is_target", "rendered"))
+    exchanges = _merged(turns.withColumn("turns", single), exchange)
+
     cell = F.greatest(F.ceil((F.col("end") - usable) / stride), F.lit(0))
-    # A cell's first turn may begin so early that it leaves no room for the others.
+    # A cell's first exchange may begin so early that it leaves no room for the others.
     apart = (cell > 0) & (F.col("start") < usable + cell * stride - room)
-    spans = turns.groupBy("conversation", cell.alias("cell"), apart.alias("apart")).agg(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.sort_array(F.collect_list(F.struct("start", "is_target", "rendered"))).alias("turns"),
-        F.first("system_text").alias("system_text"),
-        F.first("system_tokens").alias("system_tokens"),
+    return _render_windows(_with_previous_turns(_merged(exchanges, cell, apart), allowance), room)
+
+
+def window_digests(windows: DataFrame) -> DataFrame:
+    """Per conversation, what its windows read back as, to compare with what went in.
+
+    ``turns_sha256`` covers the role and text of its ``n_turns``, each followed by a line feed, and
+    ``loss_sha256`` the ``loss_chars`` under the mask. A conversation has to fit into one cell.
+    """
+    read_back = windows.select(
+        "conv_id",
+        "token_offset",
+        read_turns(F.substr("text", F.col("context_chars") + 1)).alias("turns"),
+        text_under(F.col("text"), F.col("loss_spans")).alias("loss"),
+        F.length("text").alias("chars"),
+    )
+    lines = F.transform("turns", lambda turn: join_text(turn["role"], "\n", turn["text"], "\n"))
+
+    def digest(text: Column) -> Column:
+        return F.sha2(F.array_join(ordered_texts("token_offset", text), ""), 256)
+
+    return read_back.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest(F.array_join(lines, "")).alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest(F.col("loss")).alias("loss_sha256"),
+        F.sum("chars").alias("formatted_chars"),
+        F.count("*").alias("n_windows"),
     )
-    return _render_windows(_with_previous_turns(spans, allowance), room)
 
 
 def _positioned_turns(
-    conversations: DataFrame, count_tokens: Callable[[Column], Column], turns_per_task: int
+    conversations: DataFrame,
+    count_tokens: Callable[[Column], Column],
+    usable: int,
+    turns_per_task: int,
 ) -> DataFrame:
-    """Each rendered turn with its token ``start`` and ``end``, and with the system turn."""
+    """Each rendered turn with its token ``start`` and ``end``, and with the system turn.
+
+    If the turn before it is a user's, ``question_start`` is where that one starts.
+    """
     turns = conversations.select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
         F.isnull("turn").alias("unnumbered"),
         "turn",
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
     ).withColumn("tokens", count_tokens(F.col("text")).cast("long") + MARK_TOKENS)
     order = ["unnumbered", "turn", "role", "text"]
-    is_system = F.col("role") == "system"
-    candidate = F.struct(
-        *order[:-1], *(F.when(is_system, F.col(name)).alias(name) for name in ("text", "tokens"))
-    )
+
+    def place_with(role: str) -> Column:
+        details = (F.when(F.col("role") == role, F.col(c)).alias(c) for c in ("text", "tokens"))
+        return F.struct(*order[:-1], *details)
+
     counted = with_running(
         turns,
-        ["conversation"],
+        ["conv_id"],
         order,
         slice_rows=turns_per_task,
         end=sum_so_far("tokens"),
-        opening=Running(candidate, F.min, F.least),
+        opening=Running(place_with("system"), F.min, F.least),
+        before=greatest_before(place_with("user")),
     )
+    start, system = F.col("end") - F.col("tokens"), F.col("opening")
+    system = F.when(system["tokens"] < usable, system)
     return counted.select(
-        "conversation",
-        (F.col("end") - F.col("tokens")).alias("start"),
+        "conv_id",
+        start.alias("start"),
         "end",
+        (start - F.col("before.tokens")).alias("question_start"),
         (F.col("role") == "assistant").alias("is_target"),
         render_turn(F.col("role"), F.col("text")).alias("rendered"),
-        F.col("opening.text").alias("system_text"),
-        or_zero("opening.tokens").alias("system_tokens"),
+        system["text"].alias("system_text"),
+        or_zero(system["tokens"]).alias("system_tokens"),
+    )
+
+
+def _merged(parts: DataFrame, *by: Column) -> DataFrame:
+    """Join those parts of a conversation that agree in ``by``, with their ``turns`` in order."""
+    return parts.groupBy("conv_id", F.struct(*by).alias("part")).agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.sort_array(F.flatten(F.collect_list("turns"))).alias("turns"),
+        F.first("system_text").alias("system_text"),
+        F.first("system_tokens").alias("system_tokens"),
     )
 
 
@@ -114,11 +169,11 @@ def _with_previous_turns(spans: DataFrame, allowance: Column) -> DataFrame:
     tail = F.filter("turns", lambda turn: turn["start"] >= earliest)
     sides = spans.select("*", F.posexplode(F.array("start", "end")).alias("side", "border"))
     own = F.struct("start", "end", "turns", "system_text", "system_tokens")
-    met = sides.groupBy("conversation", "border").agg(
+    met = sides.groupBy("conv_id", "border").agg(
         F.first(F.when(F.col("side") == 0, own), ignorenulls=True).alias("own"),
         F.first(F.when(F.col("side") == 1, tail), ignorenulls=True).alias("previous"),
     )
-    return met.where("own IS NOT NULL").select("conversation", "own.*", "previous")
+    return met.where("own IS NOT NULL").select("conv_id", "own.*", "previous")
 
 
 def _render_windows(spans: DataFrame, room: Column) -> DataFrame:
@@ -129,7 +184,7 @@ def _render_windows(spans: DataFrame, room: Column) -> DataFrame:
     first_token = F.least(F.array_min(repeated["start"]), "start")
     system_tokens = F.when(is_later, F.col("system_tokens")).otherwise(0)
     return spans.withColumn("context", context).select(
-        "conversation.conv_id",
+        "conv_id",
         F.col("start").alias("token_offset"),
         F.concat("context", F.array_join("turns.rendered", "")).alias("text"),
         F.length("context").alias("context_chars"),

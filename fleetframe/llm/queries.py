@@ -1,8 +1,8 @@
 """Ready-made queries over a folder of corpus tables.
 
-The tables are ``documents``, ``labels``, ``pages``, ``conversations`` and ``embeddings``. Each query
-applies one operator to a whole table. Where that gives bulky results such as token ids, the query
-reports their counts and digests, by which two runs or two tools can be compared.
+The tables are ``documents``, ``labels``, ``pages``, ``conversations`` and ``embeddings``. Each
+query applies one operator to a whole table. Where that gives bulky results such as token ids, the
+query reports their counts and digests, by which two runs or two tools can be compared.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetframe.llm.best_fit import Capacity
 from fleetframe.llm.bpe import round_trip, round_trip_digests
+from fleetframe.llm.chat_windows import format_conversations, window_digests
 from fleetframe.llm.exact_dedup import find_copies
 from fleetframe.llm.html_examples import labelled_pages
 from fleetframe.llm.html_extraction import extract_main_text, train_block_tree
@@ -75,6 +76,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation as training windows, and report what these read back as."""
+    return window_digests(format_conversations(read_table(spark, data_dir, "conversations")))
+
+
 def token_shard_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token shards, and report on each as the files hold it."""
     folder, documents = scratch_folder(spark, "tokens"), read_table(spark, data_dir, "documents")

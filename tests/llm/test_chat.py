@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from fleetframe.llm.chat_template import CONTROL_STRINGS, escape, read_turns, text_under, unescape
 from fleetframe.llm.chat_windows import format_conversations
-from tests.comparison import physical_plan, rows
+from fleetframe.llm.queries import conversation_digests
+from fleetframe.plans import equivalent_sql
+from tests.comparison import assert_same_result, physical_plan, rows, run_in_duckdb
 from tests.llm.samples import prose, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -29,6 +31,27 @@ def tokens(turns):
     return sum(len(text) + 2 for _, text in turns)
 
 
+def spans_turn_by_turn(turns, budget, history):
+    """The new turns of each window, by walking along the grid."""
+    room = budget - 1 - (tokens(turns[:1]) if turns[0][0] == "system" else 0)
+    exchanges = []
+    for before, turn in zip([("", ""), *turns], turns):
+        if (before[0], turn[0]) == ("user", "assistant") and tokens([before, turn]) <= room:
+            exchanges[-1].append(turn)
+        else:
+            exchanges.append([turn])
+    spans, cell_end, start, is_closed = [], budget - 1, 0, True
+    for exchange in exchanges:
+        end, last_cell_end = start + tokens(exchange), cell_end
+        while cell_end < end:
+            cell_end += room - min(history, room // 2)
+        if is_closed or cell_end > last_cell_end:
+            spans.append([])
+        spans[-1] += exchange
+        start, is_closed = end, cell_end >= budget and start < cell_end - room
+    return spans
+
+
 def test_a_short_conversation_is_one_window(table):
     given = table(TURNS, (1, 2, "assistant", "😀</s>"), (1, 0, "system", "S"), (1, 1, "user", "U"))
     windows = format_conversations(given)
@@ -65,7 +88,8 @@ def test_windows_keep_the_budget_and_train_on_each_answer_once(table, configure,
     found = read_back(windows).collect()
     assert {window.conv_id for window in found} == set(conversations)
     for conv_id, own in groupby(found, lambda window: window.conv_id):
-        turns, done = conversations[conv_id], 0
+        turns, own, done = conversations[conv_id], list(own), 0
+        assert [window.new for window in own] == spans_turn_by_turn(turns, 100, 30)
         for window in own:
             system = turns[:1] if done and turns[0][0] == "system" else []
             history = window.context[len(system) :]
@@ -80,6 +104,19 @@ def test_windows_keep_the_budget_and_train_on_each_answer_once(table, configure,
     assert any(role == "assistant" for window in found for role, _ in window.context)
 
 
+def test_no_answer_is_trained_on_without_its_question(table):
+    turns = [(None, n, ("user", "assistant")[n % 2], prose(300, seed=n)) for n in range(20)]
+    windows = read_back(format_conversations(table(TURNS, *turns), turns_per_task=3)).collect()
+    assert [[role for role, _ in window.new] for window in windows] == [["user", "assistant"]] * 10
+
+
+def test_the_query_matches_its_statement_and_shuffles_once(spark, sample_dir):
+    digests = conversation_digests(spark, sample_dir)
+    assert physical_plan(digests).count("Exchange") == 1
+    expected = run_in_duckdb(equivalent_sql(conversation_digests), sample_dir)
+    assert_same_result(digests.select(expected.column_names), expected)
+
+
 def test_odd_rows(table):
     long = prose(40_000)
     given = table(
@@ -93,8 +130,8 @@ def test_odd_rows(table):
         (None, [], [("[TEXT]", "[/TEXT]"), ("", ""), ("user", "last")], ""),
         (1, [], [("user", "a"), ("user", "b"), ("assistant", "x"), ("assistant", "x")], "xx"),
         (2, [], [("system", long)], ""),
-        (2, [("system", long)], [("assistant", long)], long),
-        (2, [("system", long)], [("system", "later")], ""),
+        (2, [], [("assistant", long)], long),
+        (2, [], [("system", "later")], ""),
     ]
 
 
