@@ -76,7 +76,8 @@ def build_prefix_trie(
     )
     distinct = materialize(distinct.drop("turn_digest"))
 
-    shard = F.pmod(F.xxhash64("conv_id"), F.lit(paths.count() // shard_rows + 1))
+    tasks = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard = F.pmod(F.xxhash64("conv_id"), F.lit(max(paths.count() // shard_rows + 1, 2 * tasks)))
     counts = (
         _visits(paths, distinct, band_turns)
         .withColumns({"shard": shard, "band": F.floor(F.col("depth") / band_turns)})

@@ -35,7 +35,8 @@ def report_by_brute_force(conversations):
             sum((len(members[other]) - 1) * len(other[-1][1]) for other in subtree if other),
         )
         parent = members[node[:-1]][0] if node else None
-        report.add((ids[0], len(node), parent, len(ids), *figures, sha256(ends.encode()).hexdigest()))
+        digest = sha256(ends.encode()).hexdigest()
+        report.add((ids[0], len(node), parent, len(ids), *figures, digest))
     return report
 
 
@@ -55,7 +56,7 @@ def test_the_hash_is_minimal_perfect_and_knows_strangers(size):
     assert (table.slots(strangers) == UNKNOWN).all()
 
 
-@pytest.mark.parametrize("shard_rows, band_turns", [(100_000, 1024), (40, 3)])
+@pytest.mark.parametrize("shard_rows, band_turns", [(100_000, 1024), (10, 3)])
 def test_the_trie_equals_brute_force_however_it_is_sharded(table, shard_rows, band_turns):
     random, said = Random(0), [("user", "hi"), ("user", "😀 hello"), ("assistant", "hi")]
     conversations = {
