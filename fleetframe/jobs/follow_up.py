@@ -2,11 +2,10 @@
 
 A script is any number of Spark SQL statements, separated by semicolons, that see the dataset's
 tables by name. ``DELETE``, ``UPDATE``, ``INSERT`` and ``TRUNCATE TABLE`` change a table, the first
-three also after a ``WITH`` clause. Any other statement is a query, whose rows are kept; see
-:func:`script_results`.
+three also after a ``WITH`` clause. ``CREATE TABLE`` and ``DROP TABLE`` add one to the dataset and
+take one out. Any other statement is a query, whose rows are kept; see :func:`script_results`.
 
-Only the files in which a row changes are rewritten. A condition is evaluated once to find them and
-once more to rewrite them, so it should not depend on chance.
+Only the files in which a row changes are rewritten.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from fleetframe.errors import WORK_ERRORS, FleetError, describe
 from fleetframe.operators.sql import free_names, query_text, run_sql
-from fleetframe.operators.sql_changes import Edit, Insertion, read_change
+from fleetframe.operators.sql_changes import Definition, Edit, Insertion, read_change
 from fleetframe.operators.sql_outline import split_script, without_comments
 from fleetframe.sources.copy_on_write import stage_addition, stage_edit, stage_replacement
 from fleetframe.sources.datasets import Dataset
@@ -110,22 +109,28 @@ def _apply(dataset: Dataset, statement: str) -> DataFrame | None:
     """Carry out a change, or return the rows of a query."""
     version = dataset.require_latest()
     tables = {name: dataset.table(name, version) for name in version.tables}
-    if (change := read_change(statement, tables)) is None:
-        rows = run_sql(dataset.spark, statement, tables=tables)
+    if (change := read_change(dataset.spark, statement, tables)) is None:
+        # In brackets it can only be a query, even if the dataset has no table left.
+        rows = run_sql(dataset.spark, f"({statement}\n)", tables=tables)
         return rows.toDF(*free_names(rows.columns, taken=()))
 
-    before = version.tables[change.table]
-    if before.appended:
-        raise FleetError("APPEND_ONLY_TABLE", change.table)
+    after = dict(version.tables)
+    name, before = change.table, after.get(change.table)
+    if before and before.appended:
+        raise FleetError("APPEND_ONLY_TABLE", name)
     match change:
+        case Definition(rows=None):
+            after.pop(name, None)
+        case Definition():
+            after[name] = dataset.stage(change.rows)
         case Edit():
-            after = stage_edit(dataset, before, change.affected, change.applied)
+            after[name] = stage_edit(dataset, before, change.affected, change.applied)
         case Insertion(replaces=True):
-            after = stage_replacement(dataset, before, change.rows)
+            after[name] = stage_replacement(dataset, before, change.rows)
         case Insertion():
-            after = stage_addition(dataset, before, change.rows)
-    if after != before:
-        dataset.publish({**version.tables, change.table: after})
+            after[name] = stage_addition(dataset, before, change.rows)
+    if after != version.tables:
+        dataset.publish(after)
     return None
 
 

@@ -1,4 +1,4 @@
-"""DELETE, UPDATE, INSERT and TRUNCATE on plain tables, as queries for the rows that they concern.
+"""Statements that change plain tables, as queries for the rows that they concern.
 
 Only the few keywords that frame such a statement are looked for. Conditions, values, queries and a
 leading WITH clause go to Spark as they were written.
@@ -10,32 +10,47 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from fleetframe.errors import FleetError
 from fleetframe.functions.text import exact_column, quote_identifier
 from fleetframe.operators.sql import run_sql
-from fleetframe.operators.sql_outline import match_outline, split_at
+from fleetframe.operators.sql_outline import NAME, match_outline, split_at
+from fleetframe.session import small_table
 
 _START = r"(?is)\s*(?:WITH\b(?P<definitions>.*?\))\s*)?"
-_TABLE = r"(?P<table>\w+)(?:\s+(?:AS\s+)?(?!(?:SET|WHERE)\b)(?P<alias>\w+))?"
-_WHERE = r"(?:\s*\bWHERE\b(?P<condition>.*)|\s*)"
-_DELETE = re.compile(rf"{_START}DELETE\s+(?:FROM\b\s*)?+{_TABLE}{_WHERE}")
-_UPDATE = re.compile(rf"{_START}UPDATE\s+{_TABLE}\s+SET\b(?P<assignments>.*?){_WHERE}")
+_TABLE = rf"\s*(?P<table>{NAME})\s*"
+_TARGET = rf"{_TABLE}(?:(?:AS\b\s*)?+(?!(?:SET|WHERE)\b)(?P<alias>{NAME})\s*)?"
+_WHERE = r"(?:\bWHERE\b(?P<condition>.*))?"
+_DELETE = re.compile(rf"{_START}DELETE\b(?:\s+FROM\b)?+{_TARGET}{_WHERE}")
+_UPDATE = re.compile(rf"{_START}UPDATE\b{_TARGET}SET\b(?P<assignments>.*?){_WHERE}")
 _INSERT = re.compile(
-    rf"{_START}INSERT\s+(?:(?:INTO|(?P<overwrite>OVERWRITE))\s+)?(?:TABLE\s+)?(?P<table>\w+)\b"
-    r"(?:\s*\((?P<columns>_*)\)(?=\s*(?:\(|(?:SELECT|VALUES|WITH|TABLE|FROM)\b)))?(?P<query>.*)"
+    rf"{_START}INSERT\b(?:\s+(?:INTO|(?P<overwrite>OVERWRITE))\b)?+(?:\s+TABLE\b)?+{_TABLE}"
+    r"(?:\((?P<columns>_*)\)(?=\s*(?:\(|(?:SELECT|VALUES|WITH|TABLE|FROM)\b)))?(?P<query>.*)"
 )
-_TRUNCATE = re.compile(r"(?is)\s*TRUNCATE\s+TABLE\s+(?P<table>\w+)\s*")
-_ASSIGNMENT = re.compile(r"(?s)\s*(?:\w+\.)?(?P<column>\w+)\s*=(?P<value>.*)")
-_DEFINITION = re.compile(r"(?is)\s*(?:RECURSIVE\s+)?(?P<name>\w+).*")
+_TRUNCATE = re.compile(rf"(?is)\s*TRUNCATE\s+TABLE\b{_TABLE}")
+_CREATE = re.compile(
+    rf"(?is)\s*CREATE\s+(?P<replace>OR\s+REPLACE\s+)?TABLE\b{_TABLE}"
+    r"(?:\((?P<columns>_+)\)\s*|AS\b(?P<query>.*))"
+)
+_DROP = re.compile(rf"(?is)\s*DROP\s+TABLE\b(?P<if_exists>\s+IF\s+EXISTS\b)?{_TABLE}")
+_ASSIGNMENT = re.compile(rf"(?s)\s*(?:(?P<owner>{NAME})\.)?(?P<column>{NAME})\s*=(?P<value>.*)")
+_NAMED_QUERY = re.compile(rf"(?is)\s*(?:RECURSIVE\b\s*)?(?P<name>{NAME}).*")
 
 _GIVEN_ROWS = "_given_rows"
 _NEW_VALUES = "_new_values"
 
 
+@dataclass(frozen=True)
+class Definition:
+    """A table that is made anew from ``rows``, or without them is dropped."""
+
+    table: str
+    rows: DataFrame | None
+
+
 @dataclass(frozen=True)
 class Insertion:
     """``rows`` with the table's columns, to be added to it or else to replace all that it holds."""
@@ -60,13 +75,19 @@ class Edit:
     tables: Mapping[str, DataFrame]
 
     def affected(self, rows: DataFrame) -> DataFrame:
-        """Those of the rows that go, or in which a value really changes."""
-        schema = self.tables[self.table].schema
-        differs = " OR ".join(_may_differ(schema[name], new) for name, new in self.values.items())
+        """Those of the rows that go, or in which a value really changes.
+
+        If the condition leaves that to chance, it could be any of them.
+        """
         applies = f"({self.condition}\n)"
+        matching = self._select("*", rows, applies)
+        if not matching._jdf.queryExecution().analyzed().deterministic():
+            return rows
+        if not self.values:
+            return matching
+        differs = " OR ".join(_may_differ(rows.schema[n], new) for n, new in self.values.items())
         # The bare condition reaches the scan; the second spares the other rows the new values.
-        changes = f"{applies} AND if({applies}, {differs}, false)" if differs else applies
-        return self._select("*", rows, changes)
+        return self._select("*", rows, f"{applies} AND if({applies}, {differs}, false)")
 
     def applied(self, rows: DataFrame) -> DataFrame:
         """What becomes of the rows. Every new value is computed from the old row."""
@@ -88,8 +109,16 @@ class Edit:
         return run_sql(rows.sparkSession, query, tables={**self.tables, _GIVEN_ROWS: rows})
 
 
-def read_change(statement: str, tables: Mapping[str, DataFrame]) -> Insertion | Edit | None:
-    """What a statement does to one of the tables; None if it is no such statement."""
+def read_change(
+    spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]
+) -> Definition | Insertion | Edit | None:
+    """What a statement does to a table; None if it is no such statement."""
+    if parts := match_outline(_CREATE, statement):
+        return _creation(spark, parts, tables)
+    if parts := match_outline(_DROP, statement):
+        known = [*tables, parts["table"]] if "if_exists" in parts else list(tables)
+        return Definition(_find(parts["table"], known, "TABLE_NOT_FOUND"), rows=None)
+
     framings = (match_outline(p, statement) for p in (_DELETE, _UPDATE, _INSERT, _TRUNCATE))
     if not (parts := next(filter(None, framings), None)):
         return None
@@ -97,21 +126,32 @@ def read_change(statement: str, tables: Mapping[str, DataFrame]) -> Insertion |
     table, with_clause = tables[name], _with_clause(parts.get("definitions"), name)
 
     if "query" in parts:
-        rows = run_sql(table.sparkSession, f"{with_clause} ({parts['query']}\n)", tables=tables)
+        rows = run_sql(spark, f"{with_clause} ({parts['query']}\n)", tables=tables)
         listed = _columns(split_at(parts["columns"], ","), table) if "columns" in parts else None
         return Insertion(name, _shaped(rows, listed or table.columns, table), "overwrite" in parts)
     if not parts.keys() & {"assignments", "condition"}:
         return Insertion(name, table.limit(0), replaces=True)
-    values = _values(parts["assignments"], table) if "assignments" in parts else {}
     alias = parts.get("alias", quote_identifier(name))
+    values = _values(parts["assignments"], table, alias) if "assignments" in parts else {}
     return Edit(name, alias, parts.get("condition", "true"), values, with_clause, tables)
 
 
+def _creation(
+    spark: SparkSession, parts: Mapping[str, str], tables: Mapping[str, DataFrame]
+) -> Definition:
+    name = _find(parts["table"], [*tables, parts["table"].strip("`")], "INVALID_TABLE_NAME")
+    if name in tables and "replace" not in parts:
+        raise FleetError("TABLE_EXISTS", name)
+    if "query" in parts:
+        return Definition(name, run_sql(spark, f"({parts['query']}\n)", tables=tables))
+    return Definition(name, small_table(spark, [], parts["columns"]))
+
+
 def _with_clause(definitions: str | None, target: str) -> str:
     """Dialects disagree on what is changed when the clause reuses the target's name."""
     if definitions is None:
         return ""
-    defined = (match_outline(_DEFINITION, part) for part in split_at(definitions, ","))
+    defined = (match_outline(_NAMED_QUERY, part) for part in split_at(definitions, ","))
     if any(_means(parts["name"], target) for parts in defined if parts):
         raise FleetError("AMBIGUOUS_TARGET", f"the WITH clause also defines {target}")
     return f"WITH {definitions}"
@@ -127,9 +167,9 @@ def _shaped(rows: DataFrame, listed: Sequence[str], table: DataFrame) -> DataFra
     )
 
 
-def _values(assignments: str, table: DataFrame) -> dict[str, str]:
+def _values(assignments: str, table: DataFrame, alias: str) -> dict[str, str]:
     parts = [match_outline(_ASSIGNMENT, assignment) for assignment in split_at(assignments, ",")]
-    if not all(parts):
+    if not all(part and _means(part.get("owner", alias), alias.strip("`")) for part in parts):
         raise FleetError("INVALID_ASSIGNMENT", assignments.strip())
     names = _columns([part["column"] for part in parts], table)
     return {name: part["value"] for name, part in zip(names, parts)}

@@ -12,6 +12,9 @@ from enum import Enum, auto
 
 from fleetframe.errors import FleetError
 
+# A plain or quoted name, as it appears in an outline.
+NAME = r"(?:\w++|`++)"
+
 _OPENING = re.compile(r"""--|/\*|\b[rR]['"]|['"`]""")
 _COMMENT_MARK = re.compile(r"/\*|\*/")
 # As in Spark, a backslash at the end of a line carries a comment on to the next.
@@ -59,9 +62,14 @@ def without_comments(text: str) -> str:
 
 
 def outline(text: str) -> str:
-    """The text at equal length, with comments blank, and what is quoted or in brackets masked."""
-    fillers = {_Kind.COMMENT: " ", _Kind.QUOTED: "_"}
-    code = "".join(fillers[k] * len(part) if k in fillers else part for k, part in _scan(text))
+    """The text at equal length, with comments blank and other nested parts masked.
+
+    What is quoted becomes a run of its quote mark, and what is in brackets a run of ``_``.
+    """
+    code = "".join(
+        part if kind is _Kind.CODE else (part[-1] if kind is _Kind.QUOTED else " ") * len(part)
+        for kind, part in _scan(text)
+    )
     pieces, depth = [], 0
     for piece in re.split(r"([()])", code):
         depth -= piece == ")"

@@ -68,9 +68,12 @@ def test_a_faulty_script_is_refused_before_it_changes_anything(dataset):
         "INSERT INTO t (a, A) VALUES (1, 2)": "COLUMN_NAMED_TWICE",
         "INSERT INTO t (a) VALUES (1, 2)": "WRONG_NUMBER_OF_VALUES",
         "INSERT INTO t (c) VALUES (1)": "COLUMN_NOT_FOUND",
+        "CREATE TABLE T AS SELECT 1 AS a": "TABLE_EXISTS",
+        "DROP TABLE other": "TABLE_NOT_FOUND",
     }
     assert run(dataset, *refused) == list(refused.values())
-    assert all(run(dataset, "DELETE FROM t WHERE", "DELETE FROM t LIMIT 1", "UPDATE t SET a = b"))
+    assert all(run(dataset, "DELETE FROM t WHERE", "DELETE FROM t LIMIT 1", "DELETE FROM t 'x'"))
+    assert all(run(dataset, "DELETE FROM t WHERE`none`", "UPDATE t SET a=b", "UPDATE t SET b.a=1"))
     assert len(dataset.versions()) == 1
 
 
@@ -98,6 +101,27 @@ def test_statements_do_what_they_do_in_another_database(dataset):
     assert dataset.require_latest().tables["t"].schema == schema
 
 
+def test_a_random_condition_is_drawn_once_for_every_row(dataset):
+    original = files_in_use(dataset)
+    assert run(dataset, "DELETE FROM`t`WHERE`a` = 0 AND rand() < 2") == [None]
+    assert rows(dataset.table("t")) == NUMBERS[1:] and not original & files_in_use(dataset)
+
+
+def test_scripts_make_and_drop_tables(dataset):
+    script = """
+        DROP TABLE IF EXISTS few;
+        CREATE TABLE few AS SELECT a FROM t WHERE a < 3;
+        CREATE OR REPLACE TABLE Few AS SELECT a * 2 AS twice FROM few;
+        CREATE TABLE `audit log` (note varchar(20), amount decimal(5, 2));
+        INSERT INTO `audit log` (note) SELECT max(b) FROM t;
+        DROP TABLE t
+    """
+    assert run(dataset, script) == [None]
+    tables = {name: rows(found) for name, found in dataset.tables().items()}
+    assert tables == {"few": [(0,), (2,), (4,)], "audit log": [("n9", None)]}
+    assert rows(dataset.table("t", dataset.versions()[0])) == NUMBERS
+
+
 def test_only_files_with_a_changed_row_are_rewritten(dataset):
     first, original = dataset.require_latest(), sorted(files_in_use(dataset))
     run(dataset, "DELETE FROM t WHERE a = 99; UPDATE t SET b = lower(b)")
@@ -113,6 +137,9 @@ def test_only_files_with_a_changed_row_are_rewritten(dataset):
     assert rows(dataset.table("t", first)) == NUMBERS
     assert [Path(path).name for path in dataset.superseded_files()] == original[1::2]
     assert dataset.superseded_folders() == []
+    for path in dataset.superseded_files():
+        Path(path).write_text("Spoilt for the test, to show that it is no longer opened.")
+    assert len(rows(dataset.table("t"))) == 40
 
     run(dataset, "DELETE FROM t WHERE a IN (0, 20)")
     assert dataset.superseded_folders() == [f"{dataset.root}/{first.tables['t'].folder}"]
