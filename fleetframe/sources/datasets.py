@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetframe.errors import FleetError
@@ -140,11 +140,11 @@ class Dataset:
 
         return dict(zip(tables, run_concurrently(self.spark, stage, tables)))
 
-    def stage_split(self, df: DataFrame, column: str) -> dict[str, StoredTable]:
+    def stage_split(self, df: DataFrame, column: str, *order: Column) -> dict[str, StoredTable]:
         """Stage one table per value of ``column`` in a single pass, named ``column=value``."""
         folder = self._replaceable_folder()
-        writer = df.hint("rebalance", column).write.partitionBy(column)
-        writer.parquet(f"{self.root}/{folder}", compression=COMPRESSION)
+        writer = df.hint("rebalance", column).sortWithinPartitions(column, *order).write
+        writer.parquet(f"{self.root}/{folder}", partitionBy=column, compression=COMPRESSION)
         schema = df.drop(column).schema.jsonValue()
         return {
             name: StoredTable(f"{folder}/{name}", schema)
