@@ -8,21 +8,31 @@ for its next occurrence.
 from __future__ import annotations
 
 import json
-import re
 import string
 from collections.abc import Sequence
+from itertools import batched, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from fleetframe.llm.bpe import BYTE_OF
-from fleetframe.llm.tokenizer_files import MEMO_WORDS, Encoder, library_encoder, memoized, pack_ids
+from fleetframe.llm.tasks import utf8_values
+from fleetframe.llm.tokenizer_files import (
+    ID_TYPE,
+    MEMO_WORDS,
+    WORDS_PER_CALL,
+    Encoder,
+    MemoEncoder,
+    library_encoder,
+    pack_ids,
+)
 
 # A text is cut where a byte of the first kind is followed by one of the second.
 _CUTS = (
     (bytes(range(0x21, 0x100)), string.whitespace.encode()),
-    (string.ascii_letters.encode(), b".,;:!?"),
+    (string.ascii_letters.encode(), b".,;:!?\"()*#$%&+=/-"),
 )
 # For each byte, one bit for each of those cuts that it may stand before, and after.
 _BEFORE_CUT, _AFTER_CUT = (
@@ -33,30 +43,52 @@ _BEFORE_CUT, _AFTER_CUT = (
 _WIDE_SPACES = [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "\u180e"]
 _WIDE_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:]) for space in _WIDE_SPACES]
 
-# A word of Latin or Cyrillic letters, which the pre-tokeniser leaves in one piece.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+")
+# A space and Latin or Cyrillic letters, which the pre-tokeniser leaves in one piece.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
 _SPELLING = {byte: character for character, byte in BYTE_OF.items()}
+_WORD_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
 def exact_encoder(definition: str, memo_words: int = MEMO_WORDS) -> Encoder:
     """The ids of :func:`library_encoder`, through a memo if the tokenizer's definition allows."""
     if not _may_be_cut(json.loads(definition)):
         return library_encoder(definition)
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    merge = tokenizer.model.tokenize
-
-    def ids_of(part: bytes) -> list[int]:
+    return MemoEncoder(cut_into_parts, _PartEncoder(definition), memo_words)
+
+
+class _PartEncoder:
+    """Encodes the parts that the memo lacks. Plain words, which are most of them, share calls."""
+
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._merger = Tokenizer(self._tokenizer.model)
+        vocabulary = self._merger.get_vocab()
+        self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        space = _SPELLING[ord(" ")]
+        self._opens_word[[n for token, n in vocabulary.items() if token.startswith(space)]] = True
+
+    def __call__(self, parts: Sequence[bytes]) -> list[bytes]:
+        texts = pa.array(parts, pa.binary()).view(pa.string())
+        is_plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(False).tolist()
+        calls = batched(compress(parts, is_plain), WORDS_PER_CALL)
+        plain = (ids for words in calls for ids in self._together(words))
+        return [next(plain) if found else self._alone(p) for p, found in zip(parts, is_plain)]
+
+    def _alone(self, part: bytes) -> bytes:
         text = part.decode(errors="replace")
-        if _PLAIN_WORD.fullmatch(text):
-            return [token.id for token in merge(part.decode("latin-1").translate(_SPELLING))]
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    def encode_parts(parts: Sequence[bytes]) -> list[bytes]:
-        return [pack_ids(ids_of(part)) for part in parts]
+        return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    return memoized(cut_into_parts, encode_parts, memo_words)
+    def _together(self, words: Sequence[bytes]) -> list[bytes]:
+        """Merge the words as one. That is exact if each still opens a token afterwards."""
+        spelt = b"".join(words).decode("latin-1").translate(_SPELLING)
+        ids = np.array(self._merger.encode_batch_fast([spelt])[0].ids, ID_TYPE)
+        borders = np.append(np.flatnonzero(self._opens_word[ids]), len(ids)) * ID_TYPE.itemsize
+        if len(borders) != len(words) + 1:
+            return list(map(self._alone, words))
+        buffers = [None, pa.py_buffer(borders), pa.py_buffer(ids)]
+        return utf8_values(pa.Array.from_buffers(pa.large_binary(), len(words), buffers))
 
 
 def cut_into_parts(texts: pa.StringArray) -> pa.ListArray:
@@ -83,7 +115,8 @@ def _may_be_cut(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     return (
         settings["normalizer"] is None
-        and not settings["model"].get("dropout")
+        and settings["model"].get("type") == "BPE"
+        and not any(map(settings["model"].get, _WORD_OPTIONS))
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
@@ -95,4 +128,4 @@ def _is_self_contained(token: dict) -> bool:
     """Whether an added token always lies within one part, which is then no plain word."""
     looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
     is_uncut = len(cut_into_parts(pa.array([token["content"]]))[0]) == 1
-    return is_uncut and not looks_around and not _PLAIN_WORD.fullmatch(token["content"] + "a")
+    return is_uncut and not looks_around and not f"{token['content'].lstrip(' ')}a".isalpha()

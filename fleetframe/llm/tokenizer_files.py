@@ -21,6 +21,7 @@ from fleetframe.sources.filesystem import Files
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MEMO_WORDS = 1_000_000
+MEMO_BYTES = 64 << 20
 WORDS_PER_CALL = 256
 # The more text is encoded at once, the smaller the share of distinct words in it.
 ENCODING_SLICE_BYTES = 8 << 20
@@ -100,31 +101,49 @@ def word_by_word(
     """
     if encode([_SPACING_PROBE]) != [b"".join(encode(_SPACING_PROBE.split()))]:
         raise FleetError("TOKENIZER_KEEPS_SPACES", "it cannot encode word by word")
-    return memoized(pc.ascii_split_whitespace, encode_words or encode, memo_words)
+    return MemoEncoder(pc.ascii_split_whitespace, encode_words or encode, memo_words)
 
 
-def memoized(
-    cut: Callable[[pa.StringArray], pa.ListArray], encode_words: Encoder, memo_words: int
-) -> Encoder:
+class MemoEncoder:
     """An encoder that cuts texts into words, and joins their ids from a memo.
 
-    A full memo forgets its newer half, as common words tend to come early.
+    The memo is two Arrow arrays, which take a fraction of the memory of a dict. When it is full it
+    forgets its newer half, as common words tend to come early.
     """
-    memo: dict[bytes, bytes] = {}
-
-    def encode_texts(texts: Sequence[bytes]) -> list[bytes]:
-        if len(memo) > memo_words:
-            for _ in range(len(memo) - memo_words // 2):
-                memo.popitem()
-        split = cut(pa.array(texts, pa.binary()).view(pa.string()))
-        coded = split.flatten().dictionary_encode()
-        words = utf8_values(coded.dictionary)
-        ids = list(map(memo.get, words))
-        unknown = [at for at, found in enumerate(ids) if found is None]
-        for at, found in zip(unknown, encode_words([words[at] for at in unknown])):
-            ids[at] = memo[words[at]] = found
-        in_order = pa.array(ids, pa.binary()).take(coded.indices)
-        by_text = pa.ListArray.from_arrays(split.offsets, in_order)
-        return utf8_values(pc.binary_join(by_text, b""))
-
-    return encode_texts
+
+    def __init__(
+        self, cut: Callable[[pa.StringArray], pa.ListArray], encode_words: Encoder, memo_words: int
+    ) -> None:
+        self._cut, self._encode_words, self._memo_words = cut, encode_words, memo_words
+        self._words = self._ids = pa.array([], pa.binary())
+
+    def __call__(self, texts: Sequence[bytes]) -> list[bytes]:
+        while self._is_full():
+            older_half = slice(len(self._words) // 2)
+            self._words, self._ids = self._words[older_half], self._ids[older_half]
+        encoded = self._encode(pa.array(texts, pa.binary()).view(pa.string()))
+        # Arrow would otherwise keep what it has freed, for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return encoded
+
+    def _is_full(self) -> bool:
+        size = self._words.nbytes + self._ids.nbytes
+        return len(self._words) > self._memo_words or size > MEMO_BYTES
+
+    def _encode(self, texts: pa.StringArray) -> list[bytes]:
+        split = self._cut(texts)
+        coded = split.flatten().view(pa.binary()).dictionary_encode()
+        in_order = self._look_up(coded.dictionary).take(coded.indices)
+        return utf8_values(pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b""))
+
+    def _look_up(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of distinct words. Being the fewer, they are hashed, and the memo probes."""
+        entries, known = np.full(len(words) + 1, -1, np.int32), len(self._words)
+        entries[pc.index_in(self._words, words).fill_null(len(words))] = np.arange(known)
+        unknown = np.flatnonzero(entries[:-1] < 0)
+        entries[unknown] = known + np.arange(len(unknown))
+        new_words = words.take(unknown)
+        new_ids = pa.array(self._encode_words(utf8_values(new_words)), pa.binary())
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(entries[:-1])
