@@ -86,9 +86,11 @@ def _locked_pairs(
         values, basis, images = _rayleigh_ritz(basis, images)
         residuals = _without(images - basis * values, locked)
         largest = max(largest, values[0])
+        # Only the products' rounding leaves residuals within the search space. None can be smaller.
+        precision = max(TOLERANCE * largest, 2 * np.linalg.norm(basis.T @ residuals, 2))
 
         done, may_hide_copies = 0, False
-        is_converged = np.linalg.norm(residuals, axis=0) <= TOLERANCE * largest
+        is_converged = np.linalg.norm(residuals, axis=0) <= precision
         while done < len(values) and is_converged[done] and not may_hide_copies:
             if values[done] <= RESOLUTION * largest:
                 return

@@ -56,6 +56,16 @@ def test_eigenpairs_reach_double_precision(name):
     assert max(widths) <= 8
 
 
+def test_rounding_in_the_products_does_not_stall_the_search():
+    matrix, random = matrix_with(SPECTRA["falling"]), np.random.default_rng(4)
+
+    def rounded(columns):
+        return matrix @ columns * (1 + 1e-12 * random.standard_normal(columns.shape))
+
+    values, _ = leading_eigenpairs(rounded, len(matrix), wanted=8)
+    assert values == pytest.approx(SPECTRA["falling"][:8], rel=1e-11)
+
+
 def test_a_wide_covariance_is_never_seen_whole():
     values, _, widths = products_needed(matrix_with(1 / np.arange(1, 1001)), wanted=4, block=4)
     assert values == pytest.approx([1, 1 / 2, 1 / 3, 1 / 4], rel=1e-13)
