@@ -76,13 +76,15 @@ def write_token_shards(
     sequence_length: int = SEQUENCE_LENGTH,
     sequences_per_batch: int = SEQUENCES_PER_BATCH,
     by_word: bool = False,
+    shard_documents: int | None = None,
 ) -> DataFrame:
     """Write ``documents (doc_id, text)`` to a new shared folder, and return its manifest.
 
     Each text is encoded whole by the tokenizers library and followed by ``end_id``, which also
     fills the padding. A null or empty text is that id alone. Null ids come first, equal ids go by
     text, and repeated rows are all written. No rows give a manifest without shards. ``by_word``
-    speeds up tokenizers that drop white space.
+    speeds up tokenizers that drop white space. A shard takes about ``shard_documents`` documents;
+    by default their number follows the session's settings for shuffles.
 
     Every attempt of a task writes a file of its own name. The manifest, written last, lists those
     of the attempts that succeeded, so whatever a lost executor leaves behind is never read.
@@ -111,7 +113,8 @@ def write_token_shards(
 
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     # How texts begin keeps their order, and lets many rows with one id or none span shards.
-    ranges = texts.repartitionByRange("doc_id", F.substring("text", 1, _BOUNDARY_CHARS))
+    n_shards = [texts.count() // shard_documents + 1] if shard_documents else []
+    ranges = texts.repartitionByRange(*n_shards, "doc_id", F.substring("text", 1, _BOUNDARY_CHARS))
     in_order = ranges.sortWithinPartitions("doc_id", "text")
     shards = in_order.mapInArrow(write, _MANIFEST_SCHEMA)
     shards.repartition(1).write.parquet(f"{folder}/{MANIFEST}")

@@ -91,3 +91,10 @@ def test_no_rows_and_no_overwriting(spark, documents, tmp_path):
     assert read_token_documents(spark, str(tmp_path)).isEmpty()
     with pytest.raises(FleetError, match="PATH_EXISTS"):
         write_token_shards(documents(), str(tmp_path), path, 2)
+
+
+def test_shards_can_be_sized(documents, tmp_path):
+    given = documents(*((n, "some words") for n in range(95)))
+    folder, tokenizer = f"{tmp_path}/tokens", tokenizer_path(TOKENIZER)
+    manifest = write_token_shards(given, folder, tokenizer, END_ID, shard_documents=32)
+    assert rows(manifest, "n_documents") == [(31,), (32,), (32,)]
