@@ -155,18 +155,19 @@ class _OpenElements:
 
 def _child(parent: Element, tag: str, attributes: str, number: int, is_block: bool) -> Element:
     (mark, cues), hidden = read_element(tag, attributes)
-    changes = {
-        "tag": tag,
-        "unseen": parent.unseen or hidden or tag in _UNSEEN,
-        "link": parent.link or (tag == "a" and "href" in attributes.lower()),
-    }
-    if is_block:
-        changes |= {"block_tag": tag, "containers": (number, *parent.containers[:4])}
     # The parts of an article are often named after it, and are no regions of their own.
     if mark and not (mark == NAMED and parent.mark == ARTICLE):
-        outer_cues = tuple(map(max, parent.outer_cues, parent.cues, cues))
-        changes |= {"region": number, "mark": mark, "outer_cues": outer_cues}
-        changes |= {"cued": 0, "cues": _NO_CUES}
+        setting = number, mark, 0, _NO_CUES, tuple(map(max, parent.outer_cues, parent.cues, cues))
     elif any(cues):
-        changes |= {"cued": number, "cues": tuple(map(max, parent.cues, cues))}
-    return parent._replace(**changes)
+        cues = tuple(map(max, parent.cues, cues))
+        setting = parent.region, parent.mark, number, cues, parent.outer_cues
+    else:
+        setting = parent.region, parent.mark, parent.cued, parent.cues, parent.outer_cues
+    return Element(
+        tag,
+        tag if is_block else parent.block_tag,
+        (number, *parent.containers[:4]) if is_block else parent.containers,
+        *setting,
+        parent.unseen or hidden or tag in _UNSEEN,
+        parent.link or (tag == "a" and "href" in attributes.lower()),
+    )

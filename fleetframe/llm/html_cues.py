@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 # How plainly an element claims to hold the main text.
@@ -58,21 +58,25 @@ class Evidence(NamedTuple):
 
 def read_element(tag: str, attributes: str) -> tuple[Evidence, bool]:
     """What an opening tag suggests, and whether it hides its content."""
+    by_tag = _BY_TAG.get(tag, _NO_EVIDENCE)
     if not attributes or tag in ("html", "body"):
-        return _evidence(tag, ""), False
+        return by_tag, False
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    return _evidence(tag, labels), hidden
+    labels = " ".join([values.get(name, "") for name in ("class", "id", "role")]).split()
+    names = [{word.lower() for word in _NAME_WORD.findall(label)} for label in labels]
+    telling = [words for words in names if words & _KNOWN_NAMES]
+    return _evidence(tag, telling) if telling else by_tag, hidden
 
 
-@lru_cache(maxsize=4096)
-def _evidence(tag: str, labels: str) -> Evidence:
-    names = [{word.lower() for word in _NAME_WORD.findall(label)} for label in labels.split()]
-
+def _evidence(tag: str, names: list[set[str]]) -> Evidence:
     def strength(words: frozenset[str]) -> float:
         return max((len(n & _KNOWN_NAMES) / len(n) for n in names if n & words), default=0.0)
 
     mark = {"article": ARTICLE, "main": MAIN}.get(tag, NAMED * (strength(MAIN_NAMES) == 1))
     by_tag = (float(tag in tags) for tags in TAG_CUES.values())
     return Evidence(mark, (*by_tag, *map(strength, _CUE_WORDS)))
+
+
+_NO_EVIDENCE = _evidence("", [])
+_BY_TAG = {tag: _evidence(tag, []) for tag in chain(("article", "main"), *TAG_CUES.values())}
