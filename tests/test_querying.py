@@ -14,7 +14,7 @@ from fleetframe.operators.lateral import apply_table_function, split_statements
 from fleetframe.operators.per_server import ServerQuery
 from fleetframe.operators.sql import run_sql
 from fleetframe.plans.querying.queries import fanout_query, per_server_sql_job
-from tests.comparison import assert_same_result, rows, run_in_duckdb
+from tests.comparison import assert_same_result, physical_plan, rows, run_in_duckdb
 
 
 @pytest.fixture
@@ -244,3 +244,21 @@ def test_suspects_that_fail_are_tried_singly_and_shared_rows_stored_once(table,
     assert rows(outcome.errors, *keys) == [(server, poll) for server, poll, n in polls if not n]
     assert [size for size, _ in tried if size > 1] == [60]
     assert tried[0][1].count() == 4
+
+
+def test_only_a_large_server_is_spread_over_tasks(table, monkeypatch):
+    monkeypatch.setattr("fleetframe.operators.per_server.ROWS_PER_TASK", 3)
+    numbers = table("server_id long, n int", (1, 1), (1, 2), *((2, n) for n in range(5)))
+    plans, on_range = {}, ServerQuery._on_range
+
+    def recording(query, numbers, *stored):
+        found = on_range(query, numbers, *stored)
+        plans[numbers[0]] = physical_plan(found)
+        return found
+
+    monkeypatch.setattr(ServerQuery, "_on_range", recording)
+    text = "SELECT count(b.n) AS followed FROM t a LEFT JOIN t b ON b.n = a.n + 1"
+    outcome = ServerQuery(text, {"t": numbers}).run(numbers.select("server_id").distinct())
+
+    assert rows(outcome.rows) == [(1, 1), (2, 4)]
+    assert " Exchange" not in plans[1] and " Exchange" in plans[2]
