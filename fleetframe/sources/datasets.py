@@ -140,10 +140,17 @@ class Dataset:
 
         return dict(zip(tables, run_concurrently(self.spark, stage, tables)))
 
-    def stage_split(self, df: DataFrame, column: str, *order: Column) -> dict[str, StoredTable]:
-        """Stage one table per value of ``column`` in a single pass, named ``column=value``."""
+    def stage_split(
+        self, df: DataFrame, column: str, *order: Column, page_rows: int | None = None
+    ) -> dict[str, StoredTable]:
+        """Stage one table per value of ``column`` in a single pass, named ``column=value``.
+
+        A reader who filters by ``order`` can skip pages, the more exactly the fewer rows they have.
+        """
         folder = self._replaceable_folder()
         writer = df.hint("rebalance", column).sortWithinPartitions(column, *order).write
+        if page_rows:
+            writer = writer.option("parquet.page.row.count.limit", page_rows)
         writer.parquet(f"{self.root}/{folder}", partitionBy=column, compression=COMPRESSION)
         schema = df.drop(column).schema.jsonValue()
         return {
