@@ -1,9 +1,10 @@
 """Apply follow-up SQL to a stored dataset, such as masking data after a copy.
 
 A script is any number of Spark SQL statements, separated by semicolons, that see the dataset's
-tables by name. ``DELETE``, ``UPDATE``, ``INSERT`` and ``TRUNCATE TABLE`` change a table, the first
-three also after a ``WITH`` clause. ``CREATE TABLE`` and ``DROP TABLE`` add one to the dataset and
-take one out. Any other statement is a query, whose rows are kept; see :func:`script_results`.
+tables by name. ``DELETE``, ``UPDATE``, ``INSERT``, ``MERGE`` and ``TRUNCATE TABLE`` change a
+table's rows, the first four also after a ``WITH`` clause. ``CREATE``, ``ALTER`` and ``DROP TABLE``
+change which tables and columns there are. ``BEGIN TRANSACTION``, ``COMMIT`` and ``ROLLBACK`` group
+changes. Any other statement is a query, whose rows are kept; see :func:`script_results`.
 
 Only the files in which a row changes are rewritten.
 """
@@ -12,17 +13,23 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
 from fleetframe.errors import WORK_ERRORS, FleetError, describe
 from fleetframe.operators.sql import free_names, query_text, run_sql
-from fleetframe.operators.sql_changes import Definition, Edit, Insertion, read_change
-from fleetframe.operators.sql_outline import split_script, without_comments
-from fleetframe.sources.copy_on_write import stage_addition, stage_edit, stage_replacement
+from fleetframe.operators.sql_changes import Definition, Edit, Insertion, Widening, read_change
+from fleetframe.operators.sql_merge import Merge, read_merge
+from fleetframe.operators.sql_outline import NAME, match_outline, split_script, without_comments
+from fleetframe.sources.copy_on_write import (
+    stage_addition,
+    stage_edit,
+    stage_replacement,
+    stage_rewrite,
+)
 from fleetframe.sources.datasets import Dataset
 from fleetframe.sources.filesystem import Files
 
@@ -31,6 +38,10 @@ log = logging.getLogger(__name__)
 POST_SCRIPT_ERROR = "POST_SCRIPT_ERROR"
 
 _PATH_ENTRY = re.compile(r"(?is)(?:file|folder):(.+)")
+_TRANSACTION = re.compile(
+    r"(?is)\s*(?:(?P<begin>BEGIN|START)|(?P<commit>COMMIT)|(?P<rollback>ROLLBACK))"
+    rf"(?:\s+WORK|\s+TRAN(?:SACTION)?(?:\s+{NAME})?)?\s*"
+)
 
 
 class ErrorPolicy(StrEnum):
@@ -61,18 +72,22 @@ def apply_scripts(
     """Run scripts in order, each on the result of those before it.
 
     An entry is SQL text, ``FILE:<path>`` or ``FOLDER:<path>``. A folder stands for all files below
-    it, ordered by file name. Each statement takes effect wholly or not at all. One that fails ends
-    its script, and what was done before it stays. Of a script with an unclosed comment, quote or
-    bracket, nothing runs.
+    it, ordered by file name. Each statement or transaction takes effect wholly or not at all. A
+    statement that fails ends its script, and what was committed before it stays. A transaction that
+    its script leaves open fails. Of a script with an unclosed comment, quote or bracket, nothing
+    runs.
     """
     policy, results = ErrorPolicy(policy), _results_of(dataset)
     outcomes, kept, error_code = [], {}, None
     for order, (text, path) in enumerate(_expand(Files(dataset.spark), scripts)):
         script, error_text = path or text, None
         try:
-            for number, statement in enumerate(split_script(query_text(dataset.spark, text, path))):
-                if (rows := _apply(dataset, without_comments(statement))) is not None:
+            statements = split_script(query_text(dataset.spark, text, path))
+            connection = _Connection(dataset)
+            for number, statement in enumerate(statements):
+                if (rows := connection.execute(without_comments(statement))) is not None:
                     kept[f"{order}.{number}"] = results.stage(rows)
+            connection.close()
             log.info("Script %d succeeded: %s", order, script)
         except WORK_ERRORS as error:
             error_text = describe(error)
@@ -105,33 +120,70 @@ def _expand(files: Files, entries: Iterable[str]) -> Iterator[tuple[str | None,
             yield None, named[1]
 
 
-def _apply(dataset: Dataset, statement: str) -> DataFrame | None:
-    """Carry out a change, or return the rows of a query."""
-    version = dataset.require_latest()
-    tables = {name: dataset.table(name, version) for name in version.tables}
-    if (change := read_change(dataset.spark, statement, tables)) is None:
-        # In brackets it can only be a query, even if the dataset has no table left.
-        rows = run_sql(dataset.spark, f"({statement}\n)", tables=tables)
-        return rows.toDF(*free_names(rows.columns, taken=()))
-
-    after = dict(version.tables)
-    name, before = change.table, after.get(change.table)
-    if before and before.appended:
-        raise FleetError("APPEND_ONLY_TABLE", name)
-    match change:
-        case Definition(rows=None):
-            after.pop(name, None)
-        case Definition():
-            after[name] = dataset.stage(change.rows)
-        case Edit():
-            after[name] = stage_edit(dataset, before, change.affected, change.applied)
-        case Insertion(replaces=True):
-            after[name] = stage_replacement(dataset, before, change.rows)
-        case Insertion():
-            after[name] = stage_addition(dataset, before, change.rows)
-    if after != version.tables:
-        dataset.publish(after)
-    return None
+class _Connection:
+    """What one script sees of a dataset: its published tables, and the script's own changes.
+
+    A change is staged at once, and published unless a transaction is open. Transactions nest: only
+    the outermost COMMIT publishes, and a ROLLBACK ends them all.
+    """
+
+    def __init__(self, dataset: Dataset) -> None:
+        self._dataset, self._published = dataset, dataset.require_latest()
+        self._staged = dict(self._published.tables)
+        self._open_transactions = 0
+
+    def execute(self, statement: str) -> DataFrame | None:
+        """Carry out a change, or return the rows of a query."""
+        spark, version = self._dataset.spark, replace(self._published, tables=self._staged)
+        tables = {name: self._dataset.table(name, version) for name in version.tables}
+        if parts := match_outline(_TRANSACTION, statement):
+            self._control_transaction(parts)
+        elif change := read_merge(statement, tables) or read_change(spark, statement, tables):
+            self._stage(change)
+        else:
+            # In brackets it can only be a query, even if the dataset has no table left.
+            rows = run_sql(spark, f"({statement}\n)", tables=tables)
+            return rows.toDF(*free_names(rows.columns, taken=()))
+        if not self._open_transactions and self._staged != self._published.tables:
+            self._published = self._dataset.publish(self._staged)
+        return None
+
+    def close(self) -> None:
+        if self._open_transactions:
+            raise FleetError("UNCOMMITTED_TRANSACTION", "its changes were not published")
+
+    def _control_transaction(self, parts: Mapping[str, str]) -> None:
+        if "begin" in parts:
+            self._open_transactions += 1
+        elif not self._open_transactions:
+            raise FleetError("NO_TRANSACTION")
+        elif "commit" in parts:
+            self._open_transactions -= 1
+        else:
+            self._open_transactions, self._staged = 0, dict(self._published.tables)
+
+    def _stage(self, change: Definition | Widening | Insertion | Edit | Merge) -> None:
+        dataset, staged, name = self._dataset, self._staged, change.table
+        if (before := staged.get(name)) and before.appended:
+            raise FleetError("APPEND_ONLY_TABLE", name)
+        match change:
+            case Definition(rows=None):
+                staged.pop(name, None)
+            case Definition():
+                staged[name] = dataset.stage(change.rows)
+            case Widening():
+                staged[name] = replace(before, schema=change.schema.jsonValue())
+            case Edit():
+                staged[name] = stage_edit(dataset, before, change.affected, change.applied)
+            case Insertion(replaces=True):
+                staged[name] = stage_replacement(dataset, before, change.rows)
+            case Insertion():
+                staged[name] = stage_addition(dataset, before, change.rows)
+            case Merge():
+                if change.edits is not None:
+                    staged[name] = stage_rewrite(dataset, before, change.files, change.applied)
+                if change.additions is not None and not change.additions.isEmpty():
+                    staged[name] = stage_addition(dataset, staged[name], change.additions)
 
 
 def _results_of(dataset: Dataset) -> Dataset:

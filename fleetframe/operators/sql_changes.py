@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from fleetframe.errors import FleetError
 from fleetframe.functions.text import exact_column, quote_identifier
@@ -20,26 +20,30 @@ from fleetframe.operators.sql import run_sql
 from fleetframe.operators.sql_outline import NAME, match_outline, split_at
 from fleetframe.session import small_table
 
-_START = r"(?is)\s*(?:WITH\b(?P<definitions>.*?\))\s*)?"
-_TABLE = rf"\s*(?P<table>{NAME})\s*"
-_TARGET = rf"{_TABLE}(?:(?:AS\b\s*)?+(?!(?:SET|WHERE)\b)(?P<alias>{NAME})\s*)?"
-_WHERE = r"(?:\bWHERE\b(?P<condition>.*))?"
-_DELETE = re.compile(rf"{_START}DELETE\b(?:\s+FROM\b)?+{_TARGET}{_WHERE}")
-_UPDATE = re.compile(rf"{_START}UPDATE\b{_TARGET}SET\b(?P<assignments>.*?){_WHERE}")
+START = r"(?is)\s*(?:WITH\b(?P<definitions>.*?\))\s*)?"
+TABLE = rf"\s*(?P<table>{NAME})\s*"
+_TARGET = rf"{TABLE}(?:(?:AS\b\s*)?+(?!(?:SET|WHERE)\b)(?P<alias>{NAME})\s*)?"
+WHERE = r"(?:\bWHERE\b(?P<condition>.*))?"
+_DELETE = re.compile(rf"{START}DELETE\b(?:\s+FROM\b)?+{_TARGET}{WHERE}")
+_UPDATE = re.compile(rf"{START}UPDATE\b{_TARGET}SET\b(?P<assignments>.*?){WHERE}")
 _INSERT = re.compile(
-    rf"{_START}INSERT\b(?:\s+(?:INTO|(?P<overwrite>OVERWRITE))\b)?+(?:\s+TABLE\b)?+{_TABLE}"
+    rf"{START}INSERT\b(?:\s+(?:INTO|(?P<overwrite>OVERWRITE))\b)?+(?:\s+TABLE\b)?+{TABLE}"
     r"(?:\((?P<columns>_*)\)(?=\s*(?:\(|(?:SELECT|VALUES|WITH|TABLE|FROM)\b)))?(?P<query>.*)"
 )
-_TRUNCATE = re.compile(rf"(?is)\s*TRUNCATE\s+TABLE\b{_TABLE}")
+_TRUNCATE = re.compile(rf"(?is)\s*TRUNCATE\s+TABLE\b{TABLE}")
 _CREATE = re.compile(
-    rf"(?is)\s*CREATE\s+(?P<replace>OR\s+REPLACE\s+)?TABLE\b{_TABLE}"
+    rf"(?is)\s*CREATE\s+(?P<replace>OR\s+REPLACE\s+)?TABLE\b{TABLE}"
     r"(?:\((?P<columns>_+)\)\s*|AS\b(?P<query>.*))"
 )
-_DROP = re.compile(rf"(?is)\s*DROP\s+TABLE\b(?P<if_exists>\s+IF\s+EXISTS\b)?{_TABLE}")
+_DROP = re.compile(rf"(?is)\s*DROP\s+TABLE\b(?P<if_exists>\s+IF\s+EXISTS\b)?{TABLE}")
+_ALTER = re.compile(
+    rf"(?is)\s*ALTER\s+TABLE\b{TABLE}(?:(?P<adds>ADD)\b(?:\s+COLUMNS?\b)?+|DROP\s+COLUMNS?\b)"
+    r"\s*+(?P<bracket>\()?+(?P<columns>.*)(?(bracket)\)\s*)"
+)
 _ASSIGNMENT = re.compile(rf"(?s)\s*(?:(?P<owner>{NAME})\.)?(?P<column>{NAME})\s*=(?P<value>.*)")
 _NAMED_QUERY = re.compile(rf"(?is)\s*(?:RECURSIVE\b\s*)?(?P<name>{NAME}).*")
 
-_GIVEN_ROWS = "_given_rows"
+GIVEN_ROWS = "_given_rows"
 _NEW_VALUES = "_new_values"
 
 
@@ -51,6 +55,14 @@ class Definition:
     rows: DataFrame | None
 
 
+@dataclass(frozen=True)
+class Widening:
+    """A table's ``schema`` with further columns, which are null in all rows that it holds."""
+
+    table: str
+    schema: StructType
+
+
 @dataclass(frozen=True)
 class Insertion:
     """``rows`` with the table's columns, to be added to it or else to replace all that it holds."""
@@ -81,7 +93,7 @@ class Edit:
         """
         applies = f"({self.condition}\n)"
         matching = self._select("*", rows, applies)
-        if not matching._jdf.queryExecution().analyzed().deterministic():
+        if not is_deterministic(matching):
             return rows
         if not self.values:
             return matching
@@ -105,41 +117,43 @@ class Edit:
         return self._select(changes, rows, "true").select(columns)
 
     def _select(self, columns: str, rows: DataFrame, where: str) -> DataFrame:
-        query = f"{self.with_clause} SELECT {columns} FROM {_GIVEN_ROWS} {self.alias} WHERE {where}"
-        return run_sql(rows.sparkSession, query, tables={**self.tables, _GIVEN_ROWS: rows})
+        query = f"{self.with_clause} SELECT {columns} FROM {GIVEN_ROWS} {self.alias} WHERE {where}"
+        return run_sql(rows.sparkSession, query, tables={**self.tables, GIVEN_ROWS: rows})
 
 
 def read_change(
     spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]
-) -> Definition | Insertion | Edit | None:
+) -> Definition | Widening | Insertion | Edit | None:
     """What a statement does to a table; None if it is no such statement."""
     if parts := match_outline(_CREATE, statement):
         return _creation(spark, parts, tables)
+    if parts := match_outline(_ALTER, statement):
+        return _alteration(spark, parts, tables)
     if parts := match_outline(_DROP, statement):
         known = [*tables, parts["table"]] if "if_exists" in parts else list(tables)
-        return Definition(_find(parts["table"], known, "TABLE_NOT_FOUND"), rows=None)
+        return Definition(find_name(parts["table"], known, "TABLE_NOT_FOUND"), rows=None)
 
     framings = (match_outline(p, statement) for p in (_DELETE, _UPDATE, _INSERT, _TRUNCATE))
     if not (parts := next(filter(None, framings), None)):
         return None
-    name = _find(parts["table"], list(tables), "TABLE_NOT_FOUND")
-    table, with_clause = tables[name], _with_clause(parts.get("definitions"), name)
+    name = find_name(parts["table"], list(tables), "TABLE_NOT_FOUND")
+    table, with_clause = tables[name], leading_clause(parts.get("definitions"), name)
 
     if "query" in parts:
         rows = run_sql(spark, f"{with_clause} ({parts['query']}\n)", tables=tables)
-        listed = _columns(split_at(parts["columns"], ","), table) if "columns" in parts else None
+        listed = named_columns(split_at(parts["columns"], ","), table) if "columns" in parts else None
         return Insertion(name, _shaped(rows, listed or table.columns, table), "overwrite" in parts)
     if not parts.keys() & {"assignments", "condition"}:
         return Insertion(name, table.limit(0), replaces=True)
     alias = parts.get("alias", quote_identifier(name))
-    values = _values(parts["assignments"], table, alias) if "assignments" in parts else {}
+    values = assigned_values(parts["assignments"], table, alias) if "assignments" in parts else {}
     return Edit(name, alias, parts.get("condition", "true"), values, with_clause, tables)
 
 
 def _creation(
     spark: SparkSession, parts: Mapping[str, str], tables: Mapping[str, DataFrame]
 ) -> Definition:
-    name = _find(parts["table"], [*tables, parts["table"].strip("`")], "INVALID_TABLE_NAME")
+    name = find_name(parts["table"], [*tables, parts["table"].strip("`")], "INVALID_TABLE_NAME")
     if name in tables and "replace" not in parts:
         raise FleetError("TABLE_EXISTS", name)
     if "query" in parts:
@@ -147,12 +161,29 @@ def _creation(
     return Definition(name, small_table(spark, [], parts["columns"]))
 
 
-def _with_clause(definitions: str | None, target: str) -> str:
+def _alteration(
+    spark: SparkSession, parts: Mapping[str, str], tables: Mapping[str, DataFrame]
+) -> Definition | Widening:
+    """A dropped column's values leave the table's files, so adding it again cannot revive them."""
+    name = find_name(parts["table"], list(tables), "TABLE_NOT_FOUND")
+    table = tables[name]
+    if "adds" in parts:
+        schema = StructType([*table.schema, *small_table(spark, [], parts["columns"]).schema])
+        if len({column.lower() for column in schema.names}) < len(schema):
+            raise FleetError("COLUMN_EXISTS", parts["columns"].strip())
+        return Widening(name, schema)
+    dropped = named_columns(split_at(parts["columns"], ","), table)
+    if not (kept := [exact_column(column) for column in table.columns if column not in dropped]):
+        raise FleetError("NO_COLUMN_LEFT", name)
+    return Definition(name, table.select(kept))
+
+
+def leading_clause(definitions: str | None, target: str) -> str:
     """Dialects disagree on what is changed when the clause reuses the target's name."""
     if definitions is None:
         return ""
     defined = (match_outline(_NAMED_QUERY, part) for part in split_at(definitions, ","))
-    if any(_means(parts["name"], target) for parts in defined if parts):
+    if any(means(parts["name"], target) for parts in defined if parts):
         raise FleetError("AMBIGUOUS_TARGET", f"the WITH clause also defines {target}")
     return f"WITH {definitions}"
 
@@ -167,36 +198,46 @@ def _shaped(rows: DataFrame, listed: Sequence[str], table: DataFrame) -> DataFra
     )
 
 
-def _values(assignments: str, table: DataFrame, alias: str) -> dict[str, str]:
+def assigned_values(assignments: str, table: DataFrame, alias: str) -> dict[str, str]:
     parts = [match_outline(_ASSIGNMENT, assignment) for assignment in split_at(assignments, ",")]
-    if not all(part and _means(part.get("owner", alias), alias.strip("`")) for part in parts):
+    if not all(part and means(part.get("owner", alias), alias.strip("`")) for part in parts):
         raise FleetError("INVALID_ASSIGNMENT", assignments.strip())
-    names = _columns([part["column"] for part in parts], table)
+    names = named_columns([part["column"] for part in parts], table)
     return {name: part["value"] for name, part in zip(names, parts)}
 
 
+def is_deterministic(rows: DataFrame) -> bool:
+    return rows._jdf.queryExecution().analyzed().deterministic()
+
+
+def is_comparable(field: StructField) -> bool:
+    """Whether two values of the column are the same whenever Spark finds them equal."""
+    kind = field.dataType.simpleString()
+    return not ("<" in kind or "collate" in kind or kind == "variant")
+
+
 def _may_differ(field: StructField, value: str) -> str:
     """Values that cannot be compared exactly, or do not fit the column, count as changed."""
     kind, column = field.dataType.simpleString(), quote_identifier(field.name)
-    if "<" in kind or "collate" in kind or kind == "variant":
+    if not is_comparable(field):
         return "true"
     is_other = f"TRY_CAST(({value}\n) AS {kind}) IS DISTINCT FROM {column}"
     return f"if({column} IS NULL, ({value}\n) IS NOT NULL, {is_other})"
 
 
-def _columns(written: Sequence[str], table: DataFrame) -> list[str]:
-    names = [_find(name.strip(), table.columns, "COLUMN_NOT_FOUND") for name in written]
+def named_columns(written: Sequence[str], table: DataFrame) -> list[str]:
+    names = [find_name(name.strip(), table.columns, "COLUMN_NOT_FOUND") for name in written]
     if len(set(names)) < len(names):
         raise FleetError("COLUMN_NAMED_TWICE", ", ".join(names))
     return names
 
 
-def _find(written: str, names: Sequence[str], error_code: str) -> str:
+def find_name(written: str, names: Sequence[str], error_code: str) -> str:
     for name in names:
-        if _means(written, name):
+        if means(written, name):
             return name
     raise FleetError(error_code, written)
 
 
-def _means(written: str, name: str) -> bool:
+def means(written: str, name: str) -> bool:
     return written.lower() in (name.lower(), quote_identifier(name).lower())

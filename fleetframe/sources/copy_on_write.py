@@ -45,9 +45,16 @@ def stage_edit(
     The first pass finds those files. It reads just the columns and row groups that the condition
     needs, and collects one name per file. The second writes what ``applied`` makes of their rows.
     """
-    rows = dataset.read(table)
-    found = affected(rows.withColumn("_file_name", F.col(FILE_NAME))).select("_file_name")
-    names = [name for (name,) in found.distinct().collect()]
+    rows = dataset.read(table).withColumn("_file_name", F.col(FILE_NAME))
+    return stage_rewrite(dataset, table, affected(rows).select("_file_name"), applied)
+
+
+def stage_rewrite(
+    dataset: Dataset, table: StoredTable, file_names: DataFrame, applied: Transformation
+) -> StoredTable:
+    """The table with what ``applied`` makes of the rows of the named files, in place of those."""
+    names = [name for (name,) in file_names.distinct().collect()]
     if not names:
         return table
-    return stage_addition(dataset, table, applied(rows.where(is_among(FILE_NAME, names))), names)
+    rows = dataset.read(table).where(is_among(FILE_NAME, names))
+    return stage_addition(dataset, table, applied(rows), names)

@@ -143,3 +143,112 @@ def test_only_files_with_a_changed_row_are_rewritten(dataset):
 
     run(dataset, "DELETE FROM t WHERE a IN (0, 20)")
     assert dataset.superseded_folders() == [f"{dataset.root}/{first.tables['t'].folder}"]
+
+
+def test_statements_with_joins_do_what_they_do_in_another_database(dataset):
+    statements = [
+        "INSERT INTO t VALUES (1, 'n1'), (NULL, 'no key')",
+        "CREATE TABLE s AS SELECT * FROM"
+        " (VALUES (1, 'one'), (2, NULL), (3, 'gone'), (77, 'new'), (NULL, 'null')) v(a, b)",
+        "MERGE INTO t USING s ON t.a = s.a"
+        " WHEN MATCHED AND s.b = 'gone' THEN DELETE"
+        " WHEN MATCHED AND CASE WHEN s.a = 2 THEN true END THEN UPDATE SET a = -s.a"
+        " WHEN MATCHED THEN UPDATE SET b = s.b || ' when matched then delete'"
+        " WHEN NOT MATCHED AND s.a > 0 THEN INSERT VALUES (s.a, upper(s.b))"
+        " WHEN NOT MATCHED BY TARGET THEN INSERT (b) VALUES (s.b)"
+        " WHEN NOT MATCHED BY SOURCE AND t.a > 35 THEN DELETE"
+        " WHEN NOT MATCHED BY SOURCE AND t.a IS NULL THEN UPDATE SET b = 'orphan'",
+        "WITH more AS (SELECT a + 5 AS a, b FROM t WHERE a > 27)"
+        " MERGE INTO t AS x USING (SELECT * FROM more) AS y ON x.a = y.a"
+        " WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *",
+        "UPDATE t SET b = CASE WHEN s.b IS DISTINCT FROM t.b THEN s.b END FROM s WHERE s.a = t.a",
+        "UPDATE t SET b = CASE WHEN a IS NOT DISTINCT  FROM 5 THEN 'five' ELSE b END",
+        "DELETE FROM t USING s JOIN s AS twin ON twin.a >= s.a WHERE t.a = s.a + 10",
+    ]
+    with duckdb.connect() as other:
+        other.execute("CREATE TABLE t AS SELECT range AS a, 'n' || range AS b FROM range(40)")
+        for statement in statements:
+            assert run(dataset, statement) == [None], statement
+            expected = other.execute(statement).execute("FROM t ORDER BY ALL NULLS FIRST")
+            assert rows(dataset.table("t")) == expected.fetchall(), statement
+
+
+def test_the_target_may_be_one_of_the_joined_tables(dataset):
+    script = """
+        CREATE TABLE s AS SELECT a, upper(b) AS b FROM t WHERE a < 3 UNION SELECT 99, 'stray';
+        DELETE x FROM t AS x LEFT JOIN s ON s.a = x.a WHERE s.a IS NULL;
+        UPDATE x SET x.b = s.b FROM s LEFT JOIN t x ON s.a = x.a WHERE s.a > 1;
+        UPDATE t SET a = later.a * 10 FROM t INNER JOIN t later ON later.a = t.a + 1
+    """
+    assert run(dataset, script) == [None]
+    assert rows(dataset.table("t")) == [(2, "N2"), (10, "n0"), (20, "n1")]
+
+
+def test_a_doubtful_join_changes_nothing(dataset):
+    merge = "MERGE t USING (VALUES (1, 'x'), (1, 'n1')) s(a, b) ON t.a = s.a WHEN"
+    refused = {
+        f"{merge} MATCHED THEN UPDATE SET b = s.b": "AMBIGUOUS_MATCH",
+        f"{merge} MATCHED THEN INSERT *": "INVALID_MERGE_CLAUSE",
+        f"{merge} NOT MATCHED THEN DELETE": "INVALID_MERGE_CLAUSE",
+        f"{merge} NOT MATCHED THEN INSERT (a) VALUES (a, b)": "WRONG_NUMBER_OF_VALUES",
+        "DELETE t FROM t x WHERE x.a = 1": "AMBIGUOUS_TARGET",
+        "WITH t AS (SELECT 1 AS a) DELETE x FROM t x": "AMBIGUOUS_TARGET",
+        "DELETE t FROM (SELECT * FROM t WHERE a = 1) t": "AMBIGUOUS_TARGET",
+        "DELETE t FROM (t x JOIN t y ON x.a = y.a) WHERE x.a = 1": "AMBIGUOUS_TARGET",
+    }
+    assert run(dataset, *refused) == list(refused.values())
+    assert len(dataset.versions()) == 1
+
+
+def test_a_merge_rewrites_only_the_files_in_which_a_row_changes(dataset):
+    original = sorted(files_in_use(dataset))
+    upsert = """
+        MERGE INTO t USING (VALUES (3, 'n3'), (12, 'changed'), (40, 'new')) s(a, b) ON t.a = s.a
+        WHEN MATCHED THEN UPDATE SET b = s.b WHEN NOT MATCHED THEN INSERT (a, b) VALUES (a, b)
+    """
+    assert run(dataset, upsert, upsert) == [None, None]
+    assert set(original) - files_in_use(dataset) == {original[1]}
+    assert dict(rows(dataset.table("t"))) == dict(NUMBERS) | {12: "changed", 40: "new"}
+    assert len(dataset.versions()) == 2
+
+
+def test_all_clauses_of_a_merge_see_one_draw_of_a_random_source(dataset):
+    merge = """
+        MERGE t USING (SELECT a FROM t WHERE rand() < 0.5) s ON t.a = s.a
+        WHEN MATCHED THEN UPDATE SET b = 'in' WHEN NOT MATCHED BY SOURCE THEN UPDATE SET b = 'out'
+    """
+    assert run(dataset, merge) == [None]
+    numbers, marks = zip(*rows(dataset.table("t")))
+    assert numbers == tuple(range(40)) and set(marks) == {"in", "out"}
+
+
+def test_a_transaction_is_published_as_one_version_or_not_at_all(dataset):
+    move = "CREATE TABLE old AS SELECT * FROM t WHERE a < 30; DELETE FROM t WHERE a < 30"
+    undone = {
+        f"BEGIN TRAN; {move}; SELECT count(*) FROM t; ROLLBACK; SELECT count(*) FROM t": None,
+        "BEGIN TRANSACTION; TRUNCATE TABLE t; DROP TABLE missing; COMMIT": "TABLE_NOT_FOUND",
+        "BEGIN TRAN; BEGIN TRAN; TRUNCATE TABLE t; COMMIT": "UNCOMMITTED_TRANSACTION",
+        "ROLLBACK; TRUNCATE TABLE t": "NO_TRANSACTION",
+    }
+    assert run(dataset, *undone) == list(undone.values())
+    assert [rows(found) for found in script_results(dataset).values()] == [[(10,)], [(40,)]]
+    assert len(dataset.versions()) == 1
+
+    assert run(dataset, f"BEGIN TRAN archiving; {move}; COMMIT TRAN archiving") == [None]
+    tables = {name: rows(found) for name, found in dataset.tables().items()}
+    assert tables == {"old": NUMBERS[:30], "t": NUMBERS[30:]} and len(dataset.versions()) == 2
+
+
+def test_a_column_is_added_without_writing_and_dropped_for_good(dataset):
+    original = files_in_use(dataset)
+    assert run(dataset, "ALTER TABLE t ADD c varchar(9), `d.e` decimal(5, 2)") == [None]
+    assert files_in_use(dataset) == original
+
+    script = """
+        UPDATE t SET c = 'set' WHERE a = 0;
+        ALTER TABLE t DROP COLUMN B, `d.e`;
+        ALTER TABLE t ADD COLUMNS (b string)
+    """
+    refused = ["ALTER TABLE t ADD COLUMN A int", "ALTER TABLE t DROP COLUMNS (a, b, c)"]
+    assert run(dataset, script, *refused) == [None, "COLUMN_EXISTS", "NO_COLUMN_LEFT"]
+    assert rows(dataset.table("t")) == [(n, None if n else "set", None) for n in range(40)]
