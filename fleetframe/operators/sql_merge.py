@@ -156,7 +156,7 @@ class _Target:
                 old[_ROW].alias(_ROW), goes.alias(_GOES), differs.alias(_DIFFERS), *new
             )
 
-        decided = materialize(union_all(outcomes(*item) for item in actions_by_rows.items()))
+        decided = union_all(materialize(outcomes(*item)) for item in actions_by_rows.items())
         return _one_per_row(decided, self.name).where(_DIFFERS).drop(_DIFFERS)
 
     def _decided(self, rows: str, actions: Sequence[_Action], *more: str) -> DataFrame:
@@ -174,8 +174,9 @@ class _Target:
 def _merge(parts: Mapping[str, str], tables: Mapping[str, DataFrame]) -> Merge:
     target = _Target(parts, tables)
     source = target.select("*", parts["source"])
-    # Each kind of clause has a join of its own, and all of them have to see the same rows.
-    target.tables[_SOURCE_ROWS] = source if is_deterministic(source) else materialize(source)
+    # Each kind of clause has a join of its own. A query is run only once for all of them.
+    is_table = "source_table" in parts and "definitions" not in parts and is_deterministic(source)
+    target.tables[_SOURCE_ROWS] = source if is_table else materialize(source)
     source_alias = parts.get("source_alias") or parts.get("source_table", _SOURCE_ROWS)
     ours, theirs = f"{GIVEN_ROWS} {target.alias}", f"{_SOURCE_ROWS} {source_alias}"
     on = f"ON ({parts['on']}\n)"
