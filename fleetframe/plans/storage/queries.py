@@ -142,6 +142,39 @@ def follow_up_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def follow_up_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut a copy down to the customers with open orders, counting those, in one transaction.
+
+    Customers that only their orders know are added, and those with an urgent order are masked. The
+    second script fails halfway, to show that nothing of its transaction stays.
+    """
+    scripts = [
+        """
+        BEGIN TRANSACTION;
+        ALTER TABLE customer ADD open_orders bigint;
+        MERGE INTO customer USING (
+            SELECT o_custkey, count_if(o_orderstatus = 'O') AS n_open
+            FROM orders WHERE o_custkey IS NOT NULL GROUP BY o_custkey
+        ) totals ON c_custkey = o_custkey
+        WHEN MATCHED AND n_open = 0 THEN DELETE
+        WHEN MATCHED THEN UPDATE SET open_orders = n_open
+        WHEN NOT MATCHED AND n_open > 0 THEN
+            INSERT (c_custkey, open_orders) VALUES (o_custkey, n_open)
+        WHEN NOT MATCHED BY SOURCE THEN DELETE;
+        UPDATE c SET c_name = 'masked'
+        FROM customer c
+        JOIN (SELECT DISTINCT o_custkey FROM orders WHERE o_orderpriority = '1-URGENT') urgent
+            ON urgent.o_custkey = c.c_custkey;
+        COMMIT
+        """,
+        "BEGIN TRANSACTION; TRUNCATE TABLE customer; DROP TABLE no_such_table; COMMIT",
+    ]
+    copy = Dataset(spark, scratch_folder(spark, "merged"))
+    copy.write(read_tables(spark, data_dir, "customer", "orders"))
+    apply_scripts(copy, scripts, ErrorPolicy.SKIP)
+    return copy.table("customer").select("c_custkey", "c_name", "c_mktsegment", "open_orders")
+
+
 def state_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every database's latest sample, built up by three runs that each see only their own polls."""
     polls = read_table(spark, data_dir, "db_polls")
