@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetframe.functions.text import join_text, or_zero
 from fleetframe.operators.joins import skew_join
+from fleetframe.session import materialize
 
 GRAM = 3
 
@@ -31,8 +32,9 @@ def possible_matches(
     without any literal character meets its whole group. Searches have to be distinct.
     """
     term = [*within, "_term"]
-    asked = searches.withColumn("_term", F.explode(_search_terms(F.col(parts))))
-    postings = _postings(names, asked.select(term).distinct(), within, name)
+    asked = materialize(searches.withColumn("_term", F.explode(_search_terms(F.col(parts)))))
+    # Stored, since they are read twice: to find the rarest terms, and to pair on those.
+    postings = materialize(_postings(names, asked.select(term).distinct(), within, name))
 
     counted = skew_join(asked, postings.groupBy(term).agg(F.count("*").alias("_n")), term, "left")
     rarest = F.min(F.struct(or_zero("_n"), "_term"))["_term"].alias("_term")
@@ -40,33 +42,33 @@ def possible_matches(
 
 
 def _search_terms(parts: Column) -> Column:
+    def grams(part: Column) -> Column:
+        positions = F.sequence(F.lit(1), F.greatest(F.length(part) - GRAM + 1, F.lit(1)))
+        return F.transform(positions, lambda at: join_text(_ANYWHERE, F.substring(part, at, GRAM)))
+
     later = F.array_remove(F.slice(parts, 2, F.size(parts)), "")
-    grams = F.transform(later, lambda part: _grams(part, F.least(F.length(part), F.lit(GRAM))))
-    return F.array_distinct(F.array_append(F.flatten(grams), join_text(_AT_START, parts[0])))
+    start = join_text(_AT_START, parts[0])
+    return F.array_distinct(F.array_append(F.flatten(F.transform(later, grams)), start))
 
 
 def _postings(names: DataFrame, terms: DataFrame, within: Sequence[str], name: str) -> DataFrame:
-    """Each name under those of its terms that are asked for.
+    """Each name under those of its terms that are asked for, where each first occurs in it.
 
     A name is cut only at the lengths that occur in its group, so where all searches are plain
     beginnings, no grams are made.
     """
-
-    def lengths(kind: str) -> Column:
-        return F.collect_set(F.when(F.col("_term").startswith(kind), F.length("_term") - 1))
-
-    wanted = terms.groupBy(*within).agg(
-        lengths(_AT_START).alias("_starts"), lengths(_ANYWHERE).alias("_grams")
+    kind, length, at = F.col("_kind"), F.col("_length"), F.col("_at")
+    shape = F.expr("struct(left(_term, 1) AS _kind, length(_term) - 1 AS _length)")
+    shapes = terms.groupBy(*within).agg(F.collect_set(shape).alias("_shapes"))
+    last = F.when(kind == _AT_START, 1).otherwise(F.length(name) - length + 1)
+    cuts = (
+        skew_join(names, shapes, within, "left")
+        .select(*names.columns, F.inline("_shapes"))
+        .where(length <= F.length(name))
+        .withColumn("_at", F.explode(F.sequence(F.lit(1), last)))
+        .withColumn("_term", F.concat(kind, F.substr(name, at, length)))
     )
-    starts = F.transform("_starts", lambda length: join_text(_AT_START, F.left(name, length)))
-    grams = F.flatten(F.transform("_grams", lambda length: _grams(F.col(name), length)))
-    listed = skew_join(names, wanted, within, "left").select(
-        *names.columns, F.explode(F.array_union(starts, grams)).alias("_term")
-    )
-    return skew_join(listed, terms, [*within, "_term"], "left_semi")
-
-
-def _grams(text: Column, length: Column) -> Column:
-    """Every run of ``length`` characters as a term. A shorter text is its own only run."""
-    positions = F.sequence(F.lit(1), F.greatest(F.length(text) - length + 1, F.lit(1)))
-    return F.transform(positions, lambda at: join_text(_ANYWHERE, F.substr(text, at, length)))
+    # With the text from the other side, only the few cuts that are asked for are searched again.
+    texts = terms.withColumn("_text", F.substr("_term", F.lit(2)))
+    found = skew_join(cuts, texts, [*within, "_term"])
+    return found.where(F.position("_text", name) == at).select(*names.columns, "_term")
