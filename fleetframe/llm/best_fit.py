@@ -7,7 +7,7 @@ memory that depend on the sequence length alone and not on the number of pieces.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from math import isqrt
 from typing import NamedTuple
@@ -87,3 +87,18 @@ def place_lengths(counts: Mapping[int, int], capacity: Capacity) -> Iterator[Pla
             yield Placement(length, rank, rank + filled * each, first, each, offset)
             residuals[run] -= each * demand
             rank += filled * each
+
+
+def index_by_rank(placements: Sequence[Placement]) -> tuple[int, list[tuple[int, Placement]]]:
+    """A ``stride``, and each placement under every ``rank // stride`` of its pieces.
+
+    A short length may fill the gaps of thousands of runs. With this stride, the index has at most
+    three entries per placement, and a piece finds three or fewer under its rank on average.
+    """
+    pieces = sum(placement.end_rank - placement.first_rank for placement in placements)
+    stride = -(-pieces // len(placements)) if placements else 1
+    return stride, [
+        (stretch, placement)
+        for placement in placements
+        for stretch in range(placement.first_rank // stride, (placement.end_rank - 1) // stride + 1)
+    ]

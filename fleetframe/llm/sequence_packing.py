@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetframe.functions.text import or_empty
-from fleetframe.llm.best_fit import Capacity, Placement, place_lengths
+from fleetframe.llm.best_fit import Capacity, Placement, index_by_rank, place_lengths
 from fleetframe.llm.byte_level import exact_encoder
 from fleetframe.llm.tasks import PerWorker, slices, utf8_values
 from fleetframe.llm.tokenizer_files import (
@@ -56,16 +56,19 @@ def pack_documents(
     pieces = store(pieces.withColumns({**measures, "key": F.monotonically_increasing_id()}))
 
     counts = dict(pieces.groupBy("length").count().collect())
-    plan = np.array(list(place_lengths(counts, capacity)), np.int64)
-    columns = list(plan.reshape(-1, len(Placement._fields)).T)
-    placements = spark.createDataFrame(pa.table(columns, names=Placement._fields))
+    stride, index = index_by_rank(list(place_lengths(counts, capacity)))
+    names = ("stretch", *Placement._fields)
+    plan = np.array([(stretch, *placement) for stretch, placement in index], np.int64)
+    placements = spark.createDataFrame(pa.table(list(plan.reshape(-1, len(names)).T), names=names))
 
     lots = pieces.select("key", "length", F.xxhash64("doc_id", "piece", "ids_crc32").alias("lot"))
     ranked = with_running(lots, ["length"], ["lot", "key"], number=row_number())
-    place = F.col("number") - 1 - F.col("first_rank")
+    rank = F.col("number") - 1
+    ranked = ranked.withColumn("stretch", F.call_function("div", rank, F.lit(stride)))
+    place = rank - F.col("first_rank")
     sequence, seat = F.call_function("div", place, "per_sequence"), place % F.col("per_sequence")
     placed = (
-        skew_join(ranked, placements, ["length"])
+        skew_join(ranked, placements, ["length", "stretch"])
         .where("number > first_rank AND number <= end_rank")
         .select(
             "key",

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from fleetframe.errors import FleetError
-from fleetframe.llm.best_fit import Capacity, place_lengths
+from fleetframe.llm.best_fit import Capacity, index_by_rank, place_lengths
 from fleetframe.llm.byte_level import exact_encoder
 from fleetframe.llm.queries import END_ID, PACKING_TOKENIZER, TOKENIZER, packed_pieces
 from fleetframe.llm.sequence_packing import assemble_sequences, pack_documents
@@ -133,3 +133,16 @@ def test_no_rows_and_no_room(documents):
     assert pack_documents(documents(), tokenizer_path(PACKING_TOKENIZER), END_ID).isEmpty()
     with pytest.raises(FleetError, match="INVALID_CAPACITY"):
         Capacity(documents=0)
+
+
+def test_a_frequent_length_that_fills_many_gaps_meets_few_placements():
+    counts = {length: 50 for length in range(513, 1000)} | {1: 10**9}
+    placements = list(place_lengths(counts, Capacity()))
+    assert sum(placement.length == 1 for placement in placements) > 400
+
+    stride, index = index_by_rank(placements)
+    meetings = sum(min(stride, counts[found.length] - stretch * stride) for stretch, found in index)
+    assert len(index) <= 3 * len(placements) and meetings <= 3 * sum(counts.values())
+    for placement in placements:
+        for rank in (placement.first_rank, placement.end_rank - 1):
+            assert (rank // stride, placement) in index
