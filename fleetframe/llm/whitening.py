@@ -7,19 +7,21 @@ few columns of one vector's length, so memory is bounded however many and wide t
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from fleetframe.llm.jacobi_davidson import BLOCK, leading_eigenpairs
 from fleetframe.session import materialize
+from fleetframe.sources.filesystem import Files
 
 COMPONENTS = 32
 BLOCK_ENTRIES = 1 << 19
@@ -63,6 +65,18 @@ class Whitening:
     def dimensions(self) -> int:
         return len(self.components)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file, with every digit, to whiten later vectors into the same space."""
+        Files(spark).create_text(path, json.dumps(asdict(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        saved = json.loads(Files(spark).read_text(path))
+        centre = Centre(**{name: np.array(part) for name, part in saved.pop("centre").items()})
+        variances = np.array(saved.pop("variances"))
+        components = np.reshape(saved.pop("components"), (len(centre.origin), len(variances)))
+        return cls(centre=centre, components=components, variances=variances, **saved)
+
 
 def fit_whitening(
     embeddings: DataFrame, components: int = COMPONENTS, block: int = BLOCK
@@ -132,8 +146,8 @@ def whitening_report(embeddings: DataFrame, components: int = COMPONENTS) -> Dat
     if it does not fit one.
     """
     model = fit_whitening(embeddings, components)
-    whitened = whiten(embeddings, model)
-    entries = whitened.select(F.posexplode("embedding"))
+    usable = embeddings.where(_is_finite() & (F.size("embedding") == model.dimensions))
+    entries = usable.select(F.posexplode("embedding"))
     sums = [total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())]
 
     def square(entry: Column, total: Column) -> Column:
@@ -145,7 +159,8 @@ def whitening_report(embeddings: DataFrame, components: int = COMPONENTS) -> Dat
     deviation = F.aggregate(squares, F.lit(0).cast(number), F.try_add)
     shares = F.lit([variance / model.total_variance for variance in model.variances.tolist()])
     return (
-        whitened.select("vec_id", "whitened", deviation.alias("deviation"))
+        whiten(embeddings, model)
+        .select("vec_id", "whitened", deviation.alias("deviation"))
         .select("vec_id", "deviation", F.posexplode("whitened"))
         .select(
             "vec_id",

@@ -1,11 +1,13 @@
 """MINRES, the eigensolver and whitening, against dense linear algebra."""
 
+from dataclasses import asdict
+
 import numpy as np
 import pytest
 
 from fleetframe.llm.jacobi_davidson import leading_eigenpairs, minres
 from fleetframe.llm.queries import whitened_embeddings
-from fleetframe.llm.whitening import fit_whitening, whiten, whitening_report
+from fleetframe.llm.whitening import Whitening, fit_whitening, whiten, whitening_report
 from tests.comparison import physical_plan, rows
 from tests.llm.samples import with_clashing_columns
 
@@ -100,6 +102,19 @@ def test_partial_products_are_added_up_in_a_tree(table, monkeypatch):
     assert "Exchange" not in physical_plan(whiten(given, model))
 
 
+@pytest.mark.parametrize("n", [0, 1, 50])
+def test_a_saved_model_whitens_later_vectors_alike(spark, table, tmp_path, n):
+    vectors = np.random.default_rng(5).standard_normal((60, 3)) + 10**6
+    model = fit_whitening(table(EMBEDDINGS, *enumerate(vectors[:n].tolist())), components=2)
+    model.save(spark, f"{tmp_path}/model.json")
+    loaded = Whitening.load(spark, f"{tmp_path}/model.json")
+    np.testing.assert_equal(asdict(loaded), asdict(model))
+
+    later = table(EMBEDDINGS, *enumerate(vectors[50:].tolist()))
+    found, expected = (rows(whiten(later, each), "whitened") for each in (loaded, model))
+    np.testing.assert_allclose(found, expected, atol=1e-14)
+
+
 def test_odd_rows(table):
     unusable = [None, [], [1.0, None], [np.nan, 1.0], [np.inf, 1.0], [1.0, -np.inf], [1.0] * 9000]
     on_a_line = [(None, [1.0, 5.0]), (1, [3.0, 5.0]), (1, [3.0, 5.0]), (2, [1.0, 5.0])]
