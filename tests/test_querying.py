@@ -14,7 +14,7 @@ from fleetframe.operators.lateral import apply_table_function, split_statements
 from fleetframe.operators.per_server import ServerQuery
 from fleetframe.operators.sql import run_sql
 from fleetframe.plans.querying.queries import fanout_query, per_server_sql_job
-from tests.comparison import assert_same_result, physical_plan, rows, run_in_duckdb
+from tests.comparison import assert_same_result, count_jobs, physical_plan, rows, run_in_duckdb
 
 
 @pytest.fixture
@@ -154,6 +154,28 @@ def test_healthy_servers_keep_their_rows_however_many_fail(spark):
     ]
 
 
+def test_servers_that_fail_for_one_cause_share_a_few_jobs(spark):
+    fleet = spark.range(1, 401).toDF("server_id")
+    sizes = fleet.selectExpr("server_id", "server_id AS size", "server_id % 2 AS state")
+    query = ServerQuery("SELECT sum(size) div count_if(state = 0) FROM sizes", {"sizes": sizes})
+    outcomes = []
+    assert count_jobs(spark, lambda: outcomes.append(query.run(fleet))) < 100
+    assert rows(outcomes[0].rows) == [(n, n) for n in range(2, 401, 2)]
+    assert [(n, "DIVIDE_BY_ZERO" in error) for n, error in rows(outcomes[0].errors)] == [
+        (n, True) for n in range(1, 401, 2)
+    ]
+
+
+def test_only_servers_with_the_same_cause_share_an_error(table):
+    values = [("x", 1), ("y", 1), ("x", 2), ("4", 0), ("6", 0), ("8", 2), (None, 0), ("x", -1)]
+    texts = table("server_id bigint, text string, n int", *((n, *v) for n, v in enumerate(values)))
+    query = ServerQuery("SELECT if(n < 0, n, text::int div n) FROM texts", {"texts": texts})
+    outcome = query.run(texts)
+    assert rows(outcome.rows) == [(5, 4), (6, None), (7, -1)]
+    told = [(n, re.search("'.'|DIVIDE_BY_ZERO", error)[0]) for n, error in rows(outcome.errors)]
+    assert told == list(enumerate(["'x'", "'y'", "'x'", "DIVIDE_BY_ZERO", "DIVIDE_BY_ZERO"]))
+
+
 def test_an_error_in_a_subquery_is_its_servers_own(servers, tables):
     text = "SELECT name FROM sizes WHERE size < (SELECT max(30 div size) FROM sizes)"
     outcome = ServerQuery(text, tables).run(servers.where("server_id < 3"))
@@ -242,6 +264,15 @@ def test_suspects_that_fail_are_tried_singly_and_shared_rows_stored_once(table,
 
     assert rows(outcome.rows) == [(server, poll, 6 * server // n) for server, poll, n in polls if n]
     assert rows(outcome.errors, *keys) == [(server, poll) for server, poll, n in polls if not n]
+    # They fail for one cause, so one is asked. The other call only finds the result's columns.
+    assert [size for size, _ in tried] == [1, 1]
+    assert tried[0][1].count() == 1
+
+    tried.clear()
+    query = ServerQuery("SELECT max(size div n) AS share FROM polls, sizes", tables, keys)
+    searched = query.run(tables["polls"].select(*keys))
+
+    assert rows(searched.combined()) == rows(outcome.combined())
     assert [size for size, _ in tried if size > 1] == [60]
     assert tried[0][1].count() == 4
 
