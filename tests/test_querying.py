@@ -73,13 +73,17 @@ IN_ONE_PASS = [
     "SELECT name, rank() OVER (ORDER BY size DESC), server_id + 1 FROM sizes",
     "SELECT count(*) FROM sizes a JOIN sizes b USING (name) HAVING count(*) < 2",
     "SELECT min(size) FROM sizes UNION ALL SELECT count(DISTINCT name) FROM sizes",
-]
-ONE_BY_ONE = [
     "SELECT name FROM sizes ORDER BY size DESC LIMIT 1",
     "SELECT name FROM sizes WHERE size = (SELECT max(size) FROM sizes)",
     "SELECT name FROM sizes WHERE size + 2 IN (SELECT size FROM sizes)",
     "SELECT name FROM sizes a WHERE NOT EXISTS (SELECT 1 FROM sizes WHERE size = a.size + 2)",
     "SELECT a.name, b.name FROM sizes a LEFT JOIN sizes b ON b.size > a.size",
+    "SELECT count(a.name), count(*) FROM sizes a FULL JOIN sizes b ON b.size > a.size",
+    "SELECT name FROM sizes WHERE size + 2 NOT IN (SELECT size FROM sizes)",
+    "SELECT (SELECT count(*) FROM sizes), (SELECT max(size) FROM sizes)",
+    "SELECT name, rank() OVER (ORDER BY size), (SELECT count(*) FROM sizes) FROM sizes",
+]
+ONE_BY_ONE = [
     "SELECT name, count(*) FROM sizes GROUP BY ROLLUP (name)",
 ]
 
@@ -105,6 +109,13 @@ def test_a_selected_key_appears_once_and_other_clashes_are_numbered(servers, tab
     assert combined.columns[-2:] == ["status_2", "SERVER_ID_2"]
 
 
+def test_a_selected_key_appears_once_beside_a_subquery(servers, tables):
+    text = "SELECT *, size + 1 FROM sizes WHERE size = (SELECT max(size) FROM sizes)"
+    result = ServerQuery(text, tables).shared_pass(servers.where("server_id < 3"))
+    assert result.columns == ["server_id", "name", "size", "(No Column Name 3)"]
+    assert rows(result) == [(1, "b", 7, 8), (2, "c", 0, 1)]
+
+
 def test_ordinary_queries_match_their_statement(spark, awkward_dir):
     answers = per_server_sql_job(spark, awkward_dir)
     expected = (files("fleetframe.plans.querying") / "per_server_answers.sql").read_text()
@@ -291,5 +302,12 @@ def test_only_a_large_server_is_spread_over_tasks(table, monkeypatch):
     text = "SELECT count(b.n) AS followed FROM t a LEFT JOIN t b ON b.n = a.n + 1"
     outcome = ServerQuery(text, {"t": numbers}).run(numbers.select("server_id").distinct())
 
+    assert rows(outcome.rows) == [(1, 1), (2, 4)]
+    assert plans == {}
+
+    # A limit without an order has each server asked alone.
+    text = text.replace("FROM t a", "FROM (SELECT * FROM t LIMIT 9) a")
+    outcome = ServerQuery(text, {"t": numbers}).run(numbers.select("server_id").distinct())
+
     assert rows(outcome.rows) == [(1, 1), (2, 4)]
     assert " Exchange" not in plans[1] and " Exchange" in plans[2]
