@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 from fleetframe.functions.text import exact_column, or_zero
 from fleetframe.operators.joins import skew_join
+from fleetframe.operators.sieve import sift
 from fleetframe.session import store
 
 MISSING, EXTRA, CHANGED = "missing", "extra", "changed"
@@ -34,7 +35,8 @@ def compare_rows(source: DataFrame, copy: DataFrame, keys: Sequence[str] = ()) -
     ``source_row`` and ``copy_row``. Where a key has several such rows, the least stands for all.
 
     Only 128-bit fingerprints are shuffled at first, combined within each task. Whole rows are then
-    fetched for just those that do not cancel, so a faithful copy costs one scan of each side.
+    fetched for just those that do not cancel, and sifted out where they are read. A faithful copy
+    costs one scan of each side.
     """
     copy_types = {field.name: field.dataType.simpleString() for field in copy.schema}
     common = [name for name in source.columns if name in copy_types]
@@ -54,7 +56,8 @@ def compare_rows(source: DataFrame, copy: DataFrame, keys: Sequence[str] = ()) -
     suspects = store(uncancelled(both, *_FINGERPRINT).drop("surplus"))
     if suspects.isEmpty():
         both = both.limit(0)
-    unmatched = uncancelled(skew_join(both, suspects, _FINGERPRINT, "left_semi"), "row")
+    likely = sift(both, suspects, _FINGERPRINT)
+    unmatched = uncancelled(skew_join(likely, suspects, _FINGERPRINT), "row")
     return _paired(unmatched, keys or common, common)
 
 

@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,6 +24,21 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled(df: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """Compute ``df``, and total a metric over all its shuffles."""
+
+    def total(node: JavaObject) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    df.collect()
+    return total(df._jdf.queryExecution().executedPlan())
+
+
 def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many Spark jobs an action starts."""
     context, group = spark.sparkContext, uuid.uuid4().hex

@@ -10,8 +10,9 @@ import pytest
 from fleetframe.errors import FleetError
 from fleetframe.jobs.verify_copy import verify_copy
 from fleetframe.operators.differences import compare_rows
+from fleetframe.operators.sieve import sift
 from fleetframe.sources.datasets import Dataset
-from tests.comparison import rows
+from tests.comparison import rows, shuffled
 
 OUTCOME = ("difference", "row_count", "changed_columns")
 
@@ -86,3 +87,19 @@ def test_what_only_one_side_has_is_reported_and_the_rest_compared(spark, table,
     assert set(tmp_path.rglob("*")) == before
     with pytest.raises(FleetError, match="COLUMN_NOT_FOUND"):
         verify_copy(source, copy, {"both": ["misspelt"]})
+
+
+def test_rows_that_agree_are_shuffled_only_as_fingerprints(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    source = spark.range(10_000).selectExpr("id", "repeat(md5(string(id)), 30) AS text")
+    found = compare_rows(source, source.where("id % 100 > 0"), ["id"])
+    assert shuffled(found, "dataSize") < 2_000_000
+    assert rows(found, "source_row.id") == [(n,) for n in range(0, 10_000, 100)]
+
+
+@pytest.mark.parametrize("max_blocks, most", [(1, 50_000), (100, 6_000)])
+def test_sifting_loses_no_wanted_row_even_when_full(spark, monkeypatch, max_blocks, most):
+    monkeypatch.setattr("fleetframe.operators.sieve.MAX_BLOCKS", max_blocks)
+    kept = rows(sift(spark.range(50_000), spark.range(0, 50_000, 10), ["id"]))
+    assert [n for (n,) in kept if n % 10 == 0] == list(range(0, 50_000, 10))
+    assert len(kept) <= most
