@@ -1,8 +1,11 @@
 """Rewrite the many small files of a Parquet table into few large ones.
 
-Folders with the same columns are packed into shared writes, so that thousands of them cost a few
+Small folders with the same columns are packed into shared writes, so that thousands cost a few
 Spark jobs. Within a write, each folder's files are laid end to end and cut into as many equal bins
 as it is to have files. A shared write that fails is split, until the folder at fault stands alone.
+
+A shared write sorts its rows by folder, and in memory they take many times their stored size. So a
+large folder is written alone, and its rows stream through the tasks without being sorted.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ FOLDERS_PER_WRITE = 2_000
 FILES_PER_WRITE = 100_000
 BYTES_PER_WRITE = 256 * 1024**3
 WRITES_AT_ONCE = 16
+# The stored bytes that one task of a shared write sorts. A larger folder is written alone.
+SORTED_BYTES = 4 * 1024 * 1024
 # A shared write that fails is split into this many.
 FAN_OUT = 8
 
@@ -74,11 +79,12 @@ def compact_table(
     tasks = spark.sparkContext.defaultParallelism
     in_order = chosen.repartitionByRange(tasks, "folder", "path").sortWithinPartitions("folder")
     rewriter = _Rewriter(spark, table, compacted, store(with_footers(in_order)), target_bytes)
-    steps = plan.join(_shared_layouts(rewriter.old_files), "folder").orderBy("layout", "folder")
+    steps = plan.join(_shared_layouts(rewriter.old_files), "folder")
+    steps = steps.orderBy(F.col("bytes_before") <= SORTED_BYTES, "layout", "folder")
 
     files, failed = Files(spark), scratch_folder(spark, "failed-folders")
-    writes = _packed(steps.toLocalIterator())
-    for failures in filter(None, map_concurrently(spark, rewriter.write, writes, WRITES_AT_ONCE)):
+    writes, at_once = _packed(steps.toLocalIterator()), max(WRITES_AT_ONCE, tasks)
+    for failures in filter(None, map_concurrently(spark, rewriter.write, writes, at_once)):
         found = pa.table({"folder": list(failures), "error_text": list(failures.values())})
         spark.createDataFrame(found).write.parquet(failed, mode="append")
     for folder in (failed, compacted):
@@ -111,13 +117,14 @@ def _shared_layouts(files: DataFrame) -> DataFrame:
 
 
 def _packed(steps: Iterable[Row]) -> Iterator[list[Row]]:
-    """Fill one write after the other with folders of the same layout."""
+    """Fill one write after the other with small folders of the same layout."""
     write, n_files, n_bytes = [], 0, 0
     for step in steps:
         n_files, n_bytes = n_files + step.files_before, n_bytes + step.bytes_before
         is_alike = write and step.layout and step.layout == write[0].layout
         fits = n_files <= FILES_PER_WRITE and n_bytes <= BYTES_PER_WRITE
-        if write and not (is_alike and fits and len(write) < FOLDERS_PER_WRITE):
+        are_small = write and max(step.bytes_before, write[0].bytes_before) <= SORTED_BYTES
+        if write and not (is_alike and are_small and fits and len(write) < FOLDERS_PER_WRITE):
             yield write
             write, n_files, n_bytes = [], step.files_before, step.bytes_before
         write.append(step)
@@ -156,7 +163,7 @@ class _Rewriter:
         sources = [literal_path(self._place(self.table, step)) for step in steps]
         rows = self.spark.read.parquet(*sources, recursiveFileLookup=True)
         tasks = max(
-            ceil(sum(step.bytes_before for step in steps) / self.target_bytes),
+            ceil(sum(step.bytes_before for step in steps) / min(self.target_bytes, SORTED_BYTES)),
             min(len(steps), self.spark.sparkContext.defaultParallelism),
         )
         # Rows travel packed, so the names of their columns cannot clash with any other.
@@ -216,11 +223,11 @@ class _Rewriter:
         if step.files_planned == 1:
             rows = rows.coalesce(1)
         else:
-            # Equal ranges of the stored order give files of even size that compress as well.
+            # Equal ranges of the stored order give files of even size. Neighbouring rows arrive
+            # together, so they compress as well without being sorted.
             rows = (
                 rows.withColumn("_position", F.struct("_metadata.file_path", "_metadata.row_index"))
                 .repartitionByRange(step.files_planned, "_position")
-                .sortWithinPartitions("_position")
                 .drop("_position")
             )
         pending = pending_path(target)

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyarrow import fs
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetframe.errors import FleetError
@@ -23,7 +24,7 @@ from fleetframe.sources.snapshots import BackupFolder, snapshot_name
 from fleetframe.sources.state import StateStore
 from fleetframe.sources.tables import read_table
 from fleetframe.sources.task_files import TaskFiles
-from tests.comparison import count_jobs, rows
+from tests.comparison import count_jobs, physical_plan, rows
 
 MONDAY = datetime(2025, 3, 3)
 
@@ -193,6 +194,27 @@ def test_many_small_folders_share_a_few_jobs(spark, tmp_path):
     assert len(list(new.glob("*/*.parquet"))) == len(list(new.iterdir())) == 200
 
 
+@pytest.mark.parametrize("target_bytes", [2_000_000, 100_000_000])
+def test_large_folders_are_compacted_without_sorting(spark, tmp_path, monkeypatch, target_bytes):
+    old, new = f"{tmp_path}/old", f"{tmp_path}/new"
+    texts = spark.range(200_000).selectExpr("sha2(string(id), 256) AS payload", "id % 2 AS day")
+    texts.write.parquet(old, partitionBy="day")
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        if "payload" in writer._df.columns:
+            plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    report = compact_table(spark, old, new, target_bytes)
+
+    assert plans and not any("Sort [" in plan for plan in plans)
+    assert report.where("files_after = files_planned").count() == 2
+    assert all(part.stat().st_size <= 2 * target_bytes for part in tmp_path.glob("new/*/part-*"))
+    assert pq.read_table(new).sort_by("payload").equals(pq.read_table(old).sort_by("payload"))
+
+
 def test_a_folder_that_breaks_a_shared_write_fails_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("fleetframe.jobs.compaction.FOLDERS_PER_WRITE", 6)
     old, new = tmp_path / "old", tmp_path / "new"
