@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from datetime import timedelta
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetframe.operators.joins import union_all
 from fleetframe.operators.ordered import greatest_before, with_running
@@ -43,7 +44,7 @@ def stream_differences(
     # Remembered samples have no received_at, which puts them ahead of the batch.
     samples = union_all([arrivals, _remembered(arrivals.drop("received_at"), counter)])
     with configured(polls.sparkSession, STATE_STORE_SETTINGS):
-        return start_batches(samples, folder, step, interval)
+        return start_batches(samples, folder, step, interval, output_mode="update")
 
 
 def emitted_differences(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,34 +54,54 @@ def emitted_differences(spark: SparkSession, folder: str) -> DataFrame:
 def _remembered(samples: DataFrame, counter: str) -> DataFrame:
     """For each database in a batch, its newest sample of all earlier batches.
 
-    Only the newest sample of each Arrow batch travels to the state, so a busy database does not
-    gather in one task. It travels as text, which keeps the order of times and every digit.
+    A streaming aggregate shows its state only after the batch has been added. So each batch offers
+    one sample per database, marked with the batch's time, and the state keeps the newest two. At
+    most one of these is the batch's own, and the newest of the others is the one looked for.
     """
-
-    def newest_of_each(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield frame.sort_values(["polled_at", counter]).drop_duplicates(DATABASE, keep="last")
-
-    def exchange(
-        database: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        newest = max(max(zip(frame["polled_at"], frame[counter])) for frame in frames)
-        known = state.getOption
-        if known is None or newest[0] > known[0]:
-            state.update(newest)
-        if known is not None:
-            yield pd.DataFrame([(*database, *known)], columns=columns)
-
-    as_text = samples.select([F.col(name).cast("string") for name in samples.columns])
-    columns, schema = as_text.columns, as_text.schema
-    remembered = (
-        as_text.mapInPandas(newest_of_each, schema)
+    # Reduced before the shuffle too, so that a busy database does not gather in one task.
+    offered = (
+        samples.mapInArrow(_newest_per_batch, samples.schema)
+        .repartition(*DATABASE)
+        .mapInArrow(_newest_per_task, samples.schema)
+    )
+    # Negated, so that of two samples of the same time the earlier arrival counts as the newer.
+    this_batch = -F.unix_micros(F.current_timestamp())
+    sample = F.struct("polled_at", "_batch", F.col(counter).alias("count"))
+    kept = (
+        offered.withColumn("_batch", this_batch)
         .groupBy(*DATABASE)
-        .applyInPandasWithState(
-            exchange, schema, as_text.drop(*DATABASE).schema, "append", GroupStateTimeout.NoTimeout
-        )
+        .agg(InternalFunction.collect_top_k(sample, 2, False).alias("kept"))
+        .withColumn("_batch", this_batch)
     )
-    return remembered.select([F.col(field.name).cast(field.dataType) for field in samples.schema])
+    known = F.array_max(F.filter("kept", lambda held: held["_batch"] != F.col("_batch")))
+    columns = (known["polled_at"].alias("polled_at"), known["count"].alias(counter))
+    return kept.select(*DATABASE, *columns).dropna()
+
+
+def _newest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from _newest([batch])
+
+
+def _newest_per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each of a task's databases. It holds about twice as many at a time."""
+    held, limit = [], 0
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) > limit:
+            held = _newest(held)
+            limit = 2 * sum(map(len, held))
+    if held:
+        yield from _newest(held)
+
+
+def _newest(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """Each database's sample with the latest time, and of those the greatest count."""
+    rows = pa.Table.from_batches(batches)
+    rows = rows.sort_by([(name, "ascending") for name in rows.column_names if name not in DATABASE])
+    numbered = rows.select(DATABASE).append_column("row", pa.array(np.arange(len(rows))))
+    last = numbered.group_by(list(DATABASE), use_threads=False).aggregate([("row", "max")])
+    return rows.take(last["row_max"]).to_batches()
 
 
 def _differences(samples: DataFrame, counter: str) -> DataFrame:

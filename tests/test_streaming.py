@@ -238,6 +238,21 @@ def test_a_batch_looks_up_only_its_own_keys_in_the_state_store(spark, table, tmp
     assert emitted_differences(spark, output).where("difference = 0").count() == 500
 
 
+def test_last_samples_are_kept_without_python_for_each(spark, table, tmp_path, output, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    large = 2**62
+    for received, polled in enumerate([(1, 3, 2), (1, 2), (3,), (6, 4, 5, 6)], start=10):
+        samples = [sample(n, received, large + n) | {"db_name": db} for n in polled for db in "ab"]
+        table("db_polls", *samples, server_id=1).write.parquet(f"{tmp_path}/in", mode="append")
+        query = stream_differences(stream_table(spark, f"{tmp_path}/in", "db_polls"), output)
+        query.awaitTermination()
+
+    assert [state.operatorName for state in query.lastProgress.stateOperators] == ["stateStoreSave"]
+    assert rows(emitted_differences(spark, output), "db_name", "txn_count", "previous_count") == [
+        (db, large + n, large + n - 1 if n > 1 else None) for db in "ab" for n in range(1, 7)
+    ]
+
+
 def test_a_small_batch_writes_little_of_a_large_state(spark, run_batches, output):
     many = [{"run_id": n, "seq": 1} for n in range(2000)]
     run_batches("run_logs", stream_blocks, many, [{"run_id": 7, "seq": 2}], is_retain=True)
