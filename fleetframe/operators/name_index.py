@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from fleetframe.functions.text import join_text, or_zero
 from fleetframe.operators.joins import skew_join
+from fleetframe.operators.sieve import sift
 from fleetframe.session import materialize
 
 GRAM = 3
+# In a group that is asked for no more terms than this, each is looked for in every name.
+FEW_TERMS = 128
 
 # The first character of a term says whether it has to stand at the start of a name.
 _AT_START, _ANYWHERE = "^", "~"
@@ -52,23 +55,40 @@ def _search_terms(parts: Column) -> Column:
 
 
 def _postings(names: DataFrame, terms: DataFrame, within: Sequence[str], name: str) -> DataFrame:
-    """Each name under those of its terms that are asked for, where each first occurs in it.
+    """Each name once under each of its terms that is asked for.
 
-    A name is cut only at the lengths that occur in its group, so where all searches are plain
-    beginnings, no grams are made.
+    Where a group has few terms, they travel to its names. Elsewhere a name is cut at the lengths
+    that occur in its group, so where all searches are plain beginnings, no grams are made.
     """
-    kind, length, at = F.col("_kind"), F.col("_length"), F.col("_at")
+    term, is_crowded = [*within, "_term"], F.col("_n") > FEW_TERMS
+    sized = skew_join(terms, terms.groupBy(*within).agg(F.count("*").alias("_n")), within, "left")
     shape = F.expr("struct(left(_term, 1) AS _kind, length(_term) - 1 AS _length)")
-    shapes = terms.groupBy(*within).agg(F.collect_set(shape).alias("_shapes"))
+    groups = materialize(
+        sized.groupBy(*within).agg(
+            F.collect_list(F.when(~is_crowded, F.col("_term"))).alias("_terms"),
+            F.collect_set(F.when(is_crowded, shape)).alias("_shapes"),
+        )
+    )
+    grouped = skew_join(names, groups, within, "left")
+
+    text = F.substr("_term", F.lit(2))
+    at_start = F.when(F.col("_term").startswith(_AT_START), F.startswith(name, text))
+    tried = grouped.select(*names.columns, F.explode("_terms").alias("_term"))
+    postings = tried.where(at_start.otherwise(F.contains(name, text)))
+    crowded = groups.where(F.size("_shapes") > 0).select(*within)
+    if crowded.isEmpty():
+        return postings
+
+    kind, length, at = F.col("_kind"), F.col("_length"), F.col("_at")
     last = F.when(kind == _AT_START, 1).otherwise(F.length(name) - length + 1)
     cuts = (
-        skew_join(names, shapes, within, "left")
-        .select(*names.columns, F.inline("_shapes"))
+        grouped.select(*names.columns, F.inline("_shapes"))
         .where(length <= F.length(name))
         .withColumn("_at", F.explode(F.sequence(F.lit(1), last)))
         .withColumn("_term", F.concat(kind, F.substr(name, at, length)))
     )
     # With the text from the other side, only the few cuts that are asked for are searched again.
-    texts = terms.withColumn("_text", F.substr("_term", F.lit(2)))
-    found = skew_join(cuts, texts, [*within, "_term"])
-    return found.where(F.position("_text", name) == at).select(*names.columns, "_term")
+    texts = skew_join(terms, crowded, within, "left_semi").withColumn("_text", text)
+    found = skew_join(sift(cuts, texts, term), texts, term)
+    first_found = found.where(F.position("_text", name) == at)
+    return postings.union(first_found.select(postings.columns))

@@ -4,9 +4,11 @@ from datetime import datetime, timedelta
 from fnmatch import fnmatchcase
 from random import Random
 
+import pytest
+
 from fleetframe.operators.backups import find_recent_backups
 from fleetframe.operators.name_index import possible_matches
-from tests.comparison import rows
+from tests.comparison import rows, shuffled
 
 
 def test_a_search_meets_only_the_names_with_its_rarest_term(table):
@@ -37,3 +39,24 @@ def test_masks_find_what_trying_every_file_finds(table):
         (n, max((t for name, t in changed.items() if fnmatchcase(name.lower(), m)), default=None))
         for n, m in enumerate(map(str.lower, masks))
     ]
+
+
+@pytest.mark.parametrize("n_searches", [1, 200])
+def test_names_are_not_shuffled_once_for_each_gram(table, configure, monkeypatch, n_searches):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    counts = []
+
+    def counting(df):
+        counts.append(shuffled(df))
+        return df.localCheckpoint()
+
+    monkeypatch.setattr("fleetframe.operators.name_index.materialize", counting)
+    listed = [f"{n:03}{'x' * 60}" for n in range(999)]
+    names = table("name string, folder int", *zip(listed), folder=1)
+    asked = ((n, ["", f"{n:03}", ""]) for n in range(n_searches))
+    searches = table("id int, parts array<string>, folder int", *asked, folder=1)
+
+    met = possible_matches(names, searches, ["folder"], "name", "parts")
+
+    assert rows(met, "id", "name") == list(enumerate(listed[:n_searches]))
+    assert sum(counts) < 5_000
