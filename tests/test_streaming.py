@@ -1,6 +1,7 @@
 """Streams across batches, restarts, replays and repeats that arrive in later batches."""
 
 import json
+import re
 from collections import defaultdict
 from datetime import datetime
 from functools import partial
@@ -160,6 +161,56 @@ def test_a_key_that_fails_on_the_whole_poll_is_withdrawn(spark, run_batches, out
     assert rows(current_metrics(spark, output), "polled_at") == [(day(3, 0, 1),)]
 
 
+def test_the_metrics_of_new_polls_are_not_shuffled(run_batches, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans, stage = [], Dataset.stage
+
+    def recording(dataset, df, append_to=None):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage(dataset, df, append_to)
+
+    monkeypatch.setattr(Dataset, "stage", recording)
+    definitions = {"db[?db_name,?]": "db_name,db_state,txn_count::SELECT * FROM db_polls"}
+    start = partial(stream_metrics, definitions=[definitions])
+    first, second = [sample(3, 3, 1)], [sample(3, 3, 1), sample(4, 4, 2)]
+    run_batches("db_polls", start, first, second, server_id=1, db_name="a")
+    shuffles = re.findall(r"Exchange hashpartitioning.*", "\n".join(plans))
+    assert shuffles and not any("metric_key" in shuffle for shuffle in shuffles)
+
+
+def test_new_and_late_polls_treat_odd_rows_alike(spark, run_batches, output):
+    def poll(polled):
+        named = [("a", 1), ("a", 1), ("b", 1), ("c", 2), (None, None)]
+        return [sample(polled, 9, count) | {"db_name": name} for name, count in named]
+
+    unplaced = [sample(3, 9, 7) | {missing: None} for missing in ("polled_at", "server_id")]
+    definitions = {
+        "txn": "SELECT txn_count FROM db_polls",
+        "rows": "SELECT count(*) FROM db_polls",
+    }
+    run_batches(
+        "db_polls",
+        partial(stream_metrics, definitions=[definitions]),
+        [*poll(3), *unplaced],
+        [],
+        [*poll(2), *poll(3), *poll(4), *unplaced],
+        server_id=1,
+    )
+    delivered = delivered_metrics(spark, output)
+    columns = ("batch_no", "polled_at", "metric_key", "metric_value")
+    of_a_poll = [("rows", "4"), ("txn", "0"), ("txn", "1"), ("txn", "2")]
+    assert rows(delivered.where("polled_at IS NOT NULL"), *columns) == [
+        *((0, day(3), *metric) for metric in of_a_poll),
+        *((2, day(2), *metric) for metric in of_a_poll),
+        # A row without a name matches no stored one, so it counts as another database.
+        (2, day(3), "rows", "5"),
+        *((2, day(4), *metric) for metric in of_a_poll),
+    ]
+    assert rows(delivered.where("polled_at IS NULL"), *columns) == [
+        (number, None, "rows", "0") for number in (0, 2)
+    ]
+
+
 def test_definitions_reload_when_due_and_survive_a_bad_file(spark, tmp_path, caplog):
     path, now = tmp_path / "keys.json", [0]
     path.write_text(json.dumps({"k": "SELECT 1"}))
